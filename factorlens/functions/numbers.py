@@ -28,13 +28,13 @@ def is_number_text(text: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """The text as a double, or null when it does not read as a number."""
     cleaned = F.regexp_replace(_col(text), ",", "")
-    return F.when(cleaned.rlike(NUMBER_PATTERN), F.try_cast(cleaned, "double"))
+    return F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))
 
 
 def parse_integer(text: Column | str) -> Column:
     """The text as an int when it is an optional minus and digits, else null."""
     t = _col(text)
-    return F.when(t.rlike(INTEGER_PATTERN), F.try_cast(t, "int"))
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
 def nan_to_null(c: Column | str) -> Column:

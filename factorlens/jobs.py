@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .functions.dates import parse_reporting_date
 from .functions.measures import earnings_yield, enterprise_value, legacy_text_rating, weighted_rating
@@ -30,11 +31,21 @@ from .operators.reshape import (
     statement_periods,
     table_rows,
 )
-from .plans import ingest, screen
-from .schemas import KEY_NUMBER_LABELS, KEY_NUMBER_LEFT, KEY_NUMBER_RIGHT, PROFILE_LABELS, STATEMENT_COLUMNS
-from .session import use_utc
+from .operators.approx import approx_rank
+from .plans import ingest, publish, screen
+from .schemas import (
+    KEY_NUMBER_LABELS,
+    KEY_NUMBER_LEFT,
+    KEY_NUMBER_RIGHT,
+    PROFILE_LABELS,
+    SCREEN_HISTORY_SCHEMA,
+    SNAPSHOT_SCHEMA,
+    STATEMENT_COLUMNS,
+)
+from .session import materialize, use_utc, work_path
 from .sources.html_cells import extract_cells
-from .sources.pages import DEFAULT_LAYOUT, fetch_counts, lookup_pages, usable_fetches
+from .sources.pages import DEFAULT_LAYOUT, fetch_counts, is_usable, lookup_pages, usable_fetches
+from .sources.sinks import append_run, merge_by_key, overwrite_table, read_history, read_tsv, write_tsv
 from .sources.tables import read_pages, read_sources, read_table, scan_snapshots
 
 L = DEFAULT_LAYOUT
@@ -238,3 +249,451 @@ def value_quality_screen(spark: SparkSession, base: str) -> DataFrame:
 def value_quality_screen_zero_inf(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return screen.value_quality_screen(_snapshots(spark, base), _statements(spark, base), on_zero="inf")
+
+
+# ---------------------------------------------------------------------------
+# Crawl log and page cells
+# ---------------------------------------------------------------------------
+
+
+def html_table_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Cells of every distinct fetch that has a body."""
+    use_utc(spark)
+    pages = read_pages(spark, base).where(F.col("html").isNotNull())
+    distinct = pages.select("fetch_id", "url", "html").dropDuplicates(["fetch_id"])
+    return extract_cells(distinct, ["fetch_id", "url"])
+
+
+def latest_usable_fetch(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    pages = read_pages(spark, base)
+    return usable_fetches(pages, with_html=False).join(fetch_counts(pages), "url")
+
+
+def page_lookup(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return lookup_pages(_snapshots(spark, base).select("ticker"), read_pages(spark, base))
+
+
+def reject_isolation(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    cp = ingest.company_pages(_snapshots(spark, base).select("ticker"), read_pages(spark, base))
+    return ingest.company_rejects(cp, "company_page").select(
+        "ticker", "url", F.lit("company_page").alias("stage"), "reason"
+    )
+
+
+def select_by_position(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    rows = _company_rows(spark, base, [L.key_number_table])
+    return key_number_pairs(rows, ["ticker"], L.key_number_table).select(
+        "ticker", "row_idx", F.col("block").cast("int").alias("block"), "label", "value"
+    )
+
+
+def drop_by_position(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    cells = _index_fundamentals_cells(spark, base)
+    return cells.where(F.col("col_idx") != 6).select("url", "row_idx", "col_idx", "is_header", "text")
+
+
+def rename_columns(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    rows = _company_rows(spark, base, [L.profile_table])
+    kv = rows.select("ticker", "row_idx", cell_at("cells", 0).alias("label"), cell_at("cells", 1).alias("value"))
+    return kv.withColumn("label", F.when(F.col("label") == "Activites", F.lit("Activity")).otherwise(F.col("label")))
+
+
+def skip_leading_rows(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    cells = _company_cells(spark, base)
+    return cells.where((F.col("table_idx") == L.statement_table) & (F.col("row_idx") >= 1)).select(
+        "ticker", "row_idx", "col_idx", "text"
+    )
+
+
+def promote_header(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    rows = table_rows(_index_fundamentals_cells(spark, base), ["url"])
+    return header_labels(rows, ["url"], L.index_table).select("url", "row_idx", "col_idx", "label", "text")
+
+
+def kv_to_record(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    rows = _company_rows(spark, base, [L.profile_table])
+    return profile_record(rows, ["ticker"], L.profile_table, PROFILE_LABELS)
+
+
+def paired_kv_to_record(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    rows = _company_rows(spark, base, [L.key_number_table])
+    return key_number_record(key_number_pairs(rows, ["ticker"], L.key_number_table), ["ticker"])
+
+
+def statement_transpose(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    rows = _company_rows(spark, base, [L.statement_table])
+    stmts = statement_periods(rows, ["ticker"], L.statement_table)
+    return stmts.select(*[F.col(n).cast(t) for n, t in STATEMENT_COLUMNS])
+
+
+def _ratings_rows(spark: SparkSession, base: str) -> DataFrame:
+    pages = read_pages(spark, base).where(L.is_ratings_url(F.col("url")))
+    usable = usable_fetches(pages).withColumn("ticker", L.ratings_ticker(F.col("url")))
+    cells = extract_cells(usable, ["ticker"]).where(F.col("table_idx") == L.ratings_table)
+    return table_rows(cells, ["ticker"])
+
+
+def ratings_pivot(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return ratings_record(_ratings_rows(spark, base), ["ticker"], L.ratings_table)
+
+
+def weighted_ratings(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    r = ratings_record(_ratings_rows(spark, base), ["ticker"], L.ratings_table)
+    return r.select("ticker", weighted_rating().alias("analyst_score"))
+
+
+def legacy_text_ratings(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    t = ratings_texts(_ratings_rows(spark, base), ["ticker"], L.ratings_table)
+    t = t.select("ticker", legacy_text_rating().alias("legacy_score"))
+    return average_rank(t, "legacy_score", "legacy_rank", ascending=False)
+
+
+def join_profile_blocks(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    rows = _company_rows(spark, base, [L.profile_table, L.key_number_table])
+    pairs = key_number_pairs(rows, ["ticker"], L.key_number_table)
+    left = key_number_record(pairs, ["ticker"], KEY_NUMBER_LEFT, blocks=[0])
+    right = key_number_record(pairs, ["ticker"], KEY_NUMBER_RIGHT, blocks=[1])
+    profile = profile_record(rows, ["ticker"], L.profile_table).drop("name")
+    return left.join(profile, "ticker").join(right, "ticker").select(
+        "ticker", "sector", "activity", *[c for _, c in KEY_NUMBER_LEFT], *[c for _, c in KEY_NUMBER_RIGHT]
+    )
+
+
+def _index_rows(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.index_figures(read_sources(spark, base), read_pages(spark, base))
+
+
+def join_index_details(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    figs = _index_rows(spark, base).select(
+        "index_name", "ticker", "name", "market_cap", "index_shares_in_issue", "index_dividend_yield"
+    )
+    return figs.join(join_profile_blocks(spark, base), "ticker").select(
+        "index_name", "ticker", "name", "market_cap", "index_shares_in_issue", "index_dividend_yield",
+        "sector", "activity", *[c for _, c in KEY_NUMBER_LABELS],
+    )
+
+
+def tag_source(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    rows = ingest.constituents(read_sources(spark, base), read_pages(spark, base))
+    return rows.select("index_name", "row_idx", "ticker", "name")
+
+
+def union_sources(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return _index_rows(spark, base).select("priority", "index_name", "row_idx", "ticker", "name")
+
+
+def dedup_by_priority(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    rows = _index_rows(spark, base).where(F.col("ticker").isNotNull())
+    best = first_by_priority(rows.select("ticker", "priority", "row_idx", "index_name", "name", "market_cap"))
+    return best.select("ticker", "index_name", "name", "market_cap")
+
+
+def snapshot_stamp(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return _index_rows(spark, base).select("index_name", "ticker", F.col("fetched_at").alias("snapshot_ts"))
+
+
+def coerce_numeric_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Per key-number label: numeric when every non-empty value parses."""
+    use_utc(spark)
+    rows = _company_rows(spark, base, [L.key_number_table])
+    pairs = key_number_pairs(rows, ["ticker"], L.key_number_table)
+    order = F.struct("row_idx", "block")
+    firsts = pairs.where(F.col("label").isNotNull()).groupBy("ticker", "label").agg(
+        F.min_by(F.struct("value"), order)["value"].alias("value")
+    )
+    labels = spark.createDataFrame([(lab,) for lab, _ in KEY_NUMBER_LABELS], "label string")
+    stats = firsts.join(F.broadcast(labels), "label").where(F.length("value") > 0).groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.sum((~is_number_text("value")).cast("long")).alias("n_unparsed"),
+    )
+    out = labels.join(stats, "label", "left").select(
+        "label",
+        F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"),
+        F.coalesce("n_unparsed", F.lit(0)).cast("long").alias("n_unparsed"),
+    )
+    return out.select("label", (F.col("n_unparsed") == 0).alias("numeric"), "n_values", "n_unparsed")
+
+
+def parse_numeric_cells(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    cells = _company_cells(spark, base).where(F.col("table_idx") == L.statement_table)
+    return cells.select(
+        "ticker", "row_idx", "col_idx", "text",
+        parse_number("text").alias("value"), is_number_text("text").alias("numeric"),
+    )
+
+
+def union_drifting_schemas(spark: SparkSession, base: str) -> DataFrame:
+    """Statement frames of each company stacked by column name.
+
+    Every page's statement table becomes its own frame of the labels it
+    actually holds (snake-cased columns); frames are stacked by name with
+    absent columns null.  In Spark the stacking falls out of one pivot over
+    all pages, columns ordered by where they are first seen.
+    """
+    use_utc(spark)
+    cells = _company_cells(spark, base).where(F.col("table_idx") == L.statement_table)
+    rows = table_rows(cells, ["ticker"])
+    labels = rows.select("ticker", "row_idx", cell_at("cells", 0).alias("label"), F.explode("cells").alias("col_idx", "text"))
+    labels = labels.where((F.col("row_idx") >= 1) & (F.col("col_idx") >= 1) & (F.length("label") > 0))
+    first_row = labels.groupBy("ticker", "label").agg(F.min("row_idx").alias("row_idx"))
+    kept = labels.join(first_row, ["ticker", "label", "row_idx"], "left_semi")
+    column = F.lower(F.regexp_replace(F.trim(F.regexp_replace("label", r"[^A-Za-z0-9]+", " ")), " ", "_"))
+    kept = kept.withColumn("column", column)
+    order = kept.groupBy("column").agg(F.min(F.struct("ticker", "row_idx")).alias("_first"))
+    names = [r["column"] for r in order.orderBy("_first").collect()]
+    wide = kept.groupBy("ticker", (F.col("col_idx") - 1).alias("period_idx")).pivot("column", names).agg(F.first("text"))
+    return wide.select("ticker", F.col("period_idx").cast("int"), *[parse_number(F.col(f"`{n}`")).alias(n) for n in names])
+
+
+# ---------------------------------------------------------------------------
+# Ingest jobs
+# ---------------------------------------------------------------------------
+
+
+def index_membership(spark: SparkSession, base: str) -> DataFrame:
+    """Membership, stored in full (an empty result keeps the stored table)."""
+    use_utc(spark)
+    members = ingest.index_membership(read_sources(spark, base), read_pages(spark, base))
+    members = materialize(members, "membership")
+    target = work_path(spark, "membership_table")
+    overwrite_table(members, target)
+    return members
+
+
+def statement_history(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    pages = read_pages(spark, base)
+    members = ingest.index_membership(read_sources(spark, base), pages)
+    stmts, _ = ingest.statement_history(ingest.company_pages(members, pages))
+    return stmts
+
+
+def fundamentals_snapshot(spark: SparkSession, base: str, run_id: str = "run-test-0001") -> DataFrame:
+    """One snapshot run appended to a run-partitioned history; returns the run's rows."""
+    use_utc(spark)
+    pages = read_pages(spark, base)
+    sources = read_sources(spark, base)
+    members = ingest.index_membership(sources, pages)
+    rows, _ = ingest.fundamentals_snapshot(sources, members, ingest.company_pages(members, pages), run_id)
+    target = work_path(spark, "fund_snapshots")
+    append_run(rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields]), target)
+    written = read_history(spark, target, SNAPSHOT_SCHEMA).where(F.col("run_id") == run_id)
+    return written.select(*ingest.SNAPSHOT_OUTPUT)
+
+
+def statement_merge_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Fresh statements replace each refreshed ticker's rows; other tickers keep theirs."""
+    use_utc(spark)
+    stmts = statement_history(spark, base)
+    return merge_by_key(_statements(spark, base), stmts, ["ticker"])
+
+
+def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    pages = read_pages(spark, base)
+    sources = read_sources(spark, base)
+    members = ingest.index_membership(sources, pages)
+    cp = ingest.company_pages(members, pages)
+    run = publish.run_screen(_snapshots(spark, base), _statements(spark, base), pages)
+    return (
+        ingest.source_rejects(sources, pages)
+        .unionByName(ingest.company_rejects(cp, "statements"))
+        .unionByName(ingest.company_rejects(cp, "snapshot"))
+        .unionByName(publish.ratings_rejects(run.losses))
+    )
+
+
+def universe_coverage(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    pages = read_pages(spark, base)
+    members = ingest.index_membership(read_sources(spark, base), pages)
+    usable_urls = pages.where(is_usable()).select("url").distinct()
+    snap = _snapshots(spark, base).select("ticker").distinct().withColumn("has_snapshot", F.lit(True))
+    stmt = _statements(spark, base).select("ticker").distinct().withColumn("has_statement", F.lit(True))
+    comp = usable_urls.select(F.col("url").alias("_cu"), F.lit(True).alias("has_company_page"))
+    rat = usable_urls.select(F.col("url").alias("_ru"), F.lit(True).alias("has_ratings_page"))
+    m = members.select("ticker", "index_name").withColumns(
+        {"_cu": L.company_url(F.col("ticker")), "_ru": L.ratings_url(F.col("ticker"))}
+    )
+    out = m.join(snap, "ticker", "left").join(stmt, "ticker", "left").join(comp, "_cu", "left").join(rat, "_ru", "left")
+    return out.select(
+        "ticker", "index_name",
+        *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("has_snapshot", "has_statement", "has_company_page", "has_ratings_page")],
+    )
+
+
+# ---------------------------------------------------------------------------
+# Screen variants, overlay and publishing
+# ---------------------------------------------------------------------------
+
+
+def _shortlist(spark: SparkSession, base: str, n: int = 30) -> DataFrame:
+    ranked = screen.ranked_universe(_snapshots(spark, base), _statements(spark, base))
+    return materialize(screen.shortlist(ranked, n), "shortlist")
+
+
+def join_shortlist_ratings(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    short = _shortlist(spark, base)
+    rows = screen.shortlist_ratings_rows(short, read_pages(spark, base))
+    ratings = ratings_record(rows, ["ticker"], L.ratings_table)
+    return short.select("ticker", "shortlist_pos", "composite_rank").join(ratings, "ticker")
+
+
+def analyst_overlay(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return screen.analyst_overlay(_shortlist(spark, base), read_pages(spark, base))
+
+
+def analyst_overlay_legacy(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return screen.analyst_overlay(_shortlist(spark, base), read_pages(spark, base), legacy=True)
+
+
+def shortlist_losses(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    pages = read_pages(spark, base)
+    short = _shortlist(spark, base)
+    overlay = screen.analyst_overlay(short, pages)
+    return screen.ratings_losses(short, pages, overlay).select("ticker", "shortlist_pos", "composite_rank", "reason")
+
+
+def join_with_suffixes(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    fields = ["ticker", "name", "snapshot_ns", "sector", "market_cap", "roce", "run_id"]
+    left = nans_to_nulls(latest_snapshot(_snapshots(spark, base).select(*fields)))
+    right = nans_to_nulls(
+        latest_snapshot(_history(spark, base).select(*fields, "composite_rank", "consensus", "final_rank"))
+    )
+    j = cols.join_with_suffixes(left, right, ["ticker"])
+    return j.select(
+        "ticker", *[f"{c}_x" for c in fields[1:]], *[f"{c}_y" for c in fields[1:]],
+        "composite_rank", "consensus", "final_rank",
+    )
+
+
+def screen_as_of(spark: SparkSession, base: str, instant: str = "2024-06-30 00:00:00") -> DataFrame:
+    """The screen computed only from data known before ``instant`` (UTC)."""
+    use_utc(spark)
+    cutoff_ns = F.unix_micros(F.to_timestamp(F.lit(instant))) * F.lit(1000)
+    snaps = _snapshots(spark, base).where(F.col("snapshot_ns") < cutoff_ns)
+    day = F.to_date(F.to_timestamp(F.lit(instant)))
+    stmts = _statements(spark, base).where(parse_reporting_date("reporting_date") < day)
+    return screen.value_quality_screen(snaps, stmts)
+
+
+def screen_per_index(spark: SparkSession, base: str, n: int = 30) -> DataFrame:
+    """The screen run separately within each index of the membership."""
+    use_utc(spark)
+    members = ingest.index_membership(read_sources(spark, base), read_pages(spark, base)).select("ticker", "index_name")
+    universe = screen.with_measures(screen.joined_latest(_snapshots(spark, base), _statements(spark, base)))
+    universe = materialize(universe.join(members, "ticker"), "universe_by_index")
+    ranked = screen.rank_factors(universe, by=["index_name"])
+    return screen.shortlist(ranked, n, by=["index_name"]).select("index_name", *screen.SCREEN_COLUMNS, "shortlist_pos")
+
+
+def approx_factor_rank(spark: SparkSession, base: str, rel_error: float = 0.001) -> DataFrame:
+    """Earnings-yield rank approximated from quantile cut points.
+
+    Each yield's rank is read off ``approxQuantile`` cuts of the yields
+    (interpolated), so no sort or per-value join runs over the universe; the
+    error stays within ``2 * rel_error * n`` positions, inside 0.01 n.
+    """
+    use_utc(spark)
+    universe = materialize(
+        screen.with_measures(screen.joined_latest(_snapshots(spark, base), _statements(spark, base))),
+        "universe",
+    )
+    return approx_rank(universe.select("ticker", "earnings_yield"), "earnings_yield", "value_rank_approx", rel_error)
+
+
+# ---------------------------------------------------------------------------
+# Sinks
+# ---------------------------------------------------------------------------
+
+
+def sink_overwrite(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    target = work_path(spark, "balance_history")
+    overwrite_table(_statements(spark, base), target)
+    return spark.read.parquet(target)
+
+
+def sink_append(spark: SparkSession, base: str) -> DataFrame:
+    """Seed a history with screen_history, then append its newest run again as a rerun."""
+    use_utc(spark)
+    hist = _history(spark, base)
+    target = work_path(spark, "screen_history")
+    append_run(hist, target)
+    newest = hist.agg(F.max("run_id").alias("run_id"))
+    batch = hist.join(newest, "run_id", "left_semi").distinct()
+    append_run(batch.select(*hist.columns), target)
+    return read_history(spark, target, SCREEN_HISTORY_SCHEMA)
+
+
+TSV_SCHEMA = T.StructType([T.StructField("ordinal", T.IntegerType())] + list(SCREEN_HISTORY_SCHEMA.fields))
+
+
+def sink_tsv(spark: SparkSession, base: str) -> DataFrame:
+    """Write screen_history as an ordered tab-separated report and read it back."""
+    use_utc(spark)
+    hist = _history(spark, base)
+    numbered = ordered_positions(
+        hist, [("run_id", "asc"), ("final_rank", "asc_nulls_last"), ("ticker", "asc")], "_ordinal"
+    )
+    report = numbered.select(F.col("_ordinal").alias(""), *hist.columns).orderBy(F.col(""))
+    target = work_path(spark, "report_tsv")
+    write_tsv(report, target)
+    return read_tsv(spark, target, TSV_SCHEMA)
+
+
+def publish_screen(spark: SparkSession, base: str, run_id: str = "screen-test-0001") -> DataFrame:
+    """Publish the screen; returns the screen history after publishing."""
+    use_utc(spark)
+    run = publish.run_screen(_snapshots(spark, base), _statements(spark, base), read_pages(spark, base))
+    report, history = work_path(spark, "screen_report"), work_path(spark, "screen_history")
+    publish.publish_screen(run.final, report, history, run_id)
+    return publish.published_history(spark, _history(spark, base), history, run_id)
+
+
+def screen_run(spark: SparkSession, base: str, run_id: str = "screen-test-0001") -> DataFrame:
+    """The whole screen from stored tables to the published report and history."""
+    use_utc(spark)
+    run = publish.run_screen(_snapshots(spark, base), _statements(spark, base), read_pages(spark, base))
+    report, history = work_path(spark, "screen_report"), work_path(spark, "screen_history")
+    publish.publish_screen(run.final, report, history, run_id)
+    return run.overlay
+
+
+def full_refresh(
+    spark: SparkSession, base: str, snapshot_run_id: str = "run-test-0001", screen_run_id: str = "screen-test-0001"
+) -> DataFrame:
+    """Membership, statements and a snapshot run, then the screen over the refreshed tables."""
+    use_utc(spark)
+    paths = {k: work_path(spark, k) for k in ("membership", "statements", "snapshots", "report", "history", "rejects")}
+    done = publish.full_refresh(
+        read_sources(spark, base), read_pages(spark, base), _snapshots(spark, base), _statements(spark, base),
+        paths, snapshot_run_id, screen_run_id,
+    )
+    return done.run.overlay

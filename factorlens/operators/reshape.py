@@ -36,6 +36,11 @@ def cell_at(cells_map: Column | str, col_idx: int | Column) -> Column:
     return F.try_element_at(m, idx)
 
 
+def first_key_with_text(cells_map: str, text: str) -> Column:
+    """Smallest col_idx of a row map whose text equals ``text``; null when none does."""
+    return F.array_min(F.map_keys(F.map_filter(cells_map, lambda k, v: v == F.lit(text))))
+
+
 def table_rows(cells: DataFrame, keys: Sequence[str], tables: Sequence[int] | None = None) -> DataFrame:
     """One row per table row: keys, table_idx, row_idx and ``cells`` (col_idx -> text)."""
     if tables is not None:
@@ -134,10 +139,7 @@ def labelled_columns(rows: DataFrame, keys: Sequence[str], table: int, labels: S
     """
     t = rows.where(F.col("table_idx") == table)
     header = t.where(F.col("row_idx") == 0).select(*keys, F.col("cells").alias("_hdr"))
-    positions = [
-        F.array_min(F.map_keys(F.map_filter("_hdr", lambda k, v, lab=label: v == F.lit(lab)))).alias(f"_pos_{name}")
-        for label, name in labels
-    ]
+    positions = [first_key_with_text("_hdr", label).alias(f"_pos_{name}") for label, name in labels]
     header = header.select(*keys, *positions)
     body = t.where(F.col("row_idx") >= 1).join(header, list(keys), "inner")
     return body.select(
@@ -188,10 +190,7 @@ def ratings_record(rows: DataFrame, keys: Sequence[str], table: int, buckets=RAT
     aggs += [_first_row_with(F.col("_label"), label, F.col("cells"), order).alias(f"_r_{name}") for label, name in buckets]
     aggs.append(_first_row_with(F.col("_label"), CONSENSUS_LABEL, F.col("cells"), order).alias("_r_consensus"))
     pages = t.groupBy(*keys).agg(*aggs)
-    current = F.array_min(
-        F.map_keys(F.map_filter("_hdr", lambda k, v: v == F.lit(CURRENT_PERIOD_LABEL)))
-    )
-    pages = pages.withColumn("_cur", current).where(F.col("_cur").isNotNull())
+    pages = pages.withColumn("_cur", first_key_with_text("_hdr", CURRENT_PERIOD_LABEL)).where(F.col("_cur").isNotNull())
     return pages.select(
         *keys,
         *[parse_integer(cell_at(f"_r_{name}", F.col("_cur"))).alias(name) for _, name in buckets],
@@ -206,6 +205,5 @@ def ratings_texts(rows: DataFrame, keys: Sequence[str], table: int, buckets=RATI
     aggs = [F.min_by(F.col("cells"), F.when(F.col("row_idx") == 0, order)).alias("_hdr")]
     aggs += [_first_row_with(F.col("_label"), label, F.col("cells"), order).alias(f"_r_{name}") for label, name in buckets]
     pages = t.groupBy(*keys).agg(*aggs)
-    current = F.array_min(F.map_keys(F.map_filter("_hdr", lambda k, v: v == F.lit(CURRENT_PERIOD_LABEL))))
-    pages = pages.withColumn("_cur", current).where(F.col("_cur").isNotNull())
+    pages = pages.withColumn("_cur", first_key_with_text("_hdr", CURRENT_PERIOD_LABEL)).where(F.col("_cur").isNotNull())
     return pages.select(*keys, *[cell_at(f"_r_{name}", F.col("_cur")).alias(name) for _, name in buckets])
