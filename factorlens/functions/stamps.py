@@ -17,8 +17,9 @@ def _col(c: Column | str) -> Column:
 def ns_to_timestamp(ns: Column | str) -> Column:
     """Epoch nanoseconds to a timestamp, truncated to microseconds."""
     ns = _col(ns)
-    # floor division keeps pre-1970 stamps truncated toward the past
-    return F.timestamp_micros(F.floor(ns / F.lit(1000)).cast("long"))
+    # exact integer division (a double would lose the last digits); floor keeps
+    # pre-1970 stamps truncated toward the past
+    return F.timestamp_micros(F.floor(ns.cast("decimal(20,0)") / F.lit(1000)).cast("long"))
 
 
 def timestamp_to_ns(ts: Column | str) -> Column:

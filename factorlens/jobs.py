@@ -46,7 +46,9 @@ from .session import materialize, use_utc, work_path
 from .sources.html_cells import extract_cells
 from .sources.pages import DEFAULT_LAYOUT, fetch_counts, is_usable, lookup_pages, usable_fetches
 from .sources.sinks import append_run, merge_by_key, overwrite_table, read_history, read_tsv, write_tsv
-from .sources.tables import read_pages, read_sources, read_table, scan_snapshots
+from .sources.tables import read_pages, read_sources, read_table, scan_snapshots, table_path
+from .streaming.page_cells import run_page_cells
+from .streaming.snapshot_latest import run_latest_snapshot
 
 L = DEFAULT_LAYOUT
 
@@ -697,3 +699,41 @@ def full_refresh(
         paths, snapshot_run_id, screen_run_id,
     )
     return done.run.overlay
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------
+
+
+def _stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+    """A stored table read as a stream of its files.
+
+    A table stored as a folder streams that folder; a table stored as one
+    file streams its parent folder restricted to that file name.
+    """
+    path = table_path(base, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
+        parent, leaf = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", leaf).parquet(parent)
+    return reader.parquet(path)
+
+
+def snapshot_stream_latest(spark: SparkSession, base: str) -> DataFrame:
+    """Latest snapshot per ticker, maintained from the snapshot history read as a stream."""
+    use_utc(spark)
+    schema = _snapshots(spark, base).schema
+    stream = _stream_table(spark, base, "fund_snapshots", schema)
+    out = run_latest_snapshot(spark, stream, work_path(spark, "latest_snapshot"), schema)
+    return cols.drop_columns_strict(out, ["index_pe_ratio"])
+
+
+def page_stream_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Cells of each URL's newest usable fetch, maintained from the crawl log read as a stream."""
+    use_utc(spark)
+    schema = read_table(spark, base, "fetched_pages").schema
+    stream = _stream_table(spark, base, "fetched_pages", schema)
+    out = run_page_cells(spark, stream, work_path(spark, "page_cells"))
+    return out.select("url", "fetch_id", "table_idx", "row_idx", "col_idx", "is_header", "text")

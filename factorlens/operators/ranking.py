@@ -8,7 +8,8 @@ runs in a single task.  ``average_rank`` therefore ranks in a distributed way:
 1. count each distinct value (map-side combined, so a value held by a third
    of all rows costs one row after the partial aggregation);
 2. range-partition the distinct values into buckets, so every bucket holds a
-   contiguous, ordered slice of the values;
+   contiguous, ordered slice of the values, and write that bucketed table
+   once (bucket bounds come from sampling, so they are fixed by writing);
 3. within each bucket, a running sum gives how many rows precede each value;
 4. the small table of bucket totals gives each bucket's offset;
 5. rank = offset + rows before + (count + 1) / 2, joined back on the value.
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import nan_to_null
-from ..session import default_buckets
+from ..session import default_buckets, materialize
 
 
 def _ranked_value(df: DataFrame, value: str) -> Column:
@@ -60,6 +61,11 @@ def start_positions(
         .repartitionByRange(nb, *[F.col(c).asc_nulls_last() for c in by], *order)
         .withColumn("_bucket", F.spark_partition_id())
     )
+    # The bucket of a key depends on sampled range bounds, so it must be
+    # computed once: both the running sums and the bucket totals read this copy
+    # (a recomputation could sample differently), and a lost executor cannot
+    # change it either.
+    staged = materialize(staged, "rank_buckets")
     before = Window.partitionBy("_bucket", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     staged = staged.withColumn("_before", F.coalesce(F.sum("_w").over(before), F.lit(0)))
     totals = staged.groupBy(*by, "_bucket").agg(F.sum("_w").alias("_bt"))

@@ -89,7 +89,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("multiLine", True)
         .option("nullValue", "")
         .option("emptyValue", "")
-        .option("enforceSchema", False)
+        .option("enforceSchema", True)
         .csv(path)
     )
 

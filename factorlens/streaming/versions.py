@@ -1,0 +1,45 @@
+"""A table written in whole versions, one per micro-batch.
+
+Each version is a Parquet folder named by the batch id; a small commit log
+(also Parquet) records which versions are complete.  Readers take the newest
+committed version, so a version left half-written by a stopped job is never
+read, and a replayed batch simply rewrites its own version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    def __init__(self, path: str) -> None:
+        self.path = path.rstrip("/")
+        self.commits = f"{self.path}/_commits"
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v{version:020d}"
+
+    def _committed(self, spark: SparkSession, below: int | None = None) -> int | None:
+        try:
+            log = spark.read.schema("version long").parquet(self.commits)
+        except AnalysisException:
+            return None
+        if below is not None:
+            log = log.where(F.col("version") < below)
+        row = log.agg(F.max("version").alias("v")).collect()[0]
+        return row["v"]
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(version))
+        spark = df.sparkSession
+        spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self.commits)
+
+    def read_before(self, spark: SparkSession, version: int) -> DataFrame | None:
+        v = self._committed(spark, below=version)
+        return None if v is None else spark.read.parquet(self.version_path(v))
+
+    def read_latest(self, spark: SparkSession) -> DataFrame | None:
+        v = self._committed(spark)
+        return None if v is None else spark.read.parquet(self.version_path(v))
