@@ -56,8 +56,8 @@ DEFAULT_LAYOUT = PageLayout()
 
 
 def is_usable(pages: DataFrame | None = None) -> Column:
-    """A successful fetch: status 200 and no fetch error."""
-    return (F.col("http_status") == 200) & F.col("fetch_error").isNull()
+    """A successful fetch: status 200 and no fetch error (never null: no response is False)."""
+    return F.coalesce((F.col("http_status") == 200) & F.col("fetch_error").isNull(), F.lit(False))
 
 
 def usable_fetches(pages: DataFrame, with_html: bool = True) -> DataFrame:
