@@ -32,6 +32,7 @@ from ..schemas import (
     REPORTING_DATE_LABEL,
     STATEMENT_COLUMNS,
 )
+from ..session import materialize
 from ..sources.html_cells import extract_cells
 from ..sources.pages import DEFAULT_LAYOUT, PageLayout, is_usable, usable_for_urls
 
@@ -161,14 +162,12 @@ def company_pages_from_cells(
     keys = tickers.select("ticker").distinct().withColumn("url", layout.company_url(F.col("ticker")))
     tables = [layout.profile_table, layout.key_number_table, layout.statement_table]
     rows = table_rows(cells, ["ticker", "url"], tables)
-    first = cells.where(F.col("col_idx") == 0)
     checks = cells.groupBy("url").agg(
         (F.max("table_idx") + 1).alias("n_tables"),
         F.max((F.col("table_idx") == layout.profile_table) & (first_text_is("Name"))).alias("has_name"),
         F.max((F.col("table_idx") == layout.key_number_table) & first_text_is(KEY_NUMBER_LABELS[0][0])).alias("has_price"),
         F.max((F.col("table_idx") == layout.statement_table) & first_text_is(REPORTING_DATE_LABEL)).alias("has_rd"),
     )
-    del first
     return CompanyPages(keys, rows, checks, pages, layout)
 
 
@@ -177,7 +176,13 @@ def first_text_is(label: str):
 
 
 def company_pages(tickers: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> CompanyPages:
-    return company_pages_from_cells(tickers, company_cells(tickers, pages, layout), pages, layout)
+    """Parse the listed tickers' company pages once.
+
+    The cells are written to the shared folder, so the table rows, the page
+    checks and the rejects all read one parse of each page.
+    """
+    cells = materialize(company_cells(tickers, pages, layout), "company_cells")
+    return company_pages_from_cells(tickers, cells, pages, layout)
 
 
 def company_rejects(cp: CompanyPages, stage: str) -> DataFrame:

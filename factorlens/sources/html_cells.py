@@ -182,13 +182,21 @@ def _cells_batches(
             yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
 
-def extract_cells(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:
+def extract_cells(pages: DataFrame, keep: list[str], html_col: str = "html", spread: bool = True) -> DataFrame:
     """Long-form cells of every page of ``pages``.
 
     ``keep`` names the columns carried from each page onto its cells (its
     keys, such as fetch_id, url or ticker).  Select only what is needed before
     calling: the optimizer cannot prune columns through the Python step.
+
+    Parsing costs CPU per page rather than per byte, so with ``spread`` the
+    pages are first hash-partitioned on their first key into one partition
+    per shuffle partition; adaptive execution would otherwise pack a few
+    megabytes of pages into a single parsing task.
     """
+    if spread:
+        n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pages = pages.repartition(n, keep[0])
     in_fields = {f.name: f for f in pages.schema.fields}
     schema = T.StructType([in_fields[k] for k in keep] + CELL_FIELDS)
     from pyspark.sql.pandas.types import to_arrow_schema

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from factorlens import jobs
@@ -169,3 +170,86 @@ def test_streams_equal_batch_results(spark, sample):
                     exp.append((url, page.fetch_id, t, r, c, text))
     got = sorted((r["url"], r["fetch_id"], r["table_idx"], r["row_idx"], r["col_idx"], r["text"]) for r in jobs.page_stream_extract(spark, base).collect())
     assert got == sorted(exp)
+
+
+def _screen_universe(base):
+    """Joined latest rows with measures, from the screen's SQL statement minus its cut."""
+    sql = load("value_quality_screen")
+    head = sql.split("SELECT ticker, name, snapshot_ns, fiscal_year")[0]
+    return duck(base).execute(head.replace("), r1 AS (", "), unused AS (", 1).rsplit(", unused AS (", 1)[0] + " SELECT * FROM y").df()
+
+
+def test_screen_per_index(spark, sample):
+    base, crawl = sample
+    members = crawl.membership()
+    uni = _screen_universe(base)
+    uni = uni[uni.ticker.isin(list(members))].copy()
+    uni["index_name"] = [members[t][1] for t in uni.ticker]
+    exp = []
+    for idx, g in uni.groupby("index_name"):
+        g = g.copy()
+        g["value_rank"] = average_rank([None if pd.isna(v) else v for v in g.earnings_yield], ascending=False)
+        g["quality_rank"] = average_rank([None if pd.isna(v) else v for v in g.roce], ascending=False)
+        g["composite_score"] = [None if a is None or b is None or pd.isna(a) or pd.isna(b) else a + b for a, b in zip(g.value_rank, g.quality_rank)]
+        g["composite_rank"] = average_rank(list(g.composite_score), ascending=True)
+        g["_k"] = [(1, 0.0, t) if r is None or pd.isna(r) else (0, r, t) for r, t in zip(g.composite_rank, g.ticker)]
+        g = g.sort_values("_k", key=lambda s: s.map(lambda k: k)).head(30)
+        g["shortlist_pos"] = range(1, len(g) + 1)
+        exp += [dict(r) for _, r in g.iterrows()]
+    df = jobs.screen_per_index(spark, base)
+    for e in exp:
+        for k in df.columns:
+            if isinstance(e[k], float) and pd.isna(e[k]):
+                e[k] = None
+    assert rows_of(df) == _rows(exp, df.columns)
+
+
+def test_approx_factor_rank_within_bound(spark, sample):
+    base, _ = sample
+    uni = _screen_universe(base)
+    ys = [None if pd.isna(v) else v for v in uni.earnings_yield]
+    exact = dict(zip(uni.ticker, average_rank(ys, ascending=False)))
+    n = sum(1 for y in ys if y is not None)
+    got = {r["ticker"]: r["value_rank_approx"] for r in jobs.approx_factor_rank(spark, base).collect()}
+    assert set(got) == set(exact)
+    for t, e in exact.items():
+        assert (e is None) == (got[t] is None)
+        if e is not None:
+            assert abs(e - got[t]) <= 0.01 * n
+
+
+def test_universe_coverage(spark, sample):
+    base, crawl = sample
+    members = crawl.membership()
+    snaps = set(pd.read_parquet(f"{base}/fund_snapshots.parquet").ticker)
+    stmts = set(pd.read_parquet(f"{base}/balance_history.parquet").ticker)
+    usable = set(crawl._usable)
+    exp = sorted(
+        (t, idx, t in snaps, t in stmts, COMPANY + t in usable, f"https://research.example.org/uk/{t}/research-ratings" in usable)
+        for t, (_, idx) in members.items()
+    )
+    assert sorted(tuple(r) for r in jobs.universe_coverage(spark, base).collect()) == exp
+
+
+def test_statement_merge_upsert(spark, sample):
+    base, crawl = sample
+    fresh, _ = crawl.statements(crawl.membership())
+    old = pq.read_table(f"{base}/balance_history.parquet").to_pylist()
+    refreshed = {r["ticker"] for r in fresh}
+    kept = [r for r in old if r["ticker"] not in refreshed]
+    df = jobs.statement_merge_upsert(spark, base)
+    assert rows_of(df) == _rows(kept + fresh, df.columns)
+
+
+def test_membership_rejects(spark, sample):
+    base, crawl = sample
+    exp = {}
+    for s in crawl.enabled():
+        url = s["constituents_url"]
+        page = crawl.usable(url)
+        if page is None:
+            exp[url] = "fetch_error" if crawl.any_row(url) else "no_page"
+        elif page.table(1) is None:
+            exp[url] = "too_few_tables"
+    got = {r["url"]: r["reason"] for r in jobs.ingest_rejects(spark, base).collect() if r["stage"] == "membership"}
+    assert got == exp
