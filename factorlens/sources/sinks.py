@@ -79,7 +79,12 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report written by ``write_tsv`` with its declared schema."""
+    """Read a report written by ``write_tsv`` with its declared schema.
+
+    An unquoted empty field reads as null and a quoted one (``""``) as an
+    empty string; the null marker is set to a character reports never hold so
+    that the two stay apart.
+    """
     return (
         spark.read.schema(schema)
         .option("sep", "\t")
@@ -87,7 +92,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", "")
+        .option("nullValue", "\u0001")
         .option("emptyValue", "")
         .option("enforceSchema", True)
         .csv(path)
