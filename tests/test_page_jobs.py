@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -114,9 +115,8 @@ def test_legacy_text_rating(spark, sample):
     assert got == exp and order is not None
 
 
-def test_analyst_overlay_and_losses(spark, sample):
-    base, crawl = sample
-    short = duck(base).execute(load("value_quality_screen")).df()
+def expected_overlay(short, crawl):
+    """Overlay rows computed in plain Python from a shortlist frame."""
     ratings, reasons = crawl.ratings(list(short.ticker))
     kept = short[short.ticker.isin(list(ratings))].copy()
     for k in ("buy", "overweight", "hold", "underweight", "sell", "consensus"):
@@ -130,18 +130,46 @@ def test_analyst_overlay_and_losses(spark, sample):
     kept["analyst_rank"] = average_rank(list(kept.analyst_score), ascending=False)
     kept["final_score"] = [None if a is None or pd.isna(a) else a + c for a, c in zip(kept.analyst_rank, kept.composite_rank)]
     kept["final_rank"] = average_rank(list(kept.final_score), ascending=True)
-    df = jobs.analyst_overlay(spark, base)
     exp = [dict(r._asdict()) for r in kept.itertuples(index=False)]
     for e in exp:
         for k in ("buy", "overweight", "hold", "underweight", "sell", "analyst_score"):
             e[k] = None if e[k] is None or pd.isna(e[k]) else int(e[k])
         for k in ("analyst_rank", "final_score", "final_rank"):
             e[k] = None if e[k] is None or pd.isna(e[k]) else float(e[k])
+    return exp, reasons
+
+
+def test_analyst_overlay_and_losses(spark, sample):
+    base, crawl = sample
+    short = duck(base).execute(load("value_quality_screen")).df()
+    exp, reasons = expected_overlay(short, crawl)
+    df = jobs.analyst_overlay(spark, base)
     assert rows_of(df) == _rows(exp, df.columns)
     lost = {r["ticker"]: r["reason"] for r in jobs.shortlist_losses(spark, base).collect()}
     assert lost == {t: reasons[t] for t in short.ticker if t in reasons}
 
 
+def test_full_refresh(spark, sample, tmp_path):
+    base, crawl = sample
+    stmts = jobs.statement_history(spark, base)
+    snaps = jobs.fundamentals_snapshot(spark, base)
+    folder = str(tmp_path)
+    stored = spark.read.parquet(f"{base}/fund_snapshots.parquet").drop("index_pe_ratio")
+    stored.where("run_id <> 'run-test-0001'").unionByName(snaps).write.parquet(f"{folder}/fund_snapshots.parquet")
+    if stmts.count() > 0:
+        stmts.write.parquet(f"{folder}/balance_history.parquet")
+    else:
+        spark.read.parquet(f"{base}/balance_history.parquet").write.parquet(f"{folder}/balance_history.parquet")
+    con = duckdb.connect()
+    for t in ("fund_snapshots", "balance_history"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet/*.parquet')")
+    short = con.execute(load("value_quality_screen")).df()
+    exp, _ = expected_overlay(short, crawl)
+    df = jobs.full_refresh(spark, base)
+    assert rows_of(df) == _rows(exp, df.columns)
+    assert rows_of(jobs.screen_run(spark, base)) == rows_of(jobs.analyst_overlay(spark, base))
+
+
 def test_reject_isolation(spark, sample):
     base, crawl = sample
     tickers = sorted(set(pd.read_parquet(f"{base}/fund_snapshots.parquet").ticker))
