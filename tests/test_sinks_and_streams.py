@@ -128,3 +128,19 @@ def test_stream_split_in_batches_and_restarted_equals_batch_latest(spark, tmp_pa
     assert rows_of(first) == expected
     assert rows_of(again) == expected
     assert SNAPSHOT_SCHEMA.fieldNames() == first.columns
+
+
+def test_jdbc_replace_and_append_in_process_database(spark, sf001):
+    # an embedded in-memory database seen only by this process; no server or port
+    url = "jdbc:derby:memory:factorlens_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    from factorlens.sources.sinks import write_jdbc
+
+    hist = spark.read.parquet(os.path.join(sf001, "screen_history.parquet")).select("ticker", "run_id", "final_rank")
+    types = "ticker VARCHAR(64), run_id VARCHAR(64)"
+    write_jdbc(hist, url, "SCREEN", mode="overwrite", batchsize=50, properties=props, column_types=types)
+    write_jdbc(hist.limit(3), url, "SCREEN", mode="append", batchsize=50, properties=props)
+    back = spark.read.jdbc(url, "SCREEN", properties=props)
+    assert back.count() == hist.count() + 3
+    write_jdbc(hist.limit(5), url, "SCREEN", mode="overwrite", properties=props, column_types=types)
+    assert spark.read.jdbc(url, "SCREEN", properties=props).count() == 5
