@@ -157,10 +157,9 @@ def row_ordinal(spark: SparkSession, base: str) -> DataFrame:
     """Each ticker's statement rows numbered from the newest (0)."""
     use_utc(spark)
     st = _statements(spark, base).select("ticker", "period_idx", "fiscal_year")
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("ticker").orderBy(F.col("fiscal_year").desc_nulls_last(), F.col("period_idx").asc())
-    return st.withColumn("period_pos", (F.row_number().over(w) - 1).cast("int"))
+    # numbered from per-bucket counts, so a ticker with very many rows is split across tasks
+    out = ordered_positions(st, [("fiscal_year", "desc"), ("period_idx", "asc")], "period_pos", by=["ticker"])
+    return out.select("ticker", "period_idx", "fiscal_year", "period_pos")
 
 
 def average_rank_desc(spark: SparkSession, base: str) -> DataFrame:

@@ -83,6 +83,19 @@ def start_positions(
     )
 
 
+def _window_positions(keys: DataFrame, order: Column, by: Sequence[str], weight: str) -> DataFrame:
+    """``_start`` and ``_total`` from ordered windows over a table of bounded size."""
+    group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+    return keys.withColumns(
+        {
+            "_start": F.coalesce(
+                F.sum(weight).over(group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ),
+            "_total": F.sum(weight).over(group),
+        }
+    )
+
+
 def average_rank(
     df: DataFrame,
     value: str,
@@ -90,18 +103,25 @@ def average_rank(
     ascending: bool = True,
     by: Sequence[str] = (),
     buckets: int | None = None,
+    small_limit: int = 100_000,
 ) -> DataFrame:
     """Adds ``out``, the average rank of ``value`` (1 = first), ties sharing the mean.
 
     Null and NaN values get a null rank and take no position.  Works for any
     orderable type (numbers, strings compared by code point).  ``by`` ranks
-    within each group.
+    within each group.  When at most ``small_limit`` distinct values exist
+    (checked with a bounded count), their counts are ranked in one ordered
+    window; beyond that, or when ``buckets`` is given, the bucketed form runs.
     """
     by = list(by)
     rv = "_rank_value"
     base = df.withColumn(rv, _ranked_value(df, value))
     counts = base.where(F.col(rv).isNotNull()).groupBy(*by, rv).agg(F.count(F.lit(1)).alias("_n"))
-    pos = start_positions(counts, [F.col(rv).asc()], by=by, weight="_n", buckets=buckets)
+    if buckets is None and small_limit and counts.limit(small_limit + 1).count() <= small_limit:
+        # few distinct values (checked): one ordered window over the counts is bounded
+        pos = _window_positions(counts, F.col(rv).asc(), by, "_n")
+    else:
+        pos = start_positions(counts, [F.col(rv).asc()], by=by, weight="_n", buckets=buckets)
     asc_rank = F.col("_start") + (F.col("_n") + F.lit(1)) / F.lit(2.0)
     rank = asc_rank if ascending else F.col("_total") + F.lit(1) - asc_rank
     ranks = pos.select(*by, rv, rank.cast("double").alias(out))
@@ -140,6 +160,7 @@ def ordered_positions(
     by: Sequence[str] = (),
     base: int = 0,
     buckets: int | None = None,
+    small_limit: int = 100_000,
 ) -> DataFrame:
     """Adds ``out``, each row's position in ``order`` (from ``base``), per ``by`` group.
 
@@ -147,16 +168,24 @@ def ordered_positions(
     ``asc`` (nulls first), ``asc_nulls_last``, ``desc`` (nulls last) or
     ``desc_nulls_first``.  Rows equal in every order column take consecutive
     positions in no particular order among themselves.  The numbering comes
-    from per-bucket counts, never from moving the whole table into one task.
+    from per-bucket counts, never from moving the whole table into one task;
+    up to ``small_limit`` distinct keys (checked) are numbered in one window.
     """
     by = list(by)
     names = [c for c, _ in order]
     order_cols = [_DIRECTIONS[d](F.col(c)) for c, d in order]
     counts = df.groupBy(*by, *names).agg(F.count(F.lit(1)).alias("_n"))
     keys = [*by, *names]
-    pos = start_positions(counts, order_cols, by=by, weight="_n", buckets=buckets).select(
-        *[F.col(k).alias(f"_p{i}") for i, k in enumerate(keys)], "_start"
-    )
+    if buckets is None and small_limit and counts.limit(small_limit + 1).count() <= small_limit:
+        # few distinct keys (checked): one ordered window over them is bounded
+        group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+        starts = counts.withColumn(
+            "_start",
+            F.coalesce(F.sum("_n").over(group.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+    else:
+        starts = start_positions(counts, order_cols, by=by, weight="_n", buckets=buckets)
+    pos = starts.select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate(keys)], "_start")
     # order keys may be null (unranked rows), so match them null-safely
     cond = [F.col(k).eqNullSafe(F.col(f"_p{i}")) for i, k in enumerate(keys)]
     tie = Window.partitionBy(*keys).orderBy(F.lit(0))
