@@ -8,12 +8,12 @@ appends, streaming) write under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .functions.dates import parse_reporting_date
-from .functions.measures import earnings_yield, enterprise_value, legacy_text_rating, weighted_rating
+from .functions.measures import enterprise_value, legacy_text_rating, weighted_rating
 from .functions.numbers import is_number_text, nans_to_nulls, parse_number
 from .functions.stamps import ns_to_timestamp, timestamp_to_ns
 from .operators import columns as cols
@@ -24,7 +24,6 @@ from .operators.reshape import (
     header_labels,
     key_number_pairs,
     key_number_record,
-    labelled_columns,
     profile_record,
     ratings_record,
     ratings_texts,
@@ -45,7 +44,16 @@ from .schemas import (
 from .session import materialize, use_utc, work_path
 from .sources.html_cells import extract_cells
 from .sources.pages import DEFAULT_LAYOUT, fetch_counts, is_usable, lookup_pages, usable_fetches
-from .sources.sinks import append_run, merge_by_key, overwrite_table, read_history, read_tsv, write_tsv
+from .sources.sinks import (
+    append_run,
+    overwrite_table,
+    read_history,
+    read_keyed,
+    read_tsv,
+    upsert_by_key,
+    write_keyed,
+    write_tsv,
+)
 from .sources.tables import read_pages, read_sources, read_table, scan_snapshots, table_path
 from .streaming.page_cells import run_page_cells
 from .streaming.snapshot_latest import run_latest_snapshot
@@ -193,8 +201,6 @@ def sort_by_key(spark: SparkSession, base: str) -> DataFrame:
 def key_prefix(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The first ``n`` tickers in code-point order, for a trial run."""
     use_utc(spark)
-    from pyspark.sql import Window
-
     top = _statements(spark, base).select("ticker").distinct().orderBy("ticker").limit(n)
     return top.withColumn("pos", (F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("ticker")) - 1).cast("int"))
 
@@ -483,10 +489,13 @@ def index_membership(spark: SparkSession, base: str) -> DataFrame:
 
 
 def statement_history(spark: SparkSession, base: str) -> DataFrame:
+    """Statements of every member, stored by full replacement (never by an empty result)."""
     use_utc(spark)
     pages = read_pages(spark, base)
     members = ingest.index_membership(read_sources(spark, base), pages)
     stmts, _ = ingest.statement_history(ingest.company_pages(members, pages))
+    stmts = materialize(stmts, "statements")
+    overwrite_table(stmts, work_path(spark, "statement_table"))
     return stmts
 
 
@@ -504,10 +513,18 @@ def fundamentals_snapshot(spark: SparkSession, base: str, run_id: str = "run-tes
 
 
 def statement_merge_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Fresh statements replace each refreshed ticker's rows; other tickers keep theirs."""
+    """Fresh statements replace each refreshed ticker's rows; other tickers keep theirs.
+
+    The stored statements are kept bucketed by ticker, and only the buckets of
+    refreshed tickers are rewritten.
+    """
     use_utc(spark)
+    stored = _statements(spark, base)
+    target = work_path(spark, "statements_by_ticker")
+    write_keyed(stored, target)
     stmts = statement_history(spark, base)
-    return merge_by_key(_statements(spark, base), stmts, ["ticker"])
+    upsert_by_key(stmts, target)
+    return read_keyed(spark, target, stored.columns)
 
 
 def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -124,3 +124,44 @@ def merge_by_key(current: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> D
     fresh_keys = fresh.select(*keys).distinct()
     kept = current.join(fresh_keys, list(keys), "left_anti")
     return kept.unionByName(fresh.select(*current.columns))
+
+
+KEY_BUCKET = "_key_bucket"
+
+
+def write_keyed(df: DataFrame, path: str, key: str = "ticker", buckets: int = 64) -> None:
+    """Write a table partitioned by a hash bucket of ``key`` (replacing it)."""
+    df.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets))).write.mode("overwrite").partitionBy(
+        KEY_BUCKET
+    ).parquet(path)
+
+
+def upsert_by_key(fresh: DataFrame, path: str, key: str = "ticker", buckets: int = 64) -> None:
+    """Replace, in a table written by ``write_keyed``, every key present in ``fresh``.
+
+    Only the hash buckets holding those keys are rewritten (dynamic partition
+    overwrite): a bucket's new content is its old rows of other keys plus the
+    fresh rows.  That content is first written to the shared folder, since a
+    table cannot be overwritten by a job that reads it.  Running the same
+    upsert twice leaves the same rows.
+    """
+    from ..session import materialize
+
+    spark = fresh.sparkSession
+    keyed = fresh.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
+    current = spark.read.parquet(path)
+    # at most ``buckets`` rows, so broadcasting the touched buckets is bounded
+    touched = F.broadcast(keyed.select(KEY_BUCKET).distinct())
+    kept = current.join(touched, KEY_BUCKET, "left_semi").join(keyed.select(key).distinct(), key, "left_anti")
+    merged = materialize(kept.unionByName(keyed.select(*current.columns)), "upsert")
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(KEY_BUCKET)
+        .parquet(path)
+    )
+
+
+def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """A table written by ``write_keyed``, without its bucket column."""
+    return spark.read.parquet(path).select(*columns)

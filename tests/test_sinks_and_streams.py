@@ -144,3 +144,17 @@ def test_jdbc_replace_and_append_in_process_database(spark, sf001):
     assert back.count() == hist.count() + 3
     write_jdbc(hist.limit(5), url, "SCREEN", mode="overwrite", properties=props, column_types=types)
     assert spark.read.jdbc(url, "SCREEN", properties=props).count() == 5
+
+
+def test_upsert_by_key_replaces_whole_keys_and_is_idempotent(spark):
+    from factorlens.sources.sinks import read_keyed, upsert_by_key, write_keyed
+
+    target = work_path(spark, "keyed")
+    old = spark.createDataFrame([("A", 0, 1.0), ("A", 1, 2.0), ("B", 0, 3.0), ("C", 0, 4.0)], "ticker string, p int, v double")
+    write_keyed(old, target, buckets=4)
+    fresh = spark.createDataFrame([("A", 0, 9.0), ("D", 0, 5.0)], "ticker string, p int, v double")
+    upsert_by_key(fresh, target, buckets=4)
+    once = sorted(tuple(r) for r in read_keyed(spark, target, old.columns).collect())
+    upsert_by_key(fresh, target, buckets=4)
+    twice = sorted(tuple(r) for r in read_keyed(spark, target, old.columns).collect())
+    assert once == twice == [("A", 0, 9.0), ("B", 0, 3.0), ("C", 0, 4.0), ("D", 0, 5.0)]
