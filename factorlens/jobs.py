@@ -31,7 +31,7 @@ from .operators.reshape import (
     table_rows,
 )
 from .operators.approx import approx_rank
-from .plans import ingest, publish, screen
+from .plans import history, ingest, publish, screen
 from .schemas import (
     KEY_NUMBER_LABELS,
     KEY_NUMBER_LEFT,
@@ -753,3 +753,9 @@ def page_stream_extract(spark: SparkSession, base: str) -> DataFrame:
     stream = _stream_table(spark, base, "fetched_pages", schema)
     out = run_page_cells(spark, stream, work_path(spark, "page_cells"))
     return out.select("url", "fetch_id", "table_idx", "row_idx", "col_idx", "is_header", "text")
+
+
+def screen_rank_changes(spark: SparkSession, base: str) -> DataFrame:
+    """How each company's final rank moved since the previous screen run that published it."""
+    use_utc(spark)
+    return history.rank_changes(_history(spark, base))
