@@ -546,7 +546,10 @@ def universe_coverage(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     pages = read_pages(spark, base)
     members = ingest.index_membership(read_sources(spark, base), pages)
-    usable_urls = pages.where(is_usable()).select("url").distinct()
+    member_urls = members.select(L.company_url(F.col("ticker")).alias("url")).unionByName(
+        members.select(L.ratings_url(F.col("ticker")).alias("url"))
+    )
+    usable_urls = pages.join(member_urls, "url", "left_semi").where(is_usable()).select("url").distinct()
     snap = _snapshots(spark, base).select("ticker").distinct().withColumn("has_snapshot", F.lit(True))
     stmt = _statements(spark, base).select("ticker").distinct().withColumn("has_statement", F.lit(True))
     comp = usable_urls.select(F.col("url").alias("_cu"), F.lit(True).alias("has_company_page"))

@@ -102,7 +102,9 @@ def classify_pages(keys: DataFrame, pages: DataFrame, checks: DataFrame, stage:
     fetch, ``enough_tables`` and ``labels_ok``.  Reasons, first match wins:
     no_page, fetch_error, too_few_tables, wrong_labels.
     """
-    seen = pages.select("url", is_usable().alias("_ok")).groupBy("url").agg(F.max("_ok").alias("_any_ok"))
+    # only the keys' URLs are looked at, so the rest of the crawl log is not aggregated
+    wanted = pages.join(keys.select("url").distinct(), "url", "left_semi")
+    seen = wanted.select("url", is_usable().alias("_ok")).groupBy("url").agg(F.max("_ok").alias("_any_ok"))
     j = keys.join(seen, "url", "left").join(checks, "url", "left")
     reason = (
         F.when(F.col("_any_ok").isNull(), "no_page")
