@@ -73,6 +73,11 @@ def _history(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "screen_history")
 
 
+def _members(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
+    """Index membership, written once since several steps read it."""
+    return materialize(ingest.index_membership(read_sources(spark, base), pages), "membership")
+
+
 def _company_rows(spark: SparkSession, base: str, tables: list[int]) -> DataFrame:
     """Table rows of the usable company pages, keyed by ticker."""
     pages = read_pages(spark, base).where(L.is_company_url(F.col("url")))
@@ -492,7 +497,7 @@ def statement_history(spark: SparkSession, base: str) -> DataFrame:
     """Statements of every member, stored by full replacement (never by an empty result)."""
     use_utc(spark)
     pages = read_pages(spark, base)
-    members = ingest.index_membership(read_sources(spark, base), pages)
+    members = _members(spark, base, pages)
     stmts, _ = ingest.statement_history(ingest.company_pages(members, pages))
     stmts = materialize(stmts, "statements")
     overwrite_table(stmts, work_path(spark, "statement_table"))
@@ -504,7 +509,7 @@ def fundamentals_snapshot(spark: SparkSession, base: str, run_id: str = "run-tes
     use_utc(spark)
     pages = read_pages(spark, base)
     sources = read_sources(spark, base)
-    members = ingest.index_membership(sources, pages)
+    members = _members(spark, base, pages)
     rows, _ = ingest.fundamentals_snapshot(sources, members, ingest.company_pages(members, pages), run_id)
     target = work_path(spark, "fund_snapshots")
     append_run(rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields]), target)
@@ -531,7 +536,7 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     pages = read_pages(spark, base)
     sources = read_sources(spark, base)
-    members = ingest.index_membership(sources, pages)
+    members = _members(spark, base, pages)
     cp = ingest.company_pages(members, pages)
     run = publish.run_screen(_snapshots(spark, base), _statements(spark, base), pages)
     return (
@@ -545,7 +550,7 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
 def universe_coverage(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     pages = read_pages(spark, base)
-    members = ingest.index_membership(read_sources(spark, base), pages)
+    members = _members(spark, base, pages)
     member_urls = members.select(L.company_url(F.col("ticker")).alias("url")).unionByName(
         members.select(L.ratings_url(F.col("ticker")).alias("url"))
     )
@@ -627,7 +632,7 @@ def screen_as_of(spark: SparkSession, base: str, instant: str = "2024-06-30 00:0
 def screen_per_index(spark: SparkSession, base: str, n: int = 30) -> DataFrame:
     """The screen run separately within each index of the membership."""
     use_utc(spark)
-    members = ingest.index_membership(read_sources(spark, base), read_pages(spark, base)).select("ticker", "index_name")
+    members = _members(spark, base, read_pages(spark, base)).select("ticker", "index_name")
     universe = screen.with_measures(screen.joined_latest(_snapshots(spark, base), _statements(spark, base)))
     universe = materialize(universe.join(members, "ticker"), "universe_by_index")
     ranked = screen.rank_factors(universe, by=["index_name"])
