@@ -499,8 +499,9 @@ def statement_history(spark: SparkSession, base: str) -> DataFrame:
     pages = read_pages(spark, base)
     members = _members(spark, base, pages)
     stmts, _ = ingest.statement_history(ingest.company_pages(members, pages))
-    stmts = materialize(stmts, "statements")
-    overwrite_table(stmts, work_path(spark, "statement_table"))
+    target = work_path(spark, "statement_table")
+    if overwrite_table(stmts, target):
+        return spark.read.parquet(target)
     return stmts
 
 

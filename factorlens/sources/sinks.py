@@ -23,10 +23,16 @@ def _is_empty(df: DataFrame) -> bool:
 def overwrite_table(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
     """Replace the Parquet table at ``path``, schema included.
 
-    An empty input leaves an existing target unchanged (returns False).
+    An empty input leaves an existing target unchanged (returns False).  The
+    input is written once to the shared folder first, so checking for rows
+    and writing the target do not compute it twice.
     """
-    if skip_empty and _is_empty(df):
-        return False
+    if skip_empty:
+        from ..session import materialize
+
+        df = materialize(df, "staged")
+        if _is_empty(df):
+            return False
     df.write.mode("overwrite").parquet(path)
     return True
 
