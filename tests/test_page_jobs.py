@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
@@ -9,9 +11,11 @@ import pytest
 
 from factorlens import jobs
 
-from .bruteforce import COMPANY, Crawl, average_rank
+from .bruteforce import COMPANY, Crawl, Page, average_rank, integer, num
 from .conftest import data_dir
 from .helpers import duck, duck_rows, norm, rows_of
+from factorlens.schemas import STATEMENT_LABELS
+from factorlens.sources.html_cells import parse_cells
 from factorlens.sql import load
 
 FOLDERS = ["sf0.01", "odd"]
@@ -281,3 +285,112 @@ def test_membership_rejects(spark, sample):
             exp[url] = "too_few_tables"
     got = {r["url"]: r["reason"] for r in jobs.ingest_rejects(spark, base).collect() if r["stage"] == "membership"}
     assert got == exp
+
+
+def _company_pages(crawl):
+    return {u[len(COMPANY):]: crawl.usable(u) for u in crawl._usable if u.startswith(COMPANY)}
+
+
+def _index_pages(crawl):
+    return {u: crawl.usable(u) for u in crawl._usable if re.search(r"/indices/[^/]+/fundamentals$", u)}
+
+
+def test_company_table_reshapes(spark, sample):
+    base, crawl = sample
+    pages = _company_pages(crawl)
+    by_pos, renamed, skipped, parsed, profiles, stmts = [], [], [], [], [], []
+    for t, p in pages.items():
+        t3, t2, t9 = p.table(3), p.table(2), p.table(9)
+        for r, cells in (t3 or {}).items():
+            for b in (0, 1):
+                by_pos.append((t, r, b, cells.get(2 * b), cells.get(2 * b + 1)))
+        for r, cells in (t2 or {}).items():
+            lab = cells.get(0)
+            renamed.append((t, r, "Activity" if lab == "Activites" else lab, cells.get(1)))
+        if t2 is not None:
+            rec = [t]
+            for lab in ("Name", "Sector", "Activites"):
+                row = Page.first_row(t2, lab)
+                rec.append(row.get(1) if row else None)
+            profiles.append(tuple(rec))
+        for r, cells in (t9 or {}).items():
+            for c, text in cells.items():
+                if r >= 1:
+                    skipped.append((t, r, c, text))
+                v = num(text)
+                parsed.append((t, r, c, text, v, v is not None))
+    def same(df, exp):
+        assert sorted((tuple(x) for x in df.collect()), key=repr) == sorted(exp, key=repr)
+
+    same(jobs.select_by_position(spark, base), by_pos)
+    same(jobs.rename_columns(spark, base), renamed)
+    same(jobs.skip_leading_rows(spark, base), skipped)
+    same(jobs.parse_numeric_cells(spark, base), parsed)
+    same(jobs.kv_to_record(spark, base), profiles)
+
+
+def test_statement_transpose_over_all_company_pages(spark, sample):
+    base, crawl = sample
+    exp = []
+    for t, p in _company_pages(crawl).items():
+        t9 = p.table(9) or {}
+        rd = Page.first_row(t9, "Reporting date")
+        if rd is None:
+            continue
+        header = t9.get(0, {})
+        for c in sorted(k for k in header if k >= 1):
+            row = {"ticker": t, "fiscal_year": integer(header[c]), "period_idx": c - 1, "reporting_date": rd.get(c) or None}
+            for label, name in STATEMENT_LABELS:
+                lr = Page.first_row(t9, label)
+                row[name] = num(lr.get(c)) if lr else None
+            exp.append(row)
+    df = jobs.statement_transpose(spark, base)
+    assert rows_of(df) == _rows(exp, df.columns)
+
+
+def test_index_page_jobs(spark, sample):
+    base, crawl = sample
+    dropped, promoted = [], []
+    for url, p in _index_pages(crawl).items():
+        t1 = p.table(1) or {}
+        header = t1.get(0, {})
+        for r, cells in t1.items():
+            for c, text in cells.items():
+                if c != 6:
+                    dropped.append((url, r, c, text))
+                if r >= 1:
+                    promoted.append((url, r, c, header.get(c), text))
+    got = sorted((r["url"], r["row_idx"], r["col_idx"], r["text"]) for r in jobs.drop_by_position(spark, base).collect())
+    assert got == sorted(dropped)
+    assert sorted((tuple(x) for x in jobs.promote_header(spark, base).collect()), key=repr) == sorted(promoted, key=repr)
+    rows = crawl.index_rows("fundamentals_url")
+    exp_union = [(r["priority"], r["index_name"], r["row_idx"], r["ticker"], r["name"]) for r in rows]
+    assert sorted((tuple(x) for x in jobs.union_sources(spark, base).collect()), key=repr) == sorted(exp_union, key=repr)
+    stamps = sorted(((r["index_name"], r["ticker"], pd.Timestamp(r["fetched_at"]).to_pydatetime()) for r in rows), key=repr)
+    got_stamps = sorted(((r["index_name"], r["ticker"], r["snapshot_ts"].replace(tzinfo=None)) for r in jobs.snapshot_stamp(spark, base).collect()), key=repr)
+    assert got_stamps == stamps
+    best = {}
+    for r in rows:
+        if r["ticker"] is None:
+            continue
+        k = (r["priority"], r["row_idx"])
+        if r["ticker"] not in best or k < best[r["ticker"]][0]:
+            best[r["ticker"]] = (k, r)
+    exp_best = sorted(((t, r["index_name"], r["name"], num(r["market_cap"])) for t, (_, r) in best.items()), key=repr)
+    assert sorted((tuple(x) for x in jobs.dedup_by_priority(spark, base).collect()), key=repr) == exp_best
+    tags = sorted(
+        ((r["index_name"], r["row_idx"], r["ticker"], r["name"]) for r in crawl.index_rows("constituents_url") if r["ticker"]),
+        key=repr,
+    )
+    assert sorted((tuple(x) for x in jobs.tag_source(spark, base).collect()), key=repr) == tags
+
+
+def test_html_table_extract_covers_every_fetch(spark, sample):
+    base, crawl = sample
+    pages = crawl.pages[crawl.pages.html.notna()].drop_duplicates("fetch_id")
+    exp = []
+    for _, row in pages.iterrows():
+        for t, r, c, h, text in parse_cells(row["html"]):
+            exp.append((int(row["fetch_id"]), row["url"], t, r, c, h, text))
+    got = sorted((tuple(x) for x in jobs.html_table_extract(spark, base).collect()), key=repr)
+    assert got == sorted(exp, key=repr)
