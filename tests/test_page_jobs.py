@@ -14,7 +14,7 @@ from factorlens import jobs
 from .bruteforce import COMPANY, Crawl, Page, average_rank, integer, num
 from .conftest import data_dir
 from .helpers import duck, duck_rows, norm, rows_of
-from factorlens.schemas import STATEMENT_LABELS
+from factorlens.schemas import KEY_NUMBER_LABELS, KEY_NUMBER_LEFT, KEY_NUMBER_RIGHT, KEY_NUMBER_TEXT, STATEMENT_LABELS
 from factorlens.sources.html_cells import parse_cells
 from factorlens.sql import load
 
@@ -394,3 +394,91 @@ def test_html_table_extract_covers_every_fetch(spark, sample):
             exp.append((int(row["fetch_id"]), row["url"], t, r, c, h, text))
     got = sorted((tuple(x) for x in jobs.html_table_extract(spark, base).collect()), key=repr)
     assert got == sorted(exp, key=repr)
+
+
+def _blocks(page, blocks, labels):
+    t3 = page.table(3) or {}
+    firsts = {}
+    for r in sorted(t3):
+        for b in blocks:
+            lab = t3[r].get(2 * b)
+            if lab is not None and lab not in firsts:
+                firsts[lab] = t3[r].get(2 * b + 1)
+    return {name: (firsts.get(label) if name in KEY_NUMBER_TEXT else num(firsts.get(label))) for label, name in labels}
+
+
+def test_profile_blocks_and_index_details(spark, sample):
+    base, crawl = sample
+    details = {}
+    for t, p in _company_pages(crawl).items():
+        if p.table(2) is None or p.table(3) is None:
+            continue
+        rec = {"ticker": t}
+        for lab, name in (("Sector", "sector"), ("Activites", "activity")):
+            row = Page.first_row(p.table(2), lab)
+            rec[name] = row.get(1) if row else None
+        rec.update(_blocks(p, (0,), KEY_NUMBER_LEFT))
+        rec.update(_blocks(p, (1,), KEY_NUMBER_RIGHT))
+        details[t] = rec
+    df = jobs.join_profile_blocks(spark, base)
+    assert rows_of(df) == _rows(list(details.values()), df.columns)
+    exp = []
+    for r in crawl.index_rows("fundamentals_url"):
+        if r["ticker"] in details:
+            exp.append(
+                {
+                    **details[r["ticker"]],
+                    "index_name": r["index_name"],
+                    "name": r["name"],
+                    "market_cap": num(r["market_cap"]),
+                    "index_shares_in_issue": num(r["index_shares_in_issue"]),
+                    "index_dividend_yield": num(r["index_dividend_yield"]),
+                }
+            )
+    df = jobs.join_index_details(spark, base)
+    assert rows_of(df) == _rows(exp, df.columns)
+
+
+def test_coerce_numeric_columns(spark, sample):
+    base, crawl = sample
+    stats = {label: [0, 0] for label, _ in KEY_NUMBER_LABELS}
+    for p in _company_pages(crawl).values():
+        t3 = p.table(3) or {}
+        firsts = {}
+        for r in sorted(t3):
+            for b in (0, 1):
+                lab = t3[r].get(2 * b)
+                if lab is not None and lab not in firsts:
+                    firsts[lab] = t3[r].get(2 * b + 1)
+        for label in stats:
+            v = firsts.get(label)
+            if v:
+                stats[label][0] += 1
+                stats[label][1] += num(v) is None
+    exp = sorted((label, n_bad == 0, n, n_bad) for label, (n, n_bad) in stats.items())
+    assert sorted(tuple(r) for r in jobs.coerce_numeric_columns(spark, base).collect()) == exp
+
+
+def test_join_shortlist_ratings(spark, sample):
+    base, crawl = sample
+    short = duck(base).execute(load("value_quality_screen")).df()
+    ratings, _ = crawl.ratings(list(short.ticker))
+    exp = [
+        {"ticker": t, "shortlist_pos": int(p), "composite_rank": c, **ratings[t]}
+        for t, p, c in zip(short.ticker, short.shortlist_pos, short.composite_rank)
+        if t in ratings
+    ]
+    df = jobs.join_shortlist_ratings(spark, base)
+    assert rows_of(df) == _rows(exp, df.columns)
+
+
+def test_table_scan(spark, sample):
+    base, _ = sample
+    rows = pq.read_table(f"{base}/fund_snapshots.parquet").to_pylist()
+    exp = []
+    for r in rows:
+        r = {k: (None if isinstance(v, float) and v != v else v) for k, v in r.items() if k != "index_pe_ratio"}
+        r["snapshot_ts"] = pd.Timestamp(r.pop("snapshot_ns") // 1000, unit="us").to_pydatetime()
+        exp.append(r)
+    df = jobs.table_scan(spark, base)
+    assert rows_of(df) == _rows(exp, df.columns)
