@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from .functions.dates import parse_reporting_date
 from .functions.measures import enterprise_value, legacy_text_rating, weighted_rating
-from .functions.numbers import is_number_text, nans_to_nulls, parse_number
+from .functions.numbers import is_number_text, nans_to_nulls, parse_integer, parse_number
 from .functions.stamps import ns_to_timestamp, timestamp_to_ns
 from .operators import columns as cols
 from .operators.latest import first_by_priority, latest_snapshot, latest_statement
@@ -474,8 +474,23 @@ def union_drifting_schemas(spark: SparkSession, base: str) -> DataFrame:
     kept = kept.withColumn("column", column)
     order = kept.groupBy("column").agg(F.min(F.struct("ticker", "row_idx")).alias("_first"))
     names = [r["column"] for r in order.orderBy("_first").collect()]
-    wide = kept.groupBy("ticker", (F.col("col_idx") - 1).alias("period_idx")).pivot("column", names).agg(F.first("text"))
-    return wide.select("ticker", F.col("period_idx").cast("int"), *[parse_number(F.col(f"`{n}`")).alias(n) for n in names])
+    wide = (
+        kept.groupBy("ticker", (F.col("col_idx") - 1).alias("period_idx"))
+        .pivot("column", names)
+        .agg(F.min_by("text", "row_idx"))
+    )
+    header = rows.where(F.col("row_idx") == 0).select("ticker", F.explode("cells").alias("col_idx", "text"))
+    header = header.where(F.col("col_idx") >= 1).select(
+        "ticker", (F.col("col_idx") - 1).alias("period_idx"), parse_integer("text").alias("fiscal_year")
+    )
+    # dates stay text (blank is missing); every other line item is an amount
+    values = [
+        F.when(F.length(F.col(f"`{n}`")) > 0, F.col(f"`{n}`")).alias(n) if n == "reporting_date" else parse_number(F.col(f"`{n}`")).alias(n)
+        for n in names
+    ]
+    return header.join(wide, ["ticker", "period_idx"], "full").select(
+        "ticker", F.col("period_idx").cast("int"), "fiscal_year", *values
+    )
 
 
 # ---------------------------------------------------------------------------

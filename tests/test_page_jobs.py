@@ -482,3 +482,35 @@ def test_table_scan(spark, sample):
         exp.append(r)
     df = jobs.table_scan(spark, base)
     assert rows_of(df) == _rows(exp, df.columns)
+
+
+def test_union_drifting_schemas_keeps_every_label(spark, sample):
+    base, crawl = sample
+    labels, cells = set(), {}
+    for t, p in _company_pages(crawl).items():
+        t9 = p.table(9) or {}
+        seen = set()
+        for c, text in t9.get(0, {}).items():
+            if c >= 1:
+                cells[(t, c - 1, "fiscal_year")] = text
+        for r in sorted(k for k in t9 if k >= 1):
+            lab = t9[r].get(0)
+            if not lab or lab in seen:
+                continue
+            seen.add(lab)
+            col = "_".join(re.sub(r"[^A-Za-z0-9]+", " ", lab).split()).lower()
+            labels.add(col)
+            for c, text in t9[r].items():
+                if c >= 1:
+                    cells[(t, c - 1, col)] = text
+    df = jobs.union_drifting_schemas(spark, base)
+    assert df.columns[:3] == ["ticker", "period_idx", "fiscal_year"] and set(df.columns[3:]) == labels
+    got = {(r["ticker"], r["period_idx"]): r for r in df.collect()}
+    for (t, period, col), text in cells.items():
+        value = got[(t, period)][col]
+        if col == "fiscal_year":
+            assert value == integer(text)
+        elif col != "reporting_date":
+            assert norm(value) == norm(num(text))
+        else:
+            assert value == (text or None)
