@@ -190,13 +190,15 @@ def extract_cells(pages: DataFrame, keep: list[str], html_col: str = "html", spr
     calling: the optimizer cannot prune columns through the Python step.
 
     Parsing costs CPU per page rather than per byte, so with ``spread`` the
-    pages are first hash-partitioned on their first key into one partition
-    per shuffle partition; adaptive execution would otherwise pack a few
-    megabytes of pages into a single parsing task.
+    pages are hash-partitioned (on url when present, else the first key)
+    into one partition per shuffle partition; adaptive execution would
+    otherwise pack a few megabytes of pages into a single parsing task.
+    Pages that come from a choice of fetch per url are already partitioned
+    that way, so no extra shuffle is added for them.
     """
     if spread:
         n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pages = pages.repartition(n, keep[0])
+        pages = pages.repartition(n, "url" if "url" in pages.columns else keep[0])
     in_fields = {f.name: f for f in pages.schema.fields}
     schema = T.StructType([in_fields[k] for k in keep] + CELL_FIELDS)
     from pyspark.sql.pandas.types import to_arrow_schema
