@@ -43,3 +43,32 @@ def scan_snapshots(snapshots: DataFrame) -> DataFrame:
     for c in nans_to_nulls(snapshots).columns:
         cols.append(ns_to_timestamp("snapshot_ns").alias("snapshot_ts") if c == "snapshot_ns" else F.col(c))
     return nans_to_nulls(snapshots).select(*cols)
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """A whole table from a JDBC source; connection settings come from the caller.
+
+    With ``partition_column`` (a numeric, date or timestamp column) and its
+    bounds, the read is split into ``num_partitions`` parallel range queries
+    instead of one connection reading everything.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )

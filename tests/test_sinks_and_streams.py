@@ -142,6 +142,10 @@ def test_jdbc_replace_and_append_in_process_database(spark, sf001):
     write_jdbc(hist.limit(3), url, "SCREEN", mode="append", batchsize=50, properties=props)
     back = spark.read.jdbc(url, "SCREEN", properties=props)
     assert back.count() == hist.count() + 3
+    from factorlens.sources.tables import read_jdbc
+
+    split = read_jdbc(spark, url, "SCREEN", props, partition_column="FINAL_RANK", lower_bound=0, upper_bound=400, num_partitions=4)
+    assert split.rdd.getNumPartitions() == 4 and split.count() == back.count()
     write_jdbc(hist.limit(5), url, "SCREEN", mode="overwrite", properties=props, column_types=types)
     assert spark.read.jdbc(url, "SCREEN", properties=props).count() == 5
 
