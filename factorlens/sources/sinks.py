@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def _is_empty(df: DataFrame) -> bool:
@@ -135,30 +136,62 @@ def merge_by_key(current: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> D
 KEY_BUCKET = "_key_bucket"
 
 
+def _bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_keyed(df: DataFrame, path: str, key: str = "ticker", buckets: int = 64) -> None:
     """Write a table partitioned by a hash bucket of ``key`` (replacing it)."""
-    df.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets))).write.mode("overwrite").partitionBy(
-        KEY_BUCKET
-    ).parquet(path)
+    df.withColumn(KEY_BUCKET, _bucket_of(key, buckets)).write.mode("overwrite").partitionBy(KEY_BUCKET).parquet(path)
+
 
+def rows_for_keys(spark: SparkSession, path: str, keys: DataFrame, key: str = "ticker", buckets: int = 64) -> DataFrame | None:
+    """Rows of a keyed table whose key is listed in ``keys``; None when the table does not exist yet.
 
-def upsert_by_key(fresh: DataFrame, path: str, key: str = "ticker", buckets: int = 64) -> None:
-    """Replace, in a table written by ``write_keyed``, every key present in ``fresh``.
+    Only the buckets of the listed keys are scanned.
+    """
+    if not _table_exists(spark, path):
+        return None
+    wanted = keys.select(key).distinct().withColumn(KEY_BUCKET, _bucket_of(key, buckets))
+    # at most ``buckets`` distinct bucket ids, so this side is bounded
+    touched = F.broadcast(wanted.select(KEY_BUCKET).distinct())
+    current = spark.read.parquet(path).join(touched, KEY_BUCKET, "left_semi")
+    return current.join(wanted.select(key), key, "left_semi").drop(KEY_BUCKET)
+
+
+def upsert_by_key(
+    fresh: DataFrame, path: str, key: str = "ticker", buckets: int = 64, replace: DataFrame | None = None
+) -> None:
+    """Replace, in a table written by ``write_keyed``, every key of ``replace``
+    (default: the keys present in ``fresh``) by the rows of ``fresh``.
 
     Only the hash buckets holding those keys are rewritten (dynamic partition
     overwrite): a bucket's new content is its old rows of other keys plus the
     fresh rows.  That content is first written to the shared folder, since a
-    table cannot be overwritten by a job that reads it.  Running the same
-    upsert twice leaves the same rows.
+    table cannot be overwritten by a job that reads it.  A missing table is
+    created.  Running the same upsert twice leaves the same rows.
     """
     from ..session import materialize
 
     spark = fresh.sparkSession
-    keyed = fresh.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
+    if not _table_exists(spark, path):
+        write_keyed(fresh, path, key, buckets)
+        return
+    keys = (replace if replace is not None else fresh).select(key).distinct()
+    keys = keys.withColumn(KEY_BUCKET, _bucket_of(key, buckets))
+    keyed = fresh.withColumn(KEY_BUCKET, _bucket_of(key, buckets))
     current = spark.read.parquet(path)
     # at most ``buckets`` rows, so broadcasting the touched buckets is bounded
-    touched = F.broadcast(keyed.select(KEY_BUCKET).distinct())
-    kept = current.join(touched, KEY_BUCKET, "left_semi").join(keyed.select(key).distinct(), key, "left_anti")
+    touched = F.broadcast(keys.select(KEY_BUCKET).distinct())
+    kept = current.join(touched, KEY_BUCKET, "left_semi").join(keys.select(key), key, "left_anti")
     merged = materialize(kept.unionByName(keyed.select(*current.columns)), "upsert")
     (
         merged.write.mode("overwrite")

@@ -1,12 +1,16 @@
 """Table cells of each URL's newest usable fetch, kept up to date from a stream of fetches.
 
 Fetches arrive in any order and batch split.  Each micro-batch picks its
-newest usable fetch per URL, compares it with the current winner, and parses
-only the pages that win; the cells of a URL's older fetch are replaced by
-the new ones (an upsert by URL).  A fetch that arrives after a newer one
-changes nothing, and so does an exact repeat.  Winners and cells are
-versioned tables, and progress is saved in the stream's checkpoint, so a
-restart resumes without loss or repeats.
+newest usable fetch per URL and compares it with the stored winner; only the
+fetches that win are parsed, and their URLs' cells are replaced as a whole
+(an upsert by URL), so cells of an older fetch disappear even when the newer
+fetch arrived first.  A fetch older than the winner changes nothing, and so
+does an exact repeat.
+
+Winners and cells are tables bucketed by URL, so a micro-batch rewrites only
+the buckets of the URLs it changed.  Cells are written before winners: a
+batch replayed after a stop recomputes the same changes (or none, once the
+winners are stored), so a restart neither loses nor repeats anything.
 """
 
 from __future__ import annotations
@@ -15,46 +19,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
+from ..session import materialize
 from ..sources.html_cells import CELL_FIELDS, extract_cells
 from ..sources.pages import usable_fetches
-from .versions import VersionedTable
+from ..sources.sinks import read_keyed, rows_for_keys, upsert_by_key
 
-WINNER_SCHEMA = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("fetch_id", T.LongType()),
-        T.StructField("fetched_at", T.TimestampType()),
-    ]
-)
 CELLS_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("fetch_id", T.LongType())] + CELL_FIELDS)
 
 
 def start_page_cells(
-    stream: DataFrame, winners: VersionedTable, cells: VersionedTable, checkpoint: str, available_now: bool = True
+    stream: DataFrame, winners: str, cells: str, checkpoint: str, buckets: int = 64, available_now: bool = True
 ) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = usable_fetches(batch.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")))
-        old = winners.read_before(spark, batch_id)
-        if old is None:
-            old = spark.createDataFrame([], WINNER_SCHEMA)
-        cand = fresh.select("url", "fetch_id", "fetched_at", "html")
-        # a batch fetch wins only when it is newer than the current winner
-        changed = cand.join(old.select("url", F.struct("fetched_at", "fetch_id").alias("_cur")), "url", "left").where(
-            F.col("_cur").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_cur"))
-        )
-        changed = changed.drop("_cur")
-        new_winners = old.join(changed.select("url"), "url", "left_anti").unionByName(
-            changed.select("url", "fetch_id", "fetched_at")
-        )
-        old_cells = cells.read_before(spark, batch_id)
-        if old_cells is None:
-            old_cells = spark.createDataFrame([], CELLS_SCHEMA)
+        stored = rows_for_keys(spark, winners, fresh, "url", buckets)
+        if stored is None:
+            changed = fresh
+        else:
+            current = stored.select("url", F.struct("fetched_at", "fetch_id").alias("_cur"))
+            changed = (
+                fresh.join(current, "url", "left")
+                .where(F.col("_cur").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_cur")))
+                .drop("_cur")
+            )
+        # the batch's winning pages, written once: both upserts read them
+        changed = materialize(changed, "changed_pages")
         new_cells = extract_cells(changed, ["url", "fetch_id"])
-        merged = old_cells.join(changed.select("url"), "url", "left_anti").unionByName(new_cells)
-        cells.write(merged, batch_id)
-        winners.write(new_winners, batch_id)
+        upsert_by_key(new_cells, cells, "url", buckets, replace=changed.select("url"))
+        upsert_by_key(changed.select("url", "fetch_id", "fetched_at"), winners, "url", buckets)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:
@@ -64,11 +59,11 @@ def start_page_cells(
 
 def run_page_cells(spark: SparkSession, stream: DataFrame, target: str) -> DataFrame:
     """Process everything the stream has, then return the current cells."""
-    winners = VersionedTable(f"{target}/winners")
-    cells = VersionedTable(f"{target}/cells")
-    query = start_page_cells(stream, winners, cells, f"{target}/checkpoint")
+    query = start_page_cells(stream, f"{target}/winners", f"{target}/cells", f"{target}/checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    out = cells.read_latest(spark)
-    return out if out is not None else spark.createDataFrame([], CELLS_SCHEMA)
+    try:
+        return read_keyed(spark, f"{target}/cells", CELLS_SCHEMA.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], CELLS_SCHEMA)

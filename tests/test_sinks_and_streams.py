@@ -162,3 +162,23 @@ def test_upsert_by_key_replaces_whole_keys_and_is_idempotent(spark):
     upsert_by_key(fresh, target, buckets=4)
     twice = sorted(tuple(r) for r in read_keyed(spark, target, old.columns).collect())
     assert once == twice == [("A", 0, 9.0), ("B", 0, 3.0), ("C", 0, 4.0), ("D", 0, 5.0)]
+
+
+def test_page_stream_newest_fetch_arriving_first(spark, tmp_path):
+    from factorlens.streaming.page_cells import run_page_cells
+
+    table = pq.read_table(os.path.join(data_dir("odd"), "fetched_pages.parquet"))
+    # newest fetches first, so older fetches of a URL arrive after its winner
+    table = table.take(pa.compute.sort_indices(table, sort_keys=[("fetched_at", "descending")]))
+    folder = os.path.join(str(tmp_path), "pages")
+    os.makedirs(folder)
+    step = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
+    schema = spark.read.parquet(folder).schema
+    target = work_path(spark, "page_stream")
+    got = run_page_cells(spark, spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder), target)
+    again = run_page_cells(spark, spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder), target)
+    batch = jobs.page_stream_extract(spark, data_dir("odd"))
+    cols = ["url", "fetch_id", "table_idx", "row_idx", "col_idx", "is_header", "text"]
+    assert rows_of(got.select(*cols)) == rows_of(batch) == rows_of(again.select(*cols))
