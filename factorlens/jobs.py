@@ -344,8 +344,8 @@ def paired_kv_to_record(spark: SparkSession, base: str) -> DataFrame:
 
 def statement_transpose(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    rows = _company_rows(spark, base, [L.statement_table])
-    stmts = statement_periods(rows, ["ticker"], L.statement_table)
+    cells = _company_cells(spark, base).where(F.col("table_idx") == L.statement_table)
+    stmts = statement_periods(cells, ["ticker"], L.statement_table)
     return stmts.select(*[F.col(n).cast(t) for n, t in STATEMENT_COLUMNS])
 
 

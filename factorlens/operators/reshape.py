@@ -149,32 +149,38 @@ def labelled_columns(rows: DataFrame, keys: Sequence[str], table: int, labels: S
     )
 
 
-def statement_periods(rows: DataFrame, keys: Sequence[str], table: int, labels=STATEMENT_LABELS) -> DataFrame:
-    """Line item x year table to one typed row per page and statement column.
+def statement_periods(cells: DataFrame, keys: Sequence[str], table: int, labels=STATEMENT_LABELS) -> DataFrame:
+    """Line item x year table (long-form cells) to one typed row per page and statement column.
 
     Used pages have a row whose first cell is ``Reporting date``.  For each
     cell c >= 1 of row 0: period_idx = c - 1, fiscal_year = that cell as an
     integer, reporting_date = cell c of the first Reporting date row (null if
     empty), and each amount = cell c of the first row holding its label.
+
+    The first row of each label is found with a plain aggregate, its cells are
+    joined back, and one pivot over the known labels spreads them into
+    columns; blank and unknown labels never enter the pivot.
     """
-    t = rows.where(F.col("table_idx") == table).withColumn("_label", cell_at("cells", 0))
-    order = F.col("row_idx")
-    aggs = [
-        F.min_by(F.col("cells"), F.when(F.col("row_idx") == 0, order)).alias("_hdr"),
-        _first_row_with(F.col("_label"), REPORTING_DATE_LABEL, F.col("cells"), order).alias("_rd"),
-        F.max(F.col("_label") == F.lit(REPORTING_DATE_LABEL)).alias("_has_rd"),
-    ] + [_first_row_with(F.col("_label"), label, F.col("cells"), order).alias(f"_r_{name}") for label, name in labels]
-    pages = t.groupBy(*keys).agg(*aggs).where(F.col("_has_rd"))
-    periods = pages.select(
-        "*", F.explode(F.map_keys(F.coalesce("_hdr", F.create_map().cast("map<int,string>")))).alias("_c")
-    ).where(F.col("_c") >= 1)
-    rd = cell_at("_rd", F.col("_c"))
+    keys = list(keys)
+    names = [REPORTING_DATE_LABEL] + [label for label, _ in labels]
+    t = cells.where(F.col("table_idx") == table)
+    first = (
+        t.where((F.col("col_idx") == 0) & F.col("text").isin(names))
+        .groupBy(*keys, F.col("text").alias("_label"))
+        .agg(F.min("row_idx").alias("row_idx"))
+    )
+    values = t.where(F.col("col_idx") >= 1).join(first, [*keys, "row_idx"]).select(*keys, "col_idx", "_label", "text")
+    wide = values.groupBy(*keys, "col_idx").pivot("_label", names).agg(F.first("text"))
+    used = first.where(F.col("_label") == REPORTING_DATE_LABEL).select(*keys)
+    header = t.where((F.col("row_idx") == 0) & (F.col("col_idx") >= 1)).select(*keys, "col_idx", F.col("text").alias("_year"))
+    periods = header.join(used, keys, "left_semi").join(wide, [*keys, "col_idx"], "left")
+    rd = F.col(f"`{REPORTING_DATE_LABEL}`")
     return periods.select(
         *keys,
-        parse_integer(cell_at("_hdr", F.col("_c"))).alias("fiscal_year"),
+        parse_integer("_year").alias("fiscal_year"),
         F.when(rd != "", rd).alias("reporting_date"),
-        (F.col("_c") - 1).cast("int").alias("period_idx"),
-        *[parse_number(cell_at(f"_r_{name}", F.col("_c"))).alias(name) for _, name in labels],
+        (F.col("col_idx") - 1).cast("int").alias("period_idx"),
+        *[parse_number(F.col(f"`{label}`")).alias(name) for label, name in labels],
     )
 
 

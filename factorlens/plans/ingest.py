@@ -139,8 +139,8 @@ class CompanyPages:
     """Parsed company pages of a key list, shared by the statement and snapshot jobs.
 
     ``keys``: ticker, url for every requested ticker.  ``rows``: table rows of
-    the profile, key-number and statement tables.  ``checks``: per url with a
-    usable fetch, n_tables and the label flags.
+    the profile and key-number tables.  ``checks``: per url with a usable
+    fetch, n_tables and the label flags.  ``cells``: every cell of the pages.
     """
 
     keys: DataFrame
@@ -148,6 +148,7 @@ class CompanyPages:
     checks: DataFrame
     pages: DataFrame
     layout: PageLayout
+    cells: DataFrame
 
 
 def company_cells(tickers: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -162,15 +163,14 @@ def company_pages_from_cells(
     tickers: DataFrame, cells: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT
 ) -> CompanyPages:
     keys = tickers.select("ticker").distinct().withColumn("url", layout.company_url(F.col("ticker")))
-    tables = [layout.profile_table, layout.key_number_table, layout.statement_table]
-    rows = table_rows(cells, ["ticker", "url"], tables)
+    rows = table_rows(cells, ["ticker", "url"], [layout.profile_table, layout.key_number_table])
     checks = cells.groupBy("url").agg(
         (F.max("table_idx") + 1).alias("n_tables"),
         F.max((F.col("table_idx") == layout.profile_table) & (first_text_is("Name"))).alias("has_name"),
         F.max((F.col("table_idx") == layout.key_number_table) & first_text_is(KEY_NUMBER_LABELS[0][0])).alias("has_price"),
         F.max((F.col("table_idx") == layout.statement_table) & first_text_is(REPORTING_DATE_LABEL)).alias("has_rd"),
     )
-    return CompanyPages(keys, rows, checks, pages, layout)
+    return CompanyPages(keys, rows, checks, pages, layout, cells)
 
 
 def first_text_is(label: str):
@@ -221,8 +221,8 @@ def statement_history(cp: CompanyPages) -> tuple[DataFrame, DataFrame]:
     """
     lay = cp.layout
     ok = cp.checks.where((F.col("n_tables") >= lay.company_min_tables) & F.col("has_rd")).select("url")
-    rows = cp.rows.join(ok, "url", "left_semi")
-    stmts = statement_periods(rows, ["ticker"], lay.statement_table)
+    cells = cp.cells.where(F.col("table_idx") == lay.statement_table).join(ok, "url", "left_semi")
+    stmts = statement_periods(cells, ["ticker"], lay.statement_table)
     stmts = stmts.select(*[F.col(n).cast(t) for n, t in STATEMENT_COLUMNS])
     return stmts, company_rejects(cp, "statements")
 
