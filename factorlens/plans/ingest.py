@@ -122,9 +122,9 @@ def source_rejects(sources: DataFrame, pages: DataFrame, layout: PageLayout = DE
     fetch or no index table (ticker null)."""
     keys = sources.select(F.lit(None).cast("string").alias("ticker"), F.col("constituents_url").alias("url"))
     usable = source_pages(sources, pages, "constituents_url")
-    cells = extract_cells(usable, ["url"])
+    cells = extract_cells(usable, ["url"], table_count=True)
     checks = cells.groupBy("url").agg(
-        (F.max("table_idx") >= layout.index_table).alias("enough_tables")
+        (F.max("n_tables") > layout.index_table).alias("enough_tables")
     ).withColumn("labels_ok", F.lit(True))
     return classify_pages(keys, pages, checks, "membership")
 
@@ -156,7 +156,7 @@ def company_cells(tickers: DataFrame, pages: DataFrame, layout: PageLayout = DEF
     keys = tickers.select("ticker").distinct().withColumn("url", layout.company_url(F.col("ticker")))
     usable = usable_for_urls(pages.where(layout.is_company_url(F.col("url"))), keys)
     usable = usable.join(keys, "url")
-    return extract_cells(usable, ["ticker", "url", "fetch_id"])
+    return extract_cells(usable, ["ticker", "url", "fetch_id"], table_count=True)
 
 
 def company_pages_from_cells(
@@ -165,7 +165,7 @@ def company_pages_from_cells(
     keys = tickers.select("ticker").distinct().withColumn("url", layout.company_url(F.col("ticker")))
     rows = table_rows(cells, ["ticker", "url"], [layout.profile_table, layout.key_number_table])
     checks = cells.groupBy("url").agg(
-        (F.max("table_idx") + 1).alias("n_tables"),
+        F.max("n_tables").alias("n_tables"),
         F.max((F.col("table_idx") == layout.profile_table) & (first_text_is("Name"))).alias("has_name"),
         F.max((F.col("table_idx") == layout.key_number_table) & first_text_is(KEY_NUMBER_LABELS[0][0])).alias("has_price"),
         F.max((F.col("table_idx") == layout.statement_table) & first_text_is(REPORTING_DATE_LABEL)).alias("has_rd"),

@@ -143,13 +143,19 @@ class _CellParser(HTMLParser):
         return self.cells
 
 
-def parse_cells(html: str | None) -> list[tuple[int, int, int, bool, str]]:
-    """Cells of one page as ``(table_idx, row_idx, col_idx, is_header, text)``."""
+def parse_page(html: str | None) -> tuple[list[tuple[int, int, int, bool, str]], int]:
+    """Cells of one page and its number of tables (empty tables included)."""
     if not html:
-        return []
+        return [], 0
     parser = _CellParser()
     parser.feed(html)
-    return parser.finish()
+    cells = parser.finish()
+    return cells, parser._n_tables
+
+
+def parse_cells(html: str | None) -> list[tuple[int, int, int, bool, str]]:
+    """Cells of one page as ``(table_idx, row_idx, col_idx, is_header, text)``."""
+    return parse_page(html)[0]
 
 
 def count_tables(html: str | None) -> int:
@@ -165,14 +171,18 @@ def count_tables(html: str | None) -> int:
 def _cells_batches(
     batches: Iterable[pa.RecordBatch], keep: list[str], html_col: str, out_schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
+    with_count = "n_tables" in out_schema.names
     for batch in batches:
         cols = {k: batch.column(k).to_pylist() for k in keep}
         pages = batch.column(html_col).to_pylist()
         out: dict[str, list] = {k: [] for k in out_schema.names}
         for i, html in enumerate(pages):
-            for table_idx, row_idx, col_idx, is_header, text in parse_cells(html):
+            cells, n_tables = parse_page(html)
+            for table_idx, row_idx, col_idx, is_header, text in cells:
                 for k in keep:
                     out[k].append(cols[k][i])
+                if with_count:
+                    out["n_tables"].append(n_tables)
                 out["table_idx"].append(table_idx)
                 out["row_idx"].append(row_idx)
                 out["col_idx"].append(col_idx)
@@ -182,7 +192,9 @@ def _cells_batches(
             yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
 
-def extract_cells(pages: DataFrame, keep: list[str], html_col: str = "html", spread: bool = True) -> DataFrame:
+def extract_cells(
+    pages: DataFrame, keep: list[str], html_col: str = "html", spread: bool = True, table_count: bool = False
+) -> DataFrame:
     """Long-form cells of every page of ``pages``.
 
     ``keep`` names the columns carried from each page onto its cells (its
@@ -195,12 +207,16 @@ def extract_cells(pages: DataFrame, keep: list[str], html_col: str = "html", spr
     otherwise pack a few megabytes of pages into a single parsing task.
     Pages that come from a choice of fetch per url are already partitioned
     that way, so no extra shuffle is added for them.
+
+    With ``table_count`` every cell also carries ``n_tables``, its page's
+    number of tables, empty ones included.
     """
     if spread:
         n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         pages = pages.repartition(n, "url" if "url" in pages.columns else keep[0])
     in_fields = {f.name: f for f in pages.schema.fields}
-    schema = T.StructType([in_fields[k] for k in keep] + CELL_FIELDS)
+    count_field = [T.StructField("n_tables", T.IntegerType(), False)] if table_count else []
+    schema = T.StructType([in_fields[k] for k in keep] + count_field + CELL_FIELDS)
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow_schema = to_arrow_schema(schema)

@@ -18,7 +18,7 @@ from factorlens.schemas import (
     RATING_BUCKETS,
     STATEMENT_LABELS,
 )
-from factorlens.sources.html_cells import parse_cells
+from factorlens.sources.html_cells import count_tables, parse_cells
 
 NUMBER = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
 INTEGER = re.compile(r"^-?[0-9]+$")
@@ -48,7 +48,7 @@ class Page:
         self.tables: dict[int, dict[int, dict[int, str]]] = {}
         for t, r, c, _h, text in parse_cells(row["html"]):
             self.tables.setdefault(t, {}).setdefault(r, {})[c] = text
-        self.n_tables = max(self.tables) + 1 if self.tables else 0
+        self.n_tables = count_tables(row["html"])
 
     def table(self, idx):
         return self.tables.get(idx)

@@ -55,3 +55,10 @@ def test_cell_without_row_opens_one_and_empty_pages():
     assert cells("<table><td>a</td></table>") == [(0, 0, 0, False, "a")]
     assert parse_cells(None) == [] and parse_cells("") == []
     assert count_tables("<p>no tables</p>") == 0
+
+
+def test_empty_tables_still_count():
+    from factorlens.sources.html_cells import parse_page
+
+    cells, n = parse_page("<table><tr><td>a</td></tr></table><table></table><table><tr></tr></table>")
+    assert n == 3 and cells == [(0, 0, 0, False, "a")]
