@@ -105,39 +105,46 @@ def _index_fundamentals_cells(spark: SparkSession, base: str) -> DataFrame:
 
 
 def select_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot history narrowed to ticker, name, stamp, sector, market cap and return on capital."""
     use_utc(spark)
     return cols.select_columns(_snapshots(spark, base), ["ticker", "name", "snapshot_ns", "sector", "market_cap", "roce"])
 
 
 def drop_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot history without the index P/E text and index share count; fails on an absent name."""
     use_utc(spark)
     return cols.drop_columns_strict(_snapshots(spark, base), ["index_pe_ratio", "index_shares_in_issue"])
 
 
 def move_column_first(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot history with the run id first, for reading runs side by side."""
     use_utc(spark)
     snaps = cols.drop_columns_strict(_snapshots(spark, base), ["index_pe_ratio"])
     return cols.move_column_first(snaps, "run_id")
 
 
 def drop_empty_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Screen history without rows whose every value is missing."""
     use_utc(spark)
     return cols.drop_empty_rows(_history(spark, base))
 
 
 def table_scan(spark: SparkSession, base: str) -> DataFrame:
+    """The whole snapshot history with NaN as null and stamps as UTC timestamps."""
     use_utc(spark)
     snaps = cols.drop_columns_strict(_snapshots(spark, base), ["index_pe_ratio"])
     return scan_snapshots(snaps)
 
 
 def snapshot_dedup_reruns(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot history with the exact repeats left by rerun appends removed."""
     use_utc(spark)
     snaps = cols.drop_columns_strict(_snapshots(spark, base), ["index_pe_ratio"])
     return snaps.distinct()
 
 
 def timestamp_to_epoch_ns(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored nanosecond stamp as a timestamp and back, showing the round trip is exact."""
     use_utc(spark)
     ns = _snapshots(spark, base).select("snapshot_ns").distinct()
     ts = ns.withColumn("snapshot_ts", ns_to_timestamp("snapshot_ns"))
@@ -145,6 +152,7 @@ def timestamp_to_epoch_ns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_reporting_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Statement reporting dates (day, month abbreviation, year) as dates; impossible dates give null."""
     use_utc(spark)
     st = _statements(spark, base)
     return st.select("ticker", "period_idx", "reporting_date", parse_reporting_date("reporting_date").alias("report_date"))
@@ -156,11 +164,13 @@ def parse_reporting_dates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_per_key(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's newest statement column by explicit order, not storage order."""
     use_utc(spark)
     return latest_statement(_statements(spark, base))
 
 
 def last_per_key(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's newest snapshot row, however old, with its own missing values kept."""
     use_utc(spark)
     snaps = cols.drop_columns_strict(_snapshots(spark, base), ["index_pe_ratio"])
     return latest_snapshot(snaps)
@@ -176,18 +186,21 @@ def row_ordinal(spark: SparkSession, base: str) -> DataFrame:
 
 
 def average_rank_desc(spark: SparkSession, base: str) -> DataFrame:
+    """Average rank of operating profit over every statement row, largest first."""
     use_utc(spark)
     st = _statements(spark, base).select("ticker", "period_idx", "operating_profit")
     return average_rank(st, "operating_profit", "profit_rank", ascending=False)
 
 
 def average_rank_asc(spark: SparkSession, base: str) -> DataFrame:
+    """Average rank of market cap over the distinct snapshot rows, smallest first."""
     use_utc(spark)
     snaps = _snapshots(spark, base).distinct().select("ticker", "snapshot_ns", "run_id", "market_cap")
     return average_rank(snaps, "market_cap", "cap_rank", ascending=True)
 
 
 def rank_sum(spark: SparkSession, base: str) -> DataFrame:
+    """Return-on-capital and dividend-yield ranks of each latest snapshot, and the rank of their sum."""
     use_utc(spark)
     latest = latest_snapshot(_snapshots(spark, base).select("ticker", "snapshot_ns", "run_id", "roce", "dividend_yield"))
     latest = nans_to_nulls(latest.select("ticker", "roce", "dividend_yield"))
@@ -198,6 +211,7 @@ def rank_sum(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sort_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """The company universe in ticker order with each ticker's 0-based position."""
     use_utc(spark)
     tickers = _snapshots(spark, base).select("ticker").distinct()
     return ordered_positions(tickers, [("ticker", "asc")], "pos")
@@ -211,6 +225,7 @@ def key_prefix(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
 
 
 def sort_by_rank(spark: SparkSession, base: str) -> DataFrame:
+    """The whole ranked universe ordered by composite rank (unranked last) with 1-based positions."""
     use_utc(spark)
     ranked = screen.ranked_universe(_snapshots(spark, base), _statements(spark, base))
     out = ordered_positions(
@@ -220,6 +235,7 @@ def sort_by_rank(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_n(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """The first ``n`` companies of the ranked universe; a tie at the cut is split by ticker."""
     use_utc(spark)
     ranked = screen.ranked_universe(_snapshots(spark, base), _statements(spark, base))
     return screen.shortlist(ranked.select("ticker", "composite_rank"), n).select(
@@ -233,6 +249,7 @@ def top_n(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
 
 
 def join_latest(spark: SparkSession, base: str) -> DataFrame:
+    """Latest snapshot joined one-to-one with the latest statement per company."""
     use_utc(spark)
     j = screen.joined_latest(_snapshots(spark, base), _statements(spark, base))
     return j.select(
@@ -242,23 +259,27 @@ def join_latest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enterprise_values(spark: SparkSession, base: str) -> DataFrame:
+    """Enterprise value of each joined company: index market cap + total liabilities - cash."""
     use_utc(spark)
     j = screen.joined_latest(_snapshots(spark, base), _statements(spark, base))
     return j.select("ticker", "market_cap", "total_liabilities", "cash", enterprise_value().alias("enterprise_value"))
 
 
 def earnings_yields(spark: SparkSession, base: str) -> DataFrame:
+    """Earnings yield of each joined company: operating profit / enterprise value, in percent."""
     use_utc(spark)
     j = screen.with_measures(screen.joined_latest(_snapshots(spark, base), _statements(spark, base)))
     return j.select("ticker", "operating_profit", "enterprise_value", "earnings_yield")
 
 
 def value_quality_screen(spark: SparkSession, base: str) -> DataFrame:
+    """The 30 best companies on earnings yield plus return on capital."""
     use_utc(spark)
     return screen.value_quality_screen(_snapshots(spark, base), _statements(spark, base))
 
 
 def value_quality_screen_zero_inf(spark: SparkSession, base: str) -> DataFrame:
+    """The screen with a zero enterprise value giving an infinite yield instead of none."""
     use_utc(spark)
     return screen.value_quality_screen(_snapshots(spark, base), _statements(spark, base), on_zero="inf")
 
@@ -277,17 +298,20 @@ def html_table_extract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_usable_fetch(spark: SparkSession, base: str) -> DataFrame:
+    """Each URL's newest successful fetch and the number of its fetches."""
     use_utc(spark)
     pages = read_pages(spark, base)
     return usable_fetches(pages, with_html=False).join(fetch_counts(pages), "url")
 
 
 def page_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Each known ticker's company page URL and its newest usable fetch, if any."""
     use_utc(spark)
     return lookup_pages(_snapshots(spark, base).select("ticker"), read_pages(spark, base))
 
 
 def reject_isolation(spark: SparkSession, base: str) -> DataFrame:
+    """Why each unusable company page cannot be used, one row per failing ticker."""
     use_utc(spark)
     cp = ingest.company_pages(_snapshots(spark, base).select("ticker"), read_pages(spark, base))
     return ingest.company_rejects(cp, "company_page").select(
@@ -296,6 +320,7 @@ def reject_isolation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def select_by_position(spark: SparkSession, base: str) -> DataFrame:
+    """Each key-number row split into its two label/value blocks by column position."""
     use_utc(spark)
     rows = _company_rows(spark, base, [L.key_number_table])
     return key_number_pairs(rows, ["ticker"], L.key_number_table).select(
@@ -304,12 +329,14 @@ def select_by_position(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_by_position(spark: SparkSession, base: str) -> DataFrame:
+    """Index fundamentals table cells without the seventh (chart link) column."""
     use_utc(spark)
     cells = _index_fundamentals_cells(spark, base)
     return cells.where(F.col("col_idx") != 6).select("url", "row_idx", "col_idx", "is_header", "text")
 
 
 def rename_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Profile label/value rows with the page's 'Activites' label renamed 'Activity'."""
     use_utc(spark)
     rows = _company_rows(spark, base, [L.profile_table])
     kv = rows.select("ticker", "row_idx", cell_at("cells", 0).alias("label"), cell_at("cells", 1).alias("value"))
@@ -317,6 +344,7 @@ def rename_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def skip_leading_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Statement table cells without each page's own header row of years."""
     use_utc(spark)
     cells = _company_cells(spark, base)
     return cells.where((F.col("table_idx") == L.statement_table) & (F.col("row_idx") >= 1)).select(
@@ -325,24 +353,28 @@ def skip_leading_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def promote_header(spark: SparkSession, base: str) -> DataFrame:
+    """Index fundamentals data cells labelled by their column's header cell."""
     use_utc(spark)
     rows = table_rows(_index_fundamentals_cells(spark, base), ["url"])
     return header_labels(rows, ["url"], L.index_table).select("url", "row_idx", "col_idx", "label", "text")
 
 
 def kv_to_record(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's profile table as one record: name, sector and activity."""
     use_utc(spark)
     rows = _company_rows(spark, base, [L.profile_table])
     return profile_record(rows, ["ticker"], L.profile_table, PROFILE_LABELS)
 
 
 def paired_kv_to_record(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's two key-number blocks as one typed record."""
     use_utc(spark)
     rows = _company_rows(spark, base, [L.key_number_table])
     return key_number_record(key_number_pairs(rows, ["ticker"], L.key_number_table), ["ticker"])
 
 
 def statement_transpose(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's line-item by year table as one typed row per statement column."""
     use_utc(spark)
     cells = _company_cells(spark, base).where(F.col("table_idx") == L.statement_table)
     stmts = statement_periods(cells, ["ticker"], L.statement_table)
@@ -357,17 +389,20 @@ def _ratings_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ratings_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """Current analyst counts and consensus of every ratings page."""
     use_utc(spark)
     return ratings_record(_ratings_rows(spark, base), ["ticker"], L.ratings_table)
 
 
 def weighted_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Weighted analyst score of every ratings page."""
     use_utc(spark)
     r = ratings_record(_ratings_rows(spark, base), ["ticker"], L.ratings_table)
     return r.select("ticker", weighted_rating().alias("analyst_score"))
 
 
 def legacy_text_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """The old text-repetition score of every ratings page and its code-point rank."""
     use_utc(spark)
     t = ratings_texts(_ratings_rows(spark, base), ["ticker"], L.ratings_table)
     t = t.select("ticker", legacy_text_rating().alias("legacy_score"))
@@ -375,6 +410,7 @@ def legacy_text_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def join_profile_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """Left key numbers, profile and right key numbers of each company in one record."""
     use_utc(spark)
     rows = _company_rows(spark, base, [L.profile_table, L.key_number_table])
     pairs = key_number_pairs(rows, ["ticker"], L.key_number_table)
@@ -391,6 +427,7 @@ def _index_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def join_index_details(spark: SparkSession, base: str) -> DataFrame:
+    """Index-page figures with each company's details; a ticker on two pages stays twice."""
     use_utc(spark)
     figs = _index_rows(spark, base).select(
         "index_name", "ticker", "name", "market_cap", "index_shares_in_issue", "index_dividend_yield"
@@ -402,17 +439,20 @@ def join_index_details(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tag_source(spark: SparkSession, base: str) -> DataFrame:
+    """Constituent rows of every enabled index, tagged with the index they came from."""
     use_utc(spark)
     rows = ingest.constituents(read_sources(spark, base), read_pages(spark, base))
     return rows.select("index_name", "row_idx", "ticker", "name")
 
 
 def union_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Index fundamentals rows of every enabled source stacked, with each source's priority."""
     use_utc(spark)
     return _index_rows(spark, base).select("priority", "index_name", "row_idx", "ticker", "name")
 
 
 def dedup_by_priority(spark: SparkSession, base: str) -> DataFrame:
+    """One index row per ticker, from the highest-priority source."""
     use_utc(spark)
     rows = _index_rows(spark, base).where(F.col("ticker").isNotNull())
     best = first_by_priority(rows.select("ticker", "priority", "row_idx", "index_name", "name", "market_cap"))
@@ -420,6 +460,7 @@ def dedup_by_priority(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_stamp(spark: SparkSession, base: str) -> DataFrame:
+    """Each index row stamped with its own page's fetch time."""
     use_utc(spark)
     return _index_rows(spark, base).select("index_name", "ticker", F.col("fetched_at").alias("snapshot_ts"))
 
@@ -447,6 +488,7 @@ def coerce_numeric_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_numeric_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Statement table cells read as numbers (thousands commas removed), with whether each read."""
     use_utc(spark)
     cells = _company_cells(spark, base).where(F.col("table_idx") == L.statement_table)
     return cells.select(
@@ -484,10 +526,11 @@ def union_drifting_schemas(spark: SparkSession, base: str) -> DataFrame:
         "ticker", (F.col("col_idx") - 1).alias("period_idx"), parse_integer("text").alias("fiscal_year")
     )
     # dates stay text (blank is missing); every other line item is an amount
-    values = [
-        F.when(F.length(F.col(f"`{n}`")) > 0, F.col(f"`{n}`")).alias(n) if n == "reporting_date" else parse_number(F.col(f"`{n}`")).alias(n)
-        for n in names
-    ]
+    def value(n: str):
+        c = F.col(f"`{n}`")
+        return (F.when(F.length(c) > 0, c) if n == "reporting_date" else parse_number(c)).alias(n)
+
+    values = [value(n) for n in names]
     return header.join(wide, ["ticker", "period_idx"], "full").select(
         "ticker", F.col("period_idx").cast("int"), "fiscal_year", *values
     )
@@ -549,6 +592,7 @@ def statement_merge_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Every rejected source and ticker of all ingest stages, with stage and reason."""
     use_utc(spark)
     pages = read_pages(spark, base)
     sources = read_sources(spark, base)
@@ -564,6 +608,7 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def universe_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Which inputs the screen has for every index member."""
     use_utc(spark)
     pages = read_pages(spark, base)
     members = _members(spark, base, pages)
@@ -581,7 +626,10 @@ def universe_coverage(spark: SparkSession, base: str) -> DataFrame:
     out = m.join(snap, "ticker", "left").join(stmt, "ticker", "left").join(comp, "_cu", "left").join(rat, "_ru", "left")
     return out.select(
         "ticker", "index_name",
-        *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("has_snapshot", "has_statement", "has_company_page", "has_ratings_page")],
+        *[
+            F.coalesce(F.col(c), F.lit(False)).alias(c)
+            for c in ("has_snapshot", "has_statement", "has_company_page", "has_ratings_page")
+        ],
     )
 
 
@@ -596,6 +644,7 @@ def _shortlist(spark: SparkSession, base: str, n: int = 30) -> DataFrame:
 
 
 def join_shortlist_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """The shortlist with analyst counts; shortlisted companies without ratings drop out."""
     use_utc(spark)
     short = _shortlist(spark, base)
     rows = screen.shortlist_ratings_rows(short, read_pages(spark, base))
@@ -604,16 +653,19 @@ def join_shortlist_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def analyst_overlay(spark: SparkSession, base: str) -> DataFrame:
+    """The shortlist re-ranked by weighted analyst score plus composite rank."""
     use_utc(spark)
     return screen.analyst_overlay(_shortlist(spark, base), read_pages(spark, base))
 
 
 def analyst_overlay_legacy(spark: SparkSession, base: str) -> DataFrame:
+    """The shortlist re-ranked with the old text-repetition score, to reproduce old runs."""
     use_utc(spark)
     return screen.analyst_overlay(_shortlist(spark, base), read_pages(spark, base), legacy=True)
 
 
 def shortlist_losses(spark: SparkSession, base: str) -> DataFrame:
+    """Shortlisted companies the overlay drops, with the reason."""
     use_utc(spark)
     pages = read_pages(spark, base)
     short = _shortlist(spark, base)
@@ -622,6 +674,7 @@ def shortlist_losses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def join_with_suffixes(spark: SparkSession, base: str) -> DataFrame:
+    """Latest snapshot beside the latest screen result per company, clashing names suffixed."""
     use_utc(spark)
     fields = ["ticker", "name", "snapshot_ns", "sector", "market_cap", "roce", "run_id"]
     left = nans_to_nulls(latest_snapshot(_snapshots(spark, base).select(*fields)))
@@ -676,6 +729,7 @@ def approx_factor_rank(spark: SparkSession, base: str, rel_error: float = 0.001)
 
 
 def sink_overwrite(spark: SparkSession, base: str) -> DataFrame:
+    """The statement panel written over a target table and read back."""
     use_utc(spark)
     target = work_path(spark, "balance_history")
     overwrite_table(_statements(spark, base), target)
