@@ -66,22 +66,28 @@ def rank_factors(universe: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def ranked_universe(
-    snapshots: DataFrame, statements: DataFrame, on_zero: str = "null", persist: bool = True
+    snapshots: DataFrame,
+    statements: DataFrame,
+    on_zero: str = "null",
+    persist: bool = True,
+    keep_ranked: bool = True,
 ) -> DataFrame:
     """Every joined company with its measures and ranks, before any cut.
 
     The joined universe is written once to the shared folder, since each of
-    the three ranks reads it; the ranked result is written again so the
-    shortlist and the reports share it.
+    the three ranks reads it.  With ``keep_ranked`` the ranked result is
+    written too, for callers that read it more than once; a single top-k
+    read needs no second copy.
     """
     universe = with_measures(joined_latest(snapshots, statements), on_zero)
     if persist:
         universe = materialize(universe, "universe")
     ranked = rank_factors(universe)
-    return materialize(ranked, "ranked") if persist else ranked
+    return materialize(ranked, "ranked") if persist and keep_ranked else ranked
 
 
-def rank_order(by: Sequence[str] = ()) -> list[Column]:
+def rank_order() -> list[Column]:
+    """Composite rank ascending, unranked last, ties by ticker in code-point order."""
     return [F.col("composite_rank").asc_nulls_last(), F.col("ticker").asc()]
 
 
@@ -90,7 +96,9 @@ def shortlist(ranked: DataFrame, n: int = 30, by: Sequence[str] = ()) -> DataFra
     shortlist_pos 1..n; a tie at the cut is split by ticker.
 
     Without groups this is a top-k (each task keeps its own best ``n``).
-    With groups, positions come from a window per group.
+    With groups, ``row_number() <= n`` per group lets Spark keep each
+    group's best ``n`` on every task before the shuffle, so a large group
+    never gathers all its rows in one task before the cut.
     """
     if not by:
         top = ranked.orderBy(*rank_order()).limit(n)
@@ -104,7 +112,7 @@ def value_quality_screen(
     snapshots: DataFrame, statements: DataFrame, n: int = 30, on_zero: str = "null"
 ) -> DataFrame:
     """The shortlist of the ``n`` best companies on cheapness plus quality."""
-    ranked = ranked_universe(snapshots, statements, on_zero)
+    ranked = ranked_universe(snapshots, statements, on_zero, keep_ranked=False)
     return shortlist(ranked, n).select(*SCREEN_COLUMNS, "shortlist_pos")
 
 
