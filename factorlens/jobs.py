@@ -837,3 +837,10 @@ def screen_rank_changes(spark: SparkSession, base: str) -> DataFrame:
     """How each company's final rank moved since the previous screen run that published it."""
     use_utc(spark)
     return history.rank_changes(_history(spark, base))
+
+
+def snapshot_staleness(spark: SparkSession, base: str) -> DataFrame:
+    """For every index member, how old its newest snapshot is next to the newest snapshot run."""
+    use_utc(spark)
+    members = _members(spark, base, read_pages(spark, base))
+    return history.snapshot_staleness(members, _snapshots(spark, base).select("ticker", "snapshot_ns"))

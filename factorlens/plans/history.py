@@ -33,3 +33,28 @@ def rank_changes(history: DataFrame) -> DataFrame:
         F.lag("run_id").over(w).alias("prev_run_id"),
         F.lag("final_rank").over(w).alias("prev_final_rank"),
     ).withColumn("rank_change", F.col("final_rank") - F.col("prev_final_rank"))
+
+
+NS_PER_DAY = 86_400 * 10**9
+
+
+def snapshot_staleness(members: DataFrame, snapshots: DataFrame, stale_days: float = 30.0) -> DataFrame:
+    """Per index member: its newest snapshot stamp and how far it lags the newest stamp of all.
+
+    days_behind is null for a member without any snapshot (the screen cannot
+    rank it at all); stale is true when it lags by more than ``stale_days``
+    or has no snapshot.  The overall newest stamp is one row, joined on a
+    constant key as a broadcast.
+    """
+    latest = snapshots.groupBy("ticker").agg(F.max("snapshot_ns").alias("latest_ns"))
+    newest = snapshots.agg(F.max("snapshot_ns").alias("_newest")).withColumn("_k", F.lit(1))
+    j = members.select("ticker", "index_name").join(latest, "ticker", "left").withColumn("_k", F.lit(1))
+    j = j.join(F.broadcast(newest), "_k", "left")
+    days = (F.col("_newest") - F.col("latest_ns")).cast("double") / F.lit(float(NS_PER_DAY))
+    return j.select(
+        "ticker",
+        "index_name",
+        "latest_ns",
+        days.alias("days_behind"),
+        F.coalesce(days > F.lit(stale_days), F.lit(True)).alias("stale"),
+    )

@@ -514,3 +514,17 @@ def test_union_drifting_schemas_keeps_every_label(spark, sample):
             assert norm(value) == norm(num(text))
         else:
             assert value == (text or None)
+
+
+def test_snapshot_staleness(spark, sample):
+    base, crawl = sample
+    snaps = pd.read_parquet(f"{base}/fund_snapshots.parquet")
+    newest = int(snaps.snapshot_ns.max())
+    latest = snaps.groupby("ticker").snapshot_ns.max().to_dict()
+    exp = []
+    for t, (_, idx) in crawl.membership().items():
+        ns = latest.get(t)
+        days = None if ns is None else (newest - int(ns)) / 86_400e9
+        exp.append((t, idx, None if ns is None else int(ns), norm(days), days is None or days > 30))
+    got = [(r["ticker"], r["index_name"], r["latest_ns"], norm(r["days_behind"]), r["stale"]) for r in jobs.snapshot_staleness(spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(exp, key=repr)
