@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from .functions.dates import parse_reporting_date
 from .functions.measures import enterprise_value, legacy_text_rating, weighted_rating
-from .functions.numbers import is_number_text, nans_to_nulls, parse_integer, parse_number
+from .functions.numbers import is_number_text, nan_to_null, nans_to_nulls, parse_integer, parse_number
 from .functions.stamps import ns_to_timestamp, timestamp_to_ns
 from .operators import columns as cols
 from .operators.latest import first_by_priority, latest_snapshot, latest_statement
@@ -752,11 +752,17 @@ TSV_SCHEMA = T.StructType([T.StructField("ordinal", T.IntegerType())] + list(SCR
 
 
 def sink_tsv(spark: SparkSession, base: str) -> DataFrame:
-    """Write screen_history as an ordered tab-separated report and read it back."""
+    """Write screen_history as an ordered tab-separated report and read it back.
+
+    Rows are numbered by run, then final rank (missing last), then ticker,
+    from per-bucket counts rather than one ordered task, and written in that
+    order by parallel tasks (one part file per ordered range).
+    """
     use_utc(spark)
     hist = _history(spark, base)
+    keyed = hist.withColumn("_final", nan_to_null("final_rank"))
     numbered = ordered_positions(
-        hist, [("run_id", "asc"), ("final_rank", "asc_nulls_last"), ("ticker", "asc")], "_ordinal"
+        keyed, [("run_id", "asc"), ("_final", "asc_nulls_last"), ("ticker", "asc")], "_ordinal"
     )
     report = numbered.select(F.col("_ordinal").alias(""), *hist.columns).orderBy(F.col(""))
     target = work_path(spark, "report_tsv")
