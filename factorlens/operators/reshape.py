@@ -158,8 +158,9 @@ def statement_periods(cells: DataFrame, keys: Sequence[str], table: int, labels=
     empty), and each amount = cell c of the first row holding its label.
 
     The first row of each label is found with a plain aggregate, its cells are
-    joined back, and one pivot over the known labels spreads them into
-    columns; blank and unknown labels never enter the pivot.
+    joined back and gathered into one label -> text map per statement column,
+    from which each known label is read; blank and unknown labels are never
+    gathered.
     """
     keys = list(keys)
     names = [REPORTING_DATE_LABEL] + [label for label, _ in labels]
@@ -170,17 +171,22 @@ def statement_periods(cells: DataFrame, keys: Sequence[str], table: int, labels=
         .agg(F.min("row_idx").alias("row_idx"))
     )
     values = t.where(F.col("col_idx") >= 1).join(first, [*keys, "row_idx"]).select(*keys, "col_idx", "_label", "text")
-    wide = values.groupBy(*keys, "col_idx").pivot("_label", names).agg(F.first("text"))
+    # one label -> text map per statement column (each label occurs once there)
+    wide = values.groupBy(*keys, "col_idx").agg(F.map_from_entries(F.collect_list(F.struct("_label", "text"))).alias("_m"))
     used = first.where(F.col("_label") == REPORTING_DATE_LABEL).select(*keys)
     header = t.where((F.col("row_idx") == 0) & (F.col("col_idx") >= 1)).select(*keys, "col_idx", F.col("text").alias("_year"))
     periods = header.join(used, keys, "left_semi").join(wide, [*keys, "col_idx"], "left")
-    rd = F.col(f"`{REPORTING_DATE_LABEL}`")
+
+    def item(label: str) -> Column:
+        return F.try_element_at(F.col("_m"), F.lit(label))
+
+    rd = item(REPORTING_DATE_LABEL)
     return periods.select(
         *keys,
         parse_integer("_year").alias("fiscal_year"),
         F.when(rd != "", rd).alias("reporting_date"),
         (F.col("col_idx") - 1).cast("int").alias("period_idx"),
-        *[parse_number(F.col(f"`{label}`")).alias(name) for label, name in labels],
+        *[parse_number(item(label)).alias(name) for label, name in labels],
     )
 
 
