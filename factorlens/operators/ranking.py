@@ -14,6 +14,10 @@ runs in a single task.  ``average_rank`` therefore ranks in a distributed way:
 4. the small table of bucket totals gives each bucket's offset;
 5. rank = offset + rows before + (count + 1) / 2, joined back on the value.
 
+Steps 2-4 are skipped when a bounded count shows at most ``small_limit``
+distinct values: those counts are then ranked in one ordered window, which
+is cheap and still never sees more than ``small_limit`` rows.
+
 A descending rank is ``m + 1`` minus the ascending one, ``m`` being the number
 of ranked rows, which keeps ties exact.  ``by`` columns rank within groups;
 buckets may straddle groups, and offsets are taken per group.
