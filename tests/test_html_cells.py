@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import html
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from factorlens.sources.html_cells import count_tables, parse_cells
 
 
@@ -62,3 +67,27 @@ def test_empty_tables_still_count():
 
     cells, n = parse_page("<table><tr><td>a</td></tr></table><table></table><table><tr></tr></table>")
     assert n == 3 and cells == [(0, 0, 0, False, "a")]
+
+
+text = st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), max_size=12)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(text, min_size=1, max_size=4), min_size=1, max_size=5), st.booleans(), st.booleans())
+def test_rendered_table_extracts_back(rows, close_cells, with_header):
+    """Render a table (escaped text, optionally unclosed cells), extract it, get the text back."""
+    parts = ["<p>intro</p><table>"]
+    for r, row in enumerate(rows):
+        parts.append("<tr>")
+        for cell in row:
+            tag = "th" if with_header and r == 0 else "td"
+            parts.append(f"<{tag}>{html.escape(cell)}" + (f"</{tag}>" if close_cells else ""))
+        parts.append("</tr>" if close_cells else "")
+    parts.append("</table>")
+    got = parse_cells("".join(parts))
+    expected = [
+        (0, r, c, with_header and r == 0, " ".join(cell.split()))
+        for r, row in enumerate(rows)
+        for c, cell in enumerate(row)
+    ]
+    assert got == expected

@@ -528,3 +528,20 @@ def test_snapshot_staleness(spark, sample):
         exp.append((t, idx, None if ns is None else int(ns), norm(days), days is None or days > 30))
     got = [(r["ticker"], r["index_name"], r["latest_ns"], norm(r["days_behind"]), r["stale"]) for r in jobs.snapshot_staleness(spark, base).collect()]
     assert sorted(got, key=repr) == sorted(exp, key=repr)
+
+
+def test_every_member_is_kept_or_rejected(spark, sample):
+    base, _ = sample
+    pages = jobs.read_pages(spark, base)
+    members = jobs._members(spark, base, pages)
+    from factorlens.plans import ingest
+
+    cp = ingest.company_pages(members, pages)
+    stmts, rejects = ingest.statement_history(cp)
+    kept = {r["ticker"] for r in stmts.select("ticker").distinct().collect()}
+    rejected = {r["ticker"] for r in rejects.collect()}
+    everyone = {r["ticker"] for r in members.collect()}
+    assert kept | rejected == everyone and not kept & rejected
+    snap, snap_rejects = ingest.fundamentals_snapshot(jobs.read_sources(spark, base), members, cp, "r")
+    detailed = {r["ticker"] for r in ingest.company_details(cp).collect()} & everyone
+    assert detailed | {r["ticker"] for r in snap_rejects.collect()} == everyone
