@@ -134,29 +134,25 @@ def shortlist_ratings_rows(short: DataFrame, pages: DataFrame, layout: PageLayou
     return table_rows(cells, ["ticker", "url"])
 
 
-def analyst_overlay(
+def rate_shortlist(
     short: DataFrame,
-    pages: DataFrame,
+    ratings: DataFrame,
     weights: dict[str, int] | None = None,
-    legacy: bool = False,
-    layout: PageLayout = DEFAULT_LAYOUT,
+    legacy_texts: DataFrame | None = None,
 ) -> DataFrame:
-    """Re-rank the shortlist by analyst rating plus composite rank.
-
-    Shortlisted tickers without a usable ratings table drop out and are not
-    replaced.  analyst_rank ranks the score largest first among the kept rows;
-    final_score adds the shortlist's own composite_rank (not recomputed);
-    final_rank ranks final_score smallest first.  ``legacy`` scores with the
-    old text-repetition rule and ranks that text by code point.
+    """Score and re-rank shortlisted companies that have ratings.
+
+    ``ratings`` holds ticker, buy, overweight, hold, underweight, sell and
+    consensus.  analyst_rank ranks the score largest first among the kept
+    rows; final_score adds the shortlist's own composite_rank (not
+    recomputed); final_rank ranks final_score smallest first.  With
+    ``legacy_texts`` (ticker, buy, overweight, hold as cell text) the score is
+    the old text-repetition rule, ranked as text by code point.
     """
-    rows = shortlist_ratings_rows(short, pages, layout)
-    ratings = ratings_record(rows, ["ticker"], layout.ratings_table)
     base = short.select("ticker", "shortlist_pos", "composite_rank")
     j = base.join(ratings, "ticker")
-    if legacy:
-        texts = ratings_texts(rows, ["ticker"], layout.ratings_table).select(
-            "ticker", legacy_text_rating().alias("analyst_score")
-        )
+    if legacy_texts is not None:
+        texts = legacy_texts.select("ticker", legacy_text_rating().alias("analyst_score"))
         j = j.join(texts, "ticker", "left")
     else:
         j = j.withColumn("analyst_score", weighted_rating(weights))
@@ -167,6 +163,26 @@ def analyst_overlay(
     return j.select(*OVERLAY_COLUMNS)
 
 
+def analyst_overlay(
+    short: DataFrame,
+    pages: DataFrame,
+    weights: dict[str, int] | None = None,
+    legacy: bool = False,
+    layout: PageLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Re-rank the shortlist by analyst rating plus composite rank.
+
+    Ratings pages are read for the shortlisted tickers only.  Shortlisted
+    tickers without a usable ratings table drop out and are not replaced.
+    ``legacy`` scores with the old text-repetition rule (see
+    ``rate_shortlist``).
+    """
+    rows = shortlist_ratings_rows(short, pages, layout)
+    ratings = ratings_record(rows, ["ticker"], layout.ratings_table)
+    texts = ratings_texts(rows, ["ticker"], layout.ratings_table) if legacy else None
+    return rate_shortlist(short, ratings, weights, texts)
+
+
 def ratings_losses(short: DataFrame, pages: DataFrame, overlay: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Shortlisted tickers the overlay drops, with the reason.
 
