@@ -47,3 +47,30 @@ def nans_to_nulls(df, columns=None):
     """Replace NaN by null in every double column (or in ``columns``)."""
     names = columns or [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
     return df.withColumns({n: nan_to_null(n) for n in names})
+
+
+def coerce_numeric(df, columns=None):
+    """Make a text column numeric only if every non-missing value parses.
+
+    One aggregate counts, for all the columns at once, the values that do not
+    read as numbers and those that do not read as integers; then one select
+    casts each column: to long when every value is an integer, to double when
+    every value is a number, and leaves it as text otherwise.  The aggregate
+    returns a single row of two counts per column.
+    """
+    names = columns or [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    if not names:
+        return df
+    aggs = []
+    for n in names:
+        present = F.col(n).isNotNull() & (F.length(F.col(n)) > 0)
+        aggs.append(F.count_if(present & ~is_number_text(n)).alias(f"{n}__bad"))
+        aggs.append(F.count_if(present & ~F.coalesce(F.col(n).rlike(INTEGER_PATTERN), F.lit(False))).alias(f"{n}__frac"))
+    counts = df.agg(*aggs).first()
+    casts = {}
+    for n in names:
+        if counts[f"{n}__frac"] == 0:
+            casts[n] = F.when(F.col(n).rlike(INTEGER_PATTERN), F.col(n).try_cast("long"))
+        elif counts[f"{n}__bad"] == 0:
+            casts[n] = parse_number(n)
+    return df.withColumns(casts) if casts else df

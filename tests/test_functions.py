@@ -105,3 +105,12 @@ def test_nan_to_null_keeps_other_values(spark):
 
     assert [r[0] for r in nans_to_nulls(df).collect()] == [None, 0.0, None]
     assert df.select(F.isnan("x")).count() == 3
+
+
+def test_coerce_numeric_all_or_nothing(spark):
+    from factorlens.functions.numbers import coerce_numeric
+
+    df = spark.createDataFrame([("1", "1", "1.5"), ("2", "x", None)], "a string, b string, c string")
+    out = coerce_numeric(df)
+    assert [f.dataType.typeName() for f in out.schema.fields] == ["long", "string", "double"]
+    assert [tuple(r) for r in out.collect()] == [(1, "1", 1.5), (2, "x", None)]
