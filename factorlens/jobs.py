@@ -547,7 +547,7 @@ def index_membership(spark: SparkSession, base: str) -> DataFrame:
     members = ingest.index_membership(read_sources(spark, base), read_pages(spark, base))
     members = materialize(members, "membership")
     target = work_path(spark, "membership_table")
-    overwrite_table(members, target)
+    overwrite_table(members, target, stage=False)
     return members
 
 
@@ -639,7 +639,7 @@ def universe_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _shortlist(spark: SparkSession, base: str, n: int = 30) -> DataFrame:
-    ranked = screen.ranked_universe(_snapshots(spark, base), _statements(spark, base))
+    ranked = screen.ranked_universe(_snapshots(spark, base), _statements(spark, base), keep_ranked=False)
     return materialize(screen.shortlist(ranked, n), "shortlist")
 
 

@@ -77,7 +77,8 @@ def run_screen(
     layout: PageLayout = DEFAULT_LAYOUT,
 ) -> ScreenRun:
     """Rank, shortlist, read the shortlist's ratings and re-rank (nothing written yet)."""
-    ranked = screen.ranked_universe(snapshots, statements)
+    # the ranked universe is read once, by the top-n cut
+    ranked = screen.ranked_universe(snapshots, statements, keep_ranked=False)
     short = materialize(screen.shortlist(ranked, n), "shortlist")
     overlay = materialize(screen.analyst_overlay(short, pages, weights, layout=layout), "overlay")
     losses = screen.ratings_losses(short, pages, overlay, layout)
@@ -116,7 +117,7 @@ def full_refresh(
     """
     spark = sources.sparkSession
     members = materialize(ingest.index_membership(sources, pages, layout), "membership")
-    overwrite_table(members, paths["membership"])
+    overwrite_table(members, paths["membership"], stage=False)
 
     cells = materialize(ingest.company_cells(members, pages, layout), "company_cells")
     cp = ingest.company_pages_from_cells(members, cells, pages, layout)

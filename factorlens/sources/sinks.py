@@ -21,17 +21,19 @@ def _is_empty(df: DataFrame) -> bool:
     return df.limit(1).count() == 0
 
 
-def overwrite_table(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
+def overwrite_table(df: DataFrame, path: str, skip_empty: bool = True, stage: bool = True) -> bool:
     """Replace the Parquet table at ``path``, schema included.
 
     An empty input leaves an existing target unchanged (returns False).  The
     input is written once to the shared folder first, so checking for rows
-    and writing the target do not compute it twice.
+    and writing the target do not compute it twice; pass ``stage=False`` for
+    an input that is already a written table.
     """
     if skip_empty:
-        from ..session import materialize
+        if stage:
+            from ..session import materialize
 
-        df = materialize(df, "staged")
+            df = materialize(df, "staged")
         if _is_empty(df):
             return False
     df.write.mode("overwrite").parquet(path)
