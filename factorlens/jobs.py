@@ -82,14 +82,14 @@ def _company_rows(spark: SparkSession, base: str, tables: list[int]) -> DataFram
     """Table rows of the usable company pages, keyed by ticker."""
     pages = read_pages(spark, base).where(L.is_company_url(F.col("url")))
     usable = usable_fetches(pages).withColumn("ticker", L.company_ticker(F.col("url")))
-    cells = extract_cells(usable, ["ticker"]).where(F.col("table_idx").isin(tables))
+    cells = extract_cells(usable, ["ticker"], spread_on="url").where(F.col("table_idx").isin(tables))
     return table_rows(cells, ["ticker"])
 
 
 def _company_cells(spark: SparkSession, base: str) -> DataFrame:
     pages = read_pages(spark, base).where(L.is_company_url(F.col("url")))
     usable = usable_fetches(pages).withColumn("ticker", L.company_ticker(F.col("url")))
-    return extract_cells(usable, ["ticker"])
+    return extract_cells(usable, ["ticker"], spread_on="url")
 
 
 def _index_fundamentals_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -384,7 +384,7 @@ def statement_transpose(spark: SparkSession, base: str) -> DataFrame:
 def _ratings_rows(spark: SparkSession, base: str) -> DataFrame:
     pages = read_pages(spark, base).where(L.is_ratings_url(F.col("url")))
     usable = usable_fetches(pages).withColumn("ticker", L.ratings_ticker(F.col("url")))
-    cells = extract_cells(usable, ["ticker"]).where(F.col("table_idx") == L.ratings_table)
+    cells = extract_cells(usable, ["ticker"], spread_on="url").where(F.col("table_idx") == L.ratings_table)
     return table_rows(cells, ["ticker"])
 
 

@@ -54,7 +54,7 @@ def source_pages(sources: DataFrame, pages: DataFrame, url_col: str) -> DataFram
 def source_rows(sources: DataFrame, pages: DataFrame, url_col: str, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Table rows (``cells`` maps) of the index table of each source's page."""
     usable = source_pages(sources, pages, url_col)
-    cells = extract_cells(usable, SOURCE_KEYS).where(F.col("table_idx") == layout.index_table)
+    cells = extract_cells(usable, SOURCE_KEYS, spread_on="url").where(F.col("table_idx") == layout.index_table)
     return table_rows(cells, SOURCE_KEYS)
 
 
@@ -156,7 +156,7 @@ def company_cells(tickers: DataFrame, pages: DataFrame, layout: PageLayout = DEF
     keys = tickers.select("ticker").distinct().withColumn("url", layout.company_url(F.col("ticker")))
     usable = usable_for_urls(pages.where(layout.is_company_url(F.col("url"))), keys)
     usable = usable.join(keys, "url")
-    return extract_cells(usable, ["ticker", "url", "fetch_id"], table_count=True)
+    return extract_cells(usable, ["ticker", "url", "fetch_id"], table_count=True, spread_on="url")
 
 
 def company_pages_from_cells(

@@ -130,7 +130,7 @@ def shortlist_ratings_rows(short: DataFrame, pages: DataFrame, layout: PageLayou
     urls = short.select("ticker", layout.ratings_url(F.col("ticker")).alias("url"))
     own = pages.where(layout.is_ratings_url(F.col("url"))).join(F.broadcast(urls.select("url")), "url", "left_semi")
     usable = usable_for_urls(own, urls).join(F.broadcast(urls), "url")
-    cells = extract_cells(usable, ["ticker", "url"]).where(F.col("table_idx") == layout.ratings_table)
+    cells = extract_cells(usable, ["ticker", "url"], spread_on="url").where(F.col("table_idx") == layout.ratings_table)
     return table_rows(cells, ["ticker", "url"])
 
 

@@ -193,7 +193,12 @@ def _cells_batches(
 
 
 def extract_cells(
-    pages: DataFrame, keep: list[str], html_col: str = "html", spread: bool = True, table_count: bool = False
+    pages: DataFrame,
+    keep: list[str],
+    html_col: str = "html",
+    spread: bool = True,
+    table_count: bool = False,
+    spread_on: str | None = None,
 ) -> DataFrame:
     """Long-form cells of every page of ``pages``.
 
@@ -202,18 +207,19 @@ def extract_cells(
     calling: the optimizer cannot prune columns through the Python step.
 
     Parsing costs CPU per page rather than per byte, so with ``spread`` the
-    pages are hash-partitioned (on url when present, else the first key)
+    pages are hash-partitioned on ``spread_on`` (default: the first key)
     into one partition per shuffle partition; adaptive execution would
-    otherwise pack a few megabytes of pages into a single parsing task.
-    Pages that come from a choice of fetch per url are already partitioned
-    that way, so no extra shuffle is added for them.
+    otherwise pack a few megabytes of pages into a single parsing task.  The
+    key should be unique per page: url for one chosen fetch per url (already
+    partitioned that way, so no extra shuffle), fetch_id for every fetch, so
+    a url fetched very often is not parsed in one task.
 
     With ``table_count`` every cell also carries ``n_tables``, its page's
     number of tables, empty ones included.
     """
     if spread:
         n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pages = pages.repartition(n, "url" if "url" in pages.columns else keep[0])
+        pages = pages.repartition(n, spread_on or keep[0])
     in_fields = {f.name: f for f in pages.schema.fields}
     count_field = [T.StructField("n_tables", T.IntegerType(), False)] if table_count else []
     schema = T.StructType([in_fields[k] for k in keep] + count_field + CELL_FIELDS)

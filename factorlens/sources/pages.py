@@ -113,7 +113,7 @@ def ratings_pages(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, tickers
 
 def page_cells(usable: DataFrame, keep: list[str], tables: list[int] | None = None) -> DataFrame:
     """Cells of the given usable pages, optionally only some table positions."""
-    cells = extract_cells(usable, keep)
+    cells = extract_cells(usable, keep, spread_on="url")
     if tables is not None:
         cells = cells.where(F.col("table_idx").isin(tables))
     return cells
