@@ -174,6 +174,7 @@ def company_pages_from_cells(
 
 
 def first_text_is(label: str):
+    """True for a cell that opens its row with ``label``."""
     return (F.col("col_idx") == 0) & (F.col("text") == F.lit(label))
 
 
@@ -197,7 +198,11 @@ def company_rejects(cp: CompanyPages, stage: str) -> DataFrame:
     lay = cp.layout
     c = cp.checks
     if stage == "statements":
-        checks = c.select("url", (F.col("n_tables") >= lay.company_min_tables).alias("enough_tables"), F.col("has_rd").alias("labels_ok"))
+        checks = c.select(
+            "url",
+            (F.col("n_tables") >= lay.company_min_tables).alias("enough_tables"),
+            F.col("has_rd").alias("labels_ok"),
+        )
     elif stage == "snapshot":
         checks = c.select(
             "url",
@@ -227,7 +232,7 @@ def statement_history(cp: CompanyPages) -> tuple[DataFrame, DataFrame]:
     return stmts, company_rejects(cp, "statements")
 
 
-def company_details(cp: CompanyPages, left_right_split: bool = False) -> DataFrame:
+def company_details(cp: CompanyPages) -> DataFrame:
     """Profile (sector, activity) and the twenty key numbers of each accepted page."""
     lay = cp.layout
     ok = cp.checks.where((F.col("n_tables") > lay.key_number_table) & F.col("has_name") & F.col("has_price")).select("url")
