@@ -30,9 +30,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_MADE: list[str] = []
+
+
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/factorlens/{name}-{uuid.uuid4().hex}"
+    """A fresh, unique folder under the shared checkpoint folder.
+
+    Folders handed out here are remembered, so ``remove_work_files`` can
+    delete exactly what this process made and nothing else.
+    """
+    path = f"{checkpoint_root(spark)}/factorlens/{name}-{uuid.uuid4().hex}"
+    _MADE.append(path)
+    return path
+
+
+def remove_work_files(spark: SparkSession) -> int:
+    """Delete the work folders this process made; returns how many existed.
+
+    Call it once the DataFrames read from them are no longer needed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _MADE:
+        path = jvm.org.apache.hadoop.fs.Path(_MADE.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
 
 
 def default_buckets(spark: SparkSession) -> int:

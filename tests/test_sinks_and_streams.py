@@ -182,3 +182,15 @@ def test_page_stream_newest_fetch_arriving_first(spark, tmp_path):
     batch = jobs.page_stream_extract(spark, data_dir("odd"))
     cols = ["url", "fetch_id", "table_idx", "row_idx", "col_idx", "is_header", "text"]
     assert rows_of(got.select(*cols)) == rows_of(batch) == rows_of(again.select(*cols))
+
+
+def test_remove_work_files_deletes_only_what_it_made(spark, tmp_path):
+    from factorlens.session import materialize, remove_work_files
+
+    keep = os.path.join(str(tmp_path), "not_made_here")
+    os.makedirs(keep)
+    df = materialize(spark.range(5), "scratch")
+    assert df.count() == 5
+    assert remove_work_files(spark) >= 1
+    assert os.path.isdir(keep)
+    assert remove_work_files(spark) == 0
