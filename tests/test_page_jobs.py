@@ -545,3 +545,31 @@ def test_every_member_is_kept_or_rejected(spark, sample):
     snap, snap_rejects = ingest.fundamentals_snapshot(jobs.read_sources(spark, base), members, cp, "r")
     detailed = {r["ticker"] for r in ingest.company_details(cp).collect()} & everyone
     assert detailed | {r["ticker"] for r in snap_rejects.collect()} == everyone
+
+
+def test_publish_screen_history_rows(spark, sample):
+    base, crawl = sample
+    con = duck(base)
+    short = con.execute(load("value_quality_screen")).df()
+    exp_overlay, _ = expected_overlay(short, crawl)
+    sectors = dict(
+        con.execute(
+            "SELECT ticker, sector FROM (SELECT ticker, sector, row_number() OVER "
+            "(PARTITION BY ticker ORDER BY snapshot_ns DESC, run_id DESC) AS rn FROM fund_snapshots) WHERE rn = 1"
+        ).fetchall()
+    )
+    by_ticker = {r.ticker: r for r in short.itertuples()}
+    new_rows = []
+    for o in exp_overlay:
+        s = by_ticker[o["ticker"]]
+        row = {
+            "ticker": s.ticker, "name": s.name, "snapshot_ns": int(s.snapshot_ns), "sector": sectors[s.ticker],
+            "market_cap": s.market_cap, "roce": s.roce, "operating_profit": s.operating_profit,
+            "enterprise_value": s.enterprise_value, "value_rank": s.value_rank, "quality_rank": s.quality_rank,
+            "composite_rank": s.composite_rank, "consensus": o["consensus"], "final_rank": o["final_rank"],
+            "run_id": "screen-test-0001",
+        }
+        new_rows.append({k: (None if isinstance(v, float) and v != v else v) for k, v in row.items()})
+    old = [r for r in pq.read_table(f"{base}/screen_history.parquet").to_pylist() if r["run_id"] != "screen-test-0001"]
+    df = jobs.publish_screen(spark, base)
+    assert rows_of(df) == _rows(old + new_rows, df.columns)
