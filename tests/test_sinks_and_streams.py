@@ -194,3 +194,34 @@ def test_remove_work_files_deletes_only_what_it_made(spark, tmp_path):
     assert remove_work_files(spark) >= 1
     assert os.path.isdir(keep)
     assert remove_work_files(spark) == 0
+
+
+def test_full_refresh_twice_with_the_same_targets_gives_the_same_tables(spark):
+    from factorlens.sources.tables import read_pages, read_sources
+
+    base = data_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    paths = {k: work_path(spark, k) for k in ("membership", "statements", "snapshots", "report", "history", "rejects")}
+    args = (
+        read_sources(spark, base),
+        read_pages(spark, base),
+        spark.read.parquet(os.path.join(base, "fund_snapshots.parquet")),
+        spark.read.parquet(os.path.join(base, "balance_history.parquet")),
+        paths,
+        "run-a",
+        "screen-a",
+    )
+
+    def tables():
+        out = {}
+        for k in ("membership", "statements", "snapshots", "history", "rejects"):
+            out[k] = rows_of(spark.read.parquet(paths[k]))
+        out["report"] = sorted(r["value"] for r in spark.read.text(paths["report"]).collect())
+        return out
+
+    first = publish.full_refresh(*args)
+    once = tables()
+    overlay_once = rows_of(first.run.overlay)
+    second = publish.full_refresh(*args)
+    assert tables() == once
+    assert rows_of(second.run.overlay) == overlay_once
