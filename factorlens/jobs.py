@@ -508,16 +508,17 @@ def union_drifting_schemas(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     cells = _company_cells(spark, base).where(F.col("table_idx") == L.statement_table)
     rows = table_rows(cells, ["ticker"])
-    labels = rows.select("ticker", "row_idx", cell_at("cells", 0).alias("label"), F.explode("cells").alias("col_idx", "text"))
-    labels = labels.where((F.col("row_idx") >= 1) & (F.col("col_idx") >= 1) & (F.length("label") > 0))
-    first_row = labels.groupBy("ticker", "label").agg(F.min("row_idx").alias("row_idx"))
-    kept = labels.join(first_row, ["ticker", "label", "row_idx"], "left_semi")
+    labelled = rows.where(F.col("row_idx") >= 1).select("ticker", "row_idx", "cells", cell_at("cells", 0).alias("label"))
+    labelled = labelled.where(F.length("label") > 0)
+    first_row = labelled.groupBy("ticker", "label").agg(F.min("row_idx").alias("row_idx"))
     column = F.lower(F.regexp_replace(F.trim(F.regexp_replace("label", r"[^A-Za-z0-9]+", " ")), " ", "_"))
-    kept = kept.withColumn("column", column)
+    kept = labelled.join(first_row, ["ticker", "label", "row_idx"], "left_semi").withColumn("column", column)
+    # every label makes a column, even one whose row holds no values
     order = kept.groupBy("column").agg(F.min(F.struct("ticker", "row_idx")).alias("_first"))
     names = [r["column"] for r in order.orderBy("_first").collect()]
+    values = kept.select("ticker", "row_idx", "column", F.explode("cells").alias("col_idx", "text")).where(F.col("col_idx") >= 1)
     wide = (
-        kept.groupBy("ticker", (F.col("col_idx") - 1).alias("period_idx"))
+        values.groupBy("ticker", (F.col("col_idx") - 1).alias("period_idx"))
         .pivot("column", names)
         .agg(F.min_by("text", "row_idx"))
     )
@@ -530,9 +531,8 @@ def union_drifting_schemas(spark: SparkSession, base: str) -> DataFrame:
         c = F.col(f"`{n}`")
         return (F.when(F.length(c) > 0, c) if n == "reporting_date" else parse_number(c)).alias(n)
 
-    values = [value(n) for n in names]
     return header.join(wide, ["ticker", "period_idx"], "full").select(
-        "ticker", F.col("period_idx").cast("int"), "fiscal_year", *values
+        "ticker", F.col("period_idx").cast("int"), "fiscal_year", *[value(n) for n in names]
     )
 
 

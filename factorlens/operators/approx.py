@@ -4,10 +4,10 @@ For universes too large to rank exactly, values are placed into ``k``
 buckets cut at approximate quantiles (``approxQuantile``, a one-pass
 sketch), buckets are counted exactly, and a value's rank is estimated as its
 bucket's offset plus its place inside the bucket (interpolated between the
-bucket's smallest and largest value).  A bucket that holds a single
-distinct value (whatever its count, so heavy ties included) gets the exact
-average rank; otherwise the error is at most half the bucket's count, about
-``n / k + 2 * rel_error * n``.  Nothing is sorted or joined per value: the
+bucket's smallest and largest value).  A value equal to a cut point gets a
+bucket of its own, so a heavily tied value (which the sketch returns as
+several equal cuts) gets its exact average rank; any other bucket holds at
+most about ``n / k + 2 * rel_error * n`` values, which bounds the error.  Nothing is sorted or joined per value: the
 bucket table has at most ``k`` rows and is broadcast.
 """
 
@@ -32,7 +32,11 @@ def approx_rank(
     cuts = base.where(F.col(v).isNotNull()).approxQuantile(v, probs, rel_error)
     cuts = sorted(set(c for c in cuts if c == c))
     cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    bucket = F.size(F.filter(cut_array, lambda c: c < F.col(v)))
+    # values equal to a cut point (heavy ties make several equal cuts) get a
+    # bucket of their own, so a tie is never spread across interpolation
+    below = F.size(F.filter(cut_array, lambda c: c < F.col(v)))
+    on_cut = F.exists(cut_array, lambda c: c == F.col(v))
+    bucket = below * F.lit(2) + F.when(on_cut, F.lit(1)).otherwise(F.lit(0))
     staged = base.withColumn("_bucket", F.when(F.col(v).isNotNull(), bucket))
     counts = staged.where(F.col("_bucket").isNotNull()).groupBy("_bucket").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(v).alias("_lo"), F.max(v).alias("_hi")
