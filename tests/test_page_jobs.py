@@ -573,3 +573,42 @@ def test_publish_screen_history_rows(spark, sample):
     old = [r for r in pq.read_table(f"{base}/screen_history.parquet").to_pylist() if r["run_id"] != "screen-test-0001"]
     df = jobs.publish_screen(spark, base)
     assert rows_of(df) == _rows(old + new_rows, df.columns)
+
+
+def test_union_drifting_schemas_on_built_pages(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # two made-up company pages: statement tables with different, partly empty label rows
+    def page(rows):
+        tables = "".join("<table><tr><td>x</td></tr></table>" for _ in range(9))
+        body = "".join("<tr>" + "".join(f"<td>{c}</td>" for c in r) + "</tr>" for r in rows)
+        return f"<html><body>{tables}<table>{body}</table></body></html>"
+
+    pages = [
+        ("AAA", page([["(m)", "2024", "2023"], ["Reporting date", "31 Mar 2024", ""], ["Cash", "1,000", "-"], ["Note only"]])),
+        ("BB.", page([["(m)", "2022"], ["Reporting date", "30 Jun 2022"], ["Turnover", "12.5"], ["Cash", "7"], ["Cash", "9"]])),
+    ]
+    table = pa.table(
+        {
+            "fetch_id": pa.array([1, 2], pa.int64()),
+            "url": [f"https://quotes.example.net/fundamentals/?epic={t}" for t, _ in pages],
+            "fetched_at": pa.array([dt.datetime(2024, 12, 1)] * 2, pa.timestamp("us")),
+            "http_status": pa.array([200, 200], pa.int32()),
+            "fetch_error": pa.array([None, None], pa.string()),
+            "html": [h for _, h in pages],
+        }
+    )
+    pq.write_table(table, str(tmp_path / "fetched_pages.parquet"))
+    df = jobs.union_drifting_schemas(spark, str(tmp_path))
+    assert df.columns == ["ticker", "period_idx", "fiscal_year", "reporting_date", "cash", "note_only", "turnover"]
+    got = sorted((tuple(r) for r in df.collect()), key=repr)
+    assert got == sorted(
+        [
+            ("AAA", 0, 2024, "31 Mar 2024", 1000.0, None, None),
+            ("AAA", 1, 2023, None, None, None, None),
+            ("BB.", 0, 2022, "30 Jun 2022", 7.0, None, 12.5),
+        ],
+        key=repr,
+    )
