@@ -16,13 +16,19 @@ one Arrow batch at a time.  Only this step runs Python on the executors.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# The parser runs inside Spark tasks.  Its code travels with each task (by
+# value), so executors need only PySpark and PyArrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELL_FIELDS = [
     T.StructField("table_idx", T.IntegerType(), False),
     T.StructField("row_idx", T.IntegerType(), False),
