@@ -25,8 +25,3 @@ def ns_to_timestamp(ns: Column | str) -> Column:
 def timestamp_to_ns(ts: Column | str) -> Column:
     """A timestamp (or timestamp without zone, read as UTC) to epoch nanoseconds."""
     return F.unix_micros(_col(ts).cast("timestamp")) * F.lit(1000)
-
-
-def stamp_rows(ts: Column | str | None = None) -> Column:
-    """The batch stamp: the given fetch time, or the current time when none is given."""
-    return _col(ts).cast("timestamp") if ts is not None else F.current_timestamp()

@@ -237,22 +237,3 @@ def extract_cells(
         return _cells_batches(batches, keep, html_col, arrow_schema)
 
     return pages.select(*keep, html_col).mapInArrow(fn, schema)
-
-
-def extract_table_counts(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:
-    """One row per page with ``n_tables``, the number of tables it holds."""
-    in_fields = {f.name: f for f in pages.schema.fields}
-    schema = T.StructType(
-        [in_fields[k] for k in keep] + [T.StructField("n_tables", T.IntegerType(), False)]
-    )
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    arrow_schema = to_arrow_schema(schema)
-
-    def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = {k: batch.column(k).to_pylist() for k in keep}
-            out["n_tables"] = [count_tables(h) for h in batch.column(html_col).to_pylist()]
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
-    return pages.select(*keep, html_col).mapInArrow(fn, schema)

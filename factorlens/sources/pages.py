@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .html_cells import extract_cells
 
 
 @dataclass(frozen=True)
@@ -89,36 +88,6 @@ def usable_for_urls(pages: DataFrame, urls: DataFrame, with_html: bool = True) -
     return usable_fetches(wanted, with_html=with_html)
 
 
-def company_pages(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, tickers: DataFrame | None = None) -> DataFrame:
-    """Usable company pages keyed by ticker: ticker, url, fetch_id, fetched_at, html."""
-    own = pages.where(layout.is_company_url(F.col("url")))
-    if tickers is not None:
-        urls = tickers.select(layout.company_url(F.col("ticker")).alias("url"))
-        fetched = usable_for_urls(own, urls)
-    else:
-        fetched = usable_fetches(own)
-    return fetched.withColumn("ticker", layout.company_ticker(F.col("url")))
-
-
-def ratings_pages(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, tickers: DataFrame | None = None) -> DataFrame:
-    """Usable ratings pages keyed by ticker: ticker, url, fetch_id, fetched_at, html."""
-    own = pages.where(layout.is_ratings_url(F.col("url")))
-    if tickers is not None:
-        urls = tickers.select(layout.ratings_url(F.col("ticker")).alias("url"))
-        fetched = usable_for_urls(own, urls)
-    else:
-        fetched = usable_fetches(own)
-    return fetched.withColumn("ticker", layout.ratings_ticker(F.col("url")))
-
-
-def page_cells(usable: DataFrame, keep: list[str], tables: list[int] | None = None) -> DataFrame:
-    """Cells of the given usable pages, optionally only some table positions."""
-    cells = extract_cells(usable, keep, spread_on="url")
-    if tables is not None:
-        cells = cells.where(F.col("table_idx").isin(tables))
-    return cells
-
-
 def lookup_pages(keys: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each ticker's company page URL and its usable fetch; tickers without one are kept.
 

@@ -124,17 +124,6 @@ def write_jdbc(
     w.jdbc(url, table, properties=properties or {})
 
 
-def merge_by_key(current: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``fresh``, plus the rows of ``current`` whose key ``fresh`` lacks.
-
-    Every key present in ``fresh`` is replaced as a whole (its old rows,
-    including ones ``fresh`` no longer has, are removed).
-    """
-    fresh_keys = fresh.select(*keys).distinct()
-    kept = current.join(fresh_keys, list(keys), "left_anti")
-    return kept.unionByName(fresh.select(*current.columns))
-
-
 KEY_BUCKET = "_key_bucket"
 
 
