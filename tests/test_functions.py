@@ -114,3 +114,13 @@ def test_coerce_numeric_all_or_nothing(spark):
     out = coerce_numeric(df)
     assert [f.dataType.typeName() for f in out.schema.fields] == ["long", "string", "double"]
     assert [tuple(r) for r in out.collect()] == [(1, "1", 1.5), (2, "x", None)]
+
+
+def test_command_line_lists_every_job(capsys):
+    from factorlens import jobs
+    from factorlens.__main__ import available_jobs, main
+
+    assert main(["--list"]) == 0
+    listed = {line.split(":")[0] for line in capsys.readouterr().out.splitlines()}
+    assert listed == set(available_jobs()) and "value_quality_screen" in listed
+    assert all(callable(getattr(jobs, n)) for n in listed)
