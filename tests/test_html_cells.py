@@ -1,4 +1,7 @@
-"""Cell extraction follows HTML's table rules on awkward pages."""
+"""Cell extraction follows HTML's table rules on awkward pages.
+
+Every page and company name in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
