@@ -20,6 +20,7 @@ from . import jobs
 
 
 def available_jobs() -> dict:
+    """Every public job of ``factorlens.jobs`` by name."""
     return {
         name: fn
         for name, fn in vars(jobs).items()
@@ -28,6 +29,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job, write or show its result."""
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="python -m factorlens", description="Run one factorlens job.")
     parser.add_argument("job", nargs="?", choices=sorted(known), help="job to run")

@@ -162,6 +162,7 @@ def company_cells(tickers: DataFrame, pages: DataFrame, layout: PageLayout = DEF
 def company_pages_from_cells(
     tickers: DataFrame, cells: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT
 ) -> CompanyPages:
+    """Table rows and per-page checks (table count, Name / Latest Share Price / Reporting date rows) from parsed cells."""
     keys = tickers.select("ticker").distinct().withColumn("url", layout.company_url(F.col("ticker")))
     rows = table_rows(cells, ["ticker", "url"], [layout.profile_table, layout.key_number_table])
     checks = cells.groupBy("url").agg(

@@ -61,6 +61,8 @@ def published_history(spark: SparkSession, earlier: DataFrame, history_path: str
 
 @dataclass
 class ScreenRun:
+    """The frames of one screen run: ranked universe, shortlist, overlay, losses and report rows."""
+
     ranked: DataFrame
     shortlist: DataFrame
     overlay: DataFrame
@@ -86,11 +88,14 @@ def run_screen(
 
 
 def ratings_rejects(losses: DataFrame) -> DataFrame:
+    """Shortlist losses as reject rows of the ratings stage."""
     return losses.select(F.lit("ratings").alias("stage"), "ticker", "url", "reason")
 
 
 @dataclass
 class Refresh:
+    """What a full refresh produced: membership, statements, snapshots, the screen run and rejects."""
+
     membership: DataFrame
     statements: DataFrame
     snapshots: DataFrame

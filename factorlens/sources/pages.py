@@ -30,15 +30,19 @@ class PageLayout:
     company_min_tables: int = 10
 
     def company_url(self, ticker: Column) -> Column:
+        """The company page URL of a ticker."""
         return F.concat(F.lit(self.company_url_prefix), ticker)
 
     def ratings_url(self, ticker: Column) -> Column:
+        """The ratings page URL of a ticker."""
         return F.concat(F.lit(self.ratings_url_prefix), ticker, F.lit(self.ratings_url_suffix))
 
     def is_company_url(self, url: Column) -> Column:
+        """True for a company page URL."""
         return url.startswith(self.company_url_prefix)
 
     def is_ratings_url(self, url: Column) -> Column:
+        """True for a ratings page URL."""
         return url.startswith(self.ratings_url_prefix) & url.endswith(self.ratings_url_suffix)
 
     def company_ticker(self, url: Column) -> Column:

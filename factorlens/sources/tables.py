@@ -15,6 +15,7 @@ from ..functions.stamps import ns_to_timestamp
 
 
 def table_path(base: str, name: str) -> str:
+    """Where stored table ``name`` lives under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
@@ -30,6 +31,7 @@ def read_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_sources(spark: SparkSession, base: str, enabled_only: bool = True) -> DataFrame:
+    """The index sources, by default only the enabled ones."""
     df = read_table(spark, base, "index_sources")
     return df.where(F.col("enabled")) if enabled_only else df
 

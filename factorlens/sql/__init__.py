@@ -12,8 +12,10 @@ _HERE = Path(__file__).parent
 
 
 def load(name: str) -> str:
+    """The SQL text stating what job ``name`` returns."""
     return (_HERE / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of the jobs that have a SQL statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

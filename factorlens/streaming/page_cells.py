@@ -32,6 +32,8 @@ CELLS_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField
 def start_page_cells(
     stream: DataFrame, winners: str, cells: str, checkpoint: str, buckets: int = 64, available_now: bool = True
 ) -> StreamingQuery:
+    """Start the stream that keeps the winners and cells tables at ``winners`` and ``cells`` current."""
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = usable_fetches(batch.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")))
