@@ -214,8 +214,10 @@ def extract_cells(
 
     Parsing costs CPU per page rather than per byte, so with ``spread`` the
     pages are hash-partitioned on ``spread_on`` (default: the first key)
-    into one partition per shuffle partition; adaptive execution would
-    otherwise pack a few megabytes of pages into a single parsing task.  The
+    into ``factorlens.parse.partitions`` partitions (default: the shuffle
+    partition count); adaptive execution would otherwise pack a few
+    megabytes of pages into a single parsing task.  Size that setting so a
+    task parses some thousands of pages (about 1,000 pages per second).  The
     key should be unique per page: url for one chosen fetch per url (already
     partitioned that way, so no extra shuffle), fetch_id for every fetch, so
     a url fetched very often is not parsed in one task.
@@ -224,7 +226,8 @@ def extract_cells(
     number of tables, empty ones included.
     """
     if spread:
-        n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        conf = pages.sparkSession.conf
+        n = int(conf.get("factorlens.parse.partitions", None) or conf.get("spark.sql.shuffle.partitions"))
         pages = pages.repartition(n, spread_on or keep[0])
     in_fields = {f.name: f for f in pages.schema.fields}
     count_field = [T.StructField("n_tables", T.IntegerType(), False)] if table_count else []

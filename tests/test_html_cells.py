@@ -94,3 +94,16 @@ def test_rendered_table_extracts_back(rows, close_cells, with_header):
         for c, cell in enumerate(row)
     ]
     assert got == expected
+
+
+def test_parse_partitions_follow_the_setting(spark):
+    from factorlens.sources.html_cells import extract_cells
+
+    pages = spark.createDataFrame([(i, f"<table><tr><td>{i}</td></tr></table>") for i in range(40)], "url long, html string")
+    spark.conf.set("factorlens.parse.partitions", "5")
+    try:
+        cells = extract_cells(pages, ["url"])
+        assert cells.rdd.getNumPartitions() == 5
+        assert sorted(r["text"] for r in cells.collect()) == sorted(str(i) for i in range(40))
+    finally:
+        spark.conf.unset("factorlens.parse.partitions")
