@@ -225,3 +225,31 @@ def test_full_refresh_twice_with_the_same_targets_gives_the_same_tables(spark):
     second = publish.full_refresh(*args)
     assert tables() == once
     assert rows_of(second.run.overlay) == overlay_once
+
+
+def test_stream_restarted_after_more_files_arrive(spark, tmp_path):
+    """Stop after part of the input, add the rest, restart from saved progress."""
+    table = pq.read_table(os.path.join(data_dir("sf0.01"), "fund_snapshots.parquet"))
+    table = table.take(pa.compute.sort_indices(table, sort_keys=[("snapshot_ns", "descending")]))
+    folder = os.path.join(str(tmp_path), "snaps")
+    os.makedirs(folder)
+    step = -(-table.num_rows // 4)
+    parts = [table.slice(i * step, step) for i in range(4)]
+    for i in (0, 1):
+        pq.write_table(parts[i], os.path.join(folder, f"part-{i}.parquet"))
+    schema = spark.read.parquet(folder).schema
+    target = work_path(spark, "stream_restart")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        return run_latest_snapshot(spark, stream, target, schema)
+
+    run()
+    for i in (2, 3):
+        pq.write_table(parts[i], os.path.join(folder, f"part-{i}.parquet"))
+    final = run()
+    expected = duck_rows(
+        duck(data_dir("sf0.01")),
+        "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY snapshot_ns DESC, run_id DESC) AS rn FROM fund_snapshots) WHERE rn = 1",
+    )
+    assert rows_of(final) == expected
