@@ -124,3 +124,29 @@ def test_command_line_lists_every_job(capsys):
     listed = {line.split(":")[0] for line in capsys.readouterr().out.splitlines()}
     assert listed == set(available_jobs()) and "value_quality_screen" in listed
     assert all(callable(getattr(jobs, n)) for n in listed)
+
+
+def test_page_urls_keep_tickers_verbatim(spark):
+    from factorlens.sources.pages import DEFAULT_LAYOUT as L
+
+    # made-up tickers: a trailing dot, lower case and a doubled dot
+    df = spark.createDataFrame([("AB.",), ("abc",), ("X..Y",)], "ticker string")
+    urls = df.select(L.company_url(F.col("ticker")).alias("c"), L.ratings_url(F.col("ticker")).alias("r"))
+    back = urls.select(
+        L.company_ticker(F.col("c")).alias("t1"),
+        L.ratings_ticker(F.col("r")).alias("t2"),
+        L.is_company_url(F.col("c")).alias("ok1"),
+        L.is_ratings_url(F.col("r")).alias("ok2"),
+        L.is_company_url(F.col("r")).alias("cross"),
+    ).collect()
+    assert [(r["t1"], r["t2"]) for r in back] == [("AB.", "AB."), ("abc", "abc"), ("X..Y", "X..Y")]
+    assert all(r["ok1"] and r["ok2"] and not r["cross"] for r in back)
+
+
+def test_coerce_numeric_with_blanks_and_empty_columns(spark):
+    from factorlens.functions.numbers import coerce_numeric
+
+    df = spark.createDataFrame([("", None, "n/a"), ("3", None, "4")], "a string, b string, c string")
+    out = coerce_numeric(df)
+    assert [f.dataType.typeName() for f in out.schema.fields] == ["long", "long", "string"]
+    assert [tuple(r) for r in out.collect()] == [(None, None, "n/a"), (3, None, "4")]
