@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # The parser runs inside Spark tasks.  Its code travels with each task (by
 # value), so executors need only PySpark and PyArrow, not this package.
@@ -166,22 +167,26 @@ def parse_cells(html: str | None) -> list[tuple[int, int, int, bool, str]]:
 
 def count_tables(html: str | None) -> int:
     """Number of tables on a page, counted as ``parse_cells`` counts them."""
-    if not html:
-        return 0
-    parser = _CellParser()
-    parser.feed(html)
-    parser.finish()
-    return parser._n_tables
+    return parse_page(html)[1]
+
+
+# Cells are handed back to Spark in batches of at most this many rows, so a
+# batch of large pages never builds one huge batch in the Python worker.
+MAX_CELLS_PER_BATCH = 100_000
 
 
 def _cells_batches(
     batches: Iterable[pa.RecordBatch], keep: list[str], html_col: str, out_schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     with_count = "n_tables" in out_schema.names
+
+    def empty() -> dict[str, list]:
+        return {k: [] for k in out_schema.names}
+
+    out = empty()
     for batch in batches:
         cols = {k: batch.column(k).to_pylist() for k in keep}
         pages = batch.column(html_col).to_pylist()
-        out: dict[str, list] = {k: [] for k in out_schema.names}
         for i, html in enumerate(pages):
             cells, n_tables = parse_page(html)
             for table_idx, row_idx, col_idx, is_header, text in cells:
@@ -194,8 +199,11 @@ def _cells_batches(
                 out["col_idx"].append(col_idx)
                 out["is_header"].append(is_header)
                 out["text"].append(text)
-        if out["table_idx"]:
-            yield pa.RecordBatch.from_pydict(out, schema=out_schema)
+            if len(out["table_idx"]) >= MAX_CELLS_PER_BATCH:
+                yield pa.RecordBatch.from_pydict(out, schema=out_schema)
+                out = empty()
+    if out["table_idx"]:
+        yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
 
 def extract_cells(
@@ -232,8 +240,6 @@ def extract_cells(
     in_fields = {f.name: f for f in pages.schema.fields}
     count_field = [T.StructField("n_tables", T.IntegerType(), False)] if table_count else []
     schema = T.StructType([in_fields[k] for k in keep] + count_field + CELL_FIELDS)
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     arrow_schema = to_arrow_schema(schema)
 
     def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

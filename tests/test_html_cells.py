@@ -107,3 +107,14 @@ def test_parse_partitions_follow_the_setting(spark):
         assert sorted(r["text"] for r in cells.collect()) == sorted(str(i) for i in range(40))
     finally:
         spark.conf.unset("factorlens.parse.partitions")
+
+
+def test_cells_come_back_in_bounded_batches(spark, monkeypatch):
+    import factorlens.sources.html_cells as hc
+
+    monkeypatch.setattr(hc, "MAX_CELLS_PER_BATCH", 7)
+    schema = hc.to_arrow_schema(hc.T.StructType([hc.T.StructField("url", hc.T.LongType())] + hc.CELL_FIELDS))
+    page = "<table>" + "".join(f"<tr><td>{i}</td><td>x</td></tr>" for i in range(5)) + "</table>"
+    batch = hc.pa.RecordBatch.from_pydict({"url": [1, 2, 3], "html": [page, page, None]})
+    out = list(hc._cells_batches([batch], ["url"], "html", schema))
+    assert sum(b.num_rows for b in out) == 20 and max(b.num_rows for b in out) <= 10
