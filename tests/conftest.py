@@ -14,8 +14,12 @@ from pyspark.sql import SparkSession
 
 
 def data_dir(name: str) -> str:
+    """A sample folder under TEST_DATA_DIR; tests skip when it is not there."""
     root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+    path = os.path.join(root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no sample folder {name} under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
