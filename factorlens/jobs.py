@@ -596,11 +596,13 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     pages = read_pages(spark, base)
     sources = read_sources(spark, base)
-    members = _members(spark, base, pages)
+    # the constituents pages are parsed once, for the membership and its rejects
+    listing = materialize(ingest.source_cells(sources, pages, "constituents_url"), "constituent_cells")
+    members = materialize(ingest.index_membership(sources, pages, cells=listing), "membership")
     cp = ingest.company_pages(members, pages)
     run = publish.run_screen(_snapshots(spark, base), _statements(spark, base), pages)
     return (
-        ingest.source_rejects(sources, pages)
+        ingest.source_rejects(sources, pages, cells=listing)
         .unionByName(ingest.company_rejects(cp, "statements"))
         .unionByName(ingest.company_rejects(cp, "snapshot"))
         .unionByName(publish.ratings_rejects(run.losses))

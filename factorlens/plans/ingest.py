@@ -51,20 +51,37 @@ def source_pages(sources: DataFrame, pages: DataFrame, url_col: str) -> DataFram
     return wanted.join(fetched, "url", "inner")
 
 
-def source_rows(sources: DataFrame, pages: DataFrame, url_col: str, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Table rows (``cells`` maps) of the index table of each source's page."""
+def source_cells(sources: DataFrame, pages: DataFrame, url_col: str) -> DataFrame:
+    """Cells (with each page's table count) of each enabled source's page named by ``url_col``."""
     usable = source_pages(sources, pages, url_col)
-    cells = extract_cells(usable, SOURCE_KEYS, spread_on="url").where(F.col("table_idx") == layout.index_table)
-    return table_rows(cells, SOURCE_KEYS)
+    return extract_cells(usable, SOURCE_KEYS, table_count=True, spread_on="url")
 
 
-def constituents(sources: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+def source_rows(
+    sources: DataFrame,
+    pages: DataFrame,
+    url_col: str,
+    layout: PageLayout = DEFAULT_LAYOUT,
+    cells: DataFrame | None = None,
+) -> DataFrame:
+    """Table rows (``cells`` maps) of the index table of each source's page.
+
+    ``cells`` may hold the pages' cells already parsed by ``source_cells``.
+    """
+    if cells is None:
+        cells = source_cells(sources, pages, url_col)
+    return table_rows(cells.where(F.col("table_idx") == layout.index_table), SOURCE_KEYS)
+
+
+def constituents(
+    sources: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, cells: DataFrame | None = None
+) -> DataFrame:
     """Member rows of every enabled source's constituents page.
 
     One row per later row with a non-empty cell under ``Epic``: index_name,
     priority, row_idx, ticker and name (the cell under ``Name``).
     """
-    rows = source_rows(sources, pages, "constituents_url", layout)
+    rows = source_rows(sources, pages, "constituents_url", layout, cells)
     members = labelled_columns(rows, SOURCE_KEYS, layout.index_table, [("Epic", "ticker"), ("Name", "name")])
     return members.where(F.length("ticker") > 0)
 
@@ -81,10 +98,13 @@ def index_figures(sources: DataFrame, pages: DataFrame, layout: PageLayout = DEF
     return figs.withColumns({c: parse_number(c) for c in INDEX_NUMERIC})
 
 
-def index_membership(sources: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+def index_membership(
+    sources: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, cells: DataFrame | None = None
+) -> DataFrame:
     """One row per listed ticker (verbatim), tagged with the highest-priority
-    enabled index listing it: ticker, name, index_name."""
-    rows = constituents(sources, pages, layout)
+    enabled index listing it: ticker, name, index_name.  ``cells`` may hold
+    the constituents pages' cells from ``source_cells``."""
+    rows = constituents(sources, pages, layout, cells)
     return first_by_priority(rows.select("ticker", "priority", "row_idx", "name", "index_name")).select(
         "ticker", "name", "index_name"
     )
@@ -117,12 +137,15 @@ def classify_pages(keys: DataFrame, pages: DataFrame, checks: DataFrame, stage:
     )
 
 
-def source_rejects(sources: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+def source_rejects(
+    sources: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, cells: DataFrame | None = None
+) -> DataFrame:
     """One reject per enabled source whose constituents page has no usable
-    fetch or no index table (ticker null)."""
+    fetch or no index table (ticker null).  ``cells`` may hold the
+    constituents pages' cells from ``source_cells``."""
     keys = sources.select(F.lit(None).cast("string").alias("ticker"), F.col("constituents_url").alias("url"))
-    usable = source_pages(sources, pages, "constituents_url")
-    cells = extract_cells(usable, ["url"], table_count=True)
+    if cells is None:
+        cells = source_cells(sources, pages, "constituents_url")
     checks = cells.groupBy("url").agg(
         (F.max("n_tables") > layout.index_table).alias("enough_tables")
     ).withColumn("labels_ok", F.lit(True))

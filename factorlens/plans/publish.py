@@ -121,7 +121,9 @@ def full_refresh(
     membership or statement result never replaces the stored table.
     """
     spark = sources.sparkSession
-    members = materialize(ingest.index_membership(sources, pages, layout), "membership")
+    # the constituents pages are parsed once, for the membership and its rejects
+    listing = materialize(ingest.source_cells(sources, pages, "constituents_url"), "constituent_cells")
+    members = materialize(ingest.index_membership(sources, pages, layout, listing), "membership")
     overwrite_table(members, paths["membership"], stage=False)
 
     cells = materialize(ingest.company_cells(members, pages, layout), "company_cells")
@@ -140,7 +142,7 @@ def full_refresh(
     publish_screen(run.final, paths["report"], paths["history"], screen_run_id)
 
     rejects = (
-        ingest.source_rejects(sources, pages, layout)
+        ingest.source_rejects(sources, pages, layout, listing)
         .unionByName(stmt_rejects)
         .unionByName(snap_rejects)
         .unionByName(ratings_rejects(run.losses))
