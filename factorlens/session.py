@@ -9,6 +9,7 @@ temporary folder.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 _MADE: list[str] = []
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def work_path(spark: SparkSession, name: str) -> str:
@@ -49,18 +51,18 @@ def remove_work_files(spark: SparkSession) -> int:
 
     Call it once the DataFrames read from them are no longer needed.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
     while _MADE:
-        path = jvm.org.apache.hadoop.fs.Path(_MADE.pop())
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            fs.delete(path, True)
-            removed += 1
+        removed += _delete(spark, _MADE.pop())
     return removed
 
 
+def _delete(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and fs.delete(path, True)
+
+
 def default_buckets(spark: SparkSession) -> int:
     """Bucket count for distributed ranking: one per shuffle partition."""
     try:
@@ -79,4 +81,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[out] = path
+    return out
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the tables ``materialize`` wrote for these frames, once nothing reads them any more."""
+    for df in frames:
+        path = _WRITTEN.pop(df, None)
+        if path in _MADE:
+            _MADE.remove(path)
+            _delete(df.sparkSession, path)
