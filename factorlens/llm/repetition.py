@@ -24,8 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: largest share of a text's word characters inside later copies of its n-grams, by n
 NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
-#: largest share of lines, and of word characters in lines, that repeat an earlier line
-LINE_LIMIT, LINE_CHARS_LIMIT = 0.30, 0.20
+#: largest share of word characters in lines that repeat an earlier line, and most symbols for each word
+LINE_CHARS_LIMIT, SYMBOL_LIMIT = 0.20, 0.1
 MIN_WORDS, REPEAT_PERCENT, REPEAT_WINDOW = 50, 50, 3
 
 SYMBOLS = np.zeros(256, bool)
@@ -83,9 +83,7 @@ def measure(data: np.ndarray, offsets: np.ndarray, lengths: Iterable[int]) -> di
     line_text = np.searchsorted(offsets, line_start[lines], "right") - 1
     _, later = _repeats(mix(of_bytes.of(line_start[lines], line_end[lines]) ^ salt[line_text]))
     out["n_dup_lines"] = np.bincount(line_text[later], minlength=n_texts)
-    lines_in = np.maximum(np.bincount(line_text, minlength=n_texts), 1)
     all_chars = np.maximum(out["word_chars"], 1)
-    out["dup_line_share"] = out["n_dup_lines"] / lines_in
     in_repeat = later[word_line] if n_words else np.zeros(0, bool)
     out["dup_line_chars"] = total(chars * in_repeat, text) / all_chars
 
@@ -112,14 +110,15 @@ def repetition_scores(
 
     ``base_failed`` marks texts under 50 words and texts with over half of
     their words in three-word windows found twice or more.  ``kept`` is false
-    for these and for texts over a limit on repeated lines or n-grams.  A null
+    for these, for texts over a limit on characters in repeated lines or
+    n-grams, and for texts with more than one symbol for every ten words.  A null
     text has no words, so it fails.  Ids may be null or repeated; every row
     gets its own answer.  N-gram lengths must be at least three words.
     """
     limits = dict(sorted(ngram_limits.items()))
     if limits and min(limits) < REPEAT_WINDOW:
         raise ValueError(f"n-grams need at least {REPEAT_WINDOW} words")
-    shares = ["dup_line_share", "dup_line_chars", *(f"dup_{n}gram_chars" for n in limits)]
+    shares = ["dup_line_chars", *(f"dup_{n}gram_chars" for n in limits)]
 
     def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +131,7 @@ def repetition_scores(
     schema = ", ".join([f"_id {kind}", *(f"{c} bigint" for c in COUNTS), *(f"{c} double" for c in shares)])
     scored = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInArrow(fn, schema)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
-    fine = (F.col("dup_line_share") <= LINE_LIMIT) & (F.col("dup_line_chars") <= LINE_CHARS_LIMIT)
+    fine = (F.col("dup_line_chars") <= LINE_CHARS_LIMIT) & (F.col("n_symbols") <= SYMBOL_LIMIT * F.col("n_words"))
     for n, limit in limits.items():
         fine &= F.col(f"dup_{n}gram_chars") <= limit
     return scored.select(

@@ -36,12 +36,11 @@ def plain(text: str | None) -> dict:
         "n_symbols": len(re.findall(r"[#*$%&|<>]", text)),
         "n_dup_lines": len(dup),
         "n_repeat_words": len(marked(3, False)),
-        "dup_line_share": len(dup) / max(1, len(lines)),
         "dup_line_chars": sum(len(w) for x in dup for w in re.findall(r"[^\x20\x09-\x0D]+", x)) / chars,
     }
     out |= {f"dup_{n}gram_chars": sum(len(words[i]) for i in marked(n, True)) / chars for n in NGRAM_LIMITS}
     out["base_failed"] = len(words) < 50 or 100 * out["n_repeat_words"] > 50 * len(words)
-    fine = out["dup_line_share"] <= 0.3 and out["dup_line_chars"] <= 0.2
+    fine = out["dup_line_chars"] <= 0.2 and out["n_symbols"] <= 0.1 * len(words)
     out["kept"] = not out["base_failed"] and fine and all(out[f"dup_{n}gram_chars"] <= v for n, v in NGRAM_LIMITS.items())
     return out
 
