@@ -94,7 +94,7 @@ def _blocks(items: DataFrame, block_words: int) -> list[DataFrame]:
     """Items in blocks of about ``block_words`` words, by a hash of the item."""
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     n = -(-total // block_words)
-    return [items.where(F.pmod(F.xxhash64("item", "words"), F.lit(n)) == k) for k in range(n)]
+    return [items.where(F.pmod("item", F.lit(n)) == k) for k in range(n)]
 
 
 def phrase_matches(
@@ -107,15 +107,18 @@ def phrase_matches(
     window: int = 10,
     block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """(doc, item, first, end): stretches of a document's words that stand in an item, ``window`` words at least.
+    """(doc, item_id, first, end): stretches of a document's words that stand in an item, ``window`` words at least.
 
     An item with fewer words is looked for as a whole; one without words, or a
-    null text, matches nothing.  Document ids should be unique: rows that
-    share one are searched as one document each and their matches are merged.
+    null text, matches nothing.  Items of equal words are looked for once, and
+    an id may have several texts.  ``item_id`` is a string, null for an item
+    without an id.  Document ids should be unique: matches of rows that share
+    one are merged.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("_text"))
-    asked = items.select(F.col(item_col).cast("string").alias("item"), words_of(item_text_col).alias("words"))
-    asked = materialize(asked.where(F.size("words") > 0).distinct(), "items")
+    named = items.select(F.col(item_col).cast("string").alias("item_id"), words_of(item_text_col).alias("words"))
+    named = materialize(named.where(F.size("words") > 0).distinct().withColumn("item", F.xxhash64("words")), "items")
+    asked = named.select("item", "words").distinct()
     found = None
     for block in _blocks(asked, block_words):
         terms = block.select(F.explode("words").alias("term"))
@@ -128,8 +131,9 @@ def phrase_matches(
         exact = _matches(both, window)
         found = exact if found is None else found.unionByName(exact)
     if found is None:
-        found = texts.select("doc", F.lit("").alias("item"), F.lit(0).alias("first"), F.lit(0).alias("end")).where(F.lit(False))
-    return materialize(found.distinct(), "matches")
+        found = texts.select("doc", F.lit(0).cast("bigint").alias("item"), F.lit(0).alias("first"), F.lit(0).alias("end")).where(F.lit(False))
+    found = found.distinct().join(named.select("item", "item_id"), "item")
+    return materialize(found.select("doc", "item_id", "first", "end"), "matches")
 
 
 def near_matches(index: DataFrame, items: DataFrame, span: int) -> DataFrame:
@@ -151,7 +155,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     found = phrase_matches(docs, items, id_col, text_col, **options)
     before = Window.partitionBy("doc").orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("first", F.coalesce(F.max("end").over(before), F.lit(0))))
-    hit = found.withColumn("_fresh", fresh).groupBy("doc").agg(F.sum("_fresh").alias("_hit"), F.sort_array(F.collect_set("item")).alias("_items"))
+    hit = found.withColumn("_fresh", fresh).groupBy("doc").agg(F.sum("_fresh").alias("_hit"), F.sort_array(F.collect_set("item_id")).alias("_items"))
     rows = docs.select(F.col(id_col).alias("_id"), F.size(words_of(text_col)).cast("bigint").alias("n_words"))
     return rows.join(hit, F.col("_id").eqNullSafe(F.col("doc")), "left").select(
         F.col("_id").alias(id_col),

@@ -212,7 +212,7 @@ class SuffixOrder:
         while 2 * step <= self.depth and names.max() < len(names):
             pair = names << np.uint64(32)
             pair[:-step] |= names[step:]
-            order = np.argsort(pair, kind="stable")
+            order = np.argsort(pair)
             names[order] = np.cumsum(np.append(True, pair[order[1:]] != pair[order[:-1]]))
             step *= 2
         stars = np.empty(len(self.stars), ITEM)

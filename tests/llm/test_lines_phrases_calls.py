@@ -39,7 +39,7 @@ def plain_hits(text: str | None, items: list[tuple[int, str | None]]) -> tuple[i
         for i in range(len(doc) - size + 1):
             if tuple(doc[i : i + size]) in windows:
                 hit |= set(range(i, i + size))
-                found.add(str(item))
+                found |= {str(item)} - {"None"}
     return len(doc), len(hit), sorted(found)
 
 
@@ -48,14 +48,14 @@ def test_benchmark_phrases(spark, block_words):
     rng = np.random.default_rng(1)
     words = ["The", "of", "a", "été", "x1"] + [f"w{i}" for i in range(60)]
     texts = [" ".join(rng.choice(words, n)) for n in (12, 30, 9, 25, 14)] + ["of a of a of a of a of a of a of", "Zebra!", None, "", "?!"]
-    items = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (None, texts[0])]
+    items = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (3, texts[1]), (None, " ".join(rng.choice(words, 11)))]
     cut = [" ".join(t.split(" ")[a:b]) for t in texts[:4] for a, b in ((0, 10), (1, 12), (0, 9), (2, 40))]
     docs = [f"{rng.choice(words)}, {c.upper()}\n{' '.join(rng.choice(words, 15))} {c} {c}" for c in cut if "É" not in c.upper()]
-    docs += [*texts, "of a " * 30, "zebra zebra", "a zebra.", " ".join(t for t in texts if t)]
+    docs += [*texts, "of a " * 30, "zebra zebra", "a zebra.", items[-1][1], " ".join(t for t in texts if t)]
     frame = spark.createDataFrame([(i, t, 1) for i, t in enumerate(docs)], "doc_id bigint, text string, item int")
-    bench = spark.createDataFrame(items, "item_id bigint, text string").where("item_id is not null")
+    bench = spark.createDataFrame(items, "item_id bigint, text string")
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination(frame, bench, block_words=block_words).collect()}
-    want = {i: plain_hits(t, [x for x in items if x[0] is not None]) for i, t in enumerate(docs)}
+    want = {i: plain_hits(t, items) for i, t in enumerate(docs)}
     assert got == want
     if block_words > 100:
         clean = drop_contaminated(frame, bench)
