@@ -195,7 +195,7 @@ def average_rank_desc(spark: SparkSession, base: str) -> DataFrame:
 def average_rank_asc(spark: SparkSession, base: str) -> DataFrame:
     """Average rank of market cap over the distinct snapshot rows, smallest first."""
     use_utc(spark)
-    snaps = _snapshots(spark, base).distinct().select("ticker", "snapshot_ns", "run_id", "market_cap")
+    snaps = _snapshots(spark, base).select("ticker", "snapshot_ns", "run_id", "market_cap").distinct()
     return average_rank(snaps, "market_cap", "cap_rank", ascending=True)
 
 
@@ -588,7 +588,7 @@ def statement_merge_upsert(spark: SparkSession, base: str) -> DataFrame:
     write_keyed(stored, target)
     stmts = statement_history(spark, base)
     upsert_by_key(stmts, target)
-    return read_keyed(spark, target, stored.columns)
+    return read_keyed(spark, target, stored.schema)
 
 
 def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -808,7 +808,7 @@ def full_refresh(
 # ---------------------------------------------------------------------------
 
 
-def _stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def _stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
     """A stored table read as a stream of its files.
 
     A table stored as a folder streams that folder; a table stored as one

@@ -14,9 +14,9 @@ runs in a single task.  ``average_rank`` therefore ranks in a distributed way:
 4. the small table of bucket totals gives each bucket's offset;
 5. rank = offset + rows before + (count + 1) / 2, joined back on the value.
 
-Steps 2-4 are skipped when a bounded count shows at most ``small_limit``
-distinct values: those counts are then ranked in one ordered window, which
-is cheap and still never sees more than ``small_limit`` rows.
+In the join back, values held by a large share of the rows are looked up from
+a small broadcast table, and neither their rows nor those without a value are
+shuffled by value, so no task gathers them.
 
 A descending rank is ``m + 1`` minus the ascending one, ``m`` being the number
 of ranked rows, which keeps ties exact.  ``by`` columns rank within groups;
@@ -87,17 +87,21 @@ def start_positions(
     )
 
 
-def _window_positions(keys: DataFrame, order: Column, by: Sequence[str], weight: str) -> DataFrame:
-    """``_start`` and ``_total`` from ordered windows over a table of bounded size."""
-    group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    return keys.withColumns(
-        {
-            "_start": F.coalesce(
-                F.sum(weight).over(group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ),
-            "_total": F.sum(weight).over(group),
-        }
-    )
+def _with_ranks(base: DataFrame, ranks: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """``base`` with ``out`` looked up by ``keys``; frequent and missing values are spread over all tasks."""
+    # a value is frequent if a quarter of a task's even share of rows has it, so
+    # at most four values for each task (and group) are broadcast
+    share = 4 * default_buckets(base.sparkSession)
+    frequent = ranks.where(F.col("_n") * share > F.col("_total"))
+    hot = frequent.select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)], F.col(out).alias("_hot"))
+    rest = ranks.where(F.col("_n") * share <= F.col("_total")).select(*keys, F.lit(0).cast("long").alias("_spread"), out)
+    match = [F.col(k).eqNullSafe(F.col(f"_h{i}")) for i, k in enumerate(keys)]
+    looked_up = base.join(F.broadcast(hot), match, "left").drop(*[f"_h{i}" for i in range(len(keys))])
+    settled = F.col("_hot").isNotNull() | F.col(value).isNull()
+    row = F.shiftrightunsigned(F.xxhash64(*base.columns), 2) + 1
+    looked_up = looked_up.withColumn("_spread", F.when(settled, row).otherwise(F.lit(0)))
+    joined = looked_up.join(rest, [*keys, "_spread"], "left").withColumn(out, F.coalesce("_hot", out))
+    return joined.select(*base.columns, out)
 
 
 def average_rank(
@@ -107,29 +111,22 @@ def average_rank(
     ascending: bool = True,
     by: Sequence[str] = (),
     buckets: int | None = None,
-    small_limit: int = 100_000,
 ) -> DataFrame:
     """Adds ``out``, the average rank of ``value`` (1 = first), ties sharing the mean.
 
     Null and NaN values get a null rank and take no position.  Works for any
     orderable type (numbers, strings compared by code point).  ``by`` ranks
-    within each group.  When at most ``small_limit`` distinct values exist
-    (checked with a bounded count), their counts are ranked in one ordered
-    window; beyond that, or when ``buckets`` is given, the bucketed form runs.
+    within each group.
     """
     by = list(by)
     rv = "_rank_value"
     base = df.withColumn(rv, _ranked_value(df, value))
     counts = base.where(F.col(rv).isNotNull()).groupBy(*by, rv).agg(F.count(F.lit(1)).alias("_n"))
-    if buckets is None and small_limit and counts.limit(small_limit + 1).count() <= small_limit:
-        # few distinct values (checked): one ordered window over the counts is bounded
-        pos = _window_positions(counts, F.col(rv).asc(), by, "_n")
-    else:
-        pos = start_positions(counts, [F.col(rv).asc()], by=by, weight="_n", buckets=buckets)
+    pos = start_positions(counts, [F.col(rv).asc()], by=by, weight="_n", buckets=buckets)
     asc_rank = F.col("_start") + (F.col("_n") + F.lit(1)) / F.lit(2.0)
     rank = asc_rank if ascending else F.col("_total") + F.lit(1) - asc_rank
-    ranks = pos.select(*by, rv, rank.cast("double").alias(out))
-    return base.join(ranks, [*by, rv], "left").drop(rv)
+    ranks = pos.select(*by, rv, rank.cast("double").alias(out), "_n", "_total")
+    return _with_ranks(base.drop(out), ranks, [*by, rv], rv, out).drop(rv)
 
 
 def average_rank_window(
@@ -164,7 +161,6 @@ def ordered_positions(
     by: Sequence[str] = (),
     base: int = 0,
     buckets: int | None = None,
-    small_limit: int = 100_000,
 ) -> DataFrame:
     """Adds ``out``, each row's position in ``order`` (from ``base``), per ``by`` group.
 
@@ -172,23 +168,14 @@ def ordered_positions(
     ``asc`` (nulls first), ``asc_nulls_last``, ``desc`` (nulls last) or
     ``desc_nulls_first``.  Rows equal in every order column take consecutive
     positions in no particular order among themselves.  The numbering comes
-    from per-bucket counts, never from moving the whole table into one task;
-    up to ``small_limit`` distinct keys (checked) are numbered in one window.
+    from per-bucket counts, never from moving the whole table into one task.
     """
     by = list(by)
     names = [c for c, _ in order]
     order_cols = [_DIRECTIONS[d](F.col(c)) for c, d in order]
     counts = df.groupBy(*by, *names).agg(F.count(F.lit(1)).alias("_n"))
     keys = [*by, *names]
-    if buckets is None and small_limit and counts.limit(small_limit + 1).count() <= small_limit:
-        # few distinct keys (checked): one ordered window over them is bounded
-        group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-        starts = counts.withColumn(
-            "_start",
-            F.coalesce(F.sum("_n").over(group.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
-    else:
-        starts = start_positions(counts, order_cols, by=by, weight="_n", buckets=buckets)
+    starts = start_positions(counts, order_cols, by=by, weight="_n", buckets=buckets)
     pos = starts.select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate(keys)], "_start")
     # order keys may be null (unranked rows), so match them null-safely
     cond = [F.col(k).eqNullSafe(F.col(f"_p{i}")) for i, k in enumerate(keys)]

@@ -96,7 +96,10 @@ class _CellParser(HTMLParser):
         if not self._stack:
             return
         t = self._stack[-1]
-        if tag == "tr":
+        if tag in ("thead", "tbody", "tfoot"):
+            self._close_cell(t)
+            t.row_open = False
+        elif tag == "tr":
             self._close_cell(t)
             t.row += 1
             t.col = -1
@@ -112,9 +115,10 @@ class _CellParser(HTMLParser):
             t.header = tag == "th"
 
     def handle_startendtag(self, tag: str, attrs) -> None:
-        if tag in ("script", "style"):
-            return
+        # a slash does not close these: what follows is script text up to the end tag
         self.handle_starttag(tag, attrs)
+        if tag in ("script", "style"):
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in ("script", "style"):

@@ -9,12 +9,13 @@ the caller.  Write errors are raised, never swallowed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 
 def _is_empty(df: DataFrame) -> bool:
@@ -124,74 +125,129 @@ def write_jdbc(
     w.jdbc(url, table, properties=properties or {})
 
 
-KEY_BUCKET = "_key_bucket"
+KEY_BUCKET, VERSION = "_key_bucket", "_version"
+ROWS_PER_BUCKET = 200_000
+_MADE_VERSIONS: set[str] = set()
 
 
-def _bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def write_keyed(df: DataFrame, path: str, key: str = "ticker", buckets: int = 64) -> None:
-    """Write a table partitioned by a hash bucket of ``key`` (replacing it)."""
-    df.withColumn(KEY_BUCKET, _bucket_of(key, buckets)).write.mode("overwrite").partitionBy(KEY_BUCKET).parquet(path)
+@dataclass
+class KeyedTable:
+    """A table in hash buckets of a key, each bucket in the version that wrote it last.
 
+    ``path`` holds a folder for every version and numbered state files; the
+    newest state names each bucket's version.  An update writes only the
+    buckets it touches, as a new version, and counts once its state file is in
+    place: a stop before that leaves the table as it was.
+    """
 
-def rows_for_keys(spark: SparkSession, path: str, keys: DataFrame, key: str = "ticker", buckets: int = 64) -> DataFrame | None:
-    """Rows of a keyed table whose key is listed in ``keys``; None when the table does not exist yet.
+    spark: SparkSession
+    path: str
+    number: int = 0
+    buckets: int = 0
+    at: dict[str, str] = field(default_factory=dict)
+
+    def _fs(self, name: str = ""):
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}" if name else self.path)
+        return target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), target
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable | None:
+        """The table as last updated; None when there is none."""
+        table = cls(spark, path)
+        fs, folder = table._fs()
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        states = [int(n[6:-5]) for n in names if n.startswith("state-") and n.endswith(".json")]
+        if not states:
+            return None
+        table.number = max(states)
+        said = json.loads(spark.read.text(f"{path}/state-{table.number}.json", wholetext=True).first()[0])
+        table.buckets, table.at = said["buckets"], said["at"]
+        return table
+
+    def bucket_of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def read(self, only: set[int] | None = None) -> DataFrame | None:
+        """The rows of all buckets, or of some; None when those are empty."""
+        paths = [f"{self.path}/{VERSION}={v}/{KEY_BUCKET}={b}" for b, v in self.at.items() if only is None or int(b) in only]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def update(self, rows: DataFrame, key: str, touched: set[int] | None = None) -> None:
+        """Make ``rows`` the content of the touched buckets (default: of the table)."""
+        version = uuid.uuid4().hex
+        folder = f"{VERSION}={version}"
+        by_bucket = rows.withColumn(KEY_BUCKET, self.bucket_of(key)).repartition(KEY_BUCKET)
+        by_bucket.write.partitionBy(KEY_BUCKET).parquet(f"{self.path}/{folder}")
+        _MADE_VERSIONS.add(version)
+        fs, made = self._fs(folder)
+        names = [f.getPath().getName() for f in fs.listStatus(made)]
+        before = self.at
+        self.at = {} if touched is None else {b: v for b, v in before.items() if int(b) not in touched}
+        self.at |= {n.partition("=")[2]: version for n in names if n.startswith(KEY_BUCKET)}
+        self.number += 1
+        _, part = self._fs(f"part-{version}.json")
+        out = fs.create(part)
+        out.write(bytearray(json.dumps({"buckets": self.buckets, "at": self.at}).encode()))
+        out.close()
+        if not fs.rename(part, self._fs(f"state-{self.number}.json")[1]):
+            raise RuntimeError(f"{self.path} was updated by another job")
+        for bucket, old in before.items():  # replaced content, if this process wrote it
+            if self.at.get(bucket) != old and old in _MADE_VERSIONS:
+                fs.delete(self._fs(f"{VERSION}={old}/{KEY_BUCKET}={bucket}")[1], True)
+
+
+def write_keyed(df: DataFrame, path: str, key: str = "ticker", buckets: int | None = None) -> None:
+    """Write a table in hash buckets of ``key`` (replacing it), by default one for each 200,000 rows."""
+    table = KeyedTable.open(df.sparkSession, path) or KeyedTable(df.sparkSession, path)
+    table.buckets = buckets or max(8, -(-df.count() // ROWS_PER_BUCKET))
+    table.update(df, key)
+
+
+def _touched(keys: DataFrame, table: KeyedTable, key: str) -> set[int]:
+    """The buckets of the keys: at most as many numbers as the table has buckets."""
+    return {r[0] for r in keys.select(table.bucket_of(key)).distinct().collect()}
+
+
+def rows_for_keys(spark: SparkSession, path: str, keys: DataFrame, key: str = "ticker") -> DataFrame | None:
+    """Rows of a keyed table whose key is listed in ``keys``; None when there are none to look through.
 
     Only the buckets of the listed keys are scanned.
     """
-    if not _table_exists(spark, path):
-        return None
-    wanted = keys.select(key).distinct().withColumn(KEY_BUCKET, _bucket_of(key, buckets))
-    # at most ``buckets`` distinct bucket ids, so this side is bounded
-    touched = F.broadcast(wanted.select(KEY_BUCKET).distinct())
-    current = spark.read.parquet(path).join(touched, KEY_BUCKET, "left_semi")
-    return current.join(wanted.select(key), key, "left_semi").drop(KEY_BUCKET)
+    table = KeyedTable.open(spark, path)
+    current = table.read(_touched(keys, table, key)) if table else None
+    return None if current is None else current.join(keys.select(key).distinct(), key, "left_semi")
 
 
 def upsert_by_key(
-    fresh: DataFrame, path: str, key: str = "ticker", buckets: int = 64, replace: DataFrame | None = None
+    fresh: DataFrame, path: str, key: str = "ticker", buckets: int | None = None, replace: DataFrame | None = None
 ) -> None:
     """Replace, in a table written by ``write_keyed``, every key of ``replace``
     (default: the keys present in ``fresh``) by the rows of ``fresh``.
 
-    Only the hash buckets holding those keys are rewritten (dynamic partition
-    overwrite): a bucket's new content is its old rows of other keys plus the
-    fresh rows.  That content is first written to the shared folder, since a
-    table cannot be overwritten by a job that reads it.  A missing table is
-    created.  Running the same upsert twice leaves the same rows.
+    Keys of ``replace`` without fresh rows disappear.  Only the buckets of
+    these keys are written; all others keep their files.  A missing table is
+    created.  Running the same upsert twice leaves the same rows.  A table
+    that has outgrown its buckets is dealt out anew.
     """
-    from ..session import materialize
-
     spark = fresh.sparkSession
-    if not _table_exists(spark, path):
+    table = KeyedTable.open(spark, path)
+    if table is None:
         write_keyed(fresh, path, key, buckets)
         return
     keys = (replace if replace is not None else fresh).select(key).distinct()
-    keys = keys.withColumn(KEY_BUCKET, _bucket_of(key, buckets))
-    keyed = fresh.withColumn(KEY_BUCKET, _bucket_of(key, buckets))
-    current = spark.read.parquet(path)
-    # at most ``buckets`` rows, so broadcasting the touched buckets is bounded
-    touched = F.broadcast(keys.select(KEY_BUCKET).distinct())
-    kept = current.join(touched, KEY_BUCKET, "left_semi").join(keys.select(key), key, "left_anti")
-    merged = materialize(kept.unionByName(keyed.select(*current.columns)), "upsert")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(KEY_BUCKET)
-        .parquet(path)
-    )
-
-
-def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """A table written by ``write_keyed``, without its bucket column."""
-    return spark.read.parquet(path).select(*columns)
+    touched = _touched(keys, table, key)
+    if not touched:
+        return
+    current = table.read(touched)
+    rows = fresh if current is None else current.join(keys, key, "left_anti").select(*fresh.columns).unionByName(fresh)
+    table.update(rows, key, touched)
+    everything = table.read()
+    if everything is not None and everything.count() > 2 * ROWS_PER_BUCKET * table.buckets:
+        write_keyed(everything, path, key)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written by ``write_keyed``, with the columns of ``schema``; empty when there is none."""
+    table = KeyedTable.open(spark, path)
+    rows = table.read() if table else None
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.fieldNames())

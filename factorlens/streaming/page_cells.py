@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from ..session import materialize
+from ..session import materialize, release
 from ..sources.html_cells import CELL_FIELDS, extract_cells
 from ..sources.pages import usable_fetches
 from ..sources.sinks import read_keyed, rows_for_keys, upsert_by_key
@@ -30,14 +29,14 @@ CELLS_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField
 
 
 def start_page_cells(
-    stream: DataFrame, winners: str, cells: str, checkpoint: str, buckets: int = 64, available_now: bool = True
+    stream: DataFrame, winners: str, cells: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the stream that keeps the winners and cells tables at ``winners`` and ``cells`` current."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = usable_fetches(batch.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")))
-        stored = rows_for_keys(spark, winners, fresh, "url", buckets)
+        stored = rows_for_keys(spark, winners, fresh, "url")
         if stored is None:
             changed = fresh
         else:
@@ -50,8 +49,9 @@ def start_page_cells(
         # the batch's winning pages, written once: both upserts read them
         changed = materialize(changed, "changed_pages")
         new_cells = extract_cells(changed, ["url", "fetch_id"])
-        upsert_by_key(new_cells, cells, "url", buckets, replace=changed.select("url"))
-        upsert_by_key(changed.select("url", "fetch_id", "fetched_at"), winners, "url", buckets)
+        upsert_by_key(new_cells, cells, "url", replace=changed.select("url"))
+        upsert_by_key(changed.select("url", "fetch_id", "fetched_at"), winners, "url")
+        release(changed)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:
@@ -65,7 +65,4 @@ def run_page_cells(spark: SparkSession, stream: DataFrame, target: str) -> DataF
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    try:
-        return read_keyed(spark, f"{target}/cells", CELLS_SCHEMA.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], CELLS_SCHEMA)
+    return read_keyed(spark, f"{target}/cells", CELLS_SCHEMA)

@@ -18,23 +18,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.latest import latest_snapshot
 from ..sources.sinks import read_keyed, rows_for_keys, upsert_by_key
 
 
 def start_latest_snapshot(
-    stream: DataFrame, table: str, checkpoint: str, buckets: int = 64, available_now: bool = True
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the stream that keeps the table at ``table`` equal to the latest row per ticker."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         newest = latest_snapshot(batch)
-        stored = rows_for_keys(spark, table, newest, "ticker", buckets)
+        stored = rows_for_keys(spark, table, newest, "ticker")
         rows = newest if stored is None else stored.unionByName(newest)
-        upsert_by_key(latest_snapshot(rows), table, "ticker", buckets)
+        upsert_by_key(latest_snapshot(rows), table, "ticker")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:
@@ -53,7 +52,4 @@ def run_latest_snapshot(spark: SparkSession, stream: DataFrame, target: str, sch
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    try:
-        return read_keyed(spark, table, schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_keyed(spark, table, schema)

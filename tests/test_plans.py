@@ -24,8 +24,7 @@ def test_rank_moves_only_bucket_totals_into_one_partition(spark, sf001):
     from factorlens.operators.ranking import average_rank
 
     stmts = read_table(spark, sf001, "balance_history").select("ticker", "period_idx", "operating_profit")
-    # small_limit=0 takes the form used beyond the size check
-    plan = _plan(average_rank(stmts, "operating_profit", "r", ascending=False, small_limit=0))
+    plan = _plan(average_rank(stmts, "operating_profit", "r", ascending=False))
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime
 import os
 
 import pyarrow as pa
@@ -158,12 +159,43 @@ def test_upsert_by_key_replaces_whole_keys_and_is_idempotent(spark):
     write_keyed(old, target, buckets=4)
     fresh = spark.createDataFrame([("A", 0, 9.0), ("D", 0, 5.0)], "ticker string, p int, v double")
     upsert_by_key(fresh, target, buckets=4)
-    once = sorted(tuple(r) for r in read_keyed(spark, target, old.columns).collect())
+    once = sorted(tuple(r) for r in read_keyed(spark, target, old.schema).collect())
     upsert_by_key(fresh, target, buckets=4)
-    twice = sorted(tuple(r) for r in read_keyed(spark, target, old.columns).collect())
+    twice = sorted(tuple(r) for r in read_keyed(spark, target, old.schema).collect())
     assert once == twice == [("A", 0, 9.0), ("B", 0, 3.0), ("C", 0, 4.0), ("D", 0, 5.0)]
 
 
+def test_upsert_empties_keys_and_leaves_other_buckets_alone(spark):
+    from factorlens.sources.sinks import KeyedTable, read_keyed, upsert_by_key, write_keyed
+
+    target = work_path(spark, "keyed")
+    old = spark.range(100).selectExpr("cast(id as string) ticker", "id v")
+    write_keyed(old, target, buckets=16)
+    before = KeyedTable.open(spark, target)
+    gone = spark.createDataFrame([("5",), ("nobody",)], "ticker string")
+    upsert_by_key(old.limit(0), target, replace=gone)
+    after = KeyedTable.open(spark, target)
+    assert sorted(r.v for r in read_keyed(spark, target, old.schema).collect()) == [i for i in range(100) if i != 5]
+    assert sum(after.at.get(b) == v for b, v in before.at.items()) >= len(before.at) - 2
+    # a version without a state file, as a stopped update leaves it, changes nothing
+    old.withColumn("_key_bucket", F.lit(1)).write.partitionBy("_key_bucket").parquet(f"{target}/_version=stopped")
+    assert read_keyed(spark, target, old.schema).count() == 99
+
+
+def test_newer_page_without_tables_clears_its_cells(spark, tmp_path):
+    """Both pages are made up for the test."""
+    from factorlens.streaming.page_cells import run_page_cells
+
+    kinds = "fetch_id bigint, url string, fetched_at timestamp, http_status int, fetch_error string, html string"
+    table = "<table><tr><td>old</td></tr></table>"
+    target, folder = work_path(spark, "page_stream"), str(tmp_path / "pages")
+    for i, html in enumerate([table, "<p>nothing</p>"]):
+        row = (i, "http://example.org/", datetime.datetime(2024, 12, 1 + i), 200, None, html)
+        spark.createDataFrame([row], kinds).write.mode("append").parquet(folder)
+        got = run_page_cells(spark, spark.readStream.schema(kinds).parquet(folder), target).collect()
+        assert [r.text for r in got] == (["old"] if i == 0 else [])
+
+
 def test_page_stream_newest_fetch_arriving_first(spark, tmp_path):
     from factorlens.streaming.page_cells import run_page_cells
 
