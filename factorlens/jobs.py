@@ -45,6 +45,7 @@ from .session import materialize, use_utc, work_path
 from .sources.html_cells import extract_cells
 from .sources.pages import DEFAULT_LAYOUT, fetch_counts, is_usable, lookup_pages, usable_fetches
 from .sources.sinks import (
+    KeyedTable,
     append_run,
     overwrite_table,
     read_history,
@@ -73,6 +74,16 @@ def _history(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "screen_history")
 
 
+def _place(spark: SparkSession, target: str | None, name: str) -> str:
+    """Where a job writes a table: in its lasting target folder, or in a new work folder."""
+    return f"{target.rstrip('/')}/{name}" if target else work_path(spark, name)
+
+
+def _keep_rejects(rejects: DataFrame, target: str | None, name: str) -> None:
+    """Store a stage's rejects beside its rows; none leave an empty table."""
+    overwrite_table(rejects, _place(rejects.sparkSession, target, f"{name}_rejects"), skip_empty=False)
+
+
 def _members(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
     """Index membership, written once since several steps read it."""
     return materialize(ingest.index_membership(read_sources(spark, base), pages), "membership")
@@ -541,54 +552,59 @@ def union_drifting_schemas(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def index_membership(spark: SparkSession, base: str) -> DataFrame:
-    """Membership, stored in full (an empty result keeps the stored table)."""
+def index_membership(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Membership, stored in full with its rejects (an empty result keeps the stored table)."""
     use_utc(spark)
-    members = ingest.index_membership(read_sources(spark, base), read_pages(spark, base))
-    members = materialize(members, "membership")
-    target = work_path(spark, "membership_table")
-    overwrite_table(members, target, stage=False)
+    sources, pages = read_sources(spark, base), read_pages(spark, base)
+    # the constituents pages are parsed once, for the membership and its rejects
+    listing = materialize(ingest.source_cells(sources, pages, "constituents_url"), "constituent_cells")
+    members = materialize(ingest.index_membership(sources, pages, cells=listing), "membership")
+    overwrite_table(members, _place(spark, target, "membership"), stage=False)
+    _keep_rejects(ingest.source_rejects(sources, pages, cells=listing), target, "membership")
     return members
 
 
-def statement_history(spark: SparkSession, base: str) -> DataFrame:
-    """Statements of every member, stored by full replacement (never by an empty result)."""
+def statement_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Statements of every member, stored by full replacement (never by an empty result), and the rejects."""
     use_utc(spark)
     pages = read_pages(spark, base)
     members = _members(spark, base, pages)
-    stmts, _ = ingest.statement_history(ingest.company_pages(members, pages))
-    target = work_path(spark, "statement_table")
-    if overwrite_table(stmts, target):
-        return spark.read.parquet(target)
-    return stmts
+    stmts, rejects = ingest.statement_history(ingest.company_pages(members, pages))
+    _keep_rejects(rejects, target, "statements")
+    path = _place(spark, target, "statements")
+    return spark.read.parquet(path) if overwrite_table(stmts, path) else stmts
 
 
-def fundamentals_snapshot(spark: SparkSession, base: str, run_id: str = "run-test-0001") -> DataFrame:
-    """One snapshot run appended to a run-partitioned history; returns the run's rows."""
+def fundamentals_snapshot(
+    spark: SparkSession, base: str, run_id: str = "run-test-0001", target: str | None = None
+) -> DataFrame:
+    """One snapshot run appended to a run-partitioned history, with its rejects; returns the run's rows."""
     use_utc(spark)
     pages = read_pages(spark, base)
     sources = read_sources(spark, base)
     members = _members(spark, base, pages)
-    rows, _ = ingest.fundamentals_snapshot(sources, members, ingest.company_pages(members, pages), run_id)
-    target = work_path(spark, "fund_snapshots")
-    append_run(rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields]), target)
-    written = read_history(spark, target, SNAPSHOT_SCHEMA).where(F.col("run_id") == run_id)
+    rows, rejects = ingest.fundamentals_snapshot(sources, members, ingest.company_pages(members, pages), run_id)
+    _keep_rejects(rejects, target, "fund_snapshots")
+    path = _place(spark, target, "fund_snapshots")
+    append_run(rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields]), path)
+    written = read_history(spark, path, SNAPSHOT_SCHEMA).where(F.col("run_id") == run_id)
     return written.select(*ingest.SNAPSHOT_OUTPUT)
 
 
-def statement_merge_upsert(spark: SparkSession, base: str) -> DataFrame:
+def statement_merge_upsert(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Fresh statements replace each refreshed ticker's rows; other tickers keep theirs.
 
-    The stored statements are kept bucketed by ticker, and only the buckets of
-    refreshed tickers are rewritten.
+    The statements are kept in buckets by ticker, and only the buckets of
+    refreshed tickers are written.  The stored table is copied there once,
+    when the target does not exist yet.
     """
     use_utc(spark)
     stored = _statements(spark, base)
-    target = work_path(spark, "statements_by_ticker")
-    write_keyed(stored, target)
-    stmts = statement_history(spark, base)
-    upsert_by_key(stmts, target)
-    return read_keyed(spark, target, stored.schema)
+    path = _place(spark, target, "statements_by_ticker")
+    if KeyedTable.open(spark, path) is None:
+        write_keyed(stored, path)
+    upsert_by_key(statement_history(spark, base, target), path)
+    return read_keyed(spark, path, stored.schema)
 
 
 def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -654,10 +670,14 @@ def join_shortlist_ratings(spark: SparkSession, base: str) -> DataFrame:
     return short.select("ticker", "shortlist_pos", "composite_rank").join(ratings, "ticker")
 
 
-def analyst_overlay(spark: SparkSession, base: str) -> DataFrame:
-    """The shortlist re-ranked by weighted analyst score plus composite rank."""
+def analyst_overlay(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The shortlist re-ranked by weighted analyst score plus composite rank; companies without ratings are rejects."""
     use_utc(spark)
-    return screen.analyst_overlay(_shortlist(spark, base), read_pages(spark, base))
+    pages = read_pages(spark, base)
+    short = _shortlist(spark, base)
+    overlay = materialize(screen.analyst_overlay(short, pages), "overlay")
+    _keep_rejects(publish.ratings_rejects(screen.ratings_losses(short, pages, overlay)), target, "ratings")
+    return overlay
 
 
 def analyst_overlay_legacy(spark: SparkSession, base: str) -> DataFrame:
@@ -772,21 +792,26 @@ def sink_tsv(spark: SparkSession, base: str) -> DataFrame:
     return read_tsv(spark, target, TSV_SCHEMA)
 
 
-def publish_screen(spark: SparkSession, base: str, run_id: str = "screen-test-0001") -> DataFrame:
+def publish_screen(
+    spark: SparkSession, base: str, run_id: str = "screen-test-0001", target: str | None = None
+) -> DataFrame:
     """Publish the screen; returns the screen history after publishing."""
     use_utc(spark)
     run = publish.run_screen(_snapshots(spark, base), _statements(spark, base), read_pages(spark, base))
-    report, history = work_path(spark, "screen_report"), work_path(spark, "screen_history")
+    report, history = _place(spark, target, "screen_report"), _place(spark, target, "screen_history")
     publish.publish_screen(run.final, report, history, run_id)
     return publish.published_history(spark, _history(spark, base), history, run_id)
 
 
-def screen_run(spark: SparkSession, base: str, run_id: str = "screen-test-0001") -> DataFrame:
+def screen_run(
+    spark: SparkSession, base: str, run_id: str = "screen-test-0001", target: str | None = None
+) -> DataFrame:
     """The whole screen from stored tables to the published report and history."""
     use_utc(spark)
     run = publish.run_screen(_snapshots(spark, base), _statements(spark, base), read_pages(spark, base))
-    report, history = work_path(spark, "screen_report"), work_path(spark, "screen_history")
+    report, history = _place(spark, target, "screen_report"), _place(spark, target, "screen_history")
     publish.publish_screen(run.final, report, history, run_id)
+    _keep_rejects(publish.ratings_rejects(run.losses), target, "ratings")
     return run.overlay
 
 
@@ -823,21 +848,21 @@ def _stream_table(spark: SparkSession, base: str, name: str, schema: T.StructTyp
     return reader.parquet(path)
 
 
-def snapshot_stream_latest(spark: SparkSession, base: str) -> DataFrame:
+def snapshot_stream_latest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Latest snapshot per ticker, maintained from the snapshot history read as a stream."""
     use_utc(spark)
     schema = _snapshots(spark, base).schema
     stream = _stream_table(spark, base, "fund_snapshots", schema)
-    out = run_latest_snapshot(spark, stream, work_path(spark, "latest_snapshot"), schema)
+    out = run_latest_snapshot(spark, stream, _place(spark, target, "latest_snapshot"), schema)
     return cols.drop_columns_strict(out, ["index_pe_ratio"])
 
 
-def page_stream_extract(spark: SparkSession, base: str) -> DataFrame:
+def page_stream_extract(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Cells of each URL's newest usable fetch, maintained from the crawl log read as a stream."""
     use_utc(spark)
     schema = read_table(spark, base, "fetched_pages").schema
     stream = _stream_table(spark, base, "fetched_pages", schema)
-    out = run_page_cells(spark, stream, work_path(spark, "page_cells"))
+    out = run_page_cells(spark, stream, _place(spark, target, "page_cells"))
     return out.select("url", "fetch_id", "table_idx", "row_idx", "col_idx", "is_header", "text")
 
 
