@@ -91,13 +91,17 @@ def _dictionary(sample: list[bytes]) -> zstandard.ZstdCompressionDict | None:
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", html_col: str = "html", archives: int | None = None) -> DataFrame:
-    """Write one record for each page, spread over ``archives`` files, and return the table of files.
+    """Write one record for each page and return the table of files.
+
+    Each task writes a file; give ``archives`` to set their number, at the
+    price of moving all payloads once more.
 
     A null payload is written as an empty one.  Rows that repeat an id keep a
     record each; of equal payloads the largest id is the response, and with it
     every row that has this id.  Rows with a null id are all responses.
     """
-    rows = mark_revisits(pages, id_col, html_col).repartition(archives or default_buckets(pages.sparkSession), "_id")
+    rows = mark_revisits(pages, id_col, html_col)
+    rows = rows.repartition(archives, "_id") if archives else rows
 
     def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[bytes]:
