@@ -1,9 +1,9 @@
 """Tool calls in chats: linked to their results, ordered, checked and written as canonical JSON.
 
 Calls and results meet in a hash join on the conversation and the call's
-identifier.  A call may name others whose results it uses; rounds of joins give
-each call its depth below the calls it waits for, so that an order by depth
-puts every result before its use.  Arguments are checked against the schema of
+identifier.  A call may name others whose results it uses; joins that halve the
+chains of such needs give each call its depth below the calls it waits for, so
+that an order by depth puts every result before its use.  Arguments are checked against the schema of
 their tool.  Everything stays in DataFrame functions, and no conversation is
 gathered into one row.
 """
@@ -32,29 +32,53 @@ def _kind(value: Column) -> Column:
     return out.otherwise("number")
 
 
+def _by_call(rows: DataFrame) -> DataFrame:
+    """Rows (conv, id, least, need, steps, moved) as one row for each call, with its open needs as an array."""
+    longest = rows.groupBy("conv", "id", "need").agg(F.max("least").alias("least"), F.max("steps").alias("steps"), F.max("moved").alias("moved"))
+    need = F.when(F.col("need").isNotNull(), F.struct("need", "steps"))
+    return longest.groupBy("conv", "id").agg(F.max("least").alias("least"), F.collect_list(need).alias("open"), F.max("moved").alias("moved"))
+
+
 def call_depths(calls: DataFrame) -> DataFrame:
     """``calls`` (conv, id, needs: array of ids) with ``depth``: 0 without needs, else one below the deepest.
 
     A need that is no call of the conversation counts as met.  Calls that wait
-    for each other in a circle have a null depth.  One round for each level.
+    for each other in a circle, or for such calls, have a null depth, and so
+    have calls without an id or conversation.
+
+    In each round a need that itself waits for at most one call is replaced by
+    that call, with the steps added up.  Chains so halve in every round, and a
+    call never has more needs than it began with.
     """
-    keyed = calls.select("conv", "id").distinct()
-    edges = calls.select("conv", "id", F.explode("needs").alias("need")).distinct()
-    edges = materialize(edges.join(keyed.withColumnRenamed("id", "need"), ["conv", "need"], "left_semi"), "needs")
-    done = materialize(keyed.join(edges, ["conv", "id"], "left_anti").withColumn("depth", F.lit(0)), "depths")
-    levels, depth = [done], 0
-    open_edges = edges
-    while levels[-1].limit(1).count():
-        depth += 1
-        met = levels[-1].select("conv", F.col("id").alias("need"))
-        left = materialize(open_edges.join(met, ["conv", "need"], "left_anti"), "needs")
-        freed = open_edges.select("conv", "id").distinct().join(left, ["conv", "id"], "left_anti")
-        levels.append(materialize(freed.withColumn("depth", F.lit(depth)), "depths"))
-        release(open_edges)
-        open_edges = left
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.unionByName(level)
+    named = calls.where("conv is not null and id is not null")
+    keyed = named.select("conv", F.col("id").alias("need"), F.lit(1).cast("bigint").alias("steps")).distinct()
+    # no path without a circle is longer than this
+    limit = keyed.groupBy("conv").count().agg(F.max("count")).first()[0] or 0
+    asked = named.select("conv", "id", F.explode_outer("needs").alias("need")).join(keyed, ["conv", "need"], "left")
+    need = F.when(F.col("steps").isNotNull(), F.col("need"))
+    start = asked.select("conv", "id", F.lit(0).cast("bigint").alias("least"), need.alias("need"), "steps", F.lit(True).alias("moved"))
+    state = materialize(_by_call(start), "depths")
+    while all(state.agg(F.coalesce(F.max("moved"), F.lit(False)), F.coalesce(F.max(F.size("open") > 0), F.lit(False))).first()):
+        only = F.try_element_at("open", F.lit(1))
+        short = state.where(F.size("open") <= 1).select(
+            "conv", F.col("id").alias("need"), F.col("least").alias("_least"), only["need"].alias("_need"), only["steps"].alias("_steps")
+        )
+        waiting = state.where(F.size("open") > 0).select("conv", "id", "least", F.inline("open")).join(short, ["conv", "need"], "left")
+        moved = F.col("_least").isNotNull() & (F.col("steps") <= limit)
+        steps = F.when(F.col("_need") == F.col("id"), F.lit(limit + 1)).otherwise(F.col("steps") + F.col("_steps"))
+        rows = waiting.select(
+            "conv",
+            "id",
+            F.when(moved, F.greatest("least", F.col("steps") + F.col("_least"))).otherwise(F.col("least")).alias("least"),
+            F.when(moved, F.col("_need")).otherwise(F.col("need")).alias("need"),
+            F.when(moved, steps).otherwise(F.col("steps")).alias("steps"),
+            moved.alias("moved"),
+        )
+        met = state.where(F.size("open") == 0).withColumn("moved", F.lit(False))
+        after = materialize(met.unionByName(_by_call(rows)), "depths")
+        release(state)
+        state = after
+    found = state.where(F.size("open") == 0).select("conv", "id", F.col("least").cast("int").alias("depth"))
     return calls.join(found, ["conv", "id"], "left")
 
 
@@ -96,7 +120,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     ids); ``results``: conv, id, content.  Returns conv, turn, id, depth,
     ``status`` (``linked``, ``unanswered``, ``orphan`` for a result without a
     call, or ``circular``), ``faults`` and ``line``, the exchange as canonical
-    JSON.  A null id links to nothing.  A repeated call or result is linked
+    JSON.  A null id or
+    conversation links to nothing.  A repeated call or result is linked
     once; different results for one id give a row each.
     """
     asked = calls.select("conv", "turn", "id", "name", "arguments", F.coalesce("needs", F.array().cast("array<string>")).alias("needs"))
@@ -105,7 +130,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     both = checked.withColumn("_call", F.lit(True)).join(answers.withColumn("_result", F.lit(True)), ["conv", "id"], "full")
     status = (
         F.when(F.col("_call").isNull(), "orphan")
-        .when(F.col("depth").isNull() & F.col("id").isNotNull(), "circular")
+        .when(F.col("depth").isNull() & F.col("id").isNotNull() & F.col("conv").isNotNull(), "circular")
         .when(F.col("_result").isNull(), "unanswered")
         .otherwise("linked")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import re
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from factorlens.llm.line_spread import drop_boilerplate
 from factorlens.llm.phrase_index import build_index, contamination, drop_contaminated, near_matches
-from factorlens.llm.tool_calls import link_tool_calls
+from factorlens.llm.tool_calls import call_depths, link_tool_calls
 
 
 def test_lines_on_many_sites_go(spark):
@@ -103,3 +104,25 @@ def test_tool_calls(spark):
     lines = {(r.conv, r.id): r.line for r in got}
     assert lines[1, "b"] == '{"arguments":{"deep":{"a":[true,null],"z":1},"text":"x"},"id":"b","name":"find","result":"rb"}'
     assert all(json.loads(x) for x in lines.values())
+
+
+def test_depths_equal_a_plain_walk(spark):
+    """Random needs, long chains, circles and calls that wait for circles."""
+    draw = random.Random(5)
+    needs = {(1, i): {i - 1} for i in range(1, 70)} | {(1, 0): set()}
+    needs |= {(2, i): {draw.randrange(i) for _ in range(draw.randrange(4))} if i else set() for i in range(60)}
+    needs |= {(3, i): {draw.randrange(25) for _ in range(draw.randrange(3))} for i in range(25)}
+    needs |= {(4, i): {(i + 1) % 3} for i in range(3)} | {(4, 3): {0, 4}, (4, 4): set()}
+    needs |= {(5, i): {0, 1, 2} - {i} for i in range(3)} | {(5, 3): {2}, (5, 4): {9}}
+    depths: dict[tuple[int, int], int] = {}
+    for _ in needs:
+        for (conv, i), wants in needs.items():
+            known = [depths.get((conv, w)) for w in wants if (conv, w) in needs]
+            if None not in known:
+                depths[conv, i] = max(known, default=-1) + 1
+    rows = [(c, str(i), [str(w) for w in wants]) for (c, i), wants in needs.items()]
+    got = call_depths(spark.createDataFrame(rows, "conv int, id string, needs array<string>")).collect()
+    assert len(got) == len(needs)
+    assert {(r.conv, int(r.id)): r.depth for r in got} == {k: depths.get(k) for k in needs}
+    nothing = spark.createDataFrame([], "conv int, id string, needs array<string>")
+    assert call_depths(nothing).count() == 0
