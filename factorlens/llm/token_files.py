@@ -11,10 +11,13 @@ sum; adding it gives a document's place in the whole corpus.
 from __future__ import annotations
 
 import json
+import os
 import re
 import sys
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +33,14 @@ from .text_blocks import text_blocks
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WHITE = "\t-\r \x85\xa0  -     　"
-#: pieces that a byte-level tokenizer's own pattern never joins: white space, or a word with one space before it
-PIECE = re.compile(f"[{WHITE}]+(?![^{WHITE}])| ?[^{WHITE}]+|[{WHITE}]")
-KNOWN_PIECES = 500_000
+#: pieces that a byte-level tokenizer's own pattern never joins: white space, or a word with one space before it;
+#: marks after plain letters start a new piece, so that a word is encoded once and not again with every mark
+PIECE = re.compile(f"[{WHITE}]+(?![^{WHITE}])| ?[A-Za-z]++(?![^{WHITE}.,;:!?])| ?[^{WHITE}]+|[{WHITE}]")
+KNOWN_PIECES = 200_000
+#: the tokenizer's results are large objects, so few of them are held at a time
+ENCODED_AT_ONCE = 2_000
+#: stands for the end of a text among its pieces, none of which is empty
+END = ""
 
 
 class Encoder:
@@ -43,6 +51,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only wait for each other
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         parts = json.loads(definition)
@@ -58,34 +67,37 @@ class Encoder:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
+        self.flat, self.starts = array("I", [self.end_id]), array("q", [0, 1])  # the end id comes first
 
-    def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: Sequence[str]) -> Iterator[list[int]]:
+        for at in range(0, len(texts), ENCODED_AT_ONCE):
+            for found in self.tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False):
+                yield found.ids
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and the number of ids of each text."""
         if not self.by_piece:
-            found = [np.append(ids, np.uint32(self.end_id)) for ids in self._encode(texts)]
+            found = [np.array([*ids, self.end_id], np.uint32) for ids in self._encode(texts)]
             return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(x) for x in found], np.int64)
         if len(self.known) > KNOWN_PIECES:
             self.forget()
-        pieces = [PIECE.findall(t) for t in texts]
-        new = [p for p in dict.fromkeys(p for row in pieces for p in row) if p not in self.known]
-        self.known.update(zip(new, range(len(self.ids), len(self.ids) + len(new)), strict=True))
-        self.ids += self._encode(new)
-        end = len(self.ids)
-        at = np.fromiter((x for row in pieces for x in (*map(self.known.__getitem__, row), end)), np.int64)
-        sizes = np.fromiter(map(len, self.ids), np.int64, end)
-        sizes = np.append(sizes, 1)
-        used, place = np.unique(at, return_inverse=True)
-        flat = np.concatenate([self.ids[k] if k < end else np.array([self.end_id], np.uint32) for k in used.tolist()])
-        first = np.cumsum(sizes[used]) - sizes[used]
-        taken = sizes[at]
+        rows = [PIECE.findall(t) for t in texts]
+        known = self.known
+        new = list(set(chain.from_iterable(rows)).difference(known))
+        for piece, ids in zip(new, self._encode(new), strict=True):
+            known[piece] = len(self.starts) - 1
+            self.flat.extend(ids)
+            self.starts.append(len(self.flat))
+        known[END] = 0
+        for row in rows:
+            row.append(END)
+        at = np.fromiter(map(known.__getitem__, chain.from_iterable(rows)), np.int64)
+        starts, flat = np.array(self.starts), np.array(self.flat, np.uint32)
+        taken = starts[at + 1] - starts[at]
         ends = np.cumsum(taken)
-        ids = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[place] - ends + taken, taken)]
-        rows = np.repeat(np.arange(len(texts)), [len(row) + 1 for row in pieces])
-        return ids, np.bincount(rows, taken, len(texts)).astype(np.int64)
+        ids = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[at] - ends + taken, taken)]
+        last = np.cumsum(np.fromiter(map(len, rows), np.int64)) - 1
+        return ids, np.diff(ends[last], prepend=0)
 
 
 def write_tokens(
