@@ -20,6 +20,7 @@ def made_up_texts() -> list[str | None]:
     return [
         "Hello  world", None, "", " ", "\n\n  a\n b\t\tc   d e  ", "it's we'll ' s 12 345 a1b2 <|endoftext|> x",
         "é日本語 テスト　。", "=" * 5000, "word " * 4000, "\x1c\x1d a\x85b", "tail space ", "\r\n\r\n", "🙂🙂 ok",
+        "one,two one, two. \"three,\" four',five don't, é, x!?y ... ,z", "end,",
     ]
 
 
