@@ -13,6 +13,7 @@ bucket table has at most ``k`` rows and is broadcast.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,13 +31,21 @@ def approx_rank(
     base = df.withColumn(v, nan_to_null(F.col(value)))
     probs = [i / k for i in range(1, k)]
     cuts = base.where(F.col(v).isNotNull()).approxQuantile(v, probs, rel_error)
-    cuts = sorted(set(c for c in cuts if c == c))
-    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
+    endless = float("inf")
+    cuts = sorted({c + 0.0 for c in cuts if abs(c) < endless}) or [0.0]
+    # a binary search gives the number of cuts up to a value
+    search = Bucketizer(splits=[-endless, *cuts, endless], inputCol="_double", outputCol="_upto", handleInvalid="keep")
+    plain = F.when(F.col(v) == 0, F.lit(0.0)).otherwise(F.col(v).cast("double"))  # no negative zero
+    base = search.transform(base.withColumn("_double", plain))
+    upto = F.col("_upto").cast("int")
     # values equal to a cut point (heavy ties make several equal cuts) get a
-    # bucket of their own, so a tie is never spread across interpolation
-    below = F.size(F.filter(cut_array, lambda c: c < F.col(v)))
-    on_cut = F.exists(cut_array, lambda c: c == F.col(v))
-    bucket = below * F.lit(2) + F.when(on_cut, F.lit(1)).otherwise(F.lit(0))
+    # bucket of their own, so a tie is never spread across interpolation; so do infinities
+    on_cut = F.coalesce(F.get(F.array(*[F.lit(c) for c in cuts]), upto - 1) == F.col("_double"), F.lit(False))
+    bucket = (
+        F.when(F.col("_double") == endless, F.lit(2 * len(cuts) + 1))
+        .when(F.col("_double") == -endless, F.lit(-1))
+        .otherwise(upto * 2 - on_cut.cast("int"))
+    )
     staged = base.withColumn("_bucket", F.when(F.col(v).isNotNull(), bucket))
     counts = staged.where(F.col("_bucket").isNotNull()).groupBy("_bucket").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(v).alias("_lo"), F.max(v).alias("_hi")
@@ -59,5 +68,5 @@ def approx_rank(
     asc_est = F.when(finite, inside).otherwise(middle)
     rank = asc_est if ascending else F.col("_total") + F.lit(1) - asc_est
     return staged.join(F.broadcast(counts), "_bucket", "left").withColumn(out, rank.cast("double")).drop(
-        "_bucket", "_cnt", "_lo", "_hi", "_off", "_total", v
+        "_bucket", "_cnt", "_lo", "_hi", "_off", "_total", "_double", "_upto", v
     )
