@@ -31,7 +31,7 @@ from .operators.reshape import (
     table_rows,
 )
 from .operators.approx import approx_rank
-from .plans import history, ingest, publish, screen
+from .plans import history, ingest, publish, returns, screen, statements
 from .schemas import (
     KEY_NUMBER_LABELS,
     KEY_NUMBER_LEFT,
@@ -877,3 +877,38 @@ def snapshot_staleness(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     members = _members(spark, base, read_pages(spark, base))
     return history.snapshot_staleness(members, _snapshots(spark, base).select("ticker", "snapshot_ns"))
+
+
+def earnings_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Turnover, margin and operating profit of each company year by year, with its run of profit growth."""
+    use_utc(spark)
+    return statements.earnings_growth(_statements(spark, base))
+
+
+def statement_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Every figure that freshly fetched statements would change in the stored ones."""
+    use_utc(spark)
+    fresh = materialize(statement_history(spark, base), "fresh_statements")
+    return statements.restatements(_statements(spark, base), fresh)
+
+
+def sector_benchmarks(spark: SparkSession, base: str) -> DataFrame:
+    """How cheap and how profitable each sector is, and how many of its companies are shortlisted."""
+    use_utc(spark)
+    return screen.sector_benchmarks(_snapshots(spark, base), _statements(spark, base))
+
+
+def screen_track_record(spark: SparkSession, base: str) -> DataFrame:
+    """How the share price of every company in past published screens has moved since."""
+    use_utc(spark)
+    return returns.track_record(_history(spark, base), _snapshots(spark, base))
+
+
+#: quarters whose six months that follow lie in the stored history
+BACKTEST_DATES = ("2023-04-01", "2023-07-01", "2023-10-01", "2024-01-01", "2024-04-01", "2024-07-01")
+
+
+def screen_backtest(spark: SparkSession, base: str, dates: tuple[str, ...] = BACKTEST_DATES) -> DataFrame:
+    """Six-month share-price growth of each quarter's shortlist beside that of all companies."""
+    use_utc(spark)
+    return returns.backtest(_snapshots(spark, base), _statements(spark, base), dates)

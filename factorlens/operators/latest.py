@@ -31,20 +31,20 @@ def pick_per_key(
     return df.groupBy(*keys).agg(pick.alias("_row")).select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
-def latest_snapshot(snapshots: DataFrame, key: str = "ticker") -> DataFrame:
+def latest_snapshot(snapshots: DataFrame, *keys: str) -> DataFrame:
     """Each ticker's newest snapshot: greatest snapshot_ns, then greatest run_id.
 
     However old that row is, its missing values are kept, never filled from
-    earlier rows.
+    earlier rows.  Other ``keys`` than the ticker may be given.
     """
-    return pick_per_key(snapshots, [key], [F.col("snapshot_ns"), F.col("run_id")])
+    return pick_per_key(snapshots, keys or ["ticker"], [F.col("snapshot_ns"), F.col("run_id")])
 
 
-def latest_statement(statements: DataFrame, key: str = "ticker") -> DataFrame:
+def latest_statement(statements: DataFrame, *keys: str) -> DataFrame:
     """Each ticker's newest statement column: greatest fiscal_year (null years
     last), then the smallest period_idx (the newest column on the page)."""
     order = [F.col("fiscal_year").isNotNull(), F.col("fiscal_year"), -F.col("period_idx")]
-    return pick_per_key(statements, [key], order)
+    return pick_per_key(statements, keys or ["ticker"], order)
 
 
 def first_by_priority(rows: DataFrame, key: str = "ticker", priority: str = "priority", position: str = "row_idx") -> DataFrame:

@@ -146,6 +146,26 @@ def average_rank_window(
     return base.withColumn(out, F.when(F.col(rv).isNotNull(), r)).drop(rv)
 
 
+def group_medians(df: DataFrame, by: str, values: Sequence[str]) -> DataFrame:
+    """One row per ``by`` value, null included, with the exact median of each of ``values`` under its own name.
+
+    The median is the middle value or the mean of the two middle ones; null and
+    NaN are left out; a group without any value has no row.  The middle is found
+    from counts of distinct values, so no task holds a whole group.
+    """
+    long = df.select(by, F.inline(F.array(*[F.struct(F.lit(v).alias("_of"), _ranked_value(df, v).alias("_value")) for v in values])))
+    counts = long.where(F.col("_value").isNotNull()).groupBy("_of", by, "_value").agg(F.count(F.lit(1)).alias("_n"))
+    # a group is known by its text form, since a null does not join
+    counts = counts.withColumn("_group", F.to_json(F.struct("_of", by)))
+    pos = start_positions(counts, [F.col("_value").asc()], by=["_group"], weight="_n")
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("_start") <= position) & (position < F.col("_start") + F.col("_n")), F.col("_value")))
+
+    middle = pos.groupBy(by, "_of").agg(((at(F.expr("(_total - 1) div 2")) + at(F.expr("_total div 2"))) / 2).alias("_median"))
+    return middle.groupBy(by).agg(*[F.max(F.when(F.col("_of") == v, F.col("_median"))).alias(v) for v in values])
+
+
 _DIRECTIONS = {
     "asc": lambda c: c.asc_nulls_first(),
     "asc_nulls_last": lambda c: c.asc_nulls_last(),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import earnings_yield, enterprise_value, legacy_text_rating, weighted_rating
 from ..functions.numbers import nans_to_nulls
 from ..operators.latest import latest_snapshot, latest_statement
-from ..operators.ranking import average_rank, average_rank_window
+from ..operators.ranking import average_rank, average_rank_window, group_medians
 from ..operators.reshape import ratings_record, ratings_texts, table_rows
 from ..session import materialize
 from ..sources.html_cells import extract_cells
@@ -117,6 +117,27 @@ def value_quality_screen(
     return shortlist(ranked, n).select(*SCREEN_COLUMNS, "shortlist_pos")
 
 
+def sector_benchmarks(snapshots: DataFrame, statements: DataFrame, n: int = 30) -> DataFrame:
+    """Per sector of the screened companies: how many, how many shortlisted, total value, median yield and return on capital.
+
+    Companies without a sector form one group.
+    """
+    ranked = ranked_universe(snapshots, statements)
+    picks = shortlist(ranked, n).select("ticker", F.lit(True).alias("_picked"))  # at most n rows
+    sums = ranked.join(F.broadcast(picks), "ticker", "left").groupBy("sector").agg(
+        F.count(F.lit(1)).alias("n_companies"), F.count("_picked").alias("n_shortlisted"), F.sum("market_cap").alias("total_market_cap")
+    )
+    medians = group_medians(ranked, "sector", ["earnings_yield", "roce"]).withColumnRenamed("sector", "_sector")
+    return sums.join(medians, F.col("sector").eqNullSafe(F.col("_sector")), "left").select(
+        "sector",
+        "n_companies",
+        "n_shortlisted",
+        "total_market_cap",
+        F.col("earnings_yield").alias("median_earnings_yield"),
+        F.col("roce").alias("median_roce"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Analyst overlay
 # ---------------------------------------------------------------------------
