@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text_blocks import RollingHash, mix, text_blocks, word_bounds
+from .text_blocks import RollingHash, map_texts, mix, text_blocks, word_bounds
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -129,7 +129,7 @@ def repetition_scores(
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = ", ".join([f"_id {kind}", *(f"{c} bigint" for c in COUNTS), *(f"{c} double" for c in shares)])
-    scored = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInArrow(fn, schema)
+    scored = map_texts(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), fn, schema)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
     fine = (F.col("dup_line_chars") <= LINE_CHARS_LIMIT) & (F.col("n_symbols") <= SYMBOL_LIMIT * F.col("n_words"))
     for n, limit in limits.items():

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..session import default_buckets, materialize
 from .components import components
-from .text_blocks import SPACE, text_blocks, word_bounds
+from .text_blocks import SPACE, map_texts, text_blocks, word_bounds
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -157,7 +157,7 @@ def add_fingerprints(
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    return rows.mapInArrow(fn, f"_id {kind}, _fp bigint").select(F.col("_id").alias(id_col), F.col("_fp").alias(out))
+    return map_texts(rows, fn, f"_id {kind}, _fp bigint").select(F.col("_id").alias(id_col), F.col("_fp").alias(out))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:

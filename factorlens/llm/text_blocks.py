@@ -1,30 +1,43 @@
 """Numpy views of the texts in an Arrow batch: bytes, words and rolling hashes.
 
 A batch may hold thousands of long texts, and per-byte arrays take many times
-the text's own size, so ``text_blocks`` hands out runs of whole texts of about
-two megabytes; one longer text is a block of its own.
+the text's own size, so ``text_blocks`` hands out runs of whole texts of about half
+a megabyte; one longer text is a block of its own.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 # executors need no installed copy of the package
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
+#: texts handed to a Python task at once
+BATCH_SIZE = "8m"
 
 #: white space between words: space, tab, line feed, vertical tab, form feed, carriage return
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
+def map_texts(rows: DataFrame, fn: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for rows with texts, in batches bounded by bytes.
+
+    Spark's own bound lets a batch of long texts take 64 MB, held by the JVM
+    and the Python task alike; the session's bound is set to ``BATCH_SIZE``.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_SIZE)
+    return rows.mapInArrow(fn, schema)
+
+
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of whole texts: first row, end row, their UTF-8 bytes, and each text's offset (one more than texts).
 

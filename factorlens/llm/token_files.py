@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from ..session import default_buckets
 from .files import open_store, put_whole
-from .text_blocks import text_blocks
+from .text_blocks import map_texts, text_blocks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -146,7 +146,7 @@ def write_tokens(
             row = [[part], [name], [kind], [sum(map(len, ids))], [n_bytes // np.dtype(kind).itemsize]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["part", "name", "kind", "n_docs", "n_tokens"])
 
-    written = rows.select("_id", "_text").mapInArrow(fn, "part bigint, name string, kind string, n_docs bigint, n_tokens bigint")
+    written = map_texts(rows.select("_id", "_text"), fn, "part bigint, name string, kind string, n_docs bigint, n_tokens bigint")
     written.write.mode("overwrite").parquet(f"{folder}/written")
     found = docs.sparkSession.read.parquet(f"{folder}/written")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each part
