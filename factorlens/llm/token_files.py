@@ -33,16 +33,27 @@ from .text_blocks import map_texts, text_blocks
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WHITE = "\t-\r \x85\xa0  -     　"
+#: Latin letters, and what surely ends a run of letters: white space or a sign in ASCII
+LETTER, SIGN = "A-Za-zÀ-ÖØ-öø-ɏ", "!-@[-`{-~"
 #: pieces that a byte-level tokenizer's own pattern never joins: white space, or a word with one space before it;
-#: marks after plain letters start a new piece, so that a word is encoded once and not again with every mark
-PIECE = re.compile(f"[{WHITE}]+(?![^{WHITE}])| ?[A-Za-z]++(?![^{WHITE}.,;:!?])| ?[^{WHITE}]+|[{WHITE}]")
-KNOWN_PIECES = 200_000
+#: a run of letters is always a piece there, so that a word is encoded once and not again with every mark after it
+PIECE = re.compile(f"[{WHITE}]+(?![^{WHITE}])| ?[{LETTER}]++(?![^{WHITE}{SIGN}])| ?[^{WHITE}]+|[{WHITE}]")
+KNOWN_PIECES = 500_000
 #: the tokenizer's results are large objects, so few of them are held at a time
 ENCODED_AT_ONCE = 2_000
 #: stands for the end of a text among its pieces, none of which is empty
 END = ""
 
 
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are first asked for; ``new`` lists those it had to add."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
+        return number
+
+
 class Encoder:
     """Ids of whole texts; a piece of text seen before is not encoded again.
 
@@ -61,19 +72,42 @@ class Encoder:
             and split.get("use_regex", True)
             and not split.get("add_prefix_space")
             and not parts["normalizer"]
-            and not any(re.search(f"[{WHITE}]", t["content"]) or t["lstrip"] or t["rstrip"] for t in parts["added_tokens"])
+            and all(t["special"] for t in parts["added_tokens"])
         )
+        # a line feed stands alone between words and in no other id, so that many words can be encoded as one text
+        between = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.between = between[0] if len(between) == 1 else None
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.flat, self.starts = array("I", [self.end_id]), array("q", [0, 1])  # the end id comes first
+        self.known = _Numbers({END: 0})
+        self.flat = array("I", [self.end_id])
+        self.starts, self.sizes = array("q", [0]), array("q", [1])  # of each known piece, by its number
 
     def _encode(self, texts: Sequence[str]) -> Iterator[list[int]]:
         for at in range(0, len(texts), ENCODED_AT_ONCE):
             for found in self.tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False):
                 yield found.ids
 
+    def _learn(self, pieces: Sequence[str]) -> None:
+        """Encode the pieces that got the next numbers and keep their ids."""
+        alone = np.array([self.between is None or p[-1].isspace() for p in pieces], bool)
+        sizes, order = np.zeros(len(pieces), np.int64), np.concatenate([np.flatnonzero(~alone), np.flatnonzero(alone)])
+        n_joined = len(pieces) - int(alone.sum())
+        for at in range(0, n_joined, ENCODED_AT_ONCE):
+            some = order[at : min(at + ENCODED_AT_ONCE, n_joined)]
+            (found,) = self._encode(["\n".join([*map(pieces.__getitem__, some), ""])])
+            ids = np.array(found, np.uint32)
+            sizes[some] = np.diff(np.flatnonzero(ids == self.between), prepend=-1) - 1
+            self.flat.frombytes(ids[ids != self.between].tobytes())
+        for i, found in zip(order[n_joined:], self._encode([pieces[i] for i in order[n_joined:]]), strict=True):
+            sizes[i] = len(found)
+            self.flat.extend(found)
+        starts = np.zeros(len(pieces), np.int64)
+        starts[order] = len(self.flat) - np.cumsum(sizes[order][::-1])[::-1]
+        self.starts.frombytes(starts.tobytes())
+        self.sizes.frombytes(sizes.tobytes())
+
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and the number of ids of each text."""
         if not self.by_piece:
@@ -81,19 +115,12 @@ class Encoder:
             return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(x) for x in found], np.int64)
         if len(self.known) > KNOWN_PIECES:
             self.forget()
-        rows = [PIECE.findall(t) for t in texts]
-        known = self.known
-        new = list(set(chain.from_iterable(rows)).difference(known))
-        for piece, ids in zip(new, self._encode(new), strict=True):
-            known[piece] = len(self.starts) - 1
-            self.flat.extend(ids)
-            self.starts.append(len(self.flat))
-        known[END] = 0
-        for row in rows:
-            row.append(END)
-        at = np.fromiter(map(known.__getitem__, chain.from_iterable(rows)), np.int64)
+        rows = [[*PIECE.findall(t), END] for t in texts]
+        self.known.new = []
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(rows)), np.int64)
+        self._learn(self.known.new)
         starts, flat = np.array(self.starts), np.array(self.flat, np.uint32)
-        taken = starts[at + 1] - starts[at]
+        taken = np.array(self.sizes)[at]
         ends = np.cumsum(taken)
         ids = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[at] - ends + taken, taken)]
         last = np.cumsum(np.fromiter(map(len, rows), np.int64)) - 1

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from factorlens.llm.token_files import map_part, read_tokens, write_tokens
+from factorlens.llm.token_files import Encoder, map_part, read_tokens, write_tokens
 from factorlens.llm.warc import archived_records, read_archives, write_archives
 from factorlens.session import work_path
 
@@ -43,6 +44,18 @@ def test_token_files(spark, name):
     assert ids.dtype == np.uint16 and offsets.dtype == np.int64 and offsets[-1] == len(ids) == parts[0].n_tokens
 
 
+def test_cutting_texts_into_pieces_changes_no_id():
+    """Texts strung together at random from letters, signs and white space, made up for the test."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = Encoder(f.read(), 2)
+    parts = [*"abéZß½²1.,'!%-(_~[` \n\t×÷ɏɐĀ漢😀\x00\x1c\x7f\x85\xa0\u3000", "  ", "\r\n", "'s", "'ll", "<|endoftext|>"]
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(5000)]
+    ids, sizes = encoder.encode(texts)
+    for text, found in zip(texts, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+        assert found.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
 def test_token_files_of_nothing_and_of_null_ids(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     for rows in ([], [(None, "a"), (None, None), (3, "b")]):
