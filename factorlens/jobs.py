@@ -90,10 +90,10 @@ def _members(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
 
 
 def _company_rows(spark: SparkSession, base: str, tables: list[int]) -> DataFrame:
-    """Table rows of the usable company pages, keyed by ticker."""
+    """Table rows of the usable company pages, keyed by ticker; a table without rows has one row numbered -1."""
     pages = read_pages(spark, base).where(L.is_company_url(F.col("url")))
     usable = usable_fetches(pages).withColumn("ticker", L.company_ticker(F.col("url")))
-    cells = extract_cells(usable, ["ticker"], spread_on="url").where(F.col("table_idx").isin(tables))
+    cells = extract_cells(usable, ["ticker"], spread_on="url", keep_empty=True).where(F.col("table_idx").isin(tables))
     return table_rows(cells, ["ticker"])
 
 
@@ -333,7 +333,7 @@ def reject_isolation(spark: SparkSession, base: str) -> DataFrame:
 def select_by_position(spark: SparkSession, base: str) -> DataFrame:
     """Each key-number row split into its two label/value blocks by column position."""
     use_utc(spark)
-    rows = _company_rows(spark, base, [L.key_number_table])
+    rows = _company_rows(spark, base, [L.key_number_table]).where(F.col("row_idx") >= 0)
     return key_number_pairs(rows, ["ticker"], L.key_number_table).select(
         "ticker", "row_idx", F.col("block").cast("int").alias("block"), "label", "value"
     )
@@ -349,7 +349,7 @@ def drop_by_position(spark: SparkSession, base: str) -> DataFrame:
 def rename_columns(spark: SparkSession, base: str) -> DataFrame:
     """Profile label/value rows with the page's 'Activites' label renamed 'Activity'."""
     use_utc(spark)
-    rows = _company_rows(spark, base, [L.profile_table])
+    rows = _company_rows(spark, base, [L.profile_table]).where(F.col("row_idx") >= 0)
     kv = rows.select("ticker", "row_idx", cell_at("cells", 0).alias("label"), cell_at("cells", 1).alias("value"))
     return kv.withColumn("label", F.when(F.col("label") == "Activites", F.lit("Activity")).otherwise(F.col("label")))
 

@@ -57,6 +57,7 @@ class _CellParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.cells: list[tuple[int, int, int, bool, str]] = []
+        self.rows: list[tuple[int, int]] = []
         self._stack: list[_OpenTable] = []
         self._n_tables = 0
         self._raw_text = 0
@@ -68,6 +69,12 @@ class _CellParser(HTMLParser):
             self.cells.append((t.idx, t.row, t.col, t.header, text))
             t.cell = None
 
+    def _open_row(self, t: _OpenTable) -> None:
+        t.row += 1
+        t.col = -1
+        t.row_open = True
+        self.rows.append((t.idx, t.row))
+
     def _close_table(self) -> None:
         t = self._stack.pop()
         self._close_cell(t)
@@ -101,15 +108,11 @@ class _CellParser(HTMLParser):
             t.row_open = False
         elif tag == "tr":
             self._close_cell(t)
-            t.row += 1
-            t.col = -1
-            t.row_open = True
+            self._open_row(t)
         elif tag in ("td", "th"):
             self._close_cell(t)
             if not t.row_open:
-                t.row += 1
-                t.col = -1
-                t.row_open = True
+                self._open_row(t)
             t.col += 1
             t.cell = []
             t.header = tag == "th"
@@ -154,13 +157,21 @@ class _CellParser(HTMLParser):
         return self.cells
 
 
-def parse_page(html: str | None) -> tuple[list[tuple[int, int, int, bool, str]], int]:
-    """Cells of one page and its number of tables (empty tables included)."""
+def parse_page(html: str | None, keep_empty: bool = False) -> tuple[list[tuple[int, int, int, bool, str]], int]:
+    """Cells of one page and its number of tables (empty tables included).
+
+    With ``keep_empty`` a row without cells has one entry with column -1, and a
+    table without rows one with row and column -1.
+    """
     if not html:
         return [], 0
     parser = _CellParser()
     parser.feed(html)
     cells = parser.finish()
+    if keep_empty:
+        tables = {(t, -1) for t in range(parser._n_tables)} - {(t, -1) for t, _ in parser.rows}
+        empty = (tables | set(parser.rows)) - {c[:2] for c in cells}
+        cells += [(table, row, -1, False, "") for table, row in sorted(empty)]
     return cells, parser._n_tables
 
 
@@ -180,7 +191,7 @@ MAX_CELLS_PER_BATCH = 100_000
 
 
 def _cells_batches(
-    batches: Iterable[pa.RecordBatch], keep: list[str], html_col: str, out_schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], keep: list[str], html_col: str, out_schema: pa.Schema, keep_empty: bool = False
 ) -> Iterator[pa.RecordBatch]:
     with_count = "n_tables" in out_schema.names
 
@@ -192,7 +203,7 @@ def _cells_batches(
         cols = {k: batch.column(k).to_pylist() for k in keep}
         pages = batch.column(html_col).to_pylist()
         for i, html in enumerate(pages):
-            cells, n_tables = parse_page(html)
+            cells, n_tables = parse_page(html, keep_empty)
             for table_idx, row_idx, col_idx, is_header, text in cells:
                 for k in keep:
                     out[k].append(cols[k][i])
@@ -217,6 +228,7 @@ def extract_cells(
     spread: bool = True,
     table_count: bool = False,
     spread_on: str | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Long-form cells of every page of ``pages``.
 
@@ -235,7 +247,8 @@ def extract_cells(
     a url fetched very often is not parsed in one task.
 
     With ``table_count`` every cell also carries ``n_tables``, its page's
-    number of tables, empty ones included.
+    number of tables, empty ones included.  With ``keep_empty`` rows without
+    cells and tables without rows are reported too, as ``parse_page`` does.
     """
     if spread:
         conf = pages.sparkSession.conf
@@ -247,6 +260,6 @@ def extract_cells(
     arrow_schema = to_arrow_schema(schema)
 
     def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _cells_batches(batches, keep, html_col, arrow_schema)
+        return _cells_batches(batches, keep, html_col, arrow_schema, keep_empty)
 
     return pages.select(*keep, html_col).mapInArrow(fn, schema)
