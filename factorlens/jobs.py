@@ -514,19 +514,29 @@ def union_drifting_schemas(spark: SparkSession, base: str) -> DataFrame:
     Every page's statement table becomes its own frame of the labels it
     actually holds (snake-cased columns); frames are stacked by name with
     absent columns null.  In Spark the stacking falls out of one pivot over
-    all pages, columns ordered by where they are first seen.
+    all pages, columns ordered by where they are first seen.  A column is
+    numeric if all its values parse, else text; blank, ``-`` and ``n/a`` are
+    missing values.  A label named like a key column gets the ending ``_item``, and labels of
+    signs alone share the column ``unnamed``.
     """
     use_utc(spark)
+    keys, missing = ["ticker", "period_idx", "fiscal_year"], ["", "-", "n/a"]
     cells = _company_cells(spark, base).where(F.col("table_idx") == L.statement_table)
     rows = table_rows(cells, ["ticker"])
     labelled = rows.where(F.col("row_idx") >= 1).select("ticker", "row_idx", "cells", cell_at("cells", 0).alias("label"))
     labelled = labelled.where(F.length("label") > 0)
     first_row = labelled.groupBy("ticker", "label").agg(F.min("row_idx").alias("row_idx"))
     column = F.lower(F.regexp_replace(F.trim(F.regexp_replace("label", r"[^A-Za-z0-9]+", " ")), " ", "_"))
+    column = F.when(column == "", "unnamed").when(column.isin(keys), F.concat(column, F.lit("_item"))).otherwise(column)
     kept = labelled.join(first_row, ["ticker", "label", "row_idx"], "left_semi").withColumn("column", column)
     # every label makes a column, even one whose row holds no values
-    order = kept.groupBy("column").agg(F.min(F.struct("ticker", "row_idx")).alias("_first"))
-    names = [r["column"] for r in order.orderBy("_first").collect()]
+    stated = F.filter(F.map_entries("cells"), lambda c: (c["key"] >= 1) & ~c["value"].isin(missing))
+    order = kept.groupBy("column").agg(
+        F.min(F.struct("ticker", "row_idx")).alias("_first"),
+        F.bool_and(F.forall(stated, lambda c: is_number_text(c["value"]))).alias("numeric"),
+    )
+    numeric = {r["column"]: r["numeric"] for r in order.orderBy("_first").collect()}
+    names = list(numeric)
     values = kept.select("ticker", "row_idx", "column", F.explode("cells").alias("col_idx", "text")).where(F.col("col_idx") >= 1)
     wide = (
         values.groupBy("ticker", (F.col("col_idx") - 1).alias("period_idx"))
@@ -537,10 +547,9 @@ def union_drifting_schemas(spark: SparkSession, base: str) -> DataFrame:
     header = header.where(F.col("col_idx") >= 1).select(
         "ticker", (F.col("col_idx") - 1).alias("period_idx"), parse_integer("text").alias("fiscal_year")
     )
-    # dates stay text (blank is missing); every other line item is an amount
     def value(n: str):
         c = F.col(f"`{n}`")
-        return (F.when(F.length(c) > 0, c) if n == "reporting_date" else parse_number(c)).alias(n)
+        return (parse_number(c) if numeric[n] else F.when(~c.isin(missing), c)).alias(n)
 
     return header.join(wide, ["ticker", "period_idx"], "full").select(
         "ticker", F.col("period_idx").cast("int"), "fiscal_year", *[value(n) for n in names]

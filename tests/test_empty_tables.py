@@ -43,3 +43,24 @@ def test_a_row_without_cells_keeps_its_place(spark, folder):
     assert {tuple(r) for r in jobs.select_by_position(spark, folder).collect()} == {
         ("GAP", 0, 0, None, None), ("GAP", 0, 1, None, None), ("GAP", 1, 0, "P/E ratio", "7"), ("GAP", 1, 1, "x", "1"),
     }
+
+
+def test_stacked_statements_keep_odd_labels_and_texts(spark, tmp_path):
+    table = "<table><tr><td><td>2020<td>2019{}</table>"
+    rows = {
+        "A": "<tr><td>Ticker<td>AA<td>AB<tr><td>Auditor<td>Smith LLP<td><tr><td>Turnover<td>1,000<td>2",
+        "B": "<tr><td>-<td>5<td>6<tr><td>Turnover<td>3<td>",
+    }
+    pages = [
+        (i, f"https://quotes.example.net/fundamentals/?epic={t}", datetime.datetime(2024, 1, 1), 200, None,
+         "<table></table>" * jobs.L.statement_table + table.format(r))
+        for i, (t, r) in enumerate(rows.items())
+    ]
+    schema = "fetch_id bigint, url string, fetched_at timestamp_ntz, http_status int, fetch_error string, html string"
+    spark.createDataFrame(pages, schema).write.parquet(f"{tmp_path}/fetched_pages.parquet")
+    got = jobs.union_drifting_schemas(spark, str(tmp_path))
+    assert got.columns == ["ticker", "period_idx", "fiscal_year", "ticker_item", "auditor", "turnover", "unnamed"]
+    assert {tuple(r) for r in got.collect()} == {
+        ("A", 0, 2020, "AA", "Smith LLP", 1000.0, None), ("A", 1, 2019, "AB", None, 2.0, None),
+        ("B", 0, 2020, None, None, 3.0, 5.0), ("B", 1, 2019, None, None, None, 6.0),
+    }

@@ -506,14 +506,16 @@ def test_union_drifting_schemas_keeps_every_label(spark, sample):
     df = jobs.union_drifting_schemas(spark, base)
     assert df.columns[:3] == ["ticker", "period_idx", "fiscal_year"] and set(df.columns[3:]) == labels
     got = {(r["ticker"], r["period_idx"]): r for r in df.collect()}
+    missing = ("", "-", "n/a")
+    texts = {col for (_, _, col), text in cells.items() if text not in missing and num(text) is None}
     for (t, period, col), text in cells.items():
         value = got[(t, period)][col]
         if col == "fiscal_year":
             assert value == integer(text)
-        elif col != "reporting_date":
-            assert norm(value) == norm(num(text))
+        elif col in texts:  # one value that is no number keeps the whole column as text
+            assert value == (None if text in missing else text)
         else:
-            assert value == (text or None)
+            assert norm(value) == norm(num(text))
 
 
 def test_snapshot_staleness(spark, sample):
