@@ -11,7 +11,10 @@ are first cut so that equal passages meet and unique text drops out early:
 
 Pieces with the same key then go to the same task, which orders all their
 suffixes by external induced sorting; neighbours that share ``length`` bytes
-are the repeats.  The marked bytes are collected for each text and cut out.
+are the repeats.  A passage that goes on differently in very many texts gives
+its key more pieces than a task should hold; the stretches of such a key are
+dealt out one by one and counted by their content.  The marked bytes are
+collected for each text and cut out.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .suffix_order import SuffixOrder
-from .text_blocks import RollingHash, text_blocks
+from .text_blocks import BLOCK_BYTES, RollingHash, text_blocks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,6 +38,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHIFT, PART = 2, b"\x01"
 _UP = bytes((b + SHIFT) % 256 for b in range(256))
 SHARD_BYTES = 4 << 20
+#: a key with more bytes in its pieces is not left to one task
+KEY_BYTES = 1 << 20
+#: codes for a second hash of the same bytes, as billions of stretches are told apart by hashes alone
+_OTHER_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -136,6 +143,60 @@ def _repeats(pieces: DataFrame, length: int, shards: int) -> DataFrame:
     return pieces.repartition(shards, "key").mapInArrow(fn, "key bigint, same bigint, a int, b int")
 
 
+def stretch_hashes(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every stretch of the pieces: the piece's number, its own number there, and two hashes of its content."""
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    n = sizes - length + 1
+    owner = np.repeat(np.arange(len(pieces)), n)
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+    at = (np.cumsum(sizes) - sizes)[owner] + nth
+    one, two = (h.windows(length)[at] for h in (RollingHash.over_bytes(data), RollingHash(_OTHER_CODES[data])))
+    return owner, nth, one.view(np.int64), two.view(np.int64)
+
+
+def _repeats_by_content(pieces: DataFrame, length: int) -> DataFrame:
+    """The same as ``_repeats``, for keys of any size.
+
+    Stretches are counted by content, so one found in millions of pieces
+    leaves each task as one row.  Those found once are then known with their
+    piece, and what lies between them is repeated.
+    """
+
+    def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[int, int, int, bytes]] = []
+
+        def hashed() -> pa.RecordBatch:
+            key, same, first = (np.array(c, np.int64) for c in list(zip(*held, strict=True))[:3])
+            owner, nth, one, two = stretch_hashes([h[3] for h in held], length)
+            columns = [one, two, key[owner], same[owner], (first[owner] + nth).astype(np.int32)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["one", "two", "key", "same", "nth"])
+
+        n_bytes = 0
+        for batch in batches:
+            for key, same, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for a in range(0, len(piece) - length + 1, BLOCK_BYTES):
+                    held.append((key, same, a, piece[a : a + BLOCK_BYTES + length - 1]))
+                    n_bytes += len(held[-1][3])
+                    if n_bytes >= BLOCK_BYTES:
+                        yield hashed()
+                        held, n_bytes = [], 0
+        if held:
+            yield hashed()
+
+    stretches = pieces.select("key", "same", "piece").mapInArrow(fn, "one bigint, two bigint, key bigint, same bigint, nth int")
+    owner = [F.first(c).alias(c) for c in ("key", "same", "nth")]
+    single = stretches.groupBy("one", "two").agg(F.count("*").alias("seen"), *owner).where("seen = 1")
+    single = single.groupBy("key", "same").agg(F.sort_array(F.collect_list("nth")).alias("single"))
+    # a text that stands in the input twice under one id gives its pieces twice
+    whole = pieces.select("key", "same", "copies", (F.octet_length("piece") - length + 1).alias("n")).distinct()
+    none = F.array().cast("array<int>")
+    apart = F.when(F.col("copies") > 1, none).otherwise(F.coalesce("single", none))
+    both = whole.join(single, ["key", "same"], "left").select("key", "same", "n", apart.alias("apart"))
+    starts, ends = F.concat(F.array(F.lit(0)), F.transform("apart", lambda k: k + 1)), F.concat("apart", F.array("n"))
+    return both.select("key", "same", F.inline(F.arrays_zip(starts.alias("a"), ends.alias("b")))).where("a < b")
+
+
 def repeated_bytes(rows: DataFrame, length: int, anchor: int) -> DataFrame:
     """(doc, spans): the byte ranges (a, b) of every text, in order and apart, that stand elsewhere as well.
 
@@ -147,7 +208,15 @@ def repeated_bytes(rows: DataFrame, length: int, anchor: int) -> DataFrame:
     one = F.first("doc").alias("doc"), F.first("start").alias("start"), F.first("n").alias("n")
     chosen = materialize(met.groupBy("key", "same").agg(F.count("*").alias("copies"), *one), "chosen")
     n_bytes = chosen.agg(F.sum(F.col("n") + length)).first()[0] or 0
-    found = _repeats(_with_text(chosen, rows, length), length, max(1, -(-n_bytes // SHARD_BYTES)))
+    large = chosen.groupBy("key").agg(F.sum(F.col("n") + length).alias("n_bytes")).where(F.col("n_bytes") > KEY_BYTES)
+    large = materialize(large.select("key"), "large_keys")
+    texts, shards = _with_text(chosen, rows, length), max(1, -(-n_bytes // SHARD_BYTES))
+    if large.isEmpty():
+        found = _repeats(texts, length, shards)
+    else:
+        texts = materialize(texts, "texts")
+        found = _repeats(texts.join(large, "key", "left_anti"), length, shards)
+        found = found.unionByName(_repeats_by_content(texts.join(large, "key", "left_semi"), length))
     marked = met.join(materialize(found, "repeats"), ["key", "same"])
     spans = marked.select("doc", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b") + length - 1).alias("b"))
     return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("spans"))
