@@ -112,8 +112,8 @@ def phrase_matches(
     An item with fewer words is looked for as a whole; one without words, or a
     null text, matches nothing.  Items of equal words are looked for once, and
     an id may have several texts.  ``item_id`` is a string, null for an item
-    without an id.  Document ids should be unique: matches of rows that share
-    one are merged.
+    without an id.  Document ids should be unique and not null: matches of rows
+    that share one are merged, and rows without one give none.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("_text"))
     named = items.select(F.col(item_col).cast("string").alias("item_id"), words_of(item_text_col).alias("words"))
@@ -147,17 +147,24 @@ def near_matches(index: DataFrame, items: DataFrame, span: int) -> DataFrame:
     return seen.where(F.col("seen") == F.col("size")).select("doc", "item", F.col("pos").alias("first"))
 
 
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart where ids are null or repeated; rows that share id and text get the same answer."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Per row of ``docs``: id, ``n_words``, ``n_hit`` (words inside matches), ``items`` (ids found, sorted as strings).
 
-    Words in several matches count once.  A null text has no words.
+    Words in several matches count once.  A null text has no words.  Ids may be
+    null or repeated; every row gets its own answer.
     """
-    found = phrase_matches(docs, items, id_col, text_col, **options)
+    keyed = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), _row_key(id_col, text_col).alias("_row"))
+    found = phrase_matches(keyed, items, "_row", "_text", **options)
     before = Window.partitionBy("doc").orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("first", F.coalesce(F.max("end").over(before), F.lit(0))))
     hit = found.withColumn("_fresh", fresh).groupBy("doc").agg(F.sum("_fresh").alias("_hit"), F.sort_array(F.collect_set("item_id")).alias("_items"))
-    rows = docs.select(F.col(id_col).alias("_id"), F.size(words_of(text_col)).cast("bigint").alias("n_words"))
-    return rows.join(hit, F.col("_id").eqNullSafe(F.col("doc")), "left").select(
+    rows = keyed.select("_id", "_row", F.size(words_of("_text")).cast("bigint").alias("n_words"))
+    return rows.join(hit, F.col("_row") == F.col("doc"), "left").select(
         F.col("_id").alias(id_col),
         "n_words",
         F.coalesce("_hit", F.lit(0)).cast("bigint").alias("n_hit"),
@@ -167,5 +174,6 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which no benchmark passage stands."""
-    found = phrase_matches(docs, items, id_col, text_col, **options).select("doc").distinct()
-    return docs.join(found, F.col(id_col).eqNullSafe(F.col("doc")), "left_anti")
+    keyed = docs.select(F.col(text_col).alias("_text"), _row_key(id_col, text_col).alias("_row"))
+    found = phrase_matches(keyed, items, "_row", "_text", **options).select(F.col("doc").alias("_found")).distinct()
+    return docs.join(found, _row_key(id_col, text_col) == F.col("_found"), "left_anti")

@@ -65,6 +65,16 @@ def test_benchmark_phrases(spark, block_words):
         assert [r.n_hit for r in contamination(frame, bench.limit(0)).collect()] == [0] * len(docs)
 
 
+def test_benchmark_phrases_in_rows_without_an_id_of_their_own(spark):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(None, f"so {passage}"), (None, "nothing here"), (7, f"{passage} again"), (7, "nothing there"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    got = [(r.doc_id, r.n_words, r.n_hit) for r in contamination(docs, bench).collect()]
+    assert sorted(got, key=str) == [(7, 11, 10), (7, 2, 0), (8, 0, 0), (None, 11, 10), (None, 2, 0)]
+    assert {tuple(r) for r in drop_contaminated(docs, bench).collect()} == {rows[1], rows[3], rows[4]}
+
+
 def test_terms_near_each_other(spark):
     docs = spark.createDataFrame([(1, "red big fox"), (2, "fox a a a a red"), (3, "red red")], "doc_id int, text string")
     items = spark.createDataFrame([("q", ["fox", "red"])], "item string, terms array<string>")
