@@ -140,9 +140,8 @@ def repetition_scores(
 
 
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns; of rows that share an id, all go if one fails.
-
-    Rows with a null id are kept or dropped together in the same way.
-    """
-    bad = repetition_scores(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("_bad"))
-    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("_bad")), "left_anti")
+    """The rows of ``docs`` that pass, with all their columns; ids may be null or repeated."""
+    row = F.xxhash64(F.col(id_col), F.col(text_col))  # rows that share id and text get the same verdict
+    keyed = docs.select(row.alias("_row"), F.col(text_col).alias("_text"))
+    bad = repetition_scores(keyed, "_row", "_text").where(~F.col("kept")).select(F.col("_row").alias("_bad"))
+    return docs.join(bad, row == F.col("_bad"), "left_anti")

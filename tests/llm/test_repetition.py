@@ -69,3 +69,10 @@ def test_measures_and_verdicts(spark):
     assert good.columns == docs.columns
     assert sorted(r.doc_id for r in good.collect()) == [i for i, t in enumerate(texts) if plain(t)["kept"]]
     assert repetition_scores(docs.limit(0)).collect() == []
+
+
+def test_rows_without_an_id_of_their_own_are_judged_apart(spark):
+    good = " ".join(f"word{i}" for i in range(80))
+    rows = [(None, good), (None, "too short"), (3, good), (3, None)]
+    kept = keep_good(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {tuple(r) for r in kept} == {rows[0], rows[2]} and len(kept) == 2
