@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
+from .importance import resample
 from .line_spread import drop_boilerplate
 from .mixing import mix_sources
 from .phrase_index import contamination
@@ -100,3 +101,8 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "tokens")
     write_tokens(_table(spark, folder, "documents"), out, tokenizer_file(), END_ID)
     return read_tokens(spark, out)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document, and the rank of the tenth drawn to resemble the benchmark."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
