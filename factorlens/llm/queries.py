@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import work_path
 from .importance import resample
 from .line_spread import drop_boilerplate
+from .main_text import extract_main_text
 from .mixing import mix_sources
 from .phrase_index import contamination
 from .repeated_passages import drop_repeated_passages
@@ -106,3 +107,9 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Weight and score of every document, and the rank of the tenth drawn to resemble the benchmark."""
     return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and the like."""
+    texts = extract_main_text(_table(spark, folder, "pages"), ["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
