@@ -68,7 +68,11 @@ class _Page:
         for kind in rng.sample(INSIDE, rng.choice([0, 0, 1, 2])):
             at = len(out) if kind in ("comments", "share") else rng.randint(0, len(out))
             out.insert(at, self.part(kind))
-        return f"<{tag}{name}>" + "".join(out) + f"</{tag}>"
+        html = f"<{tag}{name}>" + "".join(out) + f"</{tag}>"
+        for _ in range(rng.choice([0, 0, 1, 1, 2])):  # sites nest the elements that hold the article
+            tag = rng.choice(["main", "div", "section", "article"])
+            html = f'<{tag} {rng.choice(["class", "id"])}="{rng.choice(MAIN_NAMES)}">{html}</{tag}>'
+        return html
 
     def html(self) -> str:
         rng = self.rng
