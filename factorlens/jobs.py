@@ -20,29 +20,30 @@ from .operators import columns as cols
 from .operators.latest import first_by_priority, latest_snapshot, latest_statement
 from .operators.ranking import average_rank, ordered_positions
 from .operators.reshape import (
-    cell_at,
+    company_record,
+    first_cells,
     header_labels,
     key_number_pairs,
     key_number_record,
+    numbered_rows,
     profile_record,
     ratings_record,
     ratings_texts,
     statement_periods,
-    table_rows,
+    table_at,
+    table_cells,
 )
 from .operators.approx import approx_rank
 from .plans import history, ingest, publish, returns, screen, statements
 from .schemas import (
     KEY_NUMBER_LABELS,
-    KEY_NUMBER_LEFT,
-    KEY_NUMBER_RIGHT,
-    PROFILE_LABELS,
     SCREEN_HISTORY_SCHEMA,
     SNAPSHOT_SCHEMA,
     STATEMENT_COLUMNS,
 )
 from .session import materialize, use_utc, work_path
-from .sources.html_cells import extract_cells
+from .sources.html_cells import extract_tables, long_cells
+from .sources.page_tables import tables_of
 from .sources.pages import DEFAULT_LAYOUT, fetch_counts, is_usable, lookup_pages, usable_fetches
 from .sources.sinks import (
     KeyedTable,
@@ -53,9 +54,10 @@ from .sources.sinks import (
     read_tsv,
     upsert_by_key,
     write_keyed,
-    write_tsv,
+    write_one_tsv,
 )
 from .sources.tables import read_pages, read_sources, read_table, scan_snapshots, table_path
+from .store import Store
 from .streaming.page_cells import run_page_cells
 from .streaming.snapshot_latest import run_latest_snapshot
 
@@ -79,35 +81,28 @@ def _place(spark: SparkSession, target: str | None, name: str) -> str:
     return f"{target.rstrip('/')}/{name}" if target else work_path(spark, name)
 
 
-def _keep_rejects(rejects: DataFrame, target: str | None, name: str) -> None:
+def _keep_rejects(rejects: DataFrame, store: Store, name: str) -> None:
     """Store a stage's rejects beside its rows; none leave an empty table."""
-    overwrite_table(rejects, _place(rejects.sparkSession, target, f"{name}_rejects"), skip_empty=False)
+    overwrite_table(rejects, store.path(f"{name}_rejects"), skip_empty=False)
 
 
-def _members(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
+def _members(spark: SparkSession, base: str, pages: DataFrame, store: Store | None = None) -> DataFrame:
     """Index membership, written once since several steps read it."""
-    return materialize(ingest.index_membership(read_sources(spark, base), pages), "membership")
+    tables = ingest.source_tables(read_sources(spark, base), pages, "constituents_url", store and store.page_tables)
+    return materialize(ingest.index_membership(tables), "membership")
 
 
-def _company_rows(spark: SparkSession, base: str, tables: list[int]) -> DataFrame:
-    """Table rows of the usable company pages, keyed by ticker; a table without rows has one row numbered -1."""
+def _company_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Tables of every usable company page, keyed by ticker."""
     pages = read_pages(spark, base).where(L.is_company_url(F.col("url")))
     usable = usable_fetches(pages).withColumn("ticker", L.company_ticker(F.col("url")))
-    cells = extract_cells(usable, ["ticker"], spread_on="url", keep_empty=True).where(F.col("table_idx").isin(tables))
-    return table_rows(cells, ["ticker"])
+    return extract_tables(usable, ["ticker"], spread_on="url")
 
 
-def _company_cells(spark: SparkSession, base: str) -> DataFrame:
-    pages = read_pages(spark, base).where(L.is_company_url(F.col("url")))
-    usable = usable_fetches(pages).withColumn("ticker", L.company_ticker(F.col("url")))
-    return extract_cells(usable, ["ticker"], spread_on="url")
-
-
-def _index_fundamentals_cells(spark: SparkSession, base: str) -> DataFrame:
-    """Cells of the index table of every usable index fundamentals page."""
+def _index_fundamentals(spark: SparkSession, base: str) -> DataFrame:
+    """Tables of every usable index fundamentals page, keyed by url."""
     pages = read_pages(spark, base).where(F.col("url").rlike(r"/indices/[^/]+/fundamentals$"))
-    usable = usable_fetches(pages)
-    return extract_cells(usable, ["url"]).where(F.col("table_idx") == L.index_table)
+    return extract_tables(usable_fetches(pages), ["url"])
 
 
 # ---------------------------------------------------------------------------
@@ -130,8 +125,7 @@ def drop_columns(spark: SparkSession, base: str) -> DataFrame:
 def move_column_first(spark: SparkSession, base: str) -> DataFrame:
     """Snapshot history with the run id first, for reading runs side by side."""
     use_utc(spark)
-    snaps = cols.drop_columns_strict(_snapshots(spark, base), ["index_pe_ratio"])
-    return cols.move_column_first(snaps, "run_id")
+    return cols.move_column_first(_snapshots(spark, base), "run_id")
 
 
 def drop_empty_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -143,15 +137,13 @@ def drop_empty_rows(spark: SparkSession, base: str) -> DataFrame:
 def table_scan(spark: SparkSession, base: str) -> DataFrame:
     """The whole snapshot history with NaN as null and stamps as UTC timestamps."""
     use_utc(spark)
-    snaps = cols.drop_columns_strict(_snapshots(spark, base), ["index_pe_ratio"])
-    return scan_snapshots(snaps)
+    return scan_snapshots(_snapshots(spark, base))
 
 
 def snapshot_dedup_reruns(spark: SparkSession, base: str) -> DataFrame:
     """Snapshot history with the exact repeats left by rerun appends removed."""
     use_utc(spark)
-    snaps = cols.drop_columns_strict(_snapshots(spark, base), ["index_pe_ratio"])
-    return snaps.distinct()
+    return _snapshots(spark, base).distinct()
 
 
 def timestamp_to_epoch_ns(spark: SparkSession, base: str) -> DataFrame:
@@ -183,8 +175,7 @@ def first_per_key(spark: SparkSession, base: str) -> DataFrame:
 def last_per_key(spark: SparkSession, base: str) -> DataFrame:
     """Each company's newest snapshot row, however old, with its own missing values kept."""
     use_utc(spark)
-    snaps = cols.drop_columns_strict(_snapshots(spark, base), ["index_pe_ratio"])
-    return latest_snapshot(snaps)
+    return latest_snapshot(_snapshots(spark, base))
 
 
 def row_ordinal(spark: SparkSession, base: str) -> DataFrame:
@@ -300,12 +291,12 @@ def value_quality_screen_zero_inf(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def html_table_extract(spark: SparkSession, base: str) -> DataFrame:
-    """Cells of every distinct fetch that has a body."""
+def html_table_extract(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Cells of every distinct fetch that has a body, parsed once and stored for all jobs with this target."""
     use_utc(spark)
     pages = read_pages(spark, base).where(F.col("html").isNotNull())
-    distinct = pages.select("fetch_id", "url", "html").dropDuplicates(["fetch_id"])
-    return extract_cells(distinct, ["fetch_id", "url"])
+    fetches = pages.select("fetch_id", "url").distinct()
+    return long_cells(tables_of(fetches, pages, Store(spark, base, target).page_tables), ["fetch_id", "url"])
 
 
 def latest_usable_fetch(spark: SparkSession, base: str) -> DataFrame:
@@ -333,89 +324,78 @@ def reject_isolation(spark: SparkSession, base: str) -> DataFrame:
 def select_by_position(spark: SparkSession, base: str) -> DataFrame:
     """Each key-number row split into its two label/value blocks by column position."""
     use_utc(spark)
-    rows = _company_rows(spark, base, [L.key_number_table]).where(F.col("row_idx") >= 0)
-    return key_number_pairs(rows, ["ticker"], L.key_number_table).select(
-        "ticker", "row_idx", F.col("block").cast("int").alias("block"), "label", "value"
-    )
+    return key_number_pairs(_company_tables(spark, base), ["ticker"], L.key_number_table)
 
 
 def drop_by_position(spark: SparkSession, base: str) -> DataFrame:
     """Index fundamentals table cells without the seventh (chart link) column."""
     use_utc(spark)
-    cells = _index_fundamentals_cells(spark, base)
+    cells = long_cells(_index_fundamentals(spark, base), ["url"]).where(F.col("table_idx") == L.index_table)
     return cells.where(F.col("col_idx") != 6).select("url", "row_idx", "col_idx", "is_header", "text")
 
 
 def rename_columns(spark: SparkSession, base: str) -> DataFrame:
     """Profile label/value rows with the page's 'Activites' label renamed 'Activity'."""
     use_utc(spark)
-    rows = _company_rows(spark, base, [L.profile_table]).where(F.col("row_idx") >= 0)
-    kv = rows.select("ticker", "row_idx", cell_at("cells", 0).alias("label"), cell_at("cells", 1).alias("value"))
+    rows = numbered_rows(_company_tables(spark, base), ["ticker"], L.profile_table)
+    kv = rows.select("ticker", "row_idx", F.get("cells", F.lit(0)).alias("label"), F.get("cells", F.lit(1)).alias("value"))
     return kv.withColumn("label", F.when(F.col("label") == "Activites", F.lit("Activity")).otherwise(F.col("label")))
 
 
 def skip_leading_rows(spark: SparkSession, base: str) -> DataFrame:
     """Statement table cells without each page's own header row of years."""
     use_utc(spark)
-    cells = _company_cells(spark, base)
-    return cells.where((F.col("table_idx") == L.statement_table) & (F.col("row_idx") >= 1)).select(
-        "ticker", "row_idx", "col_idx", "text"
-    )
+    return table_cells(_company_tables(spark, base), ["ticker"], L.statement_table).where(F.col("row_idx") >= 1)
 
 
 def promote_header(spark: SparkSession, base: str) -> DataFrame:
     """Index fundamentals data cells labelled by their column's header cell."""
     use_utc(spark)
-    rows = table_rows(_index_fundamentals_cells(spark, base), ["url"])
-    return header_labels(rows, ["url"], L.index_table).select("url", "row_idx", "col_idx", "label", "text")
+    return header_labels(_index_fundamentals(spark, base), ["url"], L.index_table)
 
 
 def kv_to_record(spark: SparkSession, base: str) -> DataFrame:
     """Each company's profile table as one record: name, sector and activity."""
     use_utc(spark)
-    rows = _company_rows(spark, base, [L.profile_table])
-    return profile_record(rows, ["ticker"], L.profile_table, PROFILE_LABELS)
+    return profile_record(_company_tables(spark, base), ["ticker"], L.profile_table)
 
 
 def paired_kv_to_record(spark: SparkSession, base: str) -> DataFrame:
     """Each company's two key-number blocks as one typed record."""
     use_utc(spark)
-    rows = _company_rows(spark, base, [L.key_number_table])
-    return key_number_record(key_number_pairs(rows, ["ticker"], L.key_number_table), ["ticker"])
+    return key_number_record(_company_tables(spark, base), ["ticker"], L.key_number_table)
 
 
 def statement_transpose(spark: SparkSession, base: str) -> DataFrame:
     """Each company's line-item by year table as one typed row per statement column."""
     use_utc(spark)
-    cells = _company_cells(spark, base).where(F.col("table_idx") == L.statement_table)
-    stmts = statement_periods(cells, ["ticker"], L.statement_table)
+    stmts = statement_periods(_company_tables(spark, base), ["ticker"], L.statement_table)
     return stmts.select(*[F.col(n).cast(t) for n, t in STATEMENT_COLUMNS])
 
 
-def _ratings_rows(spark: SparkSession, base: str) -> DataFrame:
+def _ratings_tables(spark: SparkSession, base: str) -> DataFrame:
     pages = read_pages(spark, base).where(L.is_ratings_url(F.col("url")))
     usable = usable_fetches(pages).withColumn("ticker", L.ratings_ticker(F.col("url")))
-    cells = extract_cells(usable, ["ticker"], spread_on="url").where(F.col("table_idx") == L.ratings_table)
-    return table_rows(cells, ["ticker"])
+    return extract_tables(usable, ["ticker"], spread_on="url")
 
 
 def ratings_pivot(spark: SparkSession, base: str) -> DataFrame:
     """Current analyst counts and consensus of every ratings page."""
     use_utc(spark)
-    return ratings_record(_ratings_rows(spark, base), ["ticker"], L.ratings_table)
+    return ratings_record(_ratings_tables(spark, base), ["ticker"], L.ratings_table)
 
 
 def weighted_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Weighted analyst score of every ratings page."""
     use_utc(spark)
-    r = ratings_record(_ratings_rows(spark, base), ["ticker"], L.ratings_table)
+    r = ratings_record(_ratings_tables(spark, base), ["ticker"], L.ratings_table)
     return r.select("ticker", weighted_rating().alias("analyst_score"))
 
 
 def legacy_text_ratings(spark: SparkSession, base: str) -> DataFrame:
     """The old text-repetition score of every ratings page and its code-point rank."""
     use_utc(spark)
-    t = ratings_texts(_ratings_rows(spark, base), ["ticker"], L.ratings_table)
+    t = ratings_texts(_ratings_tables(spark, base), ["ticker"], L.ratings_table)
     t = t.select("ticker", legacy_text_rating().alias("legacy_score"))
     return average_rank(t, "legacy_score", "legacy_rank", ascending=False)
 
@@ -423,18 +403,11 @@ def legacy_text_ratings(spark: SparkSession, base: str) -> DataFrame:
 def join_profile_blocks(spark: SparkSession, base: str) -> DataFrame:
     """Left key numbers, profile and right key numbers of each company in one record."""
     use_utc(spark)
-    rows = _company_rows(spark, base, [L.profile_table, L.key_number_table])
-    pairs = key_number_pairs(rows, ["ticker"], L.key_number_table)
-    left = key_number_record(pairs, ["ticker"], KEY_NUMBER_LEFT, blocks=[0])
-    right = key_number_record(pairs, ["ticker"], KEY_NUMBER_RIGHT, blocks=[1])
-    profile = profile_record(rows, ["ticker"], L.profile_table).drop("name")
-    return left.join(profile, "ticker").join(right, "ticker").select(
-        "ticker", "sector", "activity", *[c for _, c in KEY_NUMBER_LEFT], *[c for _, c in KEY_NUMBER_RIGHT]
-    )
+    return company_record(_company_tables(spark, base), ["ticker"], L.profile_table, L.key_number_table, split_blocks=True)
 
 
 def _index_rows(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.index_figures(read_sources(spark, base), read_pages(spark, base))
+    return ingest.index_figures(ingest.source_tables(read_sources(spark, base), read_pages(spark, base), "fundamentals_url"))
 
 
 def join_index_details(spark: SparkSession, base: str) -> DataFrame:
@@ -452,7 +425,7 @@ def join_index_details(spark: SparkSession, base: str) -> DataFrame:
 def tag_source(spark: SparkSession, base: str) -> DataFrame:
     """Constituent rows of every enabled index, tagged with the index they came from."""
     use_utc(spark)
-    rows = ingest.constituents(read_sources(spark, base), read_pages(spark, base))
+    rows = ingest.constituents(ingest.source_tables(read_sources(spark, base), read_pages(spark, base), "constituents_url"))
     return rows.select("index_name", "row_idx", "ticker", "name")
 
 
@@ -479,8 +452,7 @@ def snapshot_stamp(spark: SparkSession, base: str) -> DataFrame:
 def coerce_numeric_columns(spark: SparkSession, base: str) -> DataFrame:
     """Per key-number label: numeric when every non-empty value parses."""
     use_utc(spark)
-    rows = _company_rows(spark, base, [L.key_number_table])
-    pairs = key_number_pairs(rows, ["ticker"], L.key_number_table)
+    pairs = key_number_pairs(_company_tables(spark, base), ["ticker"], L.key_number_table)
     order = F.struct("row_idx", "block")
     firsts = pairs.where(F.col("label").isNotNull()).groupBy("ticker", "label").agg(
         F.min_by(F.struct("value"), order)["value"].alias("value")
@@ -501,7 +473,7 @@ def coerce_numeric_columns(spark: SparkSession, base: str) -> DataFrame:
 def parse_numeric_cells(spark: SparkSession, base: str) -> DataFrame:
     """Statement table cells read as numbers (thousands commas removed), with whether each read."""
     use_utc(spark)
-    cells = _company_cells(spark, base).where(F.col("table_idx") == L.statement_table)
+    cells = table_cells(_company_tables(spark, base), ["ticker"], L.statement_table)
     return cells.select(
         "ticker", "row_idx", "col_idx", "text",
         parse_number("text").alias("value"), is_number_text("text").alias("numeric"),
@@ -512,48 +484,36 @@ def union_drifting_schemas(spark: SparkSession, base: str) -> DataFrame:
     """Statement frames of each company stacked by column name.
 
     Every page's statement table becomes its own frame of the labels it
-    actually holds (snake-cased columns); frames are stacked by name with
-    absent columns null.  In Spark the stacking falls out of one pivot over
-    all pages, columns ordered by where they are first seen.  A column is
-    numeric if all its values parse, else text; blank, ``-`` and ``n/a`` are
-    missing values.  A label named like a key column gets the ending ``_item``, and labels of
-    signs alone share the column ``unnamed``.
+    actually holds; frames are stacked by label with absent columns null.  In
+    Spark the stacking falls out of one pivot over all pages, columns ordered
+    by where they are first seen.  A column is numeric if all its values parse,
+    else text; blank, ``-`` and ``n/a`` are missing values.  Every distinct
+    label has a column of its own, named by ``column_names``; the labels come
+    to the driver, as they are the schema.
     """
     use_utc(spark)
     keys, missing = ["ticker", "period_idx", "fiscal_year"], ["", "-", "n/a"]
-    cells = _company_cells(spark, base).where(F.col("table_idx") == L.statement_table)
-    rows = table_rows(cells, ["ticker"])
-    labelled = rows.where(F.col("row_idx") >= 1).select("ticker", "row_idx", "cells", cell_at("cells", 0).alias("label"))
-    labelled = labelled.where(F.length("label") > 0)
-    first_row = labelled.groupBy("ticker", "label").agg(F.min("row_idx").alias("row_idx"))
-    column = F.lower(F.regexp_replace(F.trim(F.regexp_replace("label", r"[^A-Za-z0-9]+", " ")), " ", "_"))
-    column = F.when(column == "", "unnamed").when(column.isin(keys), F.concat(column, F.lit("_item"))).otherwise(column)
-    kept = labelled.join(first_row, ["ticker", "label", "row_idx"], "left_semi").withColumn("column", column)
+    tables = _company_tables(spark, base).select("ticker", table_at(L.statement_table).alias("_t"))
+    tables = materialize(tables.where(F.size("_t") > 0), "statement_tables")
+    # labels below the header row; the n-th of them belongs to row n
+    labels = F.slice(first_cells("_t"), 2, F.size("_t"))
+    rows = tables.select("ticker", labels.alias("_labels"), F.posexplode("_t").alias("row_idx", "cells"))
+    rows = rows.withColumn("label", F.get("cells", F.lit(0))).where((F.col("row_idx") >= 1) & (F.length("label") > 0))
+    rows = rows.where(F.array_position("_labels", F.col("label")) == F.col("row_idx"))  # the first of each label
     # every label makes a column, even one whose row holds no values
-    stated = F.filter(F.map_entries("cells"), lambda c: (c["key"] >= 1) & ~c["value"].isin(missing))
-    order = kept.groupBy("column").agg(
-        F.min(F.struct("ticker", "row_idx")).alias("_first"),
-        F.bool_and(F.forall(stated, lambda c: is_number_text(c["value"]))).alias("numeric"),
-    )
-    numeric = {r["column"]: r["numeric"] for r in order.orderBy("_first").collect()}
-    names = list(numeric)
-    values = kept.select("ticker", "row_idx", "column", F.explode("cells").alias("col_idx", "text")).where(F.col("col_idx") >= 1)
-    wide = (
-        values.groupBy("ticker", (F.col("col_idx") - 1).alias("period_idx"))
-        .pivot("column", names)
-        .agg(F.min_by("text", "row_idx"))
-    )
-    header = rows.where(F.col("row_idx") == 0).select("ticker", F.explode("cells").alias("col_idx", "text"))
-    header = header.where(F.col("col_idx") >= 1).select(
-        "ticker", (F.col("col_idx") - 1).alias("period_idx"), parse_integer("text").alias("fiscal_year")
-    )
-    def value(n: str):
-        c = F.col(f"`{n}`")
-        return (parse_number(c) if numeric[n] else F.when(~c.isin(missing), c)).alias(n)
-
-    return header.join(wide, ["ticker", "period_idx"], "full").select(
-        "ticker", F.col("period_idx").cast("int"), "fiscal_year", *[value(n) for n in names]
-    )
+    stated = F.filter(F.slice("cells", 2, F.size("cells")), lambda c: ~c.isin(missing))
+    seen = rows.groupBy("label").agg(F.min(F.struct("ticker", "row_idx")).alias("_first"), F.bool_and(F.forall(stated, is_number_text)).alias("numeric"))
+    found = seen.orderBy("_first").collect()
+    names = cols.column_names([r["label"] for r in found], taken=keys)
+    values = rows.select("ticker", "label", F.posexplode("cells").alias("_c", "text")).where("_c >= 1")
+    wide = values.groupBy("ticker", (F.col("_c") - 1).alias("period_idx")).pivot("label", [r["label"] for r in found]).agg(F.min("text"))
+    wide = wide.toDF("ticker", "period_idx", *names)
+    header = tables.select("ticker", F.posexplode(F.get("_t", F.lit(0))).alias("_c", "text")).where("_c >= 1")
+    header = header.select("ticker", (F.col("_c") - 1).alias("period_idx"), parse_integer("text").alias("fiscal_year"))
+    columns = [
+        (parse_number(name) if r["numeric"] else F.when(~F.col(name).isin(missing), F.col(name))).alias(name) for name, r in zip(names, found)
+    ]
+    return header.join(wide, ["ticker", "period_idx"], "full").select("ticker", F.col("period_idx").cast("int"), "fiscal_year", *columns)
 
 
 # ---------------------------------------------------------------------------
@@ -564,40 +524,36 @@ def union_drifting_schemas(spark: SparkSession, base: str) -> DataFrame:
 def index_membership(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Membership, stored in full with its rejects (an empty result keeps the stored table)."""
     use_utc(spark)
-    sources, pages = read_sources(spark, base), read_pages(spark, base)
-    # the constituents pages are parsed once, for the membership and its rejects
-    listing = materialize(ingest.source_cells(sources, pages, "constituents_url"), "constituent_cells")
-    members = materialize(ingest.index_membership(sources, pages, cells=listing), "membership")
-    overwrite_table(members, _place(spark, target, "membership"), stage=False)
-    _keep_rejects(ingest.source_rejects(sources, pages, cells=listing), target, "membership")
+    store, sources, pages = Store(spark, base, target), read_sources(spark, base), read_pages(spark, base)
+    tables = ingest.source_tables(sources, pages, "constituents_url", store.page_tables)
+    members = materialize(ingest.index_membership(tables), "membership")
+    store.replace("membership", members, stage=False)
+    _keep_rejects(ingest.source_rejects(sources, pages, tables), store, "membership")
     return members
 
 
 def statement_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Statements of every member, stored by full replacement (never by an empty result), and the rejects."""
     use_utc(spark)
-    pages = read_pages(spark, base)
-    members = _members(spark, base, pages)
-    stmts, rejects = ingest.statement_history(ingest.company_pages(members, pages))
-    _keep_rejects(rejects, target, "statements")
-    path = _place(spark, target, "statements")
-    return spark.read.parquet(path) if overwrite_table(stmts, path) else stmts
+    store, pages = Store(spark, base, target), read_pages(spark, base)
+    members = _members(spark, base, pages, store)
+    stmts, rejects = ingest.statement_history(ingest.company_pages(members, pages, store=store.page_tables))
+    _keep_rejects(rejects, store, "balance_history")
+    return store.table("balance_history") if store.replace("balance_history", stmts) else stmts
 
 
 def fundamentals_snapshot(
     spark: SparkSession, base: str, run_id: str = "run-test-0001", target: str | None = None
 ) -> DataFrame:
-    """One snapshot run appended to a run-partitioned history, with its rejects; returns the run's rows."""
+    """One snapshot run appended to the snapshot history, with its rejects; returns the run's rows."""
     use_utc(spark)
-    pages = read_pages(spark, base)
-    sources = read_sources(spark, base)
-    members = _members(spark, base, pages)
-    rows, rejects = ingest.fundamentals_snapshot(sources, members, ingest.company_pages(members, pages), run_id)
-    _keep_rejects(rejects, target, "fund_snapshots")
-    path = _place(spark, target, "fund_snapshots")
-    append_run(rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields]), path)
-    written = read_history(spark, path, SNAPSHOT_SCHEMA).where(F.col("run_id") == run_id)
-    return written.select(*ingest.SNAPSHOT_OUTPUT)
+    store, pages = Store(spark, base, target), read_pages(spark, base)
+    figures = ingest.source_tables(read_sources(spark, base), pages, "fundamentals_url", store.page_tables)
+    companies = ingest.company_pages(_members(spark, base, pages, store), pages, store=store.page_tables)
+    rows, rejects = ingest.fundamentals_snapshot(figures, companies, run_id)
+    _keep_rejects(rejects, store, "fund_snapshots")
+    store.append("fund_snapshots", rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields]), run_id)
+    return store.run("fund_snapshots", run_id, SNAPSHOT_SCHEMA).select(*ingest.SNAPSHOT_OUTPUT)
 
 
 def statement_merge_upsert(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -622,12 +578,11 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
     pages = read_pages(spark, base)
     sources = read_sources(spark, base)
     # the constituents pages are parsed once, for the membership and its rejects
-    listing = materialize(ingest.source_cells(sources, pages, "constituents_url"), "constituent_cells")
-    members = materialize(ingest.index_membership(sources, pages, cells=listing), "membership")
-    cp = ingest.company_pages(members, pages)
+    tables = ingest.source_tables(sources, pages, "constituents_url")
+    cp = ingest.company_pages(materialize(ingest.index_membership(tables), "membership"), pages)
     run = publish.run_screen(_snapshots(spark, base), _statements(spark, base), pages)
     return (
-        ingest.source_rejects(sources, pages, cells=listing)
+        ingest.source_rejects(sources, pages, tables)
         .unionByName(ingest.company_rejects(cp, "statements"))
         .unionByName(ingest.company_rejects(cp, "snapshot"))
         .unionByName(publish.ratings_rejects(run.losses))
@@ -674,7 +629,7 @@ def join_shortlist_ratings(spark: SparkSession, base: str) -> DataFrame:
     """The shortlist with analyst counts; shortlisted companies without ratings drop out."""
     use_utc(spark)
     short = _shortlist(spark, base)
-    rows = screen.shortlist_ratings_rows(short, read_pages(spark, base))
+    rows = screen.shortlist_ratings_pages(short, read_pages(spark, base))
     ratings = ratings_record(rows, ["ticker"], L.ratings_table)
     return short.select("ticker", "shortlist_pos", "composite_rank").join(ratings, "ticker")
 
@@ -685,7 +640,7 @@ def analyst_overlay(spark: SparkSession, base: str, target: str | None = None) -
     pages = read_pages(spark, base)
     short = _shortlist(spark, base)
     overlay = materialize(screen.analyst_overlay(short, pages), "overlay")
-    _keep_rejects(publish.ratings_rejects(screen.ratings_losses(short, pages, overlay)), target, "ratings")
+    _keep_rejects(publish.ratings_rejects(screen.ratings_losses(short, pages, overlay)), Store(spark, base, target), "ratings")
     return overlay
 
 
@@ -782,12 +737,12 @@ def sink_append(spark: SparkSession, base: str) -> DataFrame:
 TSV_SCHEMA = T.StructType([T.StructField("ordinal", T.IntegerType())] + list(SCREEN_HISTORY_SCHEMA.fields))
 
 
-def sink_tsv(spark: SparkSession, base: str) -> DataFrame:
-    """Write screen_history as an ordered tab-separated report and read it back.
+def sink_tsv(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write screen_history as one ordered tab-separated file and read it back.
 
     Rows are numbered by run, then final rank (missing last), then ticker,
     from per-bucket counts rather than one ordered task, and written in that
-    order by parallel tasks (one part file per ordered range).
+    order by parallel tasks, whose parts the file system joins.
     """
     use_utc(spark)
     hist = _history(spark, base)
@@ -796,45 +751,86 @@ def sink_tsv(spark: SparkSession, base: str) -> DataFrame:
         keyed, [("run_id", "asc"), ("_final", "asc_nulls_last"), ("ticker", "asc")], "_ordinal"
     )
     report = numbered.select(F.col("_ordinal").alias(""), *hist.columns).orderBy(F.col(""))
-    target = work_path(spark, "report_tsv")
-    write_tsv(report, target)
-    return read_tsv(spark, target, TSV_SCHEMA)
+    path = f"{_place(spark, target, 'history_report')}/screen_history.tsv"
+    write_one_tsv(report, path)
+    return read_tsv(spark, path, TSV_SCHEMA)
+
+
+def _run_screen(store: Store, n: int, weights: dict[str, int] | None) -> publish.ScreenRun:
+    """The screen over everything stored, earlier runs in the store's target included."""
+    snapshots = store.history("fund_snapshots", SNAPSHOT_SCHEMA)
+    return publish.run_screen(snapshots, store.table("balance_history"), read_pages(store.spark, store.base), n, weights)
 
 
 def publish_screen(
-    spark: SparkSession, base: str, run_id: str = "screen-test-0001", target: str | None = None
+    spark: SparkSession,
+    base: str,
+    run_id: str = "screen-test-0001",
+    target: str | None = None,
+    n: int = 30,
+    weights: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Publish the screen; returns the screen history after publishing."""
+    """Publish the screen; returns the screen history after publishing, with all runs published to this target."""
     use_utc(spark)
-    run = publish.run_screen(_snapshots(spark, base), _statements(spark, base), read_pages(spark, base))
-    report, history = _place(spark, target, "screen_report"), _place(spark, target, "screen_history")
-    publish.publish_screen(run.final, report, history, run_id)
-    return publish.published_history(spark, _history(spark, base), history, run_id)
+    store = Store(spark, base, target)
+    publish.publish_screen(_run_screen(store, n, weights).final, store, run_id)
+    return store.history("screen_history", SCREEN_HISTORY_SCHEMA)
 
 
 def screen_run(
-    spark: SparkSession, base: str, run_id: str = "screen-test-0001", target: str | None = None
+    spark: SparkSession,
+    base: str,
+    run_id: str = "screen-test-0001",
+    target: str | None = None,
+    n: int = 30,
+    weights: dict[str, int] | None = None,
 ) -> DataFrame:
     """The whole screen from stored tables to the published report and history."""
     use_utc(spark)
-    run = publish.run_screen(_snapshots(spark, base), _statements(spark, base), read_pages(spark, base))
-    report, history = _place(spark, target, "screen_report"), _place(spark, target, "screen_history")
-    publish.publish_screen(run.final, report, history, run_id)
-    _keep_rejects(publish.ratings_rejects(run.losses), target, "ratings")
+    store = Store(spark, base, target)
+    run = _run_screen(store, n, weights)
+    publish.publish_screen(run.final, store, run_id)
+    _keep_rejects(publish.ratings_rejects(run.losses), store, "ratings")
     return run.overlay
 
 
 def full_refresh(
-    spark: SparkSession, base: str, snapshot_run_id: str = "run-test-0001", screen_run_id: str = "screen-test-0001"
+    spark: SparkSession,
+    base: str,
+    snapshot_run_id: str = "run-test-0001",
+    screen_run_id: str = "screen-test-0001",
+    target: str | None = None,
+    n: int = 30,
+    weights: dict[str, int] | None = None,
+) -> DataFrame:
+    """Membership, statements and a snapshot run, then the screen over the refreshed tables.
+
+    Started again with the same target and run ids, it goes on with the first
+    unfinished step.
+    """
+    use_utc(spark)
+    store = Store(spark, base, target)
+    rows = publish.full_refresh(store, read_sources(spark, base), read_pages(spark, base), snapshot_run_id, screen_run_id, n, weights)
+    return rows.drop("run_id")
+
+
+#: the Sundays whose refreshes are to be caught up on
+MISSED_WEEKS = ("2024-12-08", "2024-12-15", "2024-12-22", "2024-12-29")
+
+
+def refresh_backfill(
+    spark: SparkSession,
+    base: str,
+    days: tuple[str, ...] = MISSED_WEEKS,
+    target: str | None = None,
+    n: int = 30,
+    weights: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Membership, statements and a snapshot run, then the screen over the refreshed tables."""
+    """Missed weekly refreshes made up in order, each on the history the one before left; the rows of their screens."""
     use_utc(spark)
-    paths = {k: work_path(spark, k) for k in ("membership", "statements", "snapshots", "report", "history", "rejects")}
-    done = publish.full_refresh(
-        read_sources(spark, base), read_pages(spark, base), _snapshots(spark, base), _statements(spark, base),
-        paths, snapshot_run_id, screen_run_id,
-    )
-    return done.run.overlay
+    store = Store(spark, base, target)
+    rows = publish.refresh_backfill(store, read_sources(spark, base), read_pages(spark, base), days, n=n, weights=weights)
+    return rows.withColumnRenamed("run_id", "screen_run_id")
 
 
 # ---------------------------------------------------------------------------
@@ -862,8 +858,7 @@ def snapshot_stream_latest(spark: SparkSession, base: str, target: str | None =
     use_utc(spark)
     schema = _snapshots(spark, base).schema
     stream = _stream_table(spark, base, "fund_snapshots", schema)
-    out = run_latest_snapshot(spark, stream, _place(spark, target, "latest_snapshot"), schema)
-    return cols.drop_columns_strict(out, ["index_pe_ratio"])
+    return run_latest_snapshot(spark, stream, _place(spark, target, "latest_snapshot"), schema)
 
 
 def page_stream_extract(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -57,6 +58,26 @@ def join_with_suffixes(
     return lx.join(ry, on, how)
 
 
+def column_names(labels: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """A snake-case column name for each label, no two alike.
+
+    Signs between letters and digits of any script become ``_``; a label of
+    signs alone is ``unnamed``.  A name already given, or in ``taken``, gets the
+    next free number: ``cash``, ``cash_2``.
+    """
+    given = set(taken)
+    names = []
+    for label in labels:
+        name = stem = "_".join(re.findall(r"[^\W_]+", label)).lower() or "unnamed"
+        n = 1
+        while name in given:
+            n += 1
+            name = f"{stem}_{n}"
+        given.add(name)
+        names.append(name)
+    return names
+
+
 def union_drifting(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name, filling absent columns with nulls.
 

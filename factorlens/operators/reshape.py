@@ -1,12 +1,10 @@
-"""Reshaping long-form table cells into typed records.
-
-Cells arrive as ``(key, table_idx, row_idx, col_idx, is_header, text)``.
-Rows are first gathered into a ``col_idx -> text`` map per table row, so a
-cell is found by position and a missing cell is simply null.  A label names
-a row through its first cell; when a label repeats, the first row wins, and
-blank or unknown labels are ignored.  Each reshape is one grouped aggregation
-per page with one conditional ``min_by`` per output column, not a join per
-label.
+"""Reshaping the tables of a page into typed records.
+
+Pages arrive with ``texts[table][row][cell]``, one row for each page, so every
+reshape is a projection: no grouping, join or shuffle puts a record together.
+Positions beyond the end of a table, row or page give null.  A label names a
+row through its first cell; when a label repeats, the first row wins, and blank
+or unknown labels are ignored.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from ..schemas import (
     CONSENSUS_LABEL,
     CURRENT_PERIOD_LABEL,
     KEY_NUMBER_LABELS,
+    KEY_NUMBER_LEFT,
     KEY_NUMBER_TEXT,
     PROFILE_LABELS,
     RATING_BUCKETS,
@@ -29,193 +28,160 @@ from ..schemas import (
 )
 
 
-def cell_at(cells_map: Column | str, col_idx: int | Column) -> Column:
-    """Text of the cell at ``col_idx`` of a row map, null when the row lacks it."""
-    m = F.col(cells_map) if isinstance(cells_map, str) else cells_map
-    idx = col_idx if isinstance(col_idx, Column) else F.lit(col_idx)
-    return F.try_element_at(m, idx)
+def table_at(table: int) -> Column:
+    """The rows of a page's table; null when the page has fewer tables."""
+    return F.get("texts", F.lit(table))
 
 
-def first_key_with_text(cells_map: str, text: str) -> Column:
-    """Smallest col_idx of a row map whose text equals ``text``; null when none does."""
-    return F.array_min(F.map_keys(F.map_filter(cells_map, lambda k, v: v == F.lit(text))))
+def place_of(items: Column | str, label: str) -> Column:
+    """Position of the first item equal to ``label``; -1 when there is none, which ``F.get`` answers with null."""
+    return (F.array_position(items, F.lit(label)) - 1).cast("int")
 
 
-def table_rows(cells: DataFrame, keys: Sequence[str], tables: Sequence[int] | None = None) -> DataFrame:
-    """One row per table row: keys, table_idx, row_idx and ``cells`` (col_idx -> text)."""
-    if tables is not None:
-        cells = cells.where(F.col("table_idx").isin(list(tables)))
-    return cells.groupBy(*keys, "table_idx", "row_idx").agg(
-        F.map_from_entries(F.collect_list(F.struct("col_idx", "text"))).alias("cells")
-    )
+def first_cells(rows: Column | str) -> Column:
+    """The first cell of every row, which labels it."""
+    return F.transform(rows, lambda r: F.get(r, F.lit(0)))
 
 
-def _first_row_with(label_col: Column, label: str, payload: Column, order: Column) -> Column:
-    """Payload of the first row (smallest ``order``) whose label equals ``label``."""
-    return F.min_by(F.struct(payload.alias("v")), F.when(label_col == F.lit(label), order))["v"]
+def numbered_rows(pages: DataFrame, keys: Sequence[str], table: int) -> DataFrame:
+    """One row for each row of a table: keys, row_idx and ``cells``."""
+    return pages.select(*keys, F.posexplode(table_at(table)).alias("row_idx", "cells"))
 
 
-def label_value_record(
-    rows: DataFrame,
-    keys: Sequence[str],
-    table: int,
-    labels: Sequence[tuple[str, str]],
-    value_col: int = 1,
-) -> DataFrame:
-    """One record per page that has ``table``: each column the value of the
-    first row whose first cell is its label (null when absent)."""
-    t = rows.where(F.col("table_idx") == table).withColumn("_label", cell_at("cells", 0))
-    aggs = [
-        _first_row_with(F.col("_label"), label, cell_at("cells", value_col), F.col("row_idx")).alias(name)
-        for label, name in labels
-    ]
-    return t.groupBy(*keys).agg(*aggs)
+def table_cells(pages: DataFrame, keys: Sequence[str], table: int) -> DataFrame:
+    """One row for each cell of a table: keys, row_idx, col_idx and text."""
+    return numbered_rows(pages, keys, table).select(*keys, "row_idx", F.posexplode("cells").alias("col_idx", "text"))
 
 
-def profile_record(rows: DataFrame, keys: Sequence[str], table: int, labels=PROFILE_LABELS) -> DataFrame:
-    """Company profile: name, sector and activity from the label/value table."""
-    return label_value_record(rows, keys, table, labels)
+def profile_record(pages: DataFrame, keys: Sequence[str], table: int, labels=PROFILE_LABELS) -> DataFrame:
+    """Company profile of every page that has ``table``: the cell beside each label."""
+    t = pages.where(F.size("texts") > table).select(*keys, table_at(table).alias("_t"))
+    t = t.withColumn("_labels", first_cells("_t"))
+    return t.select(*keys, *[F.get(F.get("_t", place_of("_labels", label)), F.lit(1)).alias(name) for label, name in labels])
 
 
-def key_number_pairs(rows: DataFrame, keys: Sequence[str], table: int) -> DataFrame:
+def key_number_pairs(pages: DataFrame, keys: Sequence[str], table: int) -> DataFrame:
     """Each key-number row split into its two label/value blocks.
 
     Block 0 is cells 0 and 1, block 1 cells 2 and 3; a cell the row lacks is null.
     """
-    t = rows.where(F.col("table_idx") == table)
-    blocks = F.explode(F.array(F.lit(0), F.lit(1))).alias("block")
-    return t.select(*keys, "row_idx", "cells", blocks).select(
-        *keys,
-        "row_idx",
-        "block",
-        cell_at("cells", F.col("block") * 2).alias("label"),
-        cell_at("cells", F.col("block") * 2 + 1).alias("value"),
+    rows = numbered_rows(pages, keys, table).select(*keys, "row_idx", "cells", F.explode(F.array(F.lit(0), F.lit(1))).alias("block"))
+    return rows.select(
+        *keys, "row_idx", "block", F.get("cells", F.col("block") * 2).alias("label"), F.get("cells", F.col("block") * 2 + 1).alias("value")
     )
 
 
-def key_number_record(
-    pairs: DataFrame,
-    keys: Sequence[str],
-    labels: Sequence[tuple[str, str]] = KEY_NUMBER_LABELS,
-    blocks: Sequence[int] | None = None,
-) -> DataFrame:
-    """One typed record per page: each column the value of the first pair with its label.
+def _pairs(rows: Column, blocks: Sequence[int]) -> Column:
+    """Label/value pairs of the given blocks of every row, in row order, then block order."""
+    return F.flatten(
+        F.transform(rows, lambda r: F.array(*[F.struct(F.get(r, F.lit(2 * b)).alias("label"), F.get(r, F.lit(2 * b + 1)).alias("value")) for b in blocks]))
+    )
 
-    Pairs are taken in row order, then block order.  Numbers are parsed with
-    thousands commas removed; ``high_low_52w`` stays text.  ``blocks``
-    restricts which blocks are read (the left block alone, say).
-    """
-    p = pairs if blocks is None else pairs.where(F.col("block").isin(list(blocks)))
-    order = F.struct("row_idx", "block")
-    aggs = []
+
+def _key_numbers(pairs: str, labels: Sequence[tuple[str, str]]) -> list[Column]:
+    """The value of the first pair with each label; numbers are parsed, ``high_low_52w`` stays text."""
+    out = []
     for label, name in labels:
-        raw = _first_row_with(F.col("label"), label, F.col("value"), order)
-        aggs.append((raw if name in KEY_NUMBER_TEXT else parse_number(raw)).alias(name))
-    return p.groupBy(*keys).agg(*aggs)
+        raw = F.get(f"{pairs}.value", place_of(f"{pairs}.label", label))
+        out.append((raw if name in KEY_NUMBER_TEXT else parse_number(raw)).alias(name))
+    return out
+
+
+def key_number_record(pages: DataFrame, keys: Sequence[str], table: int, labels=KEY_NUMBER_LABELS) -> DataFrame:
+    """One typed record for each page that has ``table``, both blocks searched for every label."""
+    t = pages.where(F.size("texts") > table).select(*keys, _pairs(table_at(table), [0, 1]).alias("_pairs"))
+    return t.select(*keys, *_key_numbers("_pairs", labels))
+
+
+def company_record(pages: DataFrame, keys: Sequence[str], profile_table: int, number_table: int, split_blocks: bool = False) -> DataFrame:
+    """Sector, activity and the twenty key numbers of every page that has both tables.
+
+    With ``split_blocks`` the ten left numbers are looked for in the left block
+    only and the ten right ones in the right block.
+    """
+    t = pages.where(F.size("texts") > max(profile_table, number_table)).select(
+        *keys,
+        table_at(profile_table).alias("_profile"),
+        first_cells(table_at(profile_table)).alias("_labels"),
+        _pairs(table_at(number_table), [0] if split_blocks else [0, 1]).alias("_left"),
+        _pairs(table_at(number_table), [1] if split_blocks else [0, 1]).alias("_right"),
+    )
+    profile = [F.get(F.get("_profile", place_of("_labels", label)), F.lit(1)).alias(name) for label, name in PROFILE_LABELS if name != "name"]
+    right = [pair for pair in KEY_NUMBER_LABELS if pair not in KEY_NUMBER_LEFT]
+    return t.select(*keys, *profile, *_key_numbers("_left", KEY_NUMBER_LEFT), *_key_numbers("_right", right))
 
 
-def header_labels(rows: DataFrame, keys: Sequence[str], table: int) -> DataFrame:
+def header_labels(pages: DataFrame, keys: Sequence[str], table: int) -> DataFrame:
     """Data cells of ``table`` labelled by the row-0 cell of their column.
 
     One row per cell with row_idx >= 1: keys, row_idx, col_idx, label (null
     when row 0 has no such cell) and text.
     """
-    t = rows.where(F.col("table_idx") == table)
-    header = t.where(F.col("row_idx") == 0).select(*keys, F.col("cells").alias("_hdr"))
-    body = t.where(F.col("row_idx") >= 1)
-    return body.join(header, list(keys), "left").select(
-        *keys,
-        "row_idx",
-        F.explode("cells").alias("col_idx", "text"),
-        "_hdr",
-    ).select(*keys, "row_idx", "col_idx", cell_at("_hdr", F.col("col_idx")).alias("label"), "text")
+    t = pages.select(*keys, F.get(table_at(table), F.lit(0)).alias("_header"), F.posexplode(table_at(table)).alias("row_idx", "_cells"))
+    cells = t.where("row_idx >= 1").select(*keys, "_header", "row_idx", F.posexplode("_cells").alias("col_idx", "text"))
+    return cells.select(*keys, "row_idx", "col_idx", F.get("_header", F.col("col_idx")).alias("label"), "text")
 
 
-def labelled_columns(rows: DataFrame, keys: Sequence[str], table: int, labels: Sequence[tuple[str, str]]) -> DataFrame:
+def labelled_columns(pages: DataFrame, keys: Sequence[str], table: int, labels: Sequence[tuple[str, str]]) -> DataFrame:
     """Body rows of ``table`` (row_idx >= 1) with one column per header label.
 
     Each output column takes the cell under the first row-0 cell holding its
     label; null when the header lacks the label or the row lacks the cell.
     """
-    t = rows.where(F.col("table_idx") == table)
-    header = t.where(F.col("row_idx") == 0).select(*keys, F.col("cells").alias("_hdr"))
-    positions = [first_key_with_text("_hdr", label).alias(f"_pos_{name}") for label, name in labels]
-    header = header.select(*keys, *positions)
-    body = t.where(F.col("row_idx") >= 1).join(header, list(keys), "inner")
-    return body.select(
-        *keys,
-        "row_idx",
-        *[cell_at("cells", F.col(f"_pos_{name}")).alias(name) for _, name in labels],
+    t = pages.select(*keys, F.get(table_at(table), F.lit(0)).alias("_header"), F.posexplode(table_at(table)).alias("row_idx", "_cells"))
+    return t.where("row_idx >= 1").select(
+        *keys, "row_idx", *[F.get("_cells", place_of("_header", label)).alias(name) for label, name in labels]
     )
 
 
-def statement_periods(cells: DataFrame, keys: Sequence[str], table: int, labels=STATEMENT_LABELS) -> DataFrame:
-    """Line item x year table (long-form cells) to one typed row per page and statement column.
+def statement_periods(pages: DataFrame, keys: Sequence[str], table: int, labels=STATEMENT_LABELS) -> DataFrame:
+    """Line item x year table to one typed row per page and statement column.
 
     Used pages have a row whose first cell is ``Reporting date``.  For each
     cell c >= 1 of row 0: period_idx = c - 1, fiscal_year = that cell as an
     integer, reporting_date = cell c of the first Reporting date row (null if
     empty), and each amount = cell c of the first row holding its label.
-
-    The first row of each label is found with a plain aggregate, its cells are
-    joined back and gathered into one label -> text map per statement column,
-    from which each known label is read; blank and unknown labels are never
-    gathered.
     """
-    keys = list(keys)
-    names = [REPORTING_DATE_LABEL] + [label for label, _ in labels]
-    t = cells.where(F.col("table_idx") == table)
-    first = (
-        t.where((F.col("col_idx") == 0) & F.col("text").isin(names))
-        .groupBy(*keys, F.col("text").alias("_label"))
-        .agg(F.min("row_idx").alias("row_idx"))
-    )
-    values = t.where(F.col("col_idx") >= 1).join(first, [*keys, "row_idx"]).select(*keys, "col_idx", "_label", "text")
-    # one label -> text map per statement column (each label occurs once there)
-    wide = values.groupBy(*keys, "col_idx").agg(F.map_from_entries(F.collect_list(F.struct("_label", "text"))).alias("_m"))
-    used = first.where(F.col("_label") == REPORTING_DATE_LABEL).select(*keys)
-    header = t.where((F.col("row_idx") == 0) & (F.col("col_idx") >= 1)).select(*keys, "col_idx", F.col("text").alias("_year"))
-    periods = header.join(used, keys, "left_semi").join(wide, [*keys, "col_idx"], "left")
-
-    def item(label: str) -> Column:
-        return F.try_element_at(F.col("_m"), F.lit(label))
-
-    rd = item(REPORTING_DATE_LABEL)
-    return periods.select(
+    t = pages.select(*keys, table_at(table).alias("_t"), first_cells(table_at(table)).alias("_labels"))
+    t = t.where(F.array_contains("_labels", F.lit(REPORTING_DATE_LABEL)))
+    names = [REPORTING_DATE_LABEL, *(label for label, _ in labels)]
+    items = F.array(*[F.get("_t", place_of("_labels", name)) for name in names])
+    t = t.select(*keys, items.alias("_items"), F.posexplode(F.get("_t", F.lit(0))).alias("_c", "_year")).where("_c >= 1")
+
+    def item(i: int) -> Column:
+        return F.get(F.get("_items", F.lit(i)), F.col("_c"))
+
+    return t.select(
         *keys,
         parse_integer("_year").alias("fiscal_year"),
-        F.when(rd != "", rd).alias("reporting_date"),
-        (F.col("col_idx") - 1).cast("int").alias("period_idx"),
-        *[parse_number(item(label)).alias(name) for label, name in labels],
+        F.when(item(0) != "", item(0)).alias("reporting_date"),
+        (F.col("_c") - 1).cast("int").alias("period_idx"),
+        *[parse_number(item(i)).alias(name) for i, (_, name) in enumerate(labels, 1)],
     )
 
 
-def ratings_record(rows: DataFrame, keys: Sequence[str], table: int, buckets=RATING_BUCKETS) -> DataFrame:
+def _ratings(pages: DataFrame, keys: Sequence[str], table: int, buckets: Sequence[tuple[str, str]]) -> DataFrame:
+    """Texts of the current period of every page whose ratings table has one, by bucket and consensus."""
+    t = pages.select(
+        *keys,
+        table_at(table).alias("_t"),
+        first_cells(table_at(table)).alias("_labels"),
+        place_of(F.get(table_at(table), F.lit(0)), CURRENT_PERIOD_LABEL).alias("_now"),
+    )
+    current = [F.get(F.get("_t", place_of("_labels", label)), F.col("_now")).alias(name) for label, name in [*buckets, (CONSENSUS_LABEL, "consensus")]]
+    return t.where("_now >= 0").select(*keys, *current)
+
+
+def ratings_record(pages: DataFrame, keys: Sequence[str], table: int, buckets=RATING_BUCKETS) -> DataFrame:
     """Current analyst counts and consensus of each ratings page.
 
     Pages count when their ratings table has a row-0 cell ``Current``; the
     older period columns are dropped.  Counts are integers (other text null).
     """
-    t = rows.where(F.col("table_idx") == table).withColumn("_label", cell_at("cells", 0))
-    order = F.col("row_idx")
-    aggs = [F.min_by(F.col("cells"), F.when(F.col("row_idx") == 0, order)).alias("_hdr")]
-    aggs += [_first_row_with(F.col("_label"), label, F.col("cells"), order).alias(f"_r_{name}") for label, name in buckets]
-    aggs.append(_first_row_with(F.col("_label"), CONSENSUS_LABEL, F.col("cells"), order).alias("_r_consensus"))
-    pages = t.groupBy(*keys).agg(*aggs)
-    pages = pages.withColumn("_cur", first_key_with_text("_hdr", CURRENT_PERIOD_LABEL)).where(F.col("_cur").isNotNull())
-    return pages.select(
-        *keys,
-        *[parse_integer(cell_at(f"_r_{name}", F.col("_cur"))).alias(name) for _, name in buckets],
-        cell_at("_r_consensus", F.col("_cur")).alias("consensus"),
-    )
+    texts = _ratings(pages, keys, table, buckets)
+    return texts.select(*keys, *[parse_integer(name).alias(name) for _, name in buckets], "consensus")
 
 
-def ratings_texts(rows: DataFrame, keys: Sequence[str], table: int, buckets=RATING_BUCKETS) -> DataFrame:
+def ratings_texts(pages: DataFrame, keys: Sequence[str], table: int, buckets=RATING_BUCKETS) -> DataFrame:
     """Like ``ratings_record`` but with each count kept as its cell text."""
-    t = rows.where(F.col("table_idx") == table).withColumn("_label", cell_at("cells", 0))
-    order = F.col("row_idx")
-    aggs = [F.min_by(F.col("cells"), F.when(F.col("row_idx") == 0, order)).alias("_hdr")]
-    aggs += [_first_row_with(F.col("_label"), label, F.col("cells"), order).alias(f"_r_{name}") for label, name in buckets]
-    pages = t.groupBy(*keys).agg(*aggs)
-    pages = pages.withColumn("_cur", first_key_with_text("_hdr", CURRENT_PERIOD_LABEL)).where(F.col("_cur").isNotNull())
-    return pages.select(*keys, *[cell_at(f"_r_{name}", F.col("_cur")).alias(name) for _, name in buckets])
+    return _ratings(pages, keys, table, buckets).drop("consensus")

@@ -10,30 +10,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_number
 from ..functions.stamps import timestamp_to_ns
 from ..operators.latest import first_by_priority
-from ..operators.reshape import (
-    key_number_pairs,
-    key_number_record,
-    labelled_columns,
-    profile_record,
-    statement_periods,
-    table_rows,
-)
+from ..operators.reshape import company_record, first_cells, labelled_columns, statement_periods, table_at
 from ..schemas import (
     INDEX_FIGURE_LABELS,
     INDEX_NUMERIC,
     KEY_NUMBER_LABELS,
-    PROFILE_LABELS,
     REPORTING_DATE_LABEL,
     STATEMENT_COLUMNS,
 )
-from ..session import materialize
-from ..sources.html_cells import extract_cells
+from ..sources.page_tables import PageTables, tables_of
 from ..sources.pages import DEFAULT_LAYOUT, PageLayout, is_usable, usable_for_urls
 
 SOURCE_KEYS = ["index_name", "priority", "url", "fetch_id", "fetched_at"]
@@ -44,67 +35,38 @@ SOURCE_KEYS = ["index_name", "priority", "url", "fetch_id", "fetched_at"]
 # ---------------------------------------------------------------------------
 
 
-def source_pages(sources: DataFrame, pages: DataFrame, url_col: str) -> DataFrame:
-    """Usable fetch of each enabled source's page named by ``url_col``."""
+def source_tables(sources: DataFrame, pages: DataFrame, url_col: str, store: PageTables | None = None) -> DataFrame:
+    """Tables of the usable fetch of each enabled source's page named by ``url_col``, one row for each source."""
     wanted = sources.select("index_name", "priority", F.col(url_col).alias("url"))
-    fetched = usable_for_urls(pages, wanted)
-    return wanted.join(fetched, "url", "inner")
-
-
-def source_cells(sources: DataFrame, pages: DataFrame, url_col: str) -> DataFrame:
-    """Cells (with each page's table count) of each enabled source's page named by ``url_col``."""
-    usable = source_pages(sources, pages, url_col)
-    return extract_cells(usable, SOURCE_KEYS, table_count=True, spread_on="url")
-
-
-def source_rows(
-    sources: DataFrame,
-    pages: DataFrame,
-    url_col: str,
-    layout: PageLayout = DEFAULT_LAYOUT,
-    cells: DataFrame | None = None,
-) -> DataFrame:
-    """Table rows (``cells`` maps) of the index table of each source's page.
-
-    ``cells`` may hold the pages' cells already parsed by ``source_cells``.
-    """
-    if cells is None:
-        cells = source_cells(sources, pages, url_col)
-    return table_rows(cells.where(F.col("table_idx") == layout.index_table), SOURCE_KEYS)
+    fetches = wanted.join(usable_for_urls(pages, wanted, with_html=False), "url")
+    return tables_of(fetches.select(*SOURCE_KEYS), pages, store)
 
 
-def constituents(
-    sources: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, cells: DataFrame | None = None
-) -> DataFrame:
-    """Member rows of every enabled source's constituents page.
+def constituents(tables: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Member rows of the constituents pages in ``tables``.
 
     One row per later row with a non-empty cell under ``Epic``: index_name,
     priority, row_idx, ticker and name (the cell under ``Name``).
     """
-    rows = source_rows(sources, pages, "constituents_url", layout, cells)
-    members = labelled_columns(rows, SOURCE_KEYS, layout.index_table, [("Epic", "ticker"), ("Name", "name")])
+    members = labelled_columns(tables, SOURCE_KEYS, layout.index_table, [("Epic", "ticker"), ("Name", "name")])
     return members.where(F.length("ticker") > 0)
 
 
-def index_figures(sources: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Rows of every enabled source's index fundamentals table.
+def index_figures(tables: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Rows of the index fundamentals pages in ``tables``, those without cells included.
 
     index_name, priority, url, fetch_id, fetched_at, row_idx, ticker, name,
     market_cap, index_shares_in_issue, index_dividend_yield (numbers) and
     index_pe_ratio (text).  The seventh column (a chart link) is not read.
     """
-    rows = source_rows(sources, pages, "fundamentals_url", layout)
-    figs = labelled_columns(rows, SOURCE_KEYS, layout.index_table, INDEX_FIGURE_LABELS)
+    figs = labelled_columns(tables, SOURCE_KEYS, layout.index_table, INDEX_FIGURE_LABELS)
     return figs.withColumns({c: parse_number(c) for c in INDEX_NUMERIC})
 
 
-def index_membership(
-    sources: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, cells: DataFrame | None = None
-) -> DataFrame:
-    """One row per listed ticker (verbatim), tagged with the highest-priority
-    enabled index listing it: ticker, name, index_name.  ``cells`` may hold
-    the constituents pages' cells from ``source_cells``."""
-    rows = constituents(sources, pages, layout, cells)
+def index_membership(tables: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row per ticker (verbatim) of the constituents pages in ``tables``,
+    tagged with the highest-priority index listing it: ticker, name, index_name."""
+    rows = constituents(tables, layout)
     return first_by_priority(rows.select("ticker", "priority", "row_idx", "name", "index_name")).select(
         "ticker", "name", "index_name"
     )
@@ -137,18 +99,12 @@ def classify_pages(keys: DataFrame, pages: DataFrame, checks: DataFrame, stage:
     )
 
 
-def source_rejects(
-    sources: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, cells: DataFrame | None = None
-) -> DataFrame:
+def source_rejects(sources: DataFrame, pages: DataFrame, tables: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One reject per enabled source whose constituents page has no usable
-    fetch or no index table (ticker null).  ``cells`` may hold the
-    constituents pages' cells from ``source_cells``."""
+    fetch or no index table (ticker null).  ``tables`` are these pages' tables."""
     keys = sources.select(F.lit(None).cast("string").alias("ticker"), F.col("constituents_url").alias("url"))
-    if cells is None:
-        cells = source_cells(sources, pages, "constituents_url")
-    checks = cells.groupBy("url").agg(
-        (F.max("n_tables") > layout.index_table).alias("enough_tables")
-    ).withColumn("labels_ok", F.lit(True))
+    enough = F.size("texts") > layout.index_table
+    checks = tables.select("url", enough.alias("enough_tables"), F.lit(True).alias("labels_ok")).distinct()
     return classify_pages(keys, pages, checks, "membership")
 
 
@@ -161,84 +117,52 @@ def source_rejects(
 class CompanyPages:
     """Parsed company pages of a key list, shared by the statement and snapshot jobs.
 
-    ``keys``: ticker, url for every requested ticker.  ``rows``: table rows of
-    the profile and key-number tables.  ``checks``: per url with a usable
-    fetch, n_tables and the label flags.  ``cells``: every cell of the pages.
+    ``keys``: ticker and url of every requested ticker.  ``tables``: ticker,
+    url and tables of each one's usable page.  ``pages``: the crawl log.
     """
 
     keys: DataFrame
-    rows: DataFrame
-    checks: DataFrame
+    tables: DataFrame
     pages: DataFrame
     layout: PageLayout
-    cells: DataFrame
-
-
-def company_cells(tickers: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Cells of the usable company page of each listed ticker (ticker, url, fetch_id kept)."""
-    keys = tickers.select("ticker").distinct().withColumn("url", layout.company_url(F.col("ticker")))
-    usable = usable_for_urls(pages.where(layout.is_company_url(F.col("url"))), keys)
-    usable = usable.join(keys, "url")
-    return extract_cells(usable, ["ticker", "url", "fetch_id"], table_count=True, spread_on="url")
 
-
-def company_pages_from_cells(
-    tickers: DataFrame, cells: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT
+    def has(self, table: int, label: str) -> Column:
+        """Whether a row of the table opens with ``label``."""
+        return F.coalesce(F.array_contains(first_cells(table_at(table)), F.lit(label)), F.lit(False))
+
+    def fit(self, use: str) -> tuple[Column, Column]:
+        """Whether a page has enough tables, and the labelled rows, for one use.
+
+        ``statements`` needs ten tables and a Reporting date row; ``snapshot``
+        needs the profile and key-number tables with their Name and Latest
+        Share Price rows; ``company_page`` needs all of these.
+        """
+        lay = self.layout
+        dated = self.has(lay.statement_table, REPORTING_DATE_LABEL)
+        described = self.has(lay.profile_table, "Name") & self.has(lay.key_number_table, KEY_NUMBER_LABELS[0][0])
+        tables = F.size("texts")
+        return {
+            "statements": (tables >= lay.company_min_tables, dated),
+            "snapshot": (tables > lay.key_number_table, described),
+            "company_page": (tables >= lay.company_min_tables, described & dated),
+        }[use]
+
+
+def company_pages(
+    tickers: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, store: PageTables | None = None
 ) -> CompanyPages:
-    """Table rows and per-page checks (table count, Name / Latest Share Price / Reporting date rows) from parsed cells."""
+    """Parse the usable company page of each listed ticker once; pages in ``store`` are not parsed again."""
     keys = tickers.select("ticker").distinct().withColumn("url", layout.company_url(F.col("ticker")))
-    rows = table_rows(cells, ["ticker", "url"], [layout.profile_table, layout.key_number_table])
-    checks = cells.groupBy("url").agg(
-        F.max("n_tables").alias("n_tables"),
-        F.max((F.col("table_idx") == layout.profile_table) & (first_text_is("Name"))).alias("has_name"),
-        F.max((F.col("table_idx") == layout.key_number_table) & first_text_is(KEY_NUMBER_LABELS[0][0])).alias("has_price"),
-        F.max((F.col("table_idx") == layout.statement_table) & first_text_is(REPORTING_DATE_LABEL)).alias("has_rd"),
-    )
-    return CompanyPages(keys, rows, checks, pages, layout, cells)
-
-
-def first_text_is(label: str):
-    """True for a cell that opens its row with ``label``."""
-    return (F.col("col_idx") == 0) & (F.col("text") == F.lit(label))
-
-
-def company_pages(tickers: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> CompanyPages:
-    """Parse the listed tickers' company pages once.
-
-    The cells are written to the shared folder, so the table rows, the page
-    checks and the rejects all read one parse of each page.
-    """
-    cells = materialize(company_cells(tickers, pages, layout), "company_cells")
-    return company_pages_from_cells(tickers, cells, pages, layout)
+    own = pages.where(layout.is_company_url(F.col("url")))
+    usable = usable_for_urls(own, keys, with_html=False)
+    fetches = usable.select(layout.company_ticker(F.col("url")).alias("ticker"), "url", "fetch_id")
+    return CompanyPages(keys, tables_of(fetches, own, store), pages, layout)
 
 
 def company_rejects(cp: CompanyPages, stage: str) -> DataFrame:
-    """Rejects for one use of the company pages.
-
-    ``statements`` needs ten tables and a Reporting date row; ``snapshot``
-    needs the profile and key-number tables with their Name and Latest Share
-    Price rows; ``company_page`` needs all of these.
-    """
-    lay = cp.layout
-    c = cp.checks
-    if stage == "statements":
-        checks = c.select(
-            "url",
-            (F.col("n_tables") >= lay.company_min_tables).alias("enough_tables"),
-            F.col("has_rd").alias("labels_ok"),
-        )
-    elif stage == "snapshot":
-        checks = c.select(
-            "url",
-            (F.col("n_tables") > lay.key_number_table).alias("enough_tables"),
-            (F.col("has_name") & F.col("has_price")).alias("labels_ok"),
-        )
-    else:
-        checks = c.select(
-            "url",
-            (F.col("n_tables") >= lay.company_min_tables).alias("enough_tables"),
-            (F.col("has_name") & F.col("has_price") & F.col("has_rd")).alias("labels_ok"),
-        )
+    """Rejects for one use of the company pages (see ``CompanyPages.fit``)."""
+    enough, labelled = cp.fit(stage)
+    checks = cp.tables.select("url", enough.alias("enough_tables"), labelled.alias("labels_ok"))
     return classify_pages(cp.keys, cp.pages, checks, stage)
 
 
@@ -248,22 +172,15 @@ def statement_history(cp: CompanyPages) -> tuple[DataFrame, DataFrame]:
     A page is accepted with ten or more tables and a Reporting date row in the
     statement table; it gives one row per statement column.
     """
-    lay = cp.layout
-    ok = cp.checks.where((F.col("n_tables") >= lay.company_min_tables) & F.col("has_rd")).select("url")
-    cells = cp.cells.where(F.col("table_idx") == lay.statement_table).join(ok, "url", "left_semi")
-    stmts = statement_periods(cells, ["ticker"], lay.statement_table)
-    stmts = stmts.select(*[F.col(n).cast(t) for n, t in STATEMENT_COLUMNS])
-    return stmts, company_rejects(cp, "statements")
+    enough, labelled = cp.fit("statements")
+    stmts = statement_periods(cp.tables.where(enough & labelled), ["ticker"], cp.layout.statement_table)
+    return stmts.select(*[F.col(n).cast(t) for n, t in STATEMENT_COLUMNS]), company_rejects(cp, "statements")
 
 
 def company_details(cp: CompanyPages) -> DataFrame:
     """Profile (sector, activity) and the twenty key numbers of each accepted page."""
-    lay = cp.layout
-    ok = cp.checks.where((F.col("n_tables") > lay.key_number_table) & F.col("has_name") & F.col("has_price")).select("url")
-    rows = cp.rows.join(ok, "url", "left_semi")
-    profile = profile_record(rows, ["ticker"], lay.profile_table, PROFILE_LABELS).drop("name")
-    keys = key_number_record(key_number_pairs(rows, ["ticker"], lay.key_number_table), ["ticker"])
-    return profile.join(keys, "ticker")
+    enough, labelled = cp.fit("snapshot")
+    return company_record(cp.tables.where(enough & labelled), ["ticker"], cp.layout.profile_table, cp.layout.key_number_table)
 
 
 SNAPSHOT_OUTPUT = [
@@ -275,19 +192,17 @@ SNAPSHOT_OUTPUT = [
 ]
 
 
-def fundamentals_snapshot(
-    sources: DataFrame, members: DataFrame, cp: CompanyPages, run_id: str, layout: PageLayout = DEFAULT_LAYOUT
-) -> tuple[DataFrame, DataFrame]:
+def fundamentals_snapshot(index_tables: DataFrame, cp: CompanyPages, run_id: str) -> tuple[DataFrame, DataFrame]:
     """One stamped snapshot row per index row whose ticker has accepted details.
 
-    Index figures come from each source's fundamentals page and are stamped
-    with that page's own fetch time (epoch nanoseconds); a ticker on two index
-    pages gives two rows.  Returns the rows (with index_pe_ratio kept for the
-    stored history) and the rejects of members without accepted details.
+    Index figures come from each source's fundamentals page (``index_tables``)
+    and are stamped with that page's own fetch time (epoch nanoseconds); a
+    ticker on two index pages gives two rows.  ``cp`` holds the members' pages.
+    Returns the rows (with index_pe_ratio kept for the stored history) and the
+    rejects of members without accepted details.
     """
-    figs = index_figures(sources, cp.pages, layout).where(F.length("ticker") > 0)
+    figs = index_figures(index_tables, cp.layout).where(F.length("ticker") > 0)
     figs = figs.withColumn("snapshot_ns", timestamp_to_ns("fetched_at"))
-    details = company_details(cp).join(members.select("ticker").distinct(), "ticker", "left_semi")
-    rows = figs.join(details, "ticker").withColumn("run_id", F.lit(run_id))
+    rows = figs.join(company_details(cp), "ticker").withColumn("run_id", F.lit(run_id))
     cols = SNAPSHOT_OUTPUT[:5] + ["index_pe_ratio"] + SNAPSHOT_OUTPUT[5:]
     return rows.select(*cols), company_rejects(cp, "snapshot")

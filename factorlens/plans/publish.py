@@ -1,28 +1,41 @@
-"""Publishing a screen run and the whole refresh.
+"""Publishing a screen run, the whole refresh, and catching up on missed ones.
 
 A screen run ranks the stored tables, shortlists, overlays analyst ratings,
 then writes a wide tab-separated report (overwritten) and appends thirteen
-columns to the screen history under a run id.  The history is partitioned by
-run id, so a run that stops part way and is started again with the same id
-ends with the same report, history and rows as one clean run.
+columns to the screen history under a run id.  Each run has its own folder in
+the history, so a run that stops part way and is started again with the same
+id ends with the same report, history and rows as one clean run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.columns import drop_empty_rows
-from ..schemas import REJECT_SCHEMA, SCREEN_HISTORY_COLUMNS, SCREEN_HISTORY_SCHEMA, SNAPSHOT_SCHEMA
+from ..schemas import MEMBERSHIP_SCHEMA, RATING_BUCKETS, REJECT_SCHEMA, SCREEN_HISTORY_COLUMNS, SNAPSHOT_SCHEMA
 from ..session import materialize
 from ..sources.pages import DEFAULT_LAYOUT, PageLayout
-from ..sources.sinks import append_run, overwrite_table, read_history, write_tsv
+from ..sources.sinks import write_tsv
+from ..store import Store
 from . import ingest, screen
 
 HISTORY_FIELDS = [n for n, _ in SCREEN_HISTORY_COLUMNS]
 
+#: rows of the analyst overlay, kept for every screen run
+RESULT_SCHEMA = T.StructType(
+    [T.StructField("run_id", T.StringType()), T.StructField("ticker", T.StringType()), T.StructField("shortlist_pos", T.IntegerType())]
+    + [T.StructField("composite_rank", T.DoubleType())]
+    + [T.StructField(name, T.IntegerType()) for _, name in RATING_BUCKETS]
+    + [T.StructField("consensus", T.StringType()), T.StructField("analyst_score", T.IntegerType())]
+    + [T.StructField(name, T.DoubleType()) for name in ("analyst_rank", "final_score", "final_rank")]
+)
+
 
 def final_rows(overlay: DataFrame, short: DataFrame) -> DataFrame:
     """Overlay rows with the screen's columns of the same tickers (the wide report)."""
@@ -47,16 +60,10 @@ def report_rows(final: DataFrame) -> DataFrame:
     return final.select(ordinal, *final.columns)
 
 
-def publish_screen(final: DataFrame, report_path: str, history_path: str, run_id: str) -> None:
+def publish_screen(final: DataFrame, store: Store, run_id: str) -> None:
     """Overwrite the report and append this run to the history (replacing a rerun)."""
-    write_tsv(report_rows(final), report_path, single_file=True)
-    append_run(history_rows(final, run_id), history_path)
-
-
-def published_history(spark: SparkSession, earlier: DataFrame, history_path: str, run_id: str) -> DataFrame:
-    """The history after publishing: earlier rows of other runs plus this run as written."""
-    written = read_history(spark, history_path, SCREEN_HISTORY_SCHEMA).where(F.col("run_id") == run_id)
-    return earlier.where(F.col("run_id") != run_id).select(*HISTORY_FIELDS).unionByName(written)
+    write_tsv(report_rows(final), store.path("screen_report"), single_file=True)
+    store.append("screen_history", history_rows(final, run_id), run_id)
 
 
 @dataclass
@@ -92,61 +99,76 @@ def ratings_rejects(losses: DataFrame) -> DataFrame:
     return losses.select(F.lit("ratings").alias("stage"), "ticker", "url", "reason")
 
 
-@dataclass
-class Refresh:
-    """What a full refresh produced: membership, statements, snapshots, the screen run and rejects."""
-
-    membership: DataFrame
-    statements: DataFrame
-    snapshots: DataFrame
-    run: ScreenRun
-    rejects: DataFrame
-
-
 def full_refresh(
+    store: Store,
     sources: DataFrame,
     pages: DataFrame,
-    stored_snapshots: DataFrame,
-    stored_statements: DataFrame,
-    paths: dict[str, str],
     snapshot_run_id: str,
     screen_run_id: str,
+    n: int = 30,
+    weights: dict[str, int] | None = None,
     layout: PageLayout = DEFAULT_LAYOUT,
-) -> Refresh:
-    """Membership, then statements and a snapshot run, then the screen.
+) -> DataFrame:
+    """Membership, then statements and a snapshot run, then the screen over what is stored by then.
+
+    Every step writes its tables and its rejects before it is marked as
+    finished, so a refresh that was stopped goes on with the first unfinished
+    step when it is started again with the same run ids, and one that is done
+    only returns its rows.  An empty membership or statement result keeps the
+    stored table, which later steps then use.
+    """
 
-    ``paths`` names the targets: membership, statements, snapshots (run
-    history), report, history (screen history) and rejects.  Company pages
-    are parsed once and shared by the statement and snapshot steps.  An empty
-    membership or statement result never replaces the stored table.
+    def step(name: str, work: Callable[[], DataFrame]) -> None:
+        """Do the work of a step and keep the rejects it returns, unless an earlier try finished it."""
+        if not store.finished(f"{screen_run_id}.{name}"):
+            rejects = work().select(*[F.col(f.name).cast(f.dataType) for f in REJECT_SCHEMA.fields])
+            store.append("rejects", rejects, f"{screen_run_id}.{name}")
+            store.finish(f"{screen_run_id}.{name}")
+
+    def company_pages() -> ingest.CompanyPages:
+        return ingest.company_pages(store.table("membership", MEMBERSHIP_SCHEMA), pages, layout, store.page_tables)
+
+    def membership() -> DataFrame:
+        tables = ingest.source_tables(sources, pages, "constituents_url", store.page_tables)
+        store.replace("membership", ingest.index_membership(tables, layout))
+        return ingest.source_rejects(sources, pages, tables, layout)
+
+    def statements() -> DataFrame:
+        rows, rejects = ingest.statement_history(company_pages())
+        store.replace("balance_history", rows)
+        return rejects
+
+    def snapshot() -> DataFrame:
+        figures = ingest.source_tables(sources, pages, "fundamentals_url", store.page_tables)
+        rows, rejects = ingest.fundamentals_snapshot(figures, company_pages(), snapshot_run_id)
+        store.append("fund_snapshots", rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields]), snapshot_run_id)
+        return rejects
+
+    def screening() -> DataFrame:
+        run = run_screen(store.history("fund_snapshots", SNAPSHOT_SCHEMA), store.table("balance_history"), pages, n, weights, layout)
+        publish_screen(run.final, store, screen_run_id)
+        store.append("screen_results", run.overlay, screen_run_id)
+        return ratings_rejects(run.losses)
+
+    for name, work in (("membership", membership), ("statements", statements), ("snapshot", snapshot), ("ratings", screening)):
+        step(name, work)
+    return store.run("screen_results", screen_run_id, RESULT_SCHEMA)
+
+
+def refresh_backfill(
+    store: Store, sources: DataFrame, pages: DataFrame, days: Sequence[str], snapshot_prefix: str = "week-", screen_prefix: str = "screen-", **options
+) -> DataFrame:
+    """Catch up on missed refreshes: one full refresh for each day, in order.
+
+    Each sees only the pages fetched before its day (00:00 UTC) and starts from
+    the tables as the refresh before left them.  Finished refreshes are not run
+    again, so a later one never changes what an earlier one saw.  Returns the
+    rows of all their screens.
     """
-    spark = sources.sparkSession
-    # the constituents pages are parsed once, for the membership and its rejects
-    listing = materialize(ingest.source_cells(sources, pages, "constituents_url"), "constituent_cells")
-    members = materialize(ingest.index_membership(sources, pages, layout, listing), "membership")
-    overwrite_table(members, paths["membership"], stage=False)
-
-    cells = materialize(ingest.company_cells(members, pages, layout), "company_cells")
-    cp = ingest.company_pages_from_cells(members, cells, pages, layout)
-
-    fresh_stmts, stmt_rejects = ingest.statement_history(cp)
-    wrote = overwrite_table(fresh_stmts, paths["statements"])
-    statements = spark.read.parquet(paths["statements"]) if wrote else stored_statements
-
-    snap_rows, snap_rejects = ingest.fundamentals_snapshot(sources, members, cp, snapshot_run_id, layout)
-    append_run(snap_rows.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields]), paths["snapshots"])
-    new_run = read_history(spark, paths["snapshots"], SNAPSHOT_SCHEMA).where(F.col("run_id") == snapshot_run_id)
-    snapshots = stored_snapshots.where(F.col("run_id") != snapshot_run_id).unionByName(new_run, allowMissingColumns=True)
-
-    run = run_screen(snapshots, statements, pages, layout=layout)
-    publish_screen(run.final, paths["report"], paths["history"], screen_run_id)
-
-    rejects = (
-        ingest.source_rejects(sources, pages, layout, listing)
-        .unionByName(stmt_rejects)
-        .unionByName(snap_rejects)
-        .unionByName(ratings_rejects(run.losses))
-    )
-    rejects = rejects.select(*[F.col(f.name).cast(f.dataType) for f in REJECT_SCHEMA.fields])
-    rejects.write.mode("overwrite").parquet(paths["rejects"])
-    return Refresh(members, statements, snapshots, run, spark.read.parquet(paths["rejects"]))
+    if list(days) != sorted(set(days)):
+        raise ValueError("days must be in order, without repeats")
+    rows = []
+    for day in days:
+        seen = pages.where(F.col("fetched_at") < F.to_timestamp(F.lit(f"{day} 00:00:00")))
+        rows.append(full_refresh(store, sources, seen, f"{snapshot_prefix}{day}", f"{screen_prefix}{day}", **options))
+    return reduce(DataFrame.unionByName, rows)

@@ -20,9 +20,9 @@ from ..functions.measures import earnings_yield, enterprise_value, legacy_text_r
 from ..functions.numbers import nans_to_nulls
 from ..operators.latest import latest_snapshot, latest_statement
 from ..operators.ranking import average_rank, average_rank_window, group_medians
-from ..operators.reshape import ratings_record, ratings_texts, table_rows
+from ..operators.reshape import ratings_record, ratings_texts
 from ..session import materialize
-from ..sources.html_cells import extract_cells
+from ..sources.html_cells import extract_tables
 from ..sources.pages import DEFAULT_LAYOUT, PageLayout, is_usable, usable_for_urls
 
 SNAPSHOT_FIELDS = ["ticker", "name", "snapshot_ns", "run_id", "sector", "market_cap", "roce"]
@@ -143,8 +143,8 @@ def sector_benchmarks(snapshots: DataFrame, statements: DataFrame, n: int = 30)
 # ---------------------------------------------------------------------------
 
 
-def shortlist_ratings_rows(short: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Ratings-table rows of the shortlisted tickers' usable ratings pages.
+def shortlist_ratings_pages(short: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Tables of the shortlisted tickers' usable ratings pages: ticker, url and tables.
 
     The shortlist is bounded by ``n``, so its URL list is broadcast and the
     crawl log is filtered before any page is parsed.
@@ -152,8 +152,7 @@ def shortlist_ratings_rows(short: DataFrame, pages: DataFrame, layout: PageLayou
     urls = short.select("ticker", layout.ratings_url(F.col("ticker")).alias("url"))
     own = pages.where(layout.is_ratings_url(F.col("url"))).join(F.broadcast(urls.select("url")), "url", "left_semi")
     usable = usable_for_urls(own, urls).join(F.broadcast(urls), "url")
-    cells = extract_cells(usable, ["ticker", "url"], spread_on="url").where(F.col("table_idx") == layout.ratings_table)
-    return table_rows(cells, ["ticker", "url"])
+    return extract_tables(usable, ["ticker", "url"], spread_on="url")
 
 
 def rate_shortlist(
@@ -199,7 +198,7 @@ def analyst_overlay(
     ``legacy`` scores with the old text-repetition rule (see
     ``rate_shortlist``).
     """
-    rows = shortlist_ratings_rows(short, pages, layout)
+    rows = shortlist_ratings_pages(short, pages, layout)
     ratings = ratings_record(rows, ["ticker"], layout.ratings_table)
     texts = ratings_texts(rows, ["ticker"], layout.ratings_table) if legacy else None
     return rate_shortlist(short, ratings, weights, texts)

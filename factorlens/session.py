@@ -57,9 +57,14 @@ def remove_work_files(spark: SparkSession) -> int:
     return removed
 
 
+def hadoop_path(spark: SparkSession, name: str):
+    """The file system that holds ``name``, and the path in it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def _delete(spark: SparkSession, folder: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = hadoop_path(spark, folder)
     return fs.exists(path) and fs.delete(path, True)
 
 

@@ -1,6 +1,8 @@
-"""Table extraction: raw HTML pages to long-form table cells.
+"""Table extraction: raw HTML pages to their tables.
 
-Every page becomes rows ``(table_idx, row_idx, col_idx, is_header, text)``.
+Every page becomes one row with all its tables: ``texts[table][row][cell]``
+and, in the same places, ``headers`` (whether the cell is a th).  ``long_cells``
+turns these into rows ``(table_idx, row_idx, col_idx, is_header, text)``.
 Tables are numbered from 0 in order of their start tags, nested tables
 included; rows are numbered within their own table; cells within their row
 (spans are not expanded).  A cell ends at the next cell, row or table
@@ -23,8 +25,8 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 # The parser runs inside Spark tasks.  Its code travels with each task (by
 # value), so executors need only PySpark and PyArrow, not this package.
@@ -157,109 +159,114 @@ class _CellParser(HTMLParser):
         return self.cells
 
 
-def parse_page(html: str | None, keep_empty: bool = False) -> tuple[list[tuple[int, int, int, bool, str]], int]:
-    """Cells of one page and its number of tables (empty tables included).
+def parse_tables(html: str | None) -> tuple[list[list[list[str]]], list[list[list[bool]]]]:
+    """Texts and header flags of every cell of a page, by table, row and cell.
 
-    With ``keep_empty`` a row without cells has one entry with column -1, and a
-    table without rows one with row and column -1.
+    Tables without rows and rows without cells keep their places.
     """
     if not html:
-        return [], 0
+        return [], []
     parser = _CellParser()
     parser.feed(html)
     cells = parser.finish()
-    if keep_empty:
-        tables = {(t, -1) for t in range(parser._n_tables)} - {(t, -1) for t, _ in parser.rows}
-        empty = (tables | set(parser.rows)) - {c[:2] for c in cells}
-        cells += [(table, row, -1, False, "") for table, row in sorted(empty)]
-    return cells, parser._n_tables
+    texts: list[list[list[str]]] = [[] for _ in range(parser._n_tables)]
+    headers: list[list[list[bool]]] = [[] for _ in range(parser._n_tables)]
+    for table, _ in parser.rows:
+        texts[table].append([])
+        headers[table].append([])
+    for table, row, _, header, text in cells:
+        texts[table][row].append(text)
+        headers[table][row].append(header)
+    return texts, headers
 
 
 def parse_cells(html: str | None) -> list[tuple[int, int, int, bool, str]]:
     """Cells of one page as ``(table_idx, row_idx, col_idx, is_header, text)``."""
-    return parse_page(html)[0]
+    return [
+        (t, r, c, header, text)
+        for t, (rows, flags) in enumerate(zip(*parse_tables(html)))
+        for r, (row, marks) in enumerate(zip(rows, flags))
+        for c, (text, header) in enumerate(zip(row, marks))
+    ]
 
 
 def count_tables(html: str | None) -> int:
-    """Number of tables on a page, counted as ``parse_cells`` counts them."""
-    return parse_page(html)[1]
+    """Number of tables on a page, empty ones included."""
+    return len(parse_tables(html)[0])
 
 
-# Cells are handed back to Spark in batches of at most this many rows, so a
-# batch of large pages never builds one huge batch in the Python worker.
-MAX_CELLS_PER_BATCH = 100_000
+# Pages are handed back to Spark in batches of at most about this many characters
+# of HTML, so a batch of large pages never builds one huge batch in the Python worker.
+MAX_CHARS_PER_BATCH = 8_000_000
 
+_TEXTS = pa.list_(pa.list_(pa.list_(pa.string())))
+_HEADERS = pa.list_(pa.list_(pa.list_(pa.bool_())))
 
-def _cells_batches(
-    batches: Iterable[pa.RecordBatch], keep: list[str], html_col: str, out_schema: pa.Schema, keep_empty: bool = False
-) -> Iterator[pa.RecordBatch]:
-    with_count = "n_tables" in out_schema.names
 
-    def empty() -> dict[str, list]:
-        return {k: [] for k in out_schema.names}
-
-    out = empty()
+def _table_batches(batches: Iterable[pa.RecordBatch], html_col: str) -> Iterator[pa.RecordBatch]:
+    """Each page's other columns with its tables in place of the HTML, which comes last."""
     for batch in batches:
-        cols = {k: batch.column(k).to_pylist() for k in keep}
-        pages = batch.column(html_col).to_pylist()
-        for i, html in enumerate(pages):
-            cells, n_tables = parse_page(html, keep_empty)
-            for table_idx, row_idx, col_idx, is_header, text in cells:
-                for k in keep:
-                    out[k].append(cols[k][i])
-                if with_count:
-                    out["n_tables"].append(n_tables)
-                out["table_idx"].append(table_idx)
-                out["row_idx"].append(row_idx)
-                out["col_idx"].append(col_idx)
-                out["is_header"].append(is_header)
-                out["text"].append(text)
-            if len(out["table_idx"]) >= MAX_CELLS_PER_BATCH:
-                yield pa.RecordBatch.from_pydict(out, schema=out_schema)
-                out = empty()
-    if out["table_idx"]:
-        yield pa.RecordBatch.from_pydict(out, schema=out_schema)
-
-
-def extract_cells(
-    pages: DataFrame,
-    keep: list[str],
-    html_col: str = "html",
-    spread: bool = True,
-    table_count: bool = False,
-    spread_on: str | None = None,
-    keep_empty: bool = False,
-) -> DataFrame:
-    """Long-form cells of every page of ``pages``.
-
-    ``keep`` names the columns carried from each page onto its cells (its
-    keys, such as fetch_id, url or ticker).  Select only what is needed before
-    calling: the optimizer cannot prune columns through the Python step.
-
-    Parsing costs CPU per page rather than per byte, so with ``spread`` the
-    pages are hash-partitioned on ``spread_on`` (default: the first key)
-    into ``factorlens.parse.partitions`` partitions (default: the shuffle
-    partition count); adaptive execution would otherwise pack a few
-    megabytes of pages into a single parsing task.  Size that setting so a
-    task parses some thousands of pages (about 1,000 pages per second).  The
-    key should be unique per page: url for one chosen fetch per url (already
-    partitioned that way, so no extra shuffle), fetch_id for every fetch, so
-    a url fetched very often is not parsed in one task.
-
-    With ``table_count`` every cell also carries ``n_tables``, its page's
-    number of tables, empty ones included.  With ``keep_empty`` rows without
-    cells and tables without rows are reported too, as ``parse_page`` does.
+        first, chars, texts, headers = 0, 0, [], []
+        kept = batch.select([n for n in batch.schema.names if n != html_col])
+        for i, html in enumerate(batch.column(html_col)):
+            page = html.as_py()
+            found = parse_tables(page)
+            texts.append(found[0])
+            headers.append(found[1])
+            chars += len(page or "")
+            if chars >= MAX_CHARS_PER_BATCH or i == batch.num_rows - 1:
+                columns = [*kept.slice(first, i + 1 - first).columns, pa.array(texts, _TEXTS), pa.array(headers, _HEADERS)]
+                yield pa.RecordBatch.from_arrays(columns, [*kept.schema.names, "texts", "headers"])
+                first, chars, texts, headers = i + 1, 0, [], []
+
+
+def spread_pages(pages: DataFrame, key: str) -> DataFrame:
+    """Pages dealt out for parsing by a hash of ``key``.
+
+    Parsing costs CPU per page rather than per byte, and adaptive execution
+    would pack a few megabytes of pages into a single parsing task.  The number
+    of tasks is the setting ``factorlens.parse.partitions`` (default: the
+    shuffle partition count); size it so a task parses some thousands of pages
+    (about 1,000 pages per second).  The key should be unique per page: url for
+    one chosen fetch per url, fetch_id for every fetch, so a url fetched very
+    often is not parsed in one task.
+    """
+    conf = pages.sparkSession.conf
+    n = int(conf.get("factorlens.parse.partitions", None) or conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(n, key)
+
+
+def parse_pages(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:
+    """The columns of ``keep`` with ``texts`` and ``headers``, the tables of every page; one row for each page.
+
+    Select only what is needed before calling: the optimizer cannot prune
+    columns through the Python step.
     """
-    if spread:
-        conf = pages.sparkSession.conf
-        n = int(conf.get("factorlens.parse.partitions", None) or conf.get("spark.sql.shuffle.partitions"))
-        pages = pages.repartition(n, spread_on or keep[0])
-    in_fields = {f.name: f for f in pages.schema.fields}
-    count_field = [T.StructField("n_tables", T.IntegerType(), False)] if table_count else []
-    schema = T.StructType([in_fields[k] for k in keep] + count_field + CELL_FIELDS)
-    arrow_schema = to_arrow_schema(schema)
+    nested = [
+        T.StructField("texts", T.ArrayType(T.ArrayType(T.ArrayType(T.StringType())))),
+        T.StructField("headers", T.ArrayType(T.ArrayType(T.ArrayType(T.BooleanType())))),
+    ]
+    schema = T.StructType([pages.schema[k] for k in keep] + nested)
 
     def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _cells_batches(batches, keep, html_col, arrow_schema, keep_empty)
+        return _table_batches(batches, html_col)
 
     return pages.select(*keep, html_col).mapInArrow(fn, schema)
+
+
+def extract_tables(pages: DataFrame, keep: list[str], html_col: str = "html", spread_on: str | None = None) -> DataFrame:
+    """``parse_pages`` with the pages dealt out by ``spread_on`` (default: the first key)."""
+    return parse_pages(spread_pages(pages, spread_on or keep[0]), keep, html_col)
+
+
+def long_cells(tables: DataFrame, keep: list[str]) -> DataFrame:
+    """One row for each cell of the pages of ``extract_tables``: ``keep``, its place, whether it is a header, and its text."""
+    rows = tables.select(*keep, F.posexplode(F.arrays_zip("texts", "headers")).alias("table_idx", "_t"))
+    rows = rows.select(*keep, "table_idx", F.posexplode(F.arrays_zip("_t.texts", "_t.headers")).alias("row_idx", "_r"))
+    cells = rows.select(*keep, "table_idx", "row_idx", F.posexplode(F.arrays_zip("_r.texts", "_r.headers")).alias("col_idx", "_c"))
+    return cells.select(*keep, "table_idx", "row_idx", "col_idx", F.col("_c.headers").alias("is_header"), F.col("_c.texts").alias("text"))
+
+
+def extract_cells(pages: DataFrame, keep: list[str], html_col: str = "html", spread_on: str | None = None) -> DataFrame:
+    """Long-form cells of every page of ``pages``; see ``extract_tables``."""
+    return long_cells(extract_tables(pages, keep, html_col, spread_on), keep)

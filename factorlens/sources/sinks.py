@@ -10,13 +10,17 @@ the caller.  Write errors are raised, never swallowed.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import hadoop_path, materialize, work_path
+
 
 def _is_empty(df: DataFrame) -> bool:
     return df.limit(1).count() == 0
@@ -32,8 +36,6 @@ def overwrite_table(df: DataFrame, path: str, skip_empty: bool = True, stage: bo
     """
     if skip_empty:
         if stage:
-            from ..session import materialize
-
             df = materialize(df, "staged")
         if _is_empty(df):
             return False
@@ -66,18 +68,18 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_tsv(df: DataFrame, path: str, single_file: bool = False, header: bool = True) -> None:
     """Overwrite a tab-separated report with a header row.
 
     Nulls become empty fields; text holding tabs, quotes or new lines is
     quoted.  ``single_file`` writes one file (use it only for bounded reports,
-    since it funnels the rows through one task).
+    since it funnels the rows through one task; see ``write_one_tsv``).
     """
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
         .option("sep", "\t")
-        .option("header", True)
+        .option("header", header)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
@@ -88,6 +90,45 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     )
 
 
+def write_one_tsv(df: DataFrame, path: str) -> None:
+    """Overwrite the file ``path`` with a tab-separated report of any size, under one header row.
+
+    The parts are written by parallel tasks and then joined by the file system,
+    which a distributed one does without moving their content.  Rows keep the
+    order of ``df``.  The file replaces an earlier one only when it is complete.
+    """
+    spark = df.sparkSession
+    jvm, parts = spark.sparkContext._jvm, work_path(spark, "report_parts")
+    write_tsv(df, parts, header=False)
+    fs, folder = hadoop_path(spark, parts)
+    files = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-") and f.getLen() > 0]
+    files.sort(key=lambda f: f.getName())
+    local = is_instance_of(spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem")
+    store = fs.getRawFileSystem() if local else fs
+    head = whole = hadoop_path(spark, f"{parts}/header.tsv")[1]
+    out = store.create(head, True)
+    out.write(bytearray(("\t".join(_tsv_field(c) for c in df.columns) + "\n").encode()))
+    out.close()
+    if local:  # joins into a new file; a distributed file system appends to the first
+        whole, files = hadoop_path(spark, f"{parts}/whole.tsv")[1], [head, *files]
+    if files:
+        sources = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(files))
+        for i, file in enumerate(files):
+            sources[i] = file
+        store.concat(whole, sources)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    target = fs.makeQualified(hadoop_path(spark, path)[1])
+    fs.mkdirs(target.getParent())
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(whole), target, options)
+
+
+def _tsv_field(text: str) -> str:
+    """A column name as the report's writer would quote it."""
+    return '"' + text.replace('"', '""') + '"' if re.search(r'["\t\n\r]', text) else text
+
+
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by ``write_tsv`` with its declared schema.
 

@@ -1,8 +1,8 @@
 """Reading the stored tables.
 
-Each stored table is one Parquet dataset under a base folder.  Readers apply
-the declared types; filters and projections written after them reach the
-Parquet scan.
+Each stored table is one Parquet dataset under a base folder, or a table of a
+database when the base is a ``jdbc:`` address.  Readers apply the declared
+types; filters and projections written after them reach the scan.
 """
 
 from __future__ import annotations
@@ -19,9 +19,43 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+#: columns by whose range a database table is read in parallel
+RANGE_COLUMNS = {
+    "fund_snapshots": "snapshot_ns",
+    "screen_history": "snapshot_ns",
+    "balance_history": "fiscal_year",
+    "fetched_pages": "fetch_id",
+}
+
+
+def is_database(base: str) -> bool:
+    """True when the tables lie in a database rather than a folder."""
+    return base.startswith("jdbc:")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A whole stored table."""
-    return spark.read.parquet(table_path(base, name))
+    """A whole stored table.
+
+    From a database, the growing tables are read by as many range queries as
+    there are shuffle partitions, between the column's least and greatest value.
+    """
+    if not is_database(base):
+        return spark.read.parquet(table_path(base, name))
+    whole = read_jdbc(spark, base, name)
+    column = next((c for c in whole.columns if c.lower() == RANGE_COLUMNS.get(name)), None)
+    if column is None:
+        return _lower_case(whole)
+    quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(base).quoteIdentifier(column)
+    least, greatest = read_jdbc(spark, base, f"(select min({quoted}) a, max({quoted}) b from {name}) bounds").first()
+    if least is None:
+        return _lower_case(whole)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _lower_case(read_jdbc(spark, base, name, None, column, least, greatest + 1, n))
+
+
+def _lower_case(df: DataFrame) -> DataFrame:
+    """Column names in lower case, whatever the database makes of them."""
+    return df.toDF(*[c.lower() for c in df.columns])
 
 
 def read_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -1,2 +1,2 @@
--- Snapshot history with run_id first (the index P/E text is not part of the declared history).
-SELECT run_id, * EXCLUDE (run_id, index_pe_ratio) FROM fund_snapshots
+-- Snapshot history with run_id first.
+SELECT run_id, * EXCLUDE (run_id) FROM fund_snapshots

@@ -1,2 +1,2 @@
--- Distinct snapshot rows (the index P/E text is not part of the declared history).
-SELECT DISTINCT * EXCLUDE (index_pe_ratio) FROM fund_snapshots
+-- Distinct snapshot rows.
+SELECT DISTINCT * FROM fund_snapshots

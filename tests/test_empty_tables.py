@@ -59,8 +59,21 @@ def test_stacked_statements_keep_odd_labels_and_texts(spark, tmp_path):
     schema = "fetch_id bigint, url string, fetched_at timestamp_ntz, http_status int, fetch_error string, html string"
     spark.createDataFrame(pages, schema).write.parquet(f"{tmp_path}/fetched_pages.parquet")
     got = jobs.union_drifting_schemas(spark, str(tmp_path))
-    assert got.columns == ["ticker", "period_idx", "fiscal_year", "ticker_item", "auditor", "turnover", "unnamed"]
+    assert got.columns == ["ticker", "period_idx", "fiscal_year", "ticker_2", "auditor", "turnover", "unnamed"]
     assert {tuple(r) for r in got.collect()} == {
         ("A", 0, 2020, "AA", "Smith LLP", 1000.0, None), ("A", 1, 2019, "AB", None, 2.0, None),
         ("B", 0, 2020, None, None, 3.0, 5.0), ("B", 1, 2019, None, None, None, 6.0),
     }
+
+
+def test_labels_that_look_alike_keep_their_values(spark, tmp_path):
+    """Labels made up for the test: two that differ in a sign, two in another script, two of signs alone."""
+    labels = ["Total assets", "Total-assets", "資産", "負債", "*", "**"]
+    rows = "".join(f"<tr><td>{label}<td>{i}" for i, label in enumerate(labels))
+    html = "<table></table>" * jobs.L.statement_table + f"<table><tr><td><td>2020{rows}</table>"
+    page = (1, "https://quotes.example.net/fundamentals/?epic=A", datetime.datetime(2024, 1, 1), 200, None, html)
+    schema = "fetch_id bigint, url string, fetched_at timestamp_ntz, http_status int, fetch_error string, html string"
+    spark.createDataFrame([page], schema).write.parquet(f"{tmp_path}/fetched_pages.parquet")
+    (row,) = jobs.union_drifting_schemas(spark, str(tmp_path)).collect()
+    want = {"total_assets": 0, "total_assets_2": 1, "資産": 2, "負債": 3, "unnamed": 4, "unnamed_2": 5}
+    assert row.asDict() == {"ticker": "A", "period_idx": 0, "fiscal_year": 2020, **want}

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import html
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factorlens.sources.html_cells import count_tables, parse_cells
+import factorlens.sources.html_cells as hc
+from factorlens.sources.html_cells import count_tables, extract_cells, parse_cells, parse_tables
 
 
 def cells(html):
@@ -65,11 +67,9 @@ def test_cell_without_row_opens_one_and_empty_pages():
     assert count_tables("<p>no tables</p>") == 0
 
 
-def test_empty_tables_still_count():
-    from factorlens.sources.html_cells import parse_page
-
-    cells, n = parse_page("<table><tr><td>a</td></tr></table><table></table><table><tr></tr></table>")
-    assert n == 3 and cells == [(0, 0, 0, False, "a")]
+def test_empty_tables_and_rows_keep_their_places():
+    texts, headers = parse_tables("<table><tr><th>a</table><table></table><table><tr></tr><tr><td>b<td>c</table>")
+    assert texts == [[["a"]], [], [[], ["b", "c"]]] and headers == [[[True]], [], [[], [False, False]]]
 
 
 text = st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), max_size=12)
@@ -97,8 +97,6 @@ def test_rendered_table_extracts_back(rows, close_cells, with_header):
 
 
 def test_parse_partitions_follow_the_setting(spark):
-    from factorlens.sources.html_cells import extract_cells
-
     pages = spark.createDataFrame([(i, f"<table><tr><td>{i}</td></tr></table>") for i in range(40)], "url long, html string")
     spark.conf.set("factorlens.parse.partitions", "5")
     try:
@@ -109,12 +107,10 @@ def test_parse_partitions_follow_the_setting(spark):
         spark.conf.unset("factorlens.parse.partitions")
 
 
-def test_cells_come_back_in_bounded_batches(spark, monkeypatch):
-    import factorlens.sources.html_cells as hc
-
-    monkeypatch.setattr(hc, "MAX_CELLS_PER_BATCH", 7)
-    schema = hc.to_arrow_schema(hc.T.StructType([hc.T.StructField("url", hc.T.LongType())] + hc.CELL_FIELDS))
-    page = "<table>" + "".join(f"<tr><td>{i}</td><td>x</td></tr>" for i in range(5)) + "</table>"
-    batch = hc.pa.RecordBatch.from_pydict({"url": [1, 2, 3], "html": [page, page, None]})
-    out = list(hc._cells_batches([batch], ["url"], "html", schema))
-    assert sum(b.num_rows for b in out) == 20 and max(b.num_rows for b in out) <= 10
+def test_pages_come_back_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(hc, "MAX_CHARS_PER_BATCH", 100)
+    page = "<table>" + "<tr><td>x</td></tr>" * 5 + "</table>"
+    batch = pa.RecordBatch.from_pydict({"url": [1, 2, 3, 4], "html": [page, None, page, "<p>"]})
+    out = list(hc._table_batches([batch], "html"))
+    assert [b.column("url").to_pylist() for b in out] == [[1], [2, 3], [4]]
+    assert [t for b in out for t in b.column("texts").to_pylist()] == [[[["x"]] * 5], [], [[["x"]] * 5], []]

@@ -477,7 +477,7 @@ def test_table_scan(spark, sample):
     rows = pq.read_table(f"{base}/fund_snapshots.parquet").to_pylist()
     exp = []
     for r in rows:
-        r = {k: (None if isinstance(v, float) and v != v else v) for k, v in r.items() if k != "index_pe_ratio"}
+        r = {k: (None if isinstance(v, float) and v != v else v) for k, v in r.items()}
         r["snapshot_ts"] = pd.Timestamp(r.pop("snapshot_ns") // 1000, unit="us").to_pydatetime()
         exp.append(r)
     df = jobs.table_scan(spark, base)
@@ -539,12 +539,13 @@ def test_every_member_is_kept_or_rejected(spark, sample):
     from factorlens.plans import ingest
 
     cp = ingest.company_pages(members, pages)
+    figures = ingest.source_tables(jobs.read_sources(spark, base), pages, "fundamentals_url")
     stmts, rejects = ingest.statement_history(cp)
     kept = {r["ticker"] for r in stmts.select("ticker").distinct().collect()}
     rejected = {r["ticker"] for r in rejects.collect()}
     everyone = {r["ticker"] for r in members.collect()}
     assert kept | rejected == everyone and not kept & rejected
-    snap, snap_rejects = ingest.fundamentals_snapshot(jobs.read_sources(spark, base), members, cp, "r")
+    snap, snap_rejects = ingest.fundamentals_snapshot(figures, cp, "r")
     detailed = {r["ticker"] for r in ingest.company_details(cp).collect()} & everyone
     assert detailed | {r["ticker"] for r in snap_rejects.collect()} == everyone
 

@@ -43,9 +43,17 @@ def test_screen_has_no_python_and_prunes_columns(spark, sf001):
 
 def test_ratings_pages_filtered_before_parsing(spark, sf001):
     short = jobs._shortlist(spark, sf001)
-    rows = screen.shortlist_ratings_rows(short, jobs.read_pages(spark, sf001))
+    rows = screen.shortlist_ratings_pages(short, jobs.read_pages(spark, sf001))
     plan = _plan(rows)
     parse_at = plan.find("MapInArrow")
     assert parse_at >= 0
     # the shortlist's URL list is joined to the crawl log below the parsing step
     assert "LeftSemi" in plan[parse_at:]
+
+
+def test_page_records_parse_each_page_once_and_group_nothing(spark, sf001):
+    for job in (jobs.promote_header, jobs.statement_transpose, jobs.join_profile_blocks, jobs.kv_to_record):
+        plan = _plan(job(spark, sf001))
+        assert len(re.findall(r"^[ +*:()\d-]*MapInArrow", plan, re.M)) == 1, job.__name__
+        below = plan[plan.find("MapInArrow"):]
+        assert "Aggregate" not in plan[: -len(below)], job.__name__

@@ -14,7 +14,8 @@ from factorlens import jobs
 from factorlens.plans import publish
 from factorlens.schemas import SCREEN_HISTORY_SCHEMA, SNAPSHOT_SCHEMA
 from factorlens.session import work_path
-from factorlens.sources.sinks import append_run, overwrite_table, read_history, read_tsv, write_tsv
+from factorlens.sources.sinks import append_run, overwrite_table, read_history, read_tsv, write_one_tsv, write_tsv
+from factorlens.store import Store
 from factorlens.streaming.snapshot_latest import run_latest_snapshot
 
 from .conftest import data_dir
@@ -80,6 +81,17 @@ def test_sink_jobs_equal_their_statements(spark, sf001):
     assert keys == sorted(keys)
 
 
+def test_a_large_report_is_one_file_written_by_many_tasks(spark, tmp_path):
+    path = str(tmp_path / "reports" / "all.tsv")
+    for n in (5000, 3000, 0):  # each replaces the one before
+        rows = spark.range(n).selectExpr("cast(id as int) as ``", "if(id % 7 = 0, null, concat('a\\tb \\\"', id, '\\n')) `a\tname`".replace("\t", " "))
+        write_one_tsv(rows.repartitionByRange(6, ""), path)
+        assert os.path.isfile(path) and os.listdir(os.path.dirname(path)).count("all.tsv") == 1
+        with open(path, newline="") as lines:
+            assert next(lines) == "\ta name\n"
+        assert read_tsv(spark, path, rows.schema).collect() == rows.collect()
+
+
 def test_publish_twice_gives_the_same_history(spark, sf001):
     first = rows_of(jobs.publish_screen(spark, sf001))
     assert first == rows_of(jobs.publish_screen(spark, sf001))
@@ -94,12 +106,11 @@ def test_report_and_history_of_a_screen_run(spark, sf001):
     stmts = spark.read.parquet(os.path.join(sf001, "balance_history.parquet"))
     pages = spark.read.parquet(os.path.join(sf001, "fetched_pages.parquet"))
     run = publish.run_screen(snaps, stmts, pages)
-    report, history = work_path(spark, "r"), work_path(spark, "h")
-    publish.publish_screen(run.final, report, history, "r1")
-    publish.publish_screen(run.final, report, history, "r1")
-    written = read_history(spark, history, SCREEN_HISTORY_SCHEMA)
-    assert written.count() == run.overlay.count()
-    lines = spark.read.text(report).collect()
+    store = Store(spark, sf001)
+    publish.publish_screen(run.final, store, "r1")
+    publish.publish_screen(run.final, store, "r1")
+    assert store.run("screen_history", "r1", SCREEN_HISTORY_SCHEMA).count() == run.overlay.count()
+    lines = spark.read.text(store.path("screen_report")).collect()
     header = next(csv.reader([lines[0]["value"]], delimiter="\t"))
     assert header[0] == "" and "final_rank" in header and "value_rank" in header
     assert len(lines) == run.overlay.count() + 1
@@ -228,37 +239,6 @@ def test_remove_work_files_deletes_only_what_it_made(spark, tmp_path):
     assert remove_work_files(spark) == 0
 
 
-def test_full_refresh_twice_with_the_same_targets_gives_the_same_tables(spark):
-    from factorlens.sources.tables import read_pages, read_sources
-
-    base = data_dir("sf0.001")
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    paths = {k: work_path(spark, k) for k in ("membership", "statements", "snapshots", "report", "history", "rejects")}
-    args = (
-        read_sources(spark, base),
-        read_pages(spark, base),
-        spark.read.parquet(os.path.join(base, "fund_snapshots.parquet")),
-        spark.read.parquet(os.path.join(base, "balance_history.parquet")),
-        paths,
-        "run-a",
-        "screen-a",
-    )
-
-    def tables():
-        out = {}
-        for k in ("membership", "statements", "snapshots", "history", "rejects"):
-            out[k] = rows_of(spark.read.parquet(paths[k]))
-        out["report"] = sorted(r["value"] for r in spark.read.text(paths["report"]).collect())
-        return out
-
-    first = publish.full_refresh(*args)
-    once = tables()
-    overlay_once = rows_of(first.run.overlay)
-    second = publish.full_refresh(*args)
-    assert tables() == once
-    assert rows_of(second.run.overlay) == overlay_once
-
-
 def test_stream_restarted_after_more_files_arrive(spark, tmp_path):
     """Stop after part of the input, add the rest, restart from saved progress."""
     table = pq.read_table(os.path.join(data_dir("sf0.01"), "fund_snapshots.parquet"))

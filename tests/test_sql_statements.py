@@ -28,3 +28,12 @@ def test_job_equals_statement(spark, name, folder):
     base = data_dir(folder)
     job = JOB_FOR.get(name) or getattr(jobs, name)
     assert rows_of(job(spark, base)) == duck_rows(duck(base), load(name))
+
+
+def test_whole_snapshot_rows_keep_every_stored_column(spark, sf0001):
+    """Jobs that return snapshots as stored leave no column out."""
+    stored = spark.read.parquet(f"{sf0001}/fund_snapshots.parquet").columns
+    assert jobs.move_column_first(spark, sf0001).columns == ["run_id", *[c for c in stored if c != "run_id"]]
+    assert jobs.table_scan(spark, sf0001).columns == ["snapshot_ts" if c == "snapshot_ns" else c for c in stored]
+    for job in (jobs.last_per_key, jobs.snapshot_dedup_reruns, jobs.snapshot_stream_latest):
+        assert job(spark, sf0001).columns == stored
