@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import default_buckets, materialize
 
 #: 2**12 registers: a standard error of about 1.6 %
 REGISTERS, ERROR = 12, 0.016
@@ -26,16 +26,33 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))
 
 
+def with_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``line`` is in ``wanted`` (line, n), a written table with the number of rows of each.
+
+    The most frequent lines, four for each task, are looked up where the rows
+    are; any other line has at most a quarter of a task's even share of rows,
+    so no task gathers the rows of a common line.
+    """
+    most = wanted.orderBy(F.col("n").desc(), "line").limit(4 * default_buckets(rows.sparkSession))
+    rest = wanted.join(F.broadcast(most), "line", "left_anti").select(F.col("line").alias("_dealt"), F.lit(True).alias("_rest"))
+    found = rows.join(F.broadcast(most.select("line", F.lit(True).alias("_most"))), "line", "left")
+    dealt = F.when(F.col("_most"), F.xxhash64(*rows.columns)).otherwise(F.col("line"))
+    found = found.withColumn("_dealt", dealt).join(rest, "_dealt", "left")
+    return found.where("_most or _rest").select(*rows.columns)
+
+
 def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
-    """``line`` keys, from rows (line, site), that occur on ``least_sites`` distinct sites or more."""
+    """``line`` keys, from rows (line, site), that occur on ``least_sites`` distinct sites or more, and ``n``, their rows."""
     # six standard errors each way, and one site where that is less
     margin = max(1.0, 6 * ERROR * least_sites)
-    spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS))).alias("sites"))
-    spread = spread.where(F.col("sites") >= least_sites - margin)
-    sure = spread.where(F.col("sites") > least_sites + margin).select("line")
-    near = spread.where(F.col("sites") <= least_sites + margin).select("line")
-    counted = lines.join(near, "line", "left_semi").distinct().groupBy("line").agg(F.count("site").alias("sites"))
-    return sure.unionByName(counted.where(F.col("sites") >= least_sites).select("line"))
+    spread = lines.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS))).alias("sites"), F.count(F.lit(1)).alias("n")
+    )
+    spread = materialize(spread.where(F.col("sites") >= least_sites - margin), "spread")
+    sure = spread.where(F.col("sites") > least_sites + margin).select("line", "n")
+    near = spread.where(F.col("sites") <= least_sites + margin).select("line", "n")
+    counted = with_lines(lines, near).distinct().groupBy("line").agg(F.count("site").alias("sites"))
+    return sure.unionByName(near.join(counted.where(F.col("sites") >= least_sites), "line", "left_semi"))
 
 
 def drop_boilerplate(
@@ -46,13 +63,13 @@ def drop_boilerplate(
     Lines are compared without white space at their ends; blank lines always
     stay, as do a text's other lines, in order.  A null text stays null, with
     no lines; a null site counts as no site.  Rows that repeat an id each keep
-    their own text.
+    their own text.  An empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(site_col).cast("string").alias("site"))
     lines = rows.select("site", F.explode(_lines("_text")).alias("_line")).where(F.col("_line").rlike(r"[^\x20\x09-\x0D]"))
     common = widespread_lines(lines.select(_line_key(F.col("_line")).alias("line"), "site"), least_sites)
     common = materialize(common, "lines")
-    hit = lines_with_ids(rows).join(common, "line", "left_semi").groupBy("_id").agg(F.collect_set("line").alias("_common"))
+    hit = with_lines(lines_with_ids(rows), common).groupBy("_id").agg(F.collect_set("line").alias("_common"))
     joined = rows.join(hit.withColumnRenamed("_id", "_hit"), F.col("_id").eqNullSafe(F.col("_hit")), "left")
     kept = F.filter(_lines("_text"), lambda x: ~F.coalesce(F.array_contains("_common", _line_key(x)), F.lit(False)))
     n = F.when(F.col("_text").isNull(), 0).otherwise(F.size(_lines("_text")))

@@ -9,7 +9,6 @@ matrix, the rows are exchanged, and each shard is put in random order again.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,6 +18,8 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .numbering import random_key, random_positions
 
+#: blocks of even the smallest table, so that a few tasks share it
+LEAST_BLOCKS = 64
 
 def communication_matrix(block_sizes: Sequence[int], shards: int, seed: int) -> np.ndarray:
     """How many rows of each block go to each shard; shard sizes are at most one apart."""
@@ -38,45 +39,53 @@ def communication_matrix(block_sizes: Sequence[int], shards: int, seed: int) ->
 
 
 def _hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int) -> int:
-    """Good ones among ``taken`` drawn from good + bad.
+    """Good ones among ``taken`` drawn from good + bad, by rejection from the binomial law, at any size.
 
-    The sampler takes up to a billion on a side; beyond that the normal form
-    of the same law is drawn, held to the possible range, so sums stay exact.
+    If every item is taken with the same chance, the numbers of good and bad
+    ones are binomial, and given their sum the good ones follow the law wanted
+    here.  So the good ones are drawn first and kept as often as the bad ones
+    would then come to the right sum, relative to their most likely number.
     """
-    if taken == 0 or good == 0:
-        return 0
-    if bad == 0:
-        return taken
-    if max(good, bad) < 1_000_000_000:
-        return int(draw.hypergeometric(good, bad, taken))
+    if good > bad:
+        return taken - _hypergeometric(draw, bad, good, taken)
     total = good + bad
-    mean = taken * good / total
-    spread = (mean * (bad / total) * ((total - taken) / (total - 1))) ** 0.5
-    return int(min(max(round(draw.normal(mean, spread)), max(0, taken - bad)), min(good, taken)))
+    if taken == 0 or good == 0 or taken == total:
+        return min(good, taken)
+    chance, odds = taken / total, taken / (total - taken)
+    likely = min(bad, (bad + 1) * taken // total)
+    while True:
+        found = int(draw.binomial(good, chance))
+        other = taken - found
+        if 0 <= other <= bad:
+            steps = np.arange(min(other, likely) + 1, max(other, likely) + 1, dtype=np.float64)
+            change = float(np.log((bad - steps + 1) / steps * odds).sum())
+            if np.log(draw.random()) <= (change if other > likely else -change):
+                return found
 
 
-def shuffle_into_shards(df: DataFrame, keys: Sequence[str], shards: int, seed: int = 7, blocks: int = 256) -> DataFrame:
+def shuffle_into_shards(df: DataFrame, keys: Sequence[str], shards: int, seed: int = 7, rows_in_task: int = 1_000_000) -> DataFrame:
     """``df`` with ``shard`` (0 to shards - 1) and ``slot``, the row's place in its shard, from 0 without gaps.
 
     ``keys`` tell rows apart and may be null; rows equal in all keys are put
     next to each other before the exchange.  Columns already named ``shard`` or
     ``slot`` are replaced.  Select narrow columns before calling and join wide
-    ones afterwards.  ``blocks`` bounds the rows sorted in one task to a
-    ``blocks``-th of all; the matrix has blocks x shards numbers.  An empty
-    table gives an empty result.
+    ones afterwards.  There are as many blocks as keep the rows sorted in one
+    task at about ``rows_in_task``; the matrix has a number for each block and
+    shard.  An empty table gives an empty result.
     """
     keys = list(keys)
+    blocks = -(-df.count() // rows_in_task) + LEAST_BLOCKS
     rows = df.drop("shard", "slot").withColumn("_block", (random_key(seed, keys) % blocks).cast("int"))
     rows = materialize(rows, "blocks")
     sizes = dict(rows.groupBy("_block").count().collect())  # one number for each block
     matrix = communication_matrix([sizes.get(b, 0) for b in range(blocks)], shards, seed)
-    bounds = F.from_json(F.lit(json.dumps(np.cumsum(matrix, axis=1).tolist())), "array<array<bigint>>")
+    ends = df.sparkSession.createDataFrame(list(enumerate(np.cumsum(matrix, axis=1).tolist())), "_block int, _ends array<bigint>")
     local = Window.partitionBy("_block").orderBy(random_key(seed + 1, keys), *keys)
     cut = (
         rows.withColumn("_row", F.row_number().over(local))
-        .withColumn("_ends", bounds[F.col("_block")])
+        .join(F.broadcast(ends), "_block")
         .withColumn("shard", F.size(F.filter("_ends", lambda end: end < F.col("_row"))))
         .drop("_block", "_row", "_ends")
     )
-    return random_positions(cut, "shard", keys, "slot", seed + 2)
+    return random_positions(cut, "shard", keys, "slot", seed + 2, pieces=-(-blocks // shards) + 1)
 

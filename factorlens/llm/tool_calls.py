@@ -13,15 +13,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.ranking import start_positions
 from ..session import materialize, release
 
 #: what a JSON value's kind is called in a schema
 KINDS = {"BIGINT": "integer", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
+def _plain_number(token: Column) -> Column:
+    """A number as JSON text that depends on its value alone; text that is no number stays."""
+    value = token.try_cast("double")
+    whole = F.when(value == F.rint(value), token.try_cast("decimal(38,0)").cast("string"))
+    return F.coalesce(whole, F.replace(value.cast("string"), F.lit(".0E"), F.lit("E")), token)
+
+
+def _plain_numbers(json: Column) -> Column:
+    """JSON text, as ``to_json`` writes it, in which equal numbers look alike: 1e2 and 100.0 are 100."""
+    # escapes out of the way, every second piece between quotes is a string
+    hidden = F.replace(F.replace(json, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    tokens = F.lit(r"-?[0-9][0-9.eE+-]*|[^0-9-]+")
+
+    def outside(piece: Column) -> Column:
+        return F.array_join(F.transform(F.regexp_extract_all(piece, tokens, F.lit(0)), _plain_number), "")
+
+    pieces = F.transform(F.split(hidden, '"'), lambda piece, i: F.when(i % 2 == 0, outside(piece)).otherwise(piece))
+    return F.replace(F.replace(F.array_join(pieces, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+
+
 def canonical_json(text: str | Column) -> Column:
-    """JSON text with sorted keys, no spaces and plain numbers; null where the text is not JSON."""
-    return F.to_json(F.try_parse_json(text))
+    """JSON text with sorted keys, no spaces and equal numbers alike; null where the text is not JSON."""
+    return _plain_numbers(F.to_json(F.try_parse_json(text)))
 
 
 def _kind(value: Column) -> Column:
@@ -88,6 +109,7 @@ def argument_faults(calls: DataFrame, tools: DataFrame) -> DataFrame:
     ``tools`` has name and params, an array of (name, kind, required).  An
     unknown tool, arguments that are no JSON object, missing and unknown
     names and wrong kinds are faults; a whole number also fits ``number``.
+    What lies inside objects and arrays is not checked.
     """
     schema = tools.groupBy(F.col("name").alias("_tool")).agg(F.first("params").alias("_params"))
     joined = calls.join(schema, F.col("name") == F.col("_tool"), "left")
@@ -114,15 +136,18 @@ def argument_faults(calls: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call and result, in the order (conv, depth, turn, id): the linked exchange.
+    """One row per call and result: the linked exchange, and its ``place`` in its conversation.
 
     ``calls``: conv, turn, id, name, arguments (JSON text), needs (array of
-    ids); ``results``: conv, id, content.  Returns conv, turn, id, depth,
+    ids); ``results``: conv, id, content.  Places count from 0 by depth, turn
+    and id, so every call comes after those it needs; calls in circles and
+    results without a call come last.  Returns conv, place, turn, id, depth,
     ``status`` (``linked``, ``unanswered``, ``orphan`` for a result without a
     call, or ``circular``), ``faults`` and ``line``, the exchange as canonical
     JSON.  A null id or
     conversation links to nothing.  A repeated call or result is linked
-    once; different results for one id give a row each.
+    once; different results for one id give a row each.  Without calls and
+    results there are no rows.
     """
     asked = calls.select("conv", "turn", "id", "name", "arguments", F.coalesce("needs", F.array().cast("array<string>")).alias("needs"))
     checked = argument_faults(call_depths(asked.distinct()), tools)
@@ -136,6 +161,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     )
     arguments = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
     line = F.struct(arguments.alias("arguments"), "id", "name", F.col("content").alias("result"))
-    return both.select(
-        "conv", "turn", "id", "depth", status.alias("status"), F.coalesce("faults", F.array().cast("array<string>")).alias("faults"), F.to_json(line).alias("line")
+    linked = both.select(
+        "conv",
+        "turn",
+        "id",
+        "depth",
+        status.alias("status"),
+        F.coalesce("faults", F.array().cast("array<string>")).alias("faults"),
+        _plain_numbers(F.to_json(line)).alias("line"),
+        F.to_json(F.struct("conv")).alias("_conv"),  # a null does not join
     )
+    order = [F.col("depth").asc_nulls_last(), F.col("turn").asc_nulls_last(), F.col("id").asc_nulls_last(), F.col("line").asc()]
+    placed = start_positions(linked, order, by=["_conv"])
+    return placed.select("conv", F.col("_start").cast("bigint").alias("place"), "turn", "id", "depth", "status", "faults", "line")

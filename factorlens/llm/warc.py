@@ -13,6 +13,7 @@ import hashlib
 import struct
 import sys
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -64,7 +65,7 @@ def _name(page: int | None) -> str:
     return f"<urn:page:{'none' if page is None else page}>"
 
 
-def _record(page: int | None, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page: int | None, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     kind = "response" if refers_to is None else "revisit"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
@@ -72,6 +73,7 @@ def _record(page: int | None, url: str, payload: bytes, digest: str, refers_to:
         "WARC/1.1",
         f"WARC-Type: {kind}",
         f"WARC-Record-ID: {_name(page)}",
+        f"WARC-Date: {date}",
         f"WARC-Target-URI: {' '.join(url.split())}",
         f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
         "Content-Type: application/http;msgtype=response",
@@ -90,24 +92,26 @@ def _dictionary(sample: list[bytes]) -> zstandard.ZstdCompressionDict | None:
         return None
 
 
-def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", html_col: str = "html", archives: int | None = None) -> DataFrame:
-    """Write one record for each page and return the table of files.
+def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", html_col: str = "html", archives: int | None = None, at: datetime | None = None) -> DataFrame:
+    """Write one record for each page and return the table of files; all records are dated ``at`` (default: now).
 
     Each task writes a file; give ``archives`` to set their number, at the
     price of moving all payloads once more.
 
     A null payload is written as an empty one.  Rows that repeat an id keep a
     record each; of equal payloads the largest id is the response, and with it
-    every row that has this id.  Rows with a null id are all responses.
+    every row that has this id.  Rows with a null id are all responses.  An empty
+    table gives no archives.
     """
     rows = mark_revisits(pages, id_col, html_col)
     rows = rows.repartition(archives, "_id") if archives else rows
+    date = (at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[bytes]:
             for batch in batches:
                 for page, url, html, digest, refers_to in zip(*batch.columns, strict=True):
-                    yield _record(page.as_py(), url.as_py(), html.as_py().encode(), digest.as_py(), refers_to.as_py())
+                    yield _record(page.as_py(), url.as_py(), html.as_py().encode(), digest.as_py(), refers_to.as_py(), date)
 
         source, sample, size = records(), [], 0
         for record in source:

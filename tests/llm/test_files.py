@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import os
 import random
 import zlib
@@ -79,7 +80,7 @@ def test_archives(spark):
         assert (r.payload_bytes, r.payload_digest) == (len(body), hashlib.sha1(body).hexdigest())
         assert (r.record_type, r.refers_to, r.html) == (("revisit", last, None) if revisit else ("response", None, text or ""))
     headers, _ = next(archived_records(files[0].name))
-    assert headers["WARC-Type"] in ("response", "revisit")
+    assert headers["WARC-Type"] in ("response", "revisit") and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", headers["WARC-Date"])
 
 
 def test_archives_of_nothing_and_of_null_ids(spark):

@@ -11,7 +11,7 @@ import pytest
 
 from factorlens.llm.line_spread import drop_boilerplate
 from factorlens.llm.phrase_index import build_index, contamination, drop_contaminated, near_matches
-from factorlens.llm.tool_calls import call_depths, link_tool_calls
+from factorlens.llm.tool_calls import call_depths, canonical_json, link_tool_calls
 
 
 def test_lines_on_many_sites_go(spark):
@@ -116,6 +116,28 @@ def test_tool_calls(spark):
     assert all(json.loads(x) for x in lines.values())
 
 
+def test_exchanges_are_numbered_after_what_they_need(spark):
+    calls = [(1, 5 - i, f"c{i}", "t", "{}", [f"c{i - 1}"]) for i in range(5)] + [(None, 1, "x", "t", "{}", []), (None, 2, "y", "t", "{}", [])]
+    none = spark.createDataFrame([], "conv int, id string, content string")
+    tools = spark.createDataFrame([], "name string, params array<struct<name string, kind string, required boolean>>")
+    frame = spark.createDataFrame(calls, "conv int, turn int, id string, name string, arguments string, needs array<string>")
+    got = link_tool_calls(frame, none, tools).collect()
+    assert {(r.conv, r.id): r.place for r in got} == {(1, f"c{i}"): i for i in range(5)} | {(None, "x"): 0, (None, "y"): 1}
+    assert link_tool_calls(frame.limit(0), none, tools).collect() == []
+
+
+def test_equal_numbers_give_equal_json(spark):
+    same = [["1e2", "100", "100.0", "1.0E+2"], ["0.1e-9", "1e-10", "0.0000000001"], ["2.50", "2.5"], ["-0.0", "0", "-0"], ["12345678", "1.2345678e7"]]
+    rows = [(i, f'{{"b": [{n}, "x:{n}, \\\\"], "a\\"1.0": {n}}}') for i, group in enumerate(same) for n in group]
+    rows += [(9, '{"id": 12345678901234567890, "s": "' + "1.0\\n" * 40_000 + '"}'), (10, "{"), (11, None)]
+    got = spark.createDataFrame(rows, "i int, text string").select("i", "text", canonical_json("text").alias("json")).collect()
+    plain = ["100", "1E-10", "2.5", "0", "12345678"]
+    for r in got[:-3]:
+        want = json.loads(r.text)
+        assert json.loads(r.json) == want and r.json.startswith('{"a\\"1.0":' + plain[r.i] + ',"b":[' + plain[r.i] + ',"x:'), r
+    assert got[-3].json.startswith('{"id":12345678901234567890,"s":"1.0\\n1.0') and [r.json for r in got[-2:]] == [None, None]
+
+
 def test_depths_equal_a_plain_walk(spark):
     """Random needs, long chains, circles and calls that wait for circles."""
     draw = random.Random(5)

@@ -10,13 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from factorlens.llm.mixing import in_mixed_order, mix_sources, schedule
-from factorlens.llm.sharding import communication_matrix, shuffle_into_shards
+from factorlens.llm.sharding import _hypergeometric, communication_matrix, shuffle_into_shards
 
 
 @pytest.mark.parametrize("n", [0, 1, 39, 1003])
 def test_sizes_and_slots(spark, n):
     df = spark.range(n).selectExpr("if(id % 10 = 3, null, id) k", "id % 3 v", "'x' shard")
-    rows = shuffle_into_shards(df, ["k", "v"], 40, blocks=16).collect()
+    rows = shuffle_into_shards(df, ["k", "v"], 40, rows_in_task=50).collect()
     assert Counter((r.k, r.v) for r in rows) == Counter((r.k, r.v) for r in df.collect())
     sizes = Counter(r.shard for r in rows)
     assert all(sizes.get(s, 0) in (n // 40, -(-n // 40)) for s in range(40))
@@ -26,7 +26,7 @@ def test_sizes_and_slots(spark, n):
 def test_every_row_reaches_every_shard_and_slot_alike(spark):
     hits, first = np.zeros((12, 3)), Counter()
     for seed in range(60):
-        rows = shuffle_into_shards(spark.range(12), ["id"], 3, seed=10 * seed, blocks=2).collect()
+        rows = shuffle_into_shards(spark.range(12), ["id"], 3, seed=10 * seed).collect()
         for r in rows:
             hits[r.id, r.shard] += 1
             first[r.id] += r.slot == 0
@@ -78,3 +78,18 @@ def test_mixture_keeps_every_row(spark):
     order = sorted(rows, key=lambda r: (r.slot, r.place))
     assert [r.doc_id for r in mixed.collect()] == [r.doc_id for r in order]
     assert in_mixed_order(df.limit(0)).collect() == []
+
+
+def test_draws_follow_the_law_at_any_size():
+    draw = np.random.default_rng(4)
+    for good, bad, taken in ((7, 9, 5), (30, 12, 20), (1_000_000_000, 39_000_000_000, 1_000_000), (30_000_000_000, 10_000_000_000, 2_000_000)):
+        total, n = good + bad, 3000
+        found = np.array([_hypergeometric(draw, good, bad, taken) for _ in range(n)])
+        mean = taken * good / total
+        variance = mean * (bad / total) * (total - taken) / (total - 1)
+        assert abs(found.mean() - mean) < 5 * (variance / n) ** 0.5
+        assert 0.85 < found.var() / variance < 1.15
+    assert [_hypergeometric(draw, *x) for x in ((0, 5, 3), (5, 0, 3), (4, 5, 9), (4, 5, 0))] == [0, 3, 4, 0]
+    sizes = [2_000_000_000, 5, 0, 3_000_000_001]
+    matrix = communication_matrix(sizes, 3, seed=1)
+    assert matrix.sum(axis=1).tolist() == sizes and np.ptp(matrix.sum(axis=0)) <= 1 and matrix.min() >= 0
