@@ -9,6 +9,7 @@ matrix, the rows are exchanged, and each shard is put in random order again.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -79,7 +80,8 @@ def shuffle_into_shards(df: DataFrame, keys: Sequence[str], shards: int, seed: i
     rows = materialize(rows, "blocks")
     sizes = dict(rows.groupBy("_block").count().collect())  # one number for each block
     matrix = communication_matrix([sizes.get(b, 0) for b in range(blocks)], shards, seed)
-    ends = df.sparkSession.createDataFrame(list(enumerate(np.cumsum(matrix, axis=1).tolist())), "_block int, _ends array<bigint>")
+    ends = json.dumps([{"_block": i, "_ends": row} for i, row in enumerate(np.cumsum(matrix, axis=1).tolist())])
+    ends = df.sparkSession.range(1).select(F.inline(F.from_json(F.lit(ends), "array<struct<_block: int, _ends: array<bigint>>>")))
     local = Window.partitionBy("_block").orderBy(random_key(seed + 1, keys), *keys)
     cut = (
         rows.withColumn("_row", F.row_number().over(local))
