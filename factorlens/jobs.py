@@ -883,6 +883,18 @@ def snapshot_staleness(spark: SparkSession, base: str) -> DataFrame:
     return history.snapshot_staleness(members, _snapshots(spark, base).select("ticker", "snapshot_ns"))
 
 
+def analyst_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """How analyst opinion of every company with a ratings page has moved over three months, and the rank of that move."""
+    use_utc(spark)
+    return history.analyst_revisions(_ratings_tables(spark, base), L.ratings_table)
+
+
+def figure_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """The spans of the snapshot history in which each reported figure of a company stayed the same."""
+    use_utc(spark)
+    return history.figure_timeline(_snapshots(spark, base))
+
+
 def earnings_growth(spark: SparkSession, base: str) -> DataFrame:
     """Turnover, margin and operating profit of each company year by year, with its run of profit growth."""
     use_utc(spark)

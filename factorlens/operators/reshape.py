@@ -172,6 +172,27 @@ def _ratings(pages: DataFrame, keys: Sequence[str], table: int, buckets: Sequenc
     return t.where("_now >= 0").select(*keys, *current)
 
 
+def ratings_periods(
+    pages: DataFrame, keys: Sequence[str], table: int, periods: Sequence[tuple[str, str]], buckets=RATING_BUCKETS
+) -> DataFrame:
+    """Analyst counts and consensus of several periods for each page that ``ratings_record`` counts.
+
+    ``periods`` pairs the row-0 label of a column with a name; each name becomes
+    a struct of the counts (other text null) and the consensus as it stands.
+    """
+    header = F.get(table_at(table), F.lit(0))
+    t = pages.where(place_of(header, CURRENT_PERIOD_LABEL) >= 0)
+    t = t.select(*keys, table_at(table).alias("_t"), first_cells(table_at(table)).alias("_labels"), header.alias("_header"))
+
+    def period(label: str) -> Column:
+        def cell(row: str) -> Column:
+            return F.get(F.get("_t", place_of("_labels", row)), place_of("_header", label))
+
+        return F.struct(*[parse_integer(cell(row)).alias(name) for row, name in buckets], cell(CONSENSUS_LABEL).alias("consensus"))
+
+    return t.select(*keys, *[period(label).alias(name) for label, name in periods])
+
+
 def ratings_record(pages: DataFrame, keys: Sequence[str], table: int, buckets=RATING_BUCKETS) -> DataFrame:
     """Current analyst counts and consensus of each ratings page.
 

@@ -95,6 +95,31 @@ def test_ratings_and_scores(spark, sample):
     assert {r["ticker"]: r["analyst_score"] for r in jobs.weighted_ratings(spark, base).collect()} == scores
 
 
+def test_analyst_revisions(spark, sample):
+    base, crawl = sample
+    start, end = "https://research.example.org/uk/", "/research-ratings"
+    exp = []
+    for url in (u for u in crawl._usable if u.startswith(start) and u.endswith(end)):
+        table = crawl.usable(url).table(8) or {}
+        columns = {label: Page.first_col(table.get(0, {}), label) for label in ("3 Months Ago", "1 Month Ago", "Current")}
+        if columns["Current"] is None:
+            continue
+
+        def cell(row, label):
+            return (Page.first_row(table, row) or {}).get(columns[label])
+
+        row = {"ticker": url[len(start) : -len(end)], "consensus_3m": cell("Consensus", "3 Months Ago"), "consensus_now": cell("Consensus", "Current")}
+        for label, name in zip(columns, ("score_3m", "score_1m", "score_now")):
+            counts = [integer(cell(rating, label)) for rating in ("Buy", "Overweight", "Hold", "Underweight", "Sell")]
+            row[name] = None if None in counts else sum(w * c for w, c in zip((3, 2, 1, -1, -4), counts))
+        row["score_change"] = None if None in (row["score_now"], row["score_3m"]) else row["score_now"] - row["score_3m"]
+        exp.append(row)
+    for row, rank in zip(exp, average_rank([r["score_change"] for r in exp], ascending=False)):
+        row["change_rank"] = rank
+    df = jobs.analyst_revisions(spark, base)
+    assert rows_of(df) == _rows(exp, df.columns) and exp
+
+
 def test_legacy_text_rating(spark, sample):
     base, crawl = sample
     tickers = [u[len("https://research.example.org/uk/"):-len("/research-ratings")] for u in crawl._usable if u.endswith("/research-ratings")]
