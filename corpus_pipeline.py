@@ -1,7 +1,8 @@
 """From raw documents to token files, in five stages.
 
 Each stage takes what its predecessor kept and is written before the next one
-reads it, so a stopped run can go on from the last finished stage.
+reads it.  With a target folder, a run that was stopped goes on with the first
+stage that is not finished there.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from factorlens.llm.queries import END_ID, tokenizer_file
 from factorlens.llm.repetition import keep_good
 from factorlens.llm.simhash import keep_first_of_each
 from factorlens.llm.token_files import read_tokens, write_tokens
-from factorlens.session import work_path
+from factorlens.session import hadoop_path, work_path
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,11 +56,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of a folder of tables."""
+def run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """All stages over the documents of a folder of tables; stages finished in ``target`` are read from there.
+
+    Document ids are taken to be unique.  Of near duplicates without an id, or
+    with one that others share, more than one may stay.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
-        path = work_path(spark, name.replace(" ", "_"))
-        stage(spark, docs, folder).write.parquet(path)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        step = name.replace(" ", "_")
+        path = f"{target}/{number}_{step}" if target else work_path(spark, step)
+        fs, done = hadoop_path(spark, f"{path}/_SUCCESS")
+        if not fs.exists(done):
+            stage(spark, docs, folder).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
