@@ -928,3 +928,25 @@ def screen_backtest(spark: SparkSession, base: str, dates: tuple[str, ...] = BAC
     """Six-month share-price growth of each quarter's shortlist beside that of all companies."""
     use_utc(spark)
     return returns.backtest(_snapshots(spark, base), _statements(spark, base), dates)
+
+
+#: the first day of every month from February 2023 to January 2025
+PANEL_DATES = tuple(f"{2023 + m // 12}-{m % 12 + 1:02d}-01" for m in range(1, 25))
+
+
+def monthly_panel(spark: SparkSession, base: str, dates: tuple[str, ...] = PANEL_DATES) -> DataFrame:
+    """Every company month by month as it was known then, with its later share-price growth, to study what predicts growth."""
+    use_utc(spark)
+    return returns.panel(_snapshots(spark, base), _statements(spark, base), dates)
+
+
+def screen_settings_sweep(
+    spark: SparkSession,
+    base: str,
+    sizes: tuple[int, ...] = (10, 20, 30, 50, 100),
+    value_weights: tuple[float, ...] = (0.0, 0.25, 0.5, 0.75, 1.0),
+    dates: tuple[str, ...] = BACKTEST_DATES,
+) -> DataFrame:
+    """How shortlists of several sizes and weightings of cheapness against quality would have done in the past."""
+    use_utc(spark)
+    return returns.settings_sweep(_snapshots(spark, base), _statements(spark, base), dates, sizes, value_weights)

@@ -57,10 +57,15 @@ def with_measures(joined: DataFrame, on_zero: str = "null") -> DataFrame:
     )
 
 
+def factor_ranks(universe: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """value_rank and quality_rank (per ``by`` group)."""
+    r = average_rank(universe, "earnings_yield", "value_rank", ascending=False, by=by)
+    return average_rank(r, "roce", "quality_rank", ascending=False, by=by)
+
+
 def rank_factors(universe: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """value_rank, quality_rank, composite_score and composite_rank (per ``by`` group)."""
-    r = average_rank(universe, "earnings_yield", "value_rank", ascending=False, by=by)
-    r = average_rank(r, "roce", "quality_rank", ascending=False, by=by)
+    r = factor_ranks(universe, by)
     # written once: the composite rank counts its values first and then looks them up
     r = materialize(r.withColumn("composite_score", F.col("value_rank") + F.col("quality_rank")), "factor_ranks")
     return average_rank(r, "composite_score", "composite_rank", ascending=True, by=by)
