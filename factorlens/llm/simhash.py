@@ -7,7 +7,8 @@ index in Gray-code order:
 
 * the 64 bits are cut into blocks; two fingerprints within ``max_bits`` agree
   in at least two blocks, so each pair of blocks deals the fingerprints out to
-  the tasks by the bits they share there;
+  the tasks by the bits they share there; a group that many fingerprints share
+  is dealt out again by the bits it leaves open;
 * a task sorts its fingerprints by Gray rank, which puts those with equal
   leading bits side by side, and factors these shared patterns into nodes of
   16, 32, 48 and 64 bits;
@@ -247,23 +248,56 @@ class GrayIndex:
             at = upto
 
 
-def near_links(prints: DataFrame, code_col: str, max_bits: int = 3) -> DataFrame:
+def _finer_masks(mask: int, max_bits: int) -> list[int]:
+    """Masks that add two blocks of the bits outside ``mask``; codes that agree in ``mask`` and link agree in one of them."""
+    free = [bit for bit in range(64) if not mask >> bit & 1]
+    blocks = max_bits + 2  # at most ``max_bits`` of them hold a differing bit
+    cuts = [round(len(free) * k / blocks) for k in range(blocks + 1)]
+    parts = [sum(1 << bit for bit in free[a:b]) for a, b in itertools.pairwise(cuts)]
+    return [mask | x | y for x, y in itertools.combinations(parts, 2)]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def deal_out(codes: DataFrame, max_bits: int, most: int) -> DataFrame:
+    """Distinct codes in groups (mask, shared) of at most ``most``, so that any two that link meet in a group.
+
+    A group has the codes that agree in the bits of its mask.  One that is too
+    large is dealt out again by its other bits, until every group is small
+    enough; with fewer free bits a group has fewer codes, so this comes to an end.
+    """
+    spark = codes.sparkSession
+    most = max(most, 1 << (max_bits + 2))
+    key = ["mask", "shared"]
+    rest = codes.select(F.lit(0).cast("long").alias("mask"), "code")
+    masks, done = [0], None
+    while True:
+        finer = {m: _finer_masks(m, max_bits) for m in masks}
+        table = spark.createDataFrame([(_signed(m), [_signed(x) for x in xs]) for m, xs in finer.items()], "mask bigint, finer array<bigint>")
+        dealt = rest.join(F.broadcast(table), "mask").select(F.explode("finer").alias("mask"), "code")
+        if done is not None:
+            dealt = dealt.distinct()  # two masks may share a finer one
+        dealt = dealt.withColumn("shared", F.col("code").bitwiseAND(F.col("mask")))
+        large = materialize(dealt.groupBy(*key).count().where(F.col("count") > most).select(*key), "large_groups")
+        split = sorted({r["mask"] % (1 << 64) for r in large.select("mask").distinct().collect()})
+        small = (dealt.join(large, key, "left_anti") if split else dealt).select(*key, "code")
+        done = small if done is None else done.unionByName(small)
+        if not split:
+            return done
+        masks, rest = split, materialize(dealt.join(large, key, "left_semi").select("mask", "code"), "codes_of_large_groups")
+
+
+def near_links(prints: DataFrame, code_col: str, max_bits: int = 3, most: int = 1 << 14) -> DataFrame:
     """Links (a, b) that connect distinct codes within ``max_bits`` differing bits, directly or through others.
 
-    Every such pair ends up connected; the links are stars, not all pairs.
+    Every such pair ends up connected; the links are stars, not all pairs.  No
+    more than ``most`` codes are compared with each other in one piece.
     """
-    blocks = max_bits + 2  # codes within the limit agree in two of them at least
-    cuts = [round(64 * k / blocks) for k in range(blocks + 1)]
-    parts = [((1 << (b - a)) - 1) << a for a, b in itertools.pairwise(cuts)]
-    masks = [int(np.uint64(x | y).astype(np.int64)) for x, y in itertools.combinations(parts, 2)]
-    dealt = (
-        prints.select(F.col(code_col).alias("code"))
-        .distinct()
-        .select("code", F.posexplode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("t", "mask"))
-        .select("t", F.col("code").bitwiseAND(F.col("mask")).alias("shared"), "code")
-    )
+    codes = materialize(prints.select(F.col(code_col).alias("code")).distinct(), "codes")
     n = default_buckets(prints.sparkSession)
-    dealt = dealt.repartition(n, "t", "shared").sortWithinPartitions("t", "shared")
+    dealt = deal_out(codes, max_bits, most).repartition(n, "mask", "shared").sortWithinPartitions("mask", "shared")
 
     def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []

@@ -78,6 +78,20 @@ def test_index_links_every_near_pair(spark):
     assert {c: found.get(c, c) for c in signed} == want
 
 
+def test_a_group_of_a_third_of_all_codes_is_dealt_out(spark):
+    """Codes made up for the test: a third vary one template in few bits, some of them always the same ones."""
+    rng = np.random.default_rng(3)
+    flips = [sum(1 << int(b) for b in rng.choice(64 if k % 2 else 20, 1 + k % 7, False)) for k in range(500)]
+    codes = sorted({0x0123456789ABCDEF ^ f for f in flips} | {int(c) for c in rng.integers(0, 1 << 63, 1000, np.uint64)})
+    signed = [int(np.uint64(c).astype(np.int64)) for c in codes]
+    frame = spark.createDataFrame([(c,) for c in signed], "code bigint")
+    whole = simhash.deal_out(frame, 3, 1 << 14).groupBy("mask", "shared").count().agg({"count": "max"}).first()[0]
+    dealt = simhash.deal_out(frame, 3, 40).groupBy("mask", "shared").count().agg({"count": "max"}).first()[0]
+    assert whole > 200 and dealt <= 40
+    found = {r.node: r.component for r in components(simhash.near_links(frame, "code", most=40)).collect()}
+    assert {c: found.get(c, c) for c in signed} == plain_components(signed, codes)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).selectExpr("id + 1 a", "id b").union(spark.sql("select 900L, 901L union all select 5L, 5L"))
     found = {r.node: r.component for r in components(links).collect()}
