@@ -1,13 +1,15 @@
 """Benchmark passages in training texts, found with a positional inverted index.
 
-The index has a row (term, document, position) for every place where one of
-the asked terms stands, and is kept as a table ordered by term.  A search reads
-it from the rarest terms on: taking each term's place in the item from its
-places in a document lines the lists up, and only line-ups on which a window's
-rarest terms agree go on to the exact comparison, word by word.
-
-Items are handled in blocks of a bounded number of words, so that what is sent
-to every task has a bound however many items there are.
+Every text is cut into words once and kept so.  The index has a row (term,
+document, position) for every place where one of the asked terms stands, and is
+written once, each file ordered by term.  A search reads it from the rarest
+terms on: taking each term's place in the item from its places in a document
+lines the lists up, and only line-ups on which a window's rarest terms agree go
+on to the exact comparison, word by word.
+
+However many items there are, the texts are read a fixed number of times.  Spark
+sends the items' terms to every task where they are few, and shuffles by term
+where they are not.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from ..session import materialize
 #: everything in ASCII that is neither a digit nor a lower-case letter ends a word
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BLOCK_WORDS = 200_000
 
 
 def words_of(text: str) -> Column:
@@ -30,18 +31,22 @@ def words_of(text: str) -> Column:
     return F.filter(pieces, lambda w: w != "")
 
 
-def build_index(docs: DataFrame, id_col: str, text_col: str, terms: DataFrame | None = None) -> DataFrame:
-    """Postings (term, doc, pos), ordered by term; with ``terms``, a small table, only those of its terms."""
-    places = docs.select(F.col(id_col).alias("doc"), F.posexplode(words_of(text_col)).alias("pos", "term"))
+def _postings(texts: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    places = texts.select("doc", F.posexplode("words").alias("pos", "term"))
     if terms is not None:
-        places = places.join(F.broadcast(terms.select("term").distinct()), "term", "left_semi")
-    return places.select("term", "doc", "pos")
+        places = places.join(terms.select("term").distinct(), "term", "left_semi")
+    return places.select("term", "doc", "pos").sortWithinPartitions("term")
+
+
+def build_index(docs: DataFrame, id_col: str, text_col: str, terms: DataFrame | None = None) -> DataFrame:
+    """Postings (term, doc, pos), in order of term within each part; with ``terms``, only those of its terms."""
+    return _postings(docs.select(F.col(id_col).alias("doc"), words_of(text_col).alias("words")), terms)
 
 
-def term_counts(docs: DataFrame, text_col: str, terms: DataFrame) -> DataFrame:
-    """How often each of the terms stands in the texts; absent terms count 0."""
-    asked = F.broadcast(terms.select("term").distinct())
-    found = docs.select(F.explode(words_of(text_col)).alias("term")).join(asked, "term", "left_semi")
+def term_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often each of the terms stands in the texts, given as ``words``; absent terms count 0."""
+    asked = terms.select("term").distinct()
+    found = texts.select(F.explode("words").alias("term")).join(asked, "term", "left_semi")
     return asked.join(found.groupBy("term").count(), "term", "left").select("term", F.coalesce("count", F.lit(0)).alias("n"))
 
 
@@ -51,7 +56,7 @@ def rarest_terms(items: DataFrame, counts: DataFrame, window: int, probes: int =
     Adds ``need``: how many probes the windows around each place have.
     """
     placed = items.select("item", F.size("words").alias("size"), F.posexplode("words").alias("at", "term"))
-    placed = placed.join(F.broadcast(counts), "term")
+    placed = placed.join(counts, "term")
     starts = F.sequence(F.greatest(F.lit(0), F.col("at") - window + 1), F.least(F.col("at"), F.greatest(F.lit(0), F.col("size") - window)))
     by_window = placed.withColumn("start", F.explode(starts))
     rank = F.row_number().over(Window.partitionBy("item", "start").orderBy("n", "term", "at"))
@@ -66,11 +71,11 @@ def line_ups(index: DataFrame, probes: DataFrame) -> DataFrame:
     lined up once for each place, not for each window.
     """
     places = probes.select("item", "at", "term").distinct()
-    met = index.join(F.broadcast(places), "term").select("doc", "item", (F.col("pos") - F.col("at")).alias("shift"), "at")
+    met = index.join(places, "term").select("doc", "item", (F.col("pos") - F.col("at")).alias("shift"), "at")
     met = met.groupBy("doc", "item", "shift").agg(F.collect_set("at").alias("met"))
     need = probes.groupBy("item", "start").agg(F.collect_set("at").alias("ats")).groupBy("item").agg(F.collect_set("ats").alias("sets"))
     agreed = F.exists("sets", lambda ats: F.size(F.array_except(ats, F.col("met"))) == 0)
-    return met.join(F.broadcast(need), "item").where(agreed).select("doc", "item", "shift")
+    return met.join(need, "item").where(agreed).select("doc", "item", "shift")
 
 
 def _matches(found: DataFrame, window: int) -> DataFrame:
@@ -90,50 +95,31 @@ def _matches(found: DataFrame, window: int) -> DataFrame:
     return long.select("doc", "item", (F.col("a") + F.col("shift")).alias("first"), (F.col("b") + F.col("shift")).alias("end"))
 
 
-def _blocks(items: DataFrame, block_words: int) -> list[DataFrame]:
-    """Items in blocks of about ``block_words`` words, by a hash of the item."""
-    total = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    n = -(-total // block_words)
-    return [items.where(F.pmod("item", F.lit(n)) == k) for k in range(n)]
+def _search(texts: DataFrame, items: DataFrame, item_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
+    """The matches of ``phrase_matches`` in texts stored as (doc, words)."""
+    named = items.select(F.col(item_col).cast("string").alias("item_id"), words_of(item_text_col).alias("words"))
+    named = materialize(named.where(F.size("words") > 0).distinct().withColumn("item", F.xxhash64("words")), "items")
+    asked = named.select("item", "words").distinct()
+    counts = materialize(term_counts(texts, asked.select(F.explode("words").alias("term"))), "terms")
+    probes = materialize(rarest_terms(asked, counts, window), "probes")
+    ups = materialize(line_ups(materialize(_postings(texts, probes), "postings"), probes), "line_ups")
+    both = ups.join(asked.select("item", F.col("words").alias("item_words")), "item")
+    both = both.join(texts.select("doc", F.col("words").alias("doc_words")), "doc")
+    found = _matches(both, window).distinct().join(named.select("item", "item_id"), "item")
+    return materialize(found.select("doc", "item_id", "first", "end"), "matches")
 
 
-def phrase_matches(
-    docs: DataFrame,
-    items: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    item_col: str = "item_id",
-    item_text_col: str = "text",
-    window: int = 10,
-    block_words: int = BLOCK_WORDS,
-) -> DataFrame:
-    """(doc, item_id, first, end): stretches of a document's words that stand in an item, ``window`` words at least.
+def phrase_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """(doc, item_id, first, end): stretches of a document's words that stand in an item, ``window`` (10) words at least.
 
     An item with fewer words is looked for as a whole; one without words, or a
     null text, matches nothing.  Items of equal words are looked for once, and
     an id may have several texts.  ``item_id`` is a string, null for an item
     without an id.  Document ids should be unique and not null: matches of rows
-    that share one are merged, and rows without one give none.
+    that share one are merged, and rows without one give none.  Without
+    documents or items the result is empty.
     """
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("_text"))
-    named = items.select(F.col(item_col).cast("string").alias("item_id"), words_of(item_text_col).alias("words"))
-    named = materialize(named.where(F.size("words") > 0).distinct().withColumn("item", F.xxhash64("words")), "items")
-    asked = named.select("item", "words").distinct()
-    found = None
-    for block in _blocks(asked, block_words):
-        terms = block.select(F.explode("words").alias("term"))
-        counts = materialize(term_counts(texts, "_text", terms), "terms")
-        probes = materialize(rarest_terms(block, counts, window), "probes")
-        index = materialize(build_index(texts, "doc", "_text", probes), "postings")
-        ups = materialize(line_ups(index, probes), "line_ups")
-        both = ups.join(F.broadcast(block.select("item", F.col("words").alias("item_words"))), "item")
-        both = both.join(texts.select("doc", words_of("_text").alias("doc_words")), "doc")
-        exact = _matches(both, window)
-        found = exact if found is None else found.unionByName(exact)
-    if found is None:
-        found = texts.select("doc", F.lit(0).cast("bigint").alias("item"), F.lit(0).alias("first"), F.lit(0).alias("end")).where(F.lit(False))
-    found = found.distinct().join(named.select("item", "item_id"), "item")
-    return materialize(found.select("doc", "item_id", "first", "end"), "matches")
+    return _search(materialize(docs.select(F.col(id_col).alias("doc"), words_of(text_col).alias("words")), "words"), items, **options)
 
 
 def near_matches(index: DataFrame, items: DataFrame, span: int) -> DataFrame:
@@ -158,13 +144,13 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     Words in several matches count once.  A null text has no words.  Ids may be
     null or repeated; every row gets its own answer.
     """
-    keyed = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), _row_key(id_col, text_col).alias("_row"))
-    found = phrase_matches(keyed, items, "_row", "_text", **options)
+    texts = docs.select(F.col(id_col).alias("_id"), _row_key(id_col, text_col).alias("doc"), words_of(text_col).alias("words"))
+    texts = materialize(texts.withColumn("n_words", F.size("words").cast("bigint")), "words")
+    found = _search(texts.select("doc", "words"), items, **options)
     before = Window.partitionBy("doc").orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("first", F.coalesce(F.max("end").over(before), F.lit(0))))
     hit = found.withColumn("_fresh", fresh).groupBy("doc").agg(F.sum("_fresh").alias("_hit"), F.sort_array(F.collect_set("item_id")).alias("_items"))
-    rows = keyed.select("_id", "_row", F.size(words_of("_text")).cast("bigint").alias("n_words"))
-    return rows.join(hit, F.col("_row") == F.col("doc"), "left").select(
+    return texts.select("_id", "doc", "n_words").join(hit, "doc", "left").select(
         F.col("_id").alias(id_col),
         "n_words",
         F.coalesce("_hit", F.lit(0)).cast("bigint").alias("n_hit"),

@@ -44,8 +44,9 @@ def plain_hits(text: str | None, items: list[tuple[int, str | None]]) -> tuple[i
     return len(doc), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("block_words", [200_000, 40])
-def test_benchmark_phrases(spark, block_words):
+@pytest.mark.parametrize("few_items", [True, False])
+def test_benchmark_phrases(spark, few_items):
+    """With few items their terms go to every task; with many, which a limit of no bytes stands for, joins shuffle."""
     rng = np.random.default_rng(1)
     words = ["The", "of", "a", "été", "x1"] + [f"w{i}" for i in range(60)]
     texts = [" ".join(rng.choice(words, n)) for n in (12, 30, 9, 25, 14)] + ["of a of a of a of a of a of a of", "Zebra!", None, "", "?!"]
@@ -55,10 +56,16 @@ def test_benchmark_phrases(spark, block_words):
     docs += [*texts, "of a " * 30, "zebra zebra", "a zebra.", items[-1][1], " ".join(t for t in texts if t)]
     frame = spark.createDataFrame([(i, t, 1) for i, t in enumerate(docs)], "doc_id bigint, text string, item int")
     bench = spark.createDataFrame(items, "item_id bigint, text string")
-    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination(frame, bench, block_words=block_words).collect()}
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, usual if few_items else "-1")
+    try:
+        got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination(frame, bench).collect()}
+    finally:
+        spark.conf.set(limit, usual)
     want = {i: plain_hits(t, items) for i, t in enumerate(docs)}
     assert got == want
-    if block_words > 100:
+    if few_items:
         clean = drop_contaminated(frame, bench)
         assert clean.columns == frame.columns
         assert sorted(r.doc_id for r in clean.collect()) == [i for i in want if not want[i][1]]
