@@ -104,7 +104,9 @@ def _search(texts: DataFrame, items: DataFrame, item_col: str = "item_id", item_
     probes = materialize(rarest_terms(asked, counts, window), "probes")
     ups = materialize(line_ups(materialize(_postings(texts, probes), "postings"), probes), "line_ups")
     both = ups.join(asked.select("item", F.col("words").alias("item_words")), "item")
-    both = both.join(texts.select("doc", F.col("words").alias("doc_words")), "doc")
+    # only texts with a line-up take part in the exact comparison
+    lined_up = texts.join(ups.select("doc").distinct(), "doc", "left_semi")
+    both = both.join(lined_up.select("doc", F.col("words").alias("doc_words")), "doc")
     found = _matches(both, window).distinct().join(named.select("item", "item_id"), "item")
     return materialize(found.select("doc", "item_id", "first", "end"), "matches")
 
