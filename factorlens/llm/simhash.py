@@ -28,7 +28,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import default_buckets, materialize
@@ -257,8 +257,8 @@ def _finer_masks(mask: int, max_bits: int) -> list[int]:
     return [mask | x | y for x, y in itertools.combinations(parts, 2)]
 
 
-def _signed(mask: int) -> int:
-    return mask - (1 << 64) if mask >> 63 else mask
+def _long(mask: int) -> Column:
+    return F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long")
 
 
 def deal_out(codes: DataFrame, max_bits: int, most: int) -> DataFrame:
@@ -268,15 +268,14 @@ def deal_out(codes: DataFrame, max_bits: int, most: int) -> DataFrame:
     large is dealt out again by its other bits, until every group is small
     enough; with fewer free bits a group has fewer codes, so this comes to an end.
     """
-    spark = codes.sparkSession
     most = max(most, 1 << (max_bits + 2))
     key = ["mask", "shared"]
     rest = codes.select(F.lit(0).cast("long").alias("mask"), "code")
     masks, done = [0], None
     while True:
-        finer = {m: _finer_masks(m, max_bits) for m in masks}
-        table = spark.createDataFrame([(_signed(m), [_signed(x) for x in xs]) for m, xs in finer.items()], "mask bigint, finer array<bigint>")
-        dealt = rest.join(F.broadcast(table), "mask").select(F.explode("finer").alias("mask"), "code")
+        finer = [(_long(m), F.array(*[_long(x) for x in _finer_masks(m, max_bits)])) for m in masks]
+        choices = F.element_at(F.create_map(*itertools.chain(*finer)), F.col("mask"))
+        dealt = rest.select(F.explode(choices).alias("mask"), "code")
         if done is not None:
             dealt = dealt.distinct()  # two masks may share a finer one
         dealt = dealt.withColumn("shared", F.col("code").bitwiseAND(F.col("mask")))
