@@ -18,8 +18,10 @@ one Arrow batch at a time.  Only this step runs Python on the executors.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable, Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -41,83 +43,167 @@ CELL_FIELDS = [
 ]
 
 
-class _OpenTable:
-    __slots__ = ("idx", "row", "col", "row_open", "cell", "header")
+class _Table:
+    """Cells of one table, row after row; ``cell`` holds the text of the one still open."""
 
-    def __init__(self, idx: int) -> None:
-        self.idx = idx
-        self.row = -1
-        self.col = -1
+    __slots__ = ("texts", "packed", "headers", "rows", "row_open", "cell", "header")
+
+    def __init__(self) -> None:
+        self.texts: list[str] = []
+        self.packed: list[pa.Array] = []
+        self.headers: list[bool] = []
+        self.rows: list[int] = []  # number of cells before each row
         self.row_open = False
         self.cell: list[str] | None = None
         self.header = False
 
+    def close_cell(self) -> None:
+        self.texts.append(" ".join("".join(self.cell).split()))
+        self.headers.append(self.header)
+        self.cell = None
+
+    def open_row(self) -> None:
+        self.rows.append(len(self.headers))
+        self.row_open = True
+
+    def pack(self) -> None:
+        """Keep the texts so far as an Arrow array, which takes a fraction of their memory as strings."""
+        self.packed.append(pa.array(self.texts, pa.string()))
+        self.texts = []
 
-class _CellParser(HTMLParser):
-    """Collects the cells of every table of one page."""
+
+#: tags that end the open cell of their table
+_CLOSING = frozenset(("td", "/td", "th", "/th", "tr", "/tr", "thead", "tbody", "tfoot", "/table"))
+
+
+class _Page:
+    """The tables of one page, built from its tags and texts in page order."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.cells: list[tuple[int, int, int, bool, str]] = []
-        self.rows: list[tuple[int, int]] = []
-        self._stack: list[_OpenTable] = []
-        self._n_tables = 0
-        self._raw_text = 0
+        self.tables: list[_Table] = []
+        self.open: list[_Table] = []
 
-    # -- helpers ---------------------------------------------------------
-    def _close_cell(self, t: _OpenTable) -> None:
-        if t.cell is not None:
-            text = " ".join("".join(t.cell).split())
-            self.cells.append((t.idx, t.row, t.col, t.header, text))
-            t.cell = None
-
-    def _open_row(self, t: _OpenTable) -> None:
-        t.row += 1
-        t.col = -1
-        t.row_open = True
-        self.rows.append((t.idx, t.row))
-
-    def _close_table(self) -> None:
-        t = self._stack.pop()
-        self._close_cell(t)
-
-    def _add_text(self, data: str) -> None:
-        for t in self._stack:
+    def text(self, data: str) -> None:
+        for t in self.open:
             if t.cell is not None:
                 t.cell.append(data)
 
-    # -- HTMLParser callbacks -------------------------------------------
+    def tag(self, name: str) -> None:
+        """A tag by its name, that of an end tag with a slash before it."""
+        if name == "table":
+            # A table opened directly inside another table (not in a cell)
+            # closes that table first, as HTML parsing does.
+            if self.open and self.open[-1].cell is None:
+                self.open.pop()
+            self.tables.append(_Table())
+            self.open.append(self.tables[-1])
+        elif self.open:
+            t = self.open[-1]
+            if name == "br" or name == "/br":
+                self.text(" ")
+                return
+            if name not in _CLOSING:
+                return
+            if t.cell is not None:
+                t.close_cell()
+            if name == "td" or name == "th":
+                if not t.row_open:
+                    t.open_row()
+                t.cell = []
+                t.header = name == "th"
+            elif name == "tr":
+                t.open_row()
+            elif name == "/table":
+                self.open.pop()
+            elif name != "/td" and name != "/th":
+                t.row_open = False
+
+    def finish(self) -> None:
+        """Close whatever a page cut short leaves open."""
+        for t in self.open:
+            if t.cell is not None:
+                t.close_cell()
+
+
+# Most markup is plain: each tag ends at its first ">".  Such pages are cut at
+# their tags, many times faster than HTMLParser reads them; it gets the others.
+_ATTRIBUTES = r"""(?:[ \t\n\r\f]+[a-zA-Z][-\w:.]*(?:=(?:"[^"<>]*"|'[^'<>]*'|[^\s"'=`<>]+))?)*[ \t\n\r\f]*/?"""
+_PLAIN_TAG = re.compile(rf"(/?[a-zA-Z][a-zA-Z0-9]*){_ATTRIBUTES}|![dD][oO][cC][tT][yY][pP][eE][^<>]*")
+_SHAPING = {slash + name: slash + name for name in ("table", "thead", "tbody", "tfoot", "tr", "td", "th", "br") for slash in ("", "/")}
+_HIDDEN = re.compile(rf"<(?:!--|(script|style){_ATTRIBUTES}>)", re.IGNORECASE)
+_HIDDEN_END = {
+    "": re.compile(r"--\s*>"),
+    "script": re.compile(r"</\s*script\s*>", re.IGNORECASE),
+    "style": re.compile(r"</\s*style\s*>", re.IGNORECASE),
+}
+
+# A large page is read in stretches of at least so many characters.
+STRETCH = 1_000_000
+
+
+def _read_stretch(markup: str, page: _Page) -> bool:
+    """Add markup without comments and scripts to the page; False when it is not plain."""
+    text, *pieces = markup.split("<")
+    if text:
+        page.text(unescape(text))
+    known = dict(_SHAPING)
+    for piece in pieces:
+        inside, closed, text = piece.partition(">")
+        name = known.get(inside)
+        if name is None:
+            found = _PLAIN_TAG.fullmatch(inside)
+            if found is None:
+                return False
+            name = (found[1] or "").lower()
+            if name in ("script", "style"):
+                return False
+            known[inside] = name = name if name in _SHAPING else ""
+        if not closed:
+            return False
+        if name:
+            page.tag(name)
+        if text and page.open:
+            page.text(unescape(text) if "&" in text else text)
+    return True
+
+
+def _read_plain(html: str, page: _Page) -> bool:
+    """Add a whole page; False, with the page half done, when its markup is not plain."""
+    at = 0
+    while True:
+        hidden = _HIDDEN.search(html, at)
+        end = hidden.start() if hidden else len(html)
+        while at < end:
+            cut = html.find("<", at + STRETCH, end)
+            cut = end if cut < 0 else cut
+            if not _read_stretch(html[at:cut], page):
+                return False
+            if cut < end:
+                for t in page.tables:
+                    if t.texts:
+                        t.pack()
+            at = cut
+        if hidden is None:
+            return True
+        close = _HIDDEN_END[(hidden[1] or "").lower()].search(html, hidden.end())
+        if close is None:
+            return False
+        at = close.end()
+
+
+class _CellParser(HTMLParser):
+    """Reads the tables of any page, however its markup is written."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.page = _Page()
+        self._raw_text = 0
+
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag in ("script", "style"):
             self._raw_text += 1
-            return
-        if tag == "br":
-            self._add_text(" ")
-            return
-        if tag == "table":
-            # A table opened directly inside another table (not in a cell)
-            # closes that table first, as HTML parsing does.
-            if self._stack and self._stack[-1].cell is None:
-                self._close_table()
-            self._stack.append(_OpenTable(self._n_tables))
-            self._n_tables += 1
-            return
-        if not self._stack:
-            return
-        t = self._stack[-1]
-        if tag in ("thead", "tbody", "tfoot"):
-            self._close_cell(t)
-            t.row_open = False
-        elif tag == "tr":
-            self._close_cell(t)
-            self._open_row(t)
-        elif tag in ("td", "th"):
-            self._close_cell(t)
-            if not t.row_open:
-                self._open_row(t)
-            t.col += 1
-            t.cell = []
-            t.header = tag == "th"
+        else:
+            self.page.tag(tag)
 
     def handle_startendtag(self, tag: str, attrs) -> None:
         # a slash does not close these: what follows is script text up to the end tag
@@ -128,35 +214,59 @@ class _CellParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in ("script", "style"):
             self._raw_text = max(0, self._raw_text - 1)
-            return
-        if tag == "br":
-            self._add_text(" ")
-            return
-        if not self._stack:
-            return
-        t = self._stack[-1]
-        if tag == "table":
-            self._close_table()
-        elif tag == "tr":
-            self._close_cell(t)
-            t.row_open = False
-        elif tag in ("td", "th"):
-            self._close_cell(t)
+        else:
+            self.page.tag(f"/{tag}")
 
     def handle_data(self, data: str) -> None:
         if not self._raw_text:
-            self._add_text(data)
+            self.page.text(data)
 
-    def finish(self) -> list[tuple[int, int, int, bool, str]]:
+    def read(self, html: str) -> _Page:
+        self.feed(html)
         # A page cut inside a tag leaves "<..." unparsed: drop the partial tag.
         pending = self.rawdata
         cut = pending.find("<")
         if cut >= 0:
             self.rawdata = pending[:cut]
         self.close()
-        while self._stack:
-            self._close_table()
-        return self.cells
+        return self.page
+
+
+def _read_page(html: str | None) -> list[_Table]:
+    """The tables of a page, those without rows included."""
+    page = _Page()
+    if html and not _read_plain(html, page):
+        page = _CellParser().read(html)
+    page.finish()
+    return page.tables
+
+
+_TEXTS = pa.list_(pa.list_(pa.list_(pa.string())))
+_HEADERS = pa.list_(pa.list_(pa.list_(pa.bool_())))
+
+
+def _nested(pages: list[list[_Table]]) -> tuple[pa.Array, pa.Array]:
+    """Texts and header flags of every cell of some pages, by page, table, row and cell."""
+    texts: list[pa.Array] = []
+    loose: list[str] = []  # texts of small tables, put into one array together
+    headers: list[bool] = []
+    of_pages, of_tables, of_rows = [0], [0], []
+    for tables in pages:
+        for t in tables:
+            of_rows.extend([len(headers) + n for n in t.rows])
+            of_tables.append(len(of_rows))
+            headers.extend(t.headers)
+            if t.packed:
+                texts += [pa.array(loose, pa.string()), *t.packed]
+                loose = []
+            loose.extend(t.texts)
+        of_pages.append(len(of_tables) - 1)
+    of_rows.append(len(headers))
+    cells = pa.concat_arrays([*texts, pa.array(loose, pa.string())]), pa.array(headers, pa.bool_())
+    for offsets in (of_rows, of_tables, of_pages):
+        at = pa.array(offsets, pa.int32())
+        cells = tuple(pa.ListArray.from_arrays(at, values) for values in cells)
+    return cells[0].cast(_TEXTS), cells[1].cast(_HEADERS)
 
 
 def parse_tables(html: str | None) -> tuple[list[list[list[str]]], list[list[list[bool]]]]:
@@ -164,20 +274,8 @@ def parse_tables(html: str | None) -> tuple[list[list[list[str]]], list[list[lis
 
     Tables without rows and rows without cells keep their places.
     """
-    if not html:
-        return [], []
-    parser = _CellParser()
-    parser.feed(html)
-    cells = parser.finish()
-    texts: list[list[list[str]]] = [[] for _ in range(parser._n_tables)]
-    headers: list[list[list[bool]]] = [[] for _ in range(parser._n_tables)]
-    for table, _ in parser.rows:
-        texts[table].append([])
-        headers[table].append([])
-    for table, row, _, header, text in cells:
-        texts[table][row].append(text)
-        headers[table][row].append(header)
-    return texts, headers
+    texts, headers = _nested([_read_page(html)])
+    return texts[0].as_py(), headers[0].as_py()
 
 
 def parse_cells(html: str | None) -> list[tuple[int, int, int, bool, str]]:
@@ -199,41 +297,33 @@ def count_tables(html: str | None) -> int:
 # of HTML, so a batch of large pages never builds one huge batch in the Python worker.
 MAX_CHARS_PER_BATCH = 8_000_000
 
-_TEXTS = pa.list_(pa.list_(pa.list_(pa.string())))
-_HEADERS = pa.list_(pa.list_(pa.list_(pa.bool_())))
-
 
 def _table_batches(batches: Iterable[pa.RecordBatch], html_col: str) -> Iterator[pa.RecordBatch]:
     """Each page's other columns with its tables in place of the HTML, which comes last."""
     for batch in batches:
-        first, chars, texts, headers = 0, 0, [], []
+        first, chars, pages = 0, 0, []
         kept = batch.select([n for n in batch.schema.names if n != html_col])
         for i, html in enumerate(batch.column(html_col)):
             page = html.as_py()
-            found = parse_tables(page)
-            texts.append(found[0])
-            headers.append(found[1])
+            pages.append(_read_page(page))
             chars += len(page or "")
             if chars >= MAX_CHARS_PER_BATCH or i == batch.num_rows - 1:
-                columns = [*kept.slice(first, i + 1 - first).columns, pa.array(texts, _TEXTS), pa.array(headers, _HEADERS)]
+                columns = [*kept.slice(first, i + 1 - first).columns, *_nested(pages)]
                 yield pa.RecordBatch.from_arrays(columns, [*kept.schema.names, "texts", "headers"])
-                first, chars, texts, headers = i + 1, 0, [], []
+                first, chars, pages = i + 1, 0, []
 
 
 def spread_pages(pages: DataFrame, key: str) -> DataFrame:
-    """Pages dealt out for parsing by a hash of ``key``.
-
-    Parsing costs CPU per page rather than per byte, and adaptive execution
-    would pack a few megabytes of pages into a single parsing task.  The number
-    of tasks is the setting ``factorlens.parse.partitions`` (default: the
-    shuffle partition count); size it so a task parses some thousands of pages
-    (about 1,000 pages per second).  The key should be unique per page: url for
-    one chosen fetch per url, fetch_id for every fetch, so a url fetched very
-    often is not parsed in one task.
+    """Pages dealt out for parsing by a hash of ``key``, if the setting ``factorlens.parse.partitions`` names a number of tasks.
+
+    Without it pages are parsed where the step before left them, which saves
+    a shuffle of their bodies.  Size the setting so a task parses some
+    thousands of pages.  The key should be unique per page: url for one chosen
+    fetch per url, fetch_id for every fetch, so a url fetched very often is not
+    parsed in one task.
     """
-    conf = pages.sparkSession.conf
-    n = int(conf.get("factorlens.parse.partitions", None) or conf.get("spark.sql.shuffle.partitions"))
-    return pages.repartition(n, key)
+    n = pages.sparkSession.conf.get("factorlens.parse.partitions", None)
+    return pages.repartition(int(n), key) if n else pages
 
 
 def parse_pages(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:

@@ -114,3 +114,37 @@ def test_pages_come_back_in_bounded_batches(monkeypatch):
     out = list(hc._table_batches([batch], "html"))
     assert [b.column("url").to_pylist() for b in out] == [[1], [2, 3], [4]]
     assert [t for b in out for t in b.column("texts").to_pylist()] == [[[["x"]] * 5], [], [[["x"]] * 5], []]
+
+
+def test_plain_pages_do_not_need_the_general_parser(monkeypatch):
+    def refuse(self, data):
+        raise AssertionError("read by the general parser")
+
+    monkeypatch.setattr(hc.HTMLParser, "feed", refuse)
+    page = "<!DOCTYPE html><script>'<table>'</script><!-- <td> --><table class='a'><TR><th>A &amp; B<td><a href=\"#\">c</a><br/>d</table>"
+    assert cells(page) == [(0, 0, 0, True, "A & B"), (0, 0, 1, False, "c d")]
+
+
+PIECES = [
+    "<table>", "</table>", "<tr>", "</tr>", "<td>", "</td>", "<th class='a'>", "<TD a=b/c>", "<br/>", "<tbody>", "a &amp; b", "&lt", "p; x", " < 5",
+    '<a href="x>y">', '<a title="<!-- ">', "<!--", "-->", "<script>", "</script>", "<style/>", "</ style >", "<td cla", "</td x=1>", "<!>", "<script-x>", '"',
+]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=14))
+def test_both_ways_of_reading_a_page_agree(pieces):
+    """Markup put together at random, much of it broken, made up for the test."""
+    html = "<table><tr><td>" + "".join(pieces)
+    page = hc._CellParser().read(html)
+    page.finish()
+    texts, headers = hc._nested([page.tables])
+    assert parse_tables(html) == (texts[0].as_py(), headers[0].as_py())
+
+
+def test_texts_of_a_large_page_are_packed_as_it_is_read(monkeypatch):
+    page = "<table>" + "".join(f"<tr><td>{i}<td><table><tr><td>in {i}</table>" for i in range(50)) + "</table>"
+    whole = parse_tables(page)
+    monkeypatch.setattr(hc, "STRETCH", 100)
+    assert max(len(t.texts) for t in hc._read_page(page)) < 10
+    assert parse_tables(page) == whole and len(whole[0]) == 51
