@@ -24,7 +24,7 @@ from ..schemas import (
     REPORTING_DATE_LABEL,
     STATEMENT_COLUMNS,
 )
-from ..sources.page_tables import PageTables, tables_of
+from ..sources.page_tables import PageTables, parsed_pages, tables_of
 from ..sources.pages import DEFAULT_LAYOUT, PageLayout, is_usable, usable_for_urls
 
 SOURCE_KEYS = ["index_name", "priority", "url", "fetch_id", "fetched_at"]
@@ -117,15 +117,21 @@ def source_rejects(sources: DataFrame, pages: DataFrame, tables: DataFrame, layo
 class CompanyPages:
     """Parsed company pages of a key list, shared by the statement and snapshot jobs.
 
-    ``keys``: ticker and url of every requested ticker.  ``tables``: ticker,
-    url and tables of each one's usable page.  ``pages``: the crawl log.
+    ``keys``: ticker and url of every requested ticker.  ``fetches``: ticker,
+    url and fetch_id of each one's usable page.  ``tables``: the tables of
+    these fetches, perhaps among others, by fetch_id.  ``pages``: the crawl log.
     """
 
     keys: DataFrame
+    fetches: DataFrame
     tables: DataFrame
     pages: DataFrame
     layout: PageLayout
 
+    def with_keys(self, rows: DataFrame) -> DataFrame:
+        """Rows made from ``tables`` with the ticker and url of their fetch; only these rows are shuffled, not the tables."""
+        return self.fetches.join(rows, "fetch_id")
+
     def has(self, table: int, label: str) -> Column:
         """Whether a row of the table opens with ``label``."""
         return F.coalesce(F.array_contains(first_cells(table_at(table)), F.lit(label)), F.lit(False))
@@ -156,14 +162,14 @@ def company_pages(
     own = pages.where(layout.is_company_url(F.col("url")))
     usable = usable_for_urls(own, keys, with_html=False)
     fetches = usable.select(layout.company_ticker(F.col("url")).alias("ticker"), "url", "fetch_id")
-    return CompanyPages(keys, tables_of(fetches, own, store), pages, layout)
+    return CompanyPages(keys, fetches, parsed_pages(fetches, own, store), pages, layout)
 
 
 def company_rejects(cp: CompanyPages, stage: str) -> DataFrame:
     """Rejects for one use of the company pages (see ``CompanyPages.fit``)."""
     enough, labelled = cp.fit(stage)
-    checks = cp.tables.select("url", enough.alias("enough_tables"), labelled.alias("labels_ok"))
-    return classify_pages(cp.keys, cp.pages, checks, stage)
+    checks = cp.with_keys(cp.tables.select("fetch_id", enough.alias("enough_tables"), labelled.alias("labels_ok")))
+    return classify_pages(cp.keys, cp.pages, checks.select("url", "enough_tables", "labels_ok"), stage)
 
 
 def statement_history(cp: CompanyPages) -> tuple[DataFrame, DataFrame]:
@@ -173,14 +179,15 @@ def statement_history(cp: CompanyPages) -> tuple[DataFrame, DataFrame]:
     statement table; it gives one row per statement column.
     """
     enough, labelled = cp.fit("statements")
-    stmts = statement_periods(cp.tables.where(enough & labelled), ["ticker"], cp.layout.statement_table)
+    stmts = cp.with_keys(statement_periods(cp.tables.where(enough & labelled), ["fetch_id"], cp.layout.statement_table))
     return stmts.select(*[F.col(n).cast(t) for n, t in STATEMENT_COLUMNS]), company_rejects(cp, "statements")
 
 
 def company_details(cp: CompanyPages) -> DataFrame:
     """Profile (sector, activity) and the twenty key numbers of each accepted page."""
     enough, labelled = cp.fit("snapshot")
-    return company_record(cp.tables.where(enough & labelled), ["ticker"], cp.layout.profile_table, cp.layout.key_number_table)
+    details = company_record(cp.tables.where(enough & labelled), ["fetch_id"], cp.layout.profile_table, cp.layout.key_number_table)
+    return cp.with_keys(details).drop("fetch_id", "url")
 
 
 SNAPSHOT_OUTPUT = [

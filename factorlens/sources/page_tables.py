@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import hadoop_path, materialize
-from .html_cells import parse_pages, spread_pages
+from .html_cells import extract_tables
 
 BATCH, UNFINISHED = "batch-", "unfinished-"
 
@@ -42,19 +42,27 @@ class PageTables:
 
 
 def tables_of(fetches: DataFrame, pages: DataFrame, store: PageTables | None = None) -> DataFrame:
-    """``fetches`` (fetch_id and other columns) with the tables of each, from the crawl log ``pages``.
+    """``fetches`` (fetch_id and other columns) with the tables of each, from the crawl log ``pages``."""
+    return fetches.join(parsed_pages(fetches, pages, store), "fetch_id")
+
+
+def parsed_pages(fetches: DataFrame, pages: DataFrame, store: PageTables | None = None) -> DataFrame:
+    """The tables of at least the given fetches, by fetch_id, from the crawl log ``pages``.
 
     What is not in ``store`` yet is parsed and added to it; without a store the
     tables are written to a work folder.  Only the bodies of fetches to be
     parsed are read, and of repeated rows one.
+
+    Tables are many times larger than what is read from them, so take that
+    first and join it to the fetches afterwards.
     """
     new = fetches.select("fetch_id").distinct()
     stored = store.read() if store else None
     if stored is not None:
         new = new.join(stored.select("fetch_id"), "fetch_id", "left_anti")
-    bodies = spread_pages(pages.select("fetch_id", "html").join(new, "fetch_id", "left_semi"), "fetch_id")
-    parsed = parse_pages(bodies.dropDuplicates(["fetch_id"]), ["fetch_id"])
+    bodies = pages.select("fetch_id", "html").join(new, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    parsed = extract_tables(bodies, ["fetch_id"])
     if store is None:
-        return fetches.join(materialize(parsed, "page_tables"), "fetch_id")
+        return materialize(parsed, "page_tables")
     store.add(parsed)
-    return fetches.join(store.read(), "fetch_id")
+    return store.read()

@@ -32,3 +32,12 @@ def duck(base: str):
 
 def duck_rows(con, sql: str) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def plan_nodes(df):
+    """Name and output columns of every step of a query's optimized plan."""
+    todo = [df._jdf.queryExecution().optimizedPlan()]
+    while todo:
+        node = todo.pop()
+        yield node.nodeName(), node.output().toString()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
