@@ -48,6 +48,16 @@ def numbered_rows(pages: DataFrame, keys: Sequence[str], table: int) -> DataFram
     return pages.select(*keys, F.posexplode(table_at(table)).alias("row_idx", "cells"))
 
 
+def headed_rows(pages: DataFrame, keys: Sequence[str], table: int) -> DataFrame:
+    """One row for each row of a table: keys, row 0 as ``_header``, row_idx and ``_cells``.
+
+    The header is taken before the rows are dealt out, so that no row brings
+    the whole page along; else time would grow with the square of the table.
+    """
+    t = pages.select(*keys, F.get(table_at(table), F.lit(0)).alias("_header"), table_at(table).alias("_t"))
+    return t.select(*keys, "_header", F.posexplode("_t").alias("row_idx", "_cells"))
+
+
 def table_cells(pages: DataFrame, keys: Sequence[str], table: int) -> DataFrame:
     """One row for each cell of a table: keys, row_idx, col_idx and text."""
     return numbered_rows(pages, keys, table).select(*keys, "row_idx", F.posexplode("cells").alias("col_idx", "text"))
@@ -117,7 +127,7 @@ def header_labels(pages: DataFrame, keys: Sequence[str], table: int) -> DataFram
     One row per cell with row_idx >= 1: keys, row_idx, col_idx, label (null
     when row 0 has no such cell) and text.
     """
-    t = pages.select(*keys, F.get(table_at(table), F.lit(0)).alias("_header"), F.posexplode(table_at(table)).alias("row_idx", "_cells"))
+    t = headed_rows(pages, keys, table)
     cells = t.where("row_idx >= 1").select(*keys, "_header", "row_idx", F.posexplode("_cells").alias("col_idx", "text"))
     return cells.select(*keys, "row_idx", "col_idx", F.get("_header", F.col("col_idx")).alias("label"), "text")
 
@@ -128,7 +138,7 @@ def labelled_columns(pages: DataFrame, keys: Sequence[str], table: int, labels:
     Each output column takes the cell under the first row-0 cell holding its
     label; null when the header lacks the label or the row lacks the cell.
     """
-    t = pages.select(*keys, F.get(table_at(table), F.lit(0)).alias("_header"), F.posexplode(table_at(table)).alias("row_idx", "_cells"))
+    t = headed_rows(pages, keys, table)
     return t.where("row_idx >= 1").select(
         *keys, "row_idx", *[F.get("_cells", place_of("_header", label)).alias(name) for label, name in labels]
     )
@@ -146,7 +156,8 @@ def statement_periods(pages: DataFrame, keys: Sequence[str], table: int, labels=
     t = t.where(F.array_contains("_labels", F.lit(REPORTING_DATE_LABEL)))
     names = [REPORTING_DATE_LABEL, *(label for label, _ in labels)]
     items = F.array(*[F.get("_t", place_of("_labels", name)) for name in names])
-    t = t.select(*keys, items.alias("_items"), F.posexplode(F.get("_t", F.lit(0))).alias("_c", "_year")).where("_c >= 1")
+    t = t.select(*keys, items.alias("_items"), F.get("_t", F.lit(0)).alias("_years"))
+    t = t.select(*keys, "_items", F.posexplode("_years").alias("_c", "_year")).where("_c >= 1")
 
     def item(i: int) -> Column:
         return F.get(F.get("_items", F.lit(i)), F.col("_c"))
