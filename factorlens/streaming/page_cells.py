@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..session import materialize, release
-from ..sources.html_cells import CELL_FIELDS, extract_cells
+from ..sources.html_cells import CELL_FIELDS, extract_tables, long_cells
 from ..sources.pages import usable_fetches
 from ..sources.sinks import read_keyed, rows_for_keys, upsert_by_key
 
@@ -46,9 +46,9 @@ def start_page_cells(
                 .where(F.col("_cur").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_cur")))
                 .drop("_cur")
             )
-        # the batch's winning pages, written once: both upserts read them
-        changed = materialize(changed, "changed_pages")
-        new_cells = extract_cells(changed, ["url", "fetch_id"])
+        # the tables of the batch's winning pages, parsed and written once: both upserts read them, some more than once
+        changed = materialize(extract_tables(changed, ["url", "fetch_id", "fetched_at"]), "changed_pages")
+        new_cells = long_cells(changed, ["url", "fetch_id"])
         upsert_by_key(new_cells, cells, "url", replace=changed.select("url"))
         upsert_by_key(changed.select("url", "fetch_id", "fetched_at"), winners, "url")
         release(changed)
