@@ -11,8 +11,8 @@ Script and style contents are not markup.  Cell text is the text content
 (nested table text included) with character references decoded, ``<br>`` and
 white-space runs turned into one space, and trimmed.
 
-The parser is the standard library's ``html.parser``; Spark runs it on the
-executors through ``mapInArrow`` so pages are parsed where they are stored,
+Plain markup is cut at its tags and any other page goes through the standard
+library's ``html.parser``; Spark runs both on the executors through ``mapInArrow`` so pages are parsed where they are stored,
 one Arrow batch at a time.  Only this step runs Python on the executors.
 """
 
@@ -316,8 +316,7 @@ def _table_batches(batches: Iterable[pa.RecordBatch], html_col: str) -> Iterator
 def spread_pages(pages: DataFrame, key: str) -> DataFrame:
     """Pages dealt out for parsing by a hash of ``key``, if the setting ``factorlens.parse.partitions`` names a number of tasks.
 
-    Without it pages are parsed where the step before left them, which saves
-    a shuffle of their bodies.  Size the setting so a task parses some
+    Without it pages are parsed where the step before left them.  Size the setting so a task parses some
     thousands of pages.  The key should be unique per page: url for one chosen
     fetch per url, fetch_id for every fetch, so a url fetched very often is not
     parsed in one task.
