@@ -11,20 +11,24 @@ Script and style contents are not markup.  Cell text is the text content
 (nested table text included) with character references decoded, ``<br>`` and
 white-space runs turned into one space, and trimmed.
 
-Plain markup is cut at its tags and any other page goes through the standard
-library's ``html.parser``; Spark runs both on the executors through ``mapInArrow`` so pages are parsed where they are stored,
-one Arrow batch at a time.  Only this step runs Python on the executors.
+Plain markup is cut at its tags: many pages at once as Arrow columns, or one
+page at a time when it is large or has a table inside another.  Any other page
+goes through the standard library's ``html.parser``.  Spark runs all this on the
+executors through ``mapInArrow``, so pages are parsed where they are stored, one
+Arrow batch at a time.  Only this step runs Python on the executors.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from html import unescape
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -245,6 +249,14 @@ _TEXTS = pa.list_(pa.list_(pa.list_(pa.string())))
 _HEADERS = pa.list_(pa.list_(pa.list_(pa.bool_())))
 
 
+def _in_lists(texts: pa.Array, headers: pa.Array, offsets: Iterable[Sequence[int]]) -> tuple[pa.Array, pa.Array]:
+    """Both columns in lists by row, then by table and by page, whose bounds are ``offsets``."""
+    for bounds in offsets:
+        at = pa.array(bounds, pa.int32())
+        texts, headers = pa.ListArray.from_arrays(at, texts), pa.ListArray.from_arrays(at, headers)
+    return texts.cast(_TEXTS), headers.cast(_HEADERS)
+
+
 def _nested(pages: list[list[_Table]]) -> tuple[pa.Array, pa.Array]:
     """Texts and header flags of every cell of some pages, by page, table, row and cell."""
     texts: list[pa.Array] = []
@@ -262,11 +274,7 @@ def _nested(pages: list[list[_Table]]) -> tuple[pa.Array, pa.Array]:
             loose.extend(t.texts)
         of_pages.append(len(of_tables) - 1)
     of_rows.append(len(headers))
-    cells = pa.concat_arrays([*texts, pa.array(loose, pa.string())]), pa.array(headers, pa.bool_())
-    for offsets in (of_rows, of_tables, of_pages):
-        at = pa.array(offsets, pa.int32())
-        cells = tuple(pa.ListArray.from_arrays(at, values) for values in cells)
-    return cells[0].cast(_TEXTS), cells[1].cast(_HEADERS)
+    return _in_lists(pa.concat_arrays([*texts, pa.array(loose, pa.string())]), pa.array(headers, pa.bool_()), [of_rows, of_tables, of_pages])
 
 
 def parse_tables(html: str | None) -> tuple[list[list[list[str]]], list[list[list[bool]]]]:
@@ -274,7 +282,7 @@ def parse_tables(html: str | None) -> tuple[list[list[list[str]]], list[list[lis
 
     Tables without rows and rows without cells keep their places.
     """
-    texts, headers = _nested([_read_page(html)])
+    texts, headers = _tables_of(pa.array([html], pa.string()))
     return texts[0].as_py(), headers[0].as_py()
 
 
@@ -293,24 +301,141 @@ def count_tables(html: str | None) -> int:
     return len(parse_tables(html)[0])
 
 
-# Pages are handed back to Spark in batches of at most about this many characters
-# of HTML, so a batch of large pages never builds one huge batch in the Python worker.
-MAX_CHARS_PER_BATCH = 8_000_000
+_HIDES = r"(?i)<(?:!--|script|style)"
+_TAGS = ["", *_SHAPING, "start of page", "not plain"]
+_START, _ODD = len(_TAGS) - 2, len(_TAGS) - 1
+
+
+def _are(*names: str) -> np.ndarray:
+    """For each number of a tag whether it is one of ``names``."""
+    return np.isin(_TAGS, names)
+
+
+_CELL, _TABLE, _TABLE_EDGE = _are("td", "th"), _are("table"), _are("table", "/table", _TAGS[_START])
+_CELL_END = _are(*_CLOSING, _TAGS[_START])
+_ROW_END = _are("table", "thead", "tbody", "tfoot", "/tr")  # a cell after one of these opens a row
+_ROW_STATE = _ROW_END | _CELL | _are("tr")
+
+
+def _number_of_tag(inside: str) -> int:
+    """The place in ``_TAGS`` of a tag by what stands between its brackets."""
+    found = _PLAIN_TAG.fullmatch(inside)
+    name = (found[1] or "").lower() if found else "script"
+    return _ODD if name in ("script", "style") else _TAGS.index(_SHAPING.get(name, ""))
+
+
+def _without_hidden(html: str) -> str:
+    """A page with a meaningless tag in place of each comment, script and style sheet."""
+    kept, at = [], 0
+    while hidden := _HIDDEN.search(html, at):
+        close = _HIDDEN_END[(hidden[1] or "").lower()].search(html, hidden.end())
+        if close is None:
+            return "<"  # not plain
+        kept.append(html[at : hidden.start()])
+        at = close.end()
+    return "<i>".join([*kept, html[at:]])
+
+
+def _replaced(texts: pa.Array, where: pa.Array, change: Callable[[str], str]) -> pa.Array:
+    """``texts`` with those marked in ``where`` changed."""
+    some = [change(t) for t in texts.filter(where).to_pylist()]
+    return pc.replace_with_mask(texts, where, pa.array(some, pa.string())) if some else texts
+
+
+def _cut(pages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all pages, where each tag opens and ends (the next tag if it does not), and the number of tags before each page."""
+    offsets = np.frombuffer(pages.buffers()[1], np.int32)[pages.offset : pages.offset + len(pages) + 1]
+    data = np.frombuffer(pages.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    opening = np.flatnonzero(data == ord("<"))
+    closing = np.append(np.flatnonzero(data == ord(">")), len(data))
+    ends = np.minimum(closing[np.searchsorted(closing, opening)], np.append(opening[1:], len(data)))
+    return data, opening, ends, np.searchsorted(opening, offsets - offsets[0])
+
+
+def _read_columns(pages: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Texts and header flags of the cells of all pages, and the numbers of the pages left empty because they need another way.
+
+    These have markup that is not plain or a table inside another.  The tags of
+    all pages lie in one column, so no step of this takes a page or cell by itself.
+    """
+    pages = _replaced(pages, pc.match_substring_regex(pages, _HIDES), _without_hidden)
+    pages = pc.binary_join_element_wise("<>", pages, "")  # a mark before each page's first text
+    data, opening, tag_ends, bounds = _cut(pages)
+    next_opening = np.append(opening[1:], len(data))
+    # four strings for each tag: its opening bracket, what is inside, the closing bracket and the text behind it
+    at = np.stack([opening, opening + 1, tag_ends, np.minimum(tag_ends + 1, next_opening)], 1).ravel()
+    strings = pa.StringArray.from_buffers(len(at), pa.py_buffer(np.append(at, len(data)).astype(np.int32)), pa.py_buffer(data))
+    inside = strings.take(pa.array(np.arange(1, len(at), 4))).dictionary_encode()
+    tags = np.array([_number_of_tag(x) for x in inside.dictionary.to_pylist()], np.int8)[inside.indices.to_numpy()]
+    tags[tag_ends == next_opening] = _ODD  # no closing bracket
+    tags[bounds[:-1]] = _START
+
+    edges = np.flatnonzero(_TABLE_EDGE[tags])
+    nested = edges[1:][_TABLE[tags[edges[1:]]] & _TABLE[tags[edges[:-1]]]]
+    others = np.unique(np.searchsorted(bounds, np.concatenate([nested, np.flatnonzero(tags == _ODD)]), "right") - 1)
+    for page in others:
+        tags[bounds[page] : bounds[page + 1]] = _START
+    edges = np.flatnonzero(_TABLE_EDGE[tags])
+    outside = ~np.repeat(_TABLE[tags[edges]], np.diff(edges, append=len(tags)))
+    tags[outside & ~_TABLE_EDGE[tags]] = 0
+
+    tables = np.flatnonzero(_TABLE[tags])
+    state = np.flatnonzero(_ROW_STATE[tags])
+    opens = tags[state] == _TAGS.index("tr")
+    opens[1:] |= _CELL[tags[state[1:]]] & _ROW_END[tags[state[:-1]]]
+    rows = state[opens]
+    cells = np.flatnonzero(_CELL[tags])
+    ends = np.append(np.flatnonzero(_CELL_END[tags]), len(tags))
+    sizes = ends[np.searchsorted(ends, cells, "right")] - cells  # pieces of text in each cell
+
+    firsts = np.cumsum(sizes) - sizes
+    used = np.repeat(cells - firsts, sizes) + np.arange(sizes.sum())
+    texts = strings.take(pa.array(4 * used + 3))
+    texts = _replaced(texts, pc.match_substring(texts, "&"), unescape)
+    texts = _replaced(texts, pa.array(_are("br", "/br")[tags[used]]), lambda t: f" {t}")
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(firsts, len(used)), pa.int32()), texts), "")
+    texts = pc.ascii_trim_whitespace(texts)
+    texts = _replaced(texts, pc.match_substring_regex(texts, "  |[^ -~]"), lambda t: " ".join(t.split()))
+    headers = pa.array(tags[cells] == _TAGS.index("th"))
+    offsets = [np.searchsorted(inner, np.append(outer, len(tags))) for inner, outer in ((cells, rows), (rows, tables), (tables, bounds[:-1]))]
+    return *_in_lists(texts, headers, offsets), others
+
+
+def _tables_of(pages: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Texts and header flags of every cell of some pages, each page read in the fastest way that it allows."""
+    pages = pc.fill_null(pages.cast(pa.string()), "")
+    large = pc.greater(pc.binary_length(pages), STRETCH)
+    *columns, others = _read_columns(pc.if_else(large, "", pages))
+    others = np.union1d(others, np.flatnonzero(large.to_numpy(zero_copy_only=False))).astype(np.int64)
+    if not len(others):
+        return columns[0], columns[1]
+    order = np.arange(len(pages))
+    order[others] = len(pages) + np.arange(len(others))
+    added = _nested([_read_page(pages[i].as_py()) for i in others.tolist()])
+    texts, headers = (pa.concat_arrays(both).take(pa.array(order)) for both in zip(columns, added))
+    return texts, headers
+
+
+# Pages are read and handed back to Spark in runs of about this many characters of HTML,
+# so the Python worker's memory does not grow with the batches it is given.
+MAX_CHARS_PER_BATCH = 2_000_000
+#: pages handed to a Python task at once
+BATCH_SIZE = "8m"
 
 
 def _table_batches(batches: Iterable[pa.RecordBatch], html_col: str) -> Iterator[pa.RecordBatch]:
     """Each page's other columns with its tables in place of the HTML, which comes last."""
     for batch in batches:
-        first, chars, pages = 0, 0, []
         kept = batch.select([n for n in batch.schema.names if n != html_col])
-        for i, html in enumerate(batch.column(html_col)):
-            page = html.as_py()
-            pages.append(_read_page(page))
-            chars += len(page or "")
-            if chars >= MAX_CHARS_PER_BATCH or i == batch.num_rows - 1:
-                columns = [*kept.slice(first, i + 1 - first).columns, *_nested(pages)]
-                yield pa.RecordBatch.from_arrays(columns, [*kept.schema.names, "texts", "headers"])
-                first, chars, pages = i + 1, 0, []
+        html = batch.column(html_col)
+        before = np.cumsum(pc.fill_null(pc.utf8_length(html), 0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < batch.num_rows:
+            start = before[first - 1] if first else 0
+            end = min(int(np.searchsorted(before, start + MAX_CHARS_PER_BATCH)) + 1, batch.num_rows)
+            columns = [*kept.slice(first, end - first).columns, *_tables_of(html.slice(first, end - first))]
+            yield pa.RecordBatch.from_arrays(columns, [*kept.schema.names, "texts", "headers"])
+            first = end
 
 
 def spread_pages(pages: DataFrame, key: str) -> DataFrame:
@@ -329,7 +454,8 @@ def parse_pages(pages: DataFrame, keep: list[str], html_col: str = "html") -> Da
     """The columns of ``keep`` with ``texts`` and ``headers``, the tables of every page; one row for each page.
 
     Select only what is needed before calling: the optimizer cannot prune
-    columns through the Python step.
+    columns through the Python step.  The session's bound on Arrow batches is set
+    to ``BATCH_SIZE``; with Spark's own, each task would hold up to 64 MB of pages.
     """
     nested = [
         T.StructField("texts", T.ArrayType(T.ArrayType(T.ArrayType(T.StringType())))),
@@ -340,6 +466,7 @@ def parse_pages(pages: DataFrame, keep: list[str], html_col: str = "html") -> Da
     def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _table_batches(batches, html_col)
 
+    pages.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_SIZE)
     return pages.select(*keep, html_col).mapInArrow(fn, schema)
 
 

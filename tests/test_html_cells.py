@@ -148,3 +148,33 @@ def test_texts_of_a_large_page_are_packed_as_it_is_read(monkeypatch):
     monkeypatch.setattr(hc, "STRETCH", 100)
     assert max(len(t.texts) for t in hc._read_page(page)) < 10
     assert parse_tables(page) == whole and len(whole[0]) == 51
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), max_size=6))
+def test_pages_read_together_do_not_mix(pages):
+    """Markup put together at random, much of it broken, made up for the test."""
+    pages = [start + p for p in pages for start in ("<table><tr><td>", "text", "")]
+    expected = []
+    for page in pages:
+        tables = hc._CellParser().read(page)
+        tables.finish()
+        expected.append(tables.tables)
+    for found, wanted in zip(hc._tables_of(pa.array(pages, pa.string())), hc._nested(expected)):
+        assert found.to_pylist() == wanted.to_pylist()
+
+
+def test_plain_pages_are_not_read_one_by_one(monkeypatch):
+    alone, read = [], hc._read_page
+    monkeypatch.setattr(hc, "_read_page", lambda page: alone.append(page) or read(page))
+    page = "<!DOCTYPE html><style>td {}</style><table class='a'><tbody><TR><th>A &amp; B<td><a href=\"#\">c</a><br/> d\n</table>"
+    nested = "<table><tr><td>e<table><tr><td>f</table></table>"
+    batch = pa.RecordBatch.from_pydict({"url": [1, 2, 3, 4], "html": [page, nested, None, page]})
+    (out,) = hc._table_batches([batch], "html")
+    assert out.column("texts").to_pylist() == [[[["A & B", "c d"]]], [[["ef"]], [["f"]]], [], [[["A & B", "c d"]]]]
+    assert alone == [nested]
+
+
+def test_tasks_get_pages_in_small_batches(spark):
+    hc.parse_pages(spark.createDataFrame([(1, "<p>")], "url long, html string"), ["url"])
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "8m"
