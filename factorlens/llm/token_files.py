@@ -17,7 +17,9 @@ import sys
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ LETTER, SIGN = "A-Za-zÀ-ÖØ-öø-ɏ", "!-@[-`{-~"
 #: pieces that a byte-level tokenizer's own pattern never joins: white space, or a word with one space before it;
 #: a run of letters is always a piece there, so that a word is encoded once and not again with every mark after it
 PIECE = re.compile(f"[{WHITE}]+(?![^{WHITE}])| ?[{LETTER}]++(?![^{WHITE}{SIGN}])| ?[^{WHITE}]+|[{WHITE}]")
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 800_000
 #: the tokenizer's results are large objects, so few of them are held at a time
 ENCODED_AT_ONCE = 2_000
 #: stands for the end of a text among its pieces, none of which is empty
@@ -63,7 +65,7 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only wait for each other
-        self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
+        self.tokenizer, self.definition, self.end_id = Tokenizer.from_str(definition), definition, end_id
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         parts = json.loads(definition)
         split = parts["pre_tokenizer"] or {}
@@ -127,6 +129,22 @@ class Encoder:
         return ids, np.diff(ends[last], prepend=0)
 
 
+@contextmanager
+def lasting_encoder(definition: str, end_id: int) -> Iterator[Encoder]:
+    """An encoder that still knows the pieces of earlier tasks of the same Python process.
+
+    This module travels with each task and is new there, so the encoder waits in
+    a module of its own.  A task that fails does not hand it on, as it may have
+    learned only half of its pieces.
+    """
+    kept = vars(sys.modules.setdefault("_kept_encoder", ModuleType("_kept_encoder")))
+    encoder = kept.pop("encoder", None)
+    if encoder is None or (encoder.definition, encoder.end_id) != (definition, end_id):
+        encoder = Encoder(definition, end_id)
+    yield encoder
+    kept["encoder"] = encoder
+
+
 def write_tokens(
     docs: DataFrame,
     folder: str,
@@ -154,17 +172,18 @@ def write_tokens(
     rows = rows.repartitionByRange(parts or default_buckets(docs.sparkSession), "_order").sortWithinPartitions("_order")
 
     def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder = TaskContext.get().partitionId(), Encoder(definition, end_id)
+        part = TaskContext.get().partitionId()
         name, ids, sizes = f"{folder}/{part:05d}", [], [np.zeros(1, np.int64)]
 
         def write(out) -> None:
-            for batch in batches:
-                ids.append(np.asarray(batch.column(0)))
-                for row, end, _, _ in text_blocks(batch.column(1)):
-                    texts = [t or "" for t in batch.column(1).slice(row, end - row).to_pylist()]
-                    found, taken = encoder.encode(texts)
-                    out.write(found.astype(kind).tobytes())
-                    sizes.append(taken)
+            with lasting_encoder(definition, end_id) as encoder:
+                for batch in batches:
+                    ids.append(np.asarray(batch.column(0)))
+                    for row, end, _, _ in text_blocks(batch.column(1)):
+                        texts = [t or "" for t in batch.column(1).slice(row, end - row).to_pylist()]
+                        found, taken = encoder.encode(texts)
+                        out.write(found.astype(kind).tobytes())
+                        sizes.append(taken)
 
         n_bytes = put_whole(f"{name}.tokens", write)
         if len(ids):

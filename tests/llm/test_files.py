@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from factorlens.llm.token_files import Encoder, map_part, read_tokens, write_tokens
+from factorlens.llm.token_files import Encoder, lasting_encoder, map_part, read_tokens, write_tokens
 from factorlens.llm.warc import archived_records, read_archives, write_archives
 from factorlens.session import work_path
 
@@ -57,6 +57,22 @@ def test_cutting_texts_into_pieces_changes_no_id():
         assert found.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2], repr(text)
 
 
+def test_an_encoder_goes_on_to_the_next_task_unless_its_task_failed():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    with lasting_encoder(definition, 2) as first:
+        want = first.encode(["some words", "more words"])
+    with lasting_encoder(definition, 2) as again:
+        assert again is first and " words" in again.known
+        assert [x.tolist() for x in again.encode(["some words", "more words"])] == [x.tolist() for x in want]
+    with lasting_encoder(definition, 3) as other_end:
+        assert other_end is not first and other_end.encode([""])[0].tolist() == [3]
+    with pytest.raises(RuntimeError), lasting_encoder(definition, 3) as failed:
+        raise RuntimeError
+    with lasting_encoder(definition, 3) as fresh:
+        assert failed is other_end and fresh is not failed
+
+
 def test_token_files_of_nothing_and_of_null_ids(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     for rows in ([], [(None, "a"), (None, None), (3, "b")]):
