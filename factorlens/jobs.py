@@ -92,11 +92,11 @@ def _members(spark: SparkSession, base: str, pages: DataFrame, store: Store | No
     return materialize(ingest.index_membership(tables), "membership")
 
 
-def _company_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Tables of every usable company page, keyed by ticker."""
+def _company_tables(spark: SparkSession, base: str, *only: int) -> DataFrame:
+    """Texts of the tables at positions ``only`` of every usable company page, keyed by ticker."""
     pages = read_pages(spark, base).where(L.is_company_url(F.col("url")))
     usable = usable_fetches(pages).withColumn("ticker", L.company_ticker(F.col("url")))
-    return extract_tables(usable, ["ticker"], spread_on="url")
+    return extract_tables(usable, ["ticker"], spread_on="url", only=only)
 
 
 def _index_fundamentals(spark: SparkSession, base: str) -> DataFrame:
@@ -324,7 +324,7 @@ def reject_isolation(spark: SparkSession, base: str) -> DataFrame:
 def select_by_position(spark: SparkSession, base: str) -> DataFrame:
     """Each key-number row split into its two label/value blocks by column position."""
     use_utc(spark)
-    return key_number_pairs(_company_tables(spark, base), ["ticker"], L.key_number_table)
+    return key_number_pairs(_company_tables(spark, base, L.key_number_table), ["ticker"], L.key_number_table)
 
 
 def drop_by_position(spark: SparkSession, base: str) -> DataFrame:
@@ -337,7 +337,7 @@ def drop_by_position(spark: SparkSession, base: str) -> DataFrame:
 def rename_columns(spark: SparkSession, base: str) -> DataFrame:
     """Profile label/value rows with the page's 'Activites' label renamed 'Activity'."""
     use_utc(spark)
-    rows = numbered_rows(_company_tables(spark, base), ["ticker"], L.profile_table)
+    rows = numbered_rows(_company_tables(spark, base, L.profile_table), ["ticker"], L.profile_table)
     kv = rows.select("ticker", "row_idx", F.get("cells", F.lit(0)).alias("label"), F.get("cells", F.lit(1)).alias("value"))
     return kv.withColumn("label", F.when(F.col("label") == "Activites", F.lit("Activity")).otherwise(F.col("label")))
 
@@ -345,7 +345,7 @@ def rename_columns(spark: SparkSession, base: str) -> DataFrame:
 def skip_leading_rows(spark: SparkSession, base: str) -> DataFrame:
     """Statement table cells without each page's own header row of years."""
     use_utc(spark)
-    return table_cells(_company_tables(spark, base), ["ticker"], L.statement_table).where(F.col("row_idx") >= 1)
+    return table_cells(_company_tables(spark, base, L.statement_table), ["ticker"], L.statement_table).where(F.col("row_idx") >= 1)
 
 
 def promote_header(spark: SparkSession, base: str) -> DataFrame:
@@ -357,19 +357,19 @@ def promote_header(spark: SparkSession, base: str) -> DataFrame:
 def kv_to_record(spark: SparkSession, base: str) -> DataFrame:
     """Each company's profile table as one record: name, sector and activity."""
     use_utc(spark)
-    return profile_record(_company_tables(spark, base), ["ticker"], L.profile_table)
+    return profile_record(_company_tables(spark, base, L.profile_table), ["ticker"], L.profile_table)
 
 
 def paired_kv_to_record(spark: SparkSession, base: str) -> DataFrame:
     """Each company's two key-number blocks as one typed record."""
     use_utc(spark)
-    return key_number_record(_company_tables(spark, base), ["ticker"], L.key_number_table)
+    return key_number_record(_company_tables(spark, base, L.key_number_table), ["ticker"], L.key_number_table)
 
 
 def statement_transpose(spark: SparkSession, base: str) -> DataFrame:
     """Each company's line-item by year table as one typed row per statement column."""
     use_utc(spark)
-    stmts = statement_periods(_company_tables(spark, base), ["ticker"], L.statement_table)
+    stmts = statement_periods(_company_tables(spark, base, L.statement_table), ["ticker"], L.statement_table)
     return stmts.select(*[F.col(n).cast(t) for n, t in STATEMENT_COLUMNS])
 
 
@@ -403,7 +403,8 @@ def legacy_text_ratings(spark: SparkSession, base: str) -> DataFrame:
 def join_profile_blocks(spark: SparkSession, base: str) -> DataFrame:
     """Left key numbers, profile and right key numbers of each company in one record."""
     use_utc(spark)
-    return company_record(_company_tables(spark, base), ["ticker"], L.profile_table, L.key_number_table, split_blocks=True)
+    tables = _company_tables(spark, base, L.profile_table, L.key_number_table)
+    return company_record(tables, ["ticker"], L.profile_table, L.key_number_table, split_blocks=True)
 
 
 def _index_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -452,7 +453,7 @@ def snapshot_stamp(spark: SparkSession, base: str) -> DataFrame:
 def coerce_numeric_columns(spark: SparkSession, base: str) -> DataFrame:
     """Per key-number label: numeric when every non-empty value parses."""
     use_utc(spark)
-    pairs = key_number_pairs(_company_tables(spark, base), ["ticker"], L.key_number_table)
+    pairs = key_number_pairs(_company_tables(spark, base, L.key_number_table), ["ticker"], L.key_number_table)
     order = F.struct("row_idx", "block")
     firsts = pairs.where(F.col("label").isNotNull()).groupBy("ticker", "label").agg(
         F.min_by(F.struct("value"), order)["value"].alias("value")
@@ -473,7 +474,7 @@ def coerce_numeric_columns(spark: SparkSession, base: str) -> DataFrame:
 def parse_numeric_cells(spark: SparkSession, base: str) -> DataFrame:
     """Statement table cells read as numbers (thousands commas removed), with whether each read."""
     use_utc(spark)
-    cells = table_cells(_company_tables(spark, base), ["ticker"], L.statement_table)
+    cells = table_cells(_company_tables(spark, base, L.statement_table), ["ticker"], L.statement_table)
     return cells.select(
         "ticker", "row_idx", "col_idx", "text",
         parse_number("text").alias("value"), is_number_text("text").alias("numeric"),
@@ -493,7 +494,7 @@ def union_drifting_schemas(spark: SparkSession, base: str) -> DataFrame:
     """
     use_utc(spark)
     keys, missing = ["ticker", "period_idx", "fiscal_year"], ["", "-", "n/a"]
-    tables = _company_tables(spark, base).select("ticker", table_at(L.statement_table).alias("_t"))
+    tables = _company_tables(spark, base, L.statement_table).select("ticker", table_at(L.statement_table).alias("_t"))
     tables = materialize(tables.where(F.size("_t") > 0), "statement_tables")
     # labels below the header row; the n-th of them belongs to row n
     labels = F.slice(first_cells("_t"), 2, F.size("_t"))

@@ -118,8 +118,9 @@ class CompanyPages:
     """Parsed company pages of a key list, shared by the statement and snapshot jobs.
 
     ``keys``: ticker and url of every requested ticker.  ``fetches``: ticker,
-    url and fetch_id of each one's usable page.  ``tables``: the tables of
-    these fetches, perhaps among others, by fetch_id.  ``pages``: the crawl log.
+    url and fetch_id of each one's usable page.  ``tables``: the profile,
+    key-number and statement tables of these fetches in their places, perhaps
+    among others, by fetch_id.  ``pages``: the crawl log.
     """
 
     keys: DataFrame
@@ -162,7 +163,8 @@ def company_pages(
     own = pages.where(layout.is_company_url(F.col("url")))
     usable = usable_for_urls(own, keys, with_html=False)
     fetches = usable.select(layout.company_ticker(F.col("url")).alias("ticker"), "url", "fetch_id")
-    return CompanyPages(keys, fetches, parsed_pages(fetches, own, store), pages, layout)
+    read = [layout.profile_table, layout.key_number_table, layout.statement_table]
+    return CompanyPages(keys, fetches, parsed_pages(fetches, own, store, read), pages, layout)
 
 
 def company_rejects(cp: CompanyPages, stage: str) -> DataFrame:

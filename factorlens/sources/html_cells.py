@@ -352,7 +352,7 @@ def _cut(pages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return data, opening, ends, np.searchsorted(opening, offsets - offsets[0])
 
 
-def _read_columns(pages: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+def _read_columns(pages: pa.Array, only: Sequence[int] | None) -> tuple[pa.Array, pa.Array, np.ndarray]:
     """Texts and header flags of the cells of all pages, and the numbers of the pages left empty because they need another way.
 
     These have markup that is not plain or a table inside another.  The tags of
@@ -376,7 +376,12 @@ def _read_columns(pages: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
     for page in others:
         tags[bounds[page] : bounds[page + 1]] = _START
     edges = np.flatnonzero(_TABLE_EDGE[tags])
-    outside = ~np.repeat(_TABLE[tags[edges]], np.diff(edges, append=len(tags)))
+    wanted = _TABLE[tags[edges]]
+    if only is not None:
+        count = np.cumsum(wanted)
+        before = np.maximum.accumulate(np.where(tags[edges] == _START, count, 0))  # tables on earlier pages
+        wanted &= np.isin(count - before - 1, only)
+    outside = ~np.repeat(wanted, np.diff(edges, append=len(tags)))
     tags[outside & ~_TABLE_EDGE[tags]] = 0
 
     tables = np.flatnonzero(_TABLE[tags])
@@ -401,17 +406,21 @@ def _read_columns(pages: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
     return *_in_lists(texts, headers, offsets), others
 
 
-def _tables_of(pages: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Texts and header flags of every cell of some pages, each page read in the fastest way that it allows."""
+def _tables_of(pages: pa.Array, only: Sequence[int] | None = None) -> tuple[pa.Array, pa.Array]:
+    """Texts and header flags of every cell of some pages, each page read in the fastest way that it allows.
+
+    With ``only``, tables at other positions of their page keep their places but have no rows.
+    """
     pages = pc.fill_null(pages.cast(pa.string()), "")
     large = pc.greater(pc.binary_length(pages), STRETCH)
-    *columns, others = _read_columns(pc.if_else(large, "", pages))
+    *columns, others = _read_columns(pc.if_else(large, "", pages), only)
     others = np.union1d(others, np.flatnonzero(large.to_numpy(zero_copy_only=False))).astype(np.int64)
     if not len(others):
         return columns[0], columns[1]
     order = np.arange(len(pages))
     order[others] = len(pages) + np.arange(len(others))
-    added = _nested([_read_page(pages[i].as_py()) for i in others.tolist()])
+    read = (_read_page(pages[i].as_py()) for i in others.tolist())
+    added = _nested([[t if only is None or n in only else _Table() for n, t in enumerate(tables)] for tables in read])
     texts, headers = (pa.concat_arrays(both).take(pa.array(order)) for both in zip(columns, added))
     return texts, headers
 
@@ -423,8 +432,9 @@ MAX_CHARS_PER_BATCH = 2_000_000
 BATCH_SIZE = "8m"
 
 
-def _table_batches(batches: Iterable[pa.RecordBatch], html_col: str) -> Iterator[pa.RecordBatch]:
-    """Each page's other columns with its tables in place of the HTML, which comes last."""
+def _table_batches(batches: Iterable[pa.RecordBatch], html_col: str, only: Sequence[int] | None = None) -> Iterator[pa.RecordBatch]:
+    """Each page's other columns with its tables in place of the HTML, which comes last; see ``parse_pages`` for ``only``."""
+    names = ["texts", "headers"] if only is None else ["texts"]
     for batch in batches:
         kept = batch.select([n for n in batch.schema.names if n != html_col])
         html = batch.column(html_col)
@@ -433,8 +443,8 @@ def _table_batches(batches: Iterable[pa.RecordBatch], html_col: str) -> Iterator
         while first < batch.num_rows:
             start = before[first - 1] if first else 0
             end = min(int(np.searchsorted(before, start + MAX_CHARS_PER_BATCH)) + 1, batch.num_rows)
-            columns = [*kept.slice(first, end - first).columns, *_tables_of(html.slice(first, end - first))]
-            yield pa.RecordBatch.from_arrays(columns, [*kept.schema.names, "texts", "headers"])
+            tables = _tables_of(html.slice(first, end - first), only)[: len(names)]
+            yield pa.RecordBatch.from_arrays([*kept.slice(first, end - first).columns, *tables], [*kept.schema.names, *names])
             first = end
 
 
@@ -450,29 +460,33 @@ def spread_pages(pages: DataFrame, key: str) -> DataFrame:
     return pages.repartition(int(n), key) if n else pages
 
 
-def parse_pages(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:
+def parse_pages(pages: DataFrame, keep: list[str], html_col: str = "html", only: Sequence[int] | None = None) -> DataFrame:
     """The columns of ``keep`` with ``texts`` and ``headers``, the tables of every page; one row for each page.
 
     Select only what is needed before calling: the optimizer cannot prune
-    columns through the Python step.  The session's bound on Arrow batches is set
+    columns through the Python step.  A caller that reads the texts of a few
+    tables names their positions in ``only``: the others then keep their places
+    but have no rows, and ``headers`` is left out.  The session's bound on Arrow batches is set
     to ``BATCH_SIZE``; with Spark's own, each task would hold up to 64 MB of pages.
     """
     nested = [
         T.StructField("texts", T.ArrayType(T.ArrayType(T.ArrayType(T.StringType())))),
         T.StructField("headers", T.ArrayType(T.ArrayType(T.ArrayType(T.BooleanType())))),
     ]
-    schema = T.StructType([pages.schema[k] for k in keep] + nested)
+    schema = T.StructType([pages.schema[k] for k in keep] + (nested if only is None else nested[:1]))
 
     def fn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _table_batches(batches, html_col)
+        return _table_batches(batches, html_col, only)
 
     pages.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_SIZE)
     return pages.select(*keep, html_col).mapInArrow(fn, schema)
 
 
-def extract_tables(pages: DataFrame, keep: list[str], html_col: str = "html", spread_on: str | None = None) -> DataFrame:
+def extract_tables(
+    pages: DataFrame, keep: list[str], html_col: str = "html", spread_on: str | None = None, only: Sequence[int] | None = None
+) -> DataFrame:
     """``parse_pages`` with the pages dealt out by ``spread_on`` (default: the first key)."""
-    return parse_pages(spread_pages(pages, spread_on or keep[0]), keep, html_col)
+    return parse_pages(spread_pages(pages, spread_on or keep[0]), keep, html_col, only)
 
 
 def long_cells(tables: DataFrame, keep: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ before that leaves the store as it was.  One job at a time may add to a store.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +47,12 @@ def tables_of(fetches: DataFrame, pages: DataFrame, store: PageTables | None = N
     return fetches.join(parsed_pages(fetches, pages, store), "fetch_id")
 
 
-def parsed_pages(fetches: DataFrame, pages: DataFrame, store: PageTables | None = None) -> DataFrame:
+def parsed_pages(fetches: DataFrame, pages: DataFrame, store: PageTables | None = None, only: Sequence[int] | None = None) -> DataFrame:
     """The tables of at least the given fetches, by fetch_id, from the crawl log ``pages``.
 
     What is not in ``store`` yet is parsed and added to it; without a store the
-    tables are written to a work folder.  Only the bodies of fetches to be
+    tables are written to a work folder, with ``only`` just the texts of those
+    at these positions (see ``parse_pages``).  Only the bodies of fetches to be
     parsed are read, and of repeated rows one.
 
     Tables are many times larger than what is read from them, so take that
@@ -61,8 +63,7 @@ def parsed_pages(fetches: DataFrame, pages: DataFrame, store: PageTables | None
     if stored is not None:
         new = new.join(stored.select("fetch_id"), "fetch_id", "left_anti")
     bodies = pages.select("fetch_id", "html").join(new, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
-    parsed = extract_tables(bodies, ["fetch_id"])
     if store is None:
-        return materialize(parsed, "page_tables")
-    store.add(parsed)
+        return materialize(extract_tables(bodies, ["fetch_id"], only=only), "page_tables")
+    store.add(extract_tables(bodies, ["fetch_id"]))
     return store.read()

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import factorlens.sources.html_cells as hc
-from factorlens.sources.html_cells import count_tables, extract_cells, parse_cells, parse_tables
+from factorlens.sources.html_cells import count_tables, extract_cells, extract_tables, parse_cells, parse_tables
 
 
 def cells(html):
@@ -164,6 +164,23 @@ def test_pages_read_together_do_not_mix(pages):
         assert found.to_pylist() == wanted.to_pylist()
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), max_size=6), st.sets(st.integers(0, 4)))
+def test_tables_that_nobody_reads_keep_only_their_places(pages, only):
+    """Markup put together at random, much of it broken, made up for the test."""
+    pages = pa.array([f"<table><tr><td>{p}</table>" * n for n, p in enumerate(pages)], pa.string())
+    for some, whole in zip(hc._tables_of(pages, tuple(only)), hc._tables_of(pages)):
+        assert some.to_pylist() == [[t if n in only else [] for n, t in enumerate(tables)] for tables in whole.to_pylist()]
+
+
+def test_only_the_needed_tables_leave_the_parser(spark):
+    page = "<table><tr><td>a</table><table><tr><th>b</table><table><tr><td>c</table>"
+    pages = spark.createDataFrame([(1, page), (2, None)], "url long, html string")
+    found = extract_tables(pages, ["url"], only=[1])
+    assert {r["url"]: r["texts"] for r in found.collect()} == {1: [[], [["b"]], []], 2: []}
+    assert found.columns == ["url", "texts"]
+
+
 def test_plain_pages_are_not_read_one_by_one(monkeypatch):
     alone, read = [], hc._read_page
     monkeypatch.setattr(hc, "_read_page", lambda page: alone.append(page) or read(page))
