@@ -39,7 +39,7 @@ def source_tables(sources: DataFrame, pages: DataFrame, url_col: str, store: Pag
     """Tables of the usable fetch of each enabled source's page named by ``url_col``, one row for each source."""
     wanted = sources.select("index_name", "priority", F.col(url_col).alias("url"))
     fetches = wanted.join(usable_for_urls(pages, wanted, with_html=False), "url")
-    return tables_of(fetches.select(*SOURCE_KEYS), pages, store)
+    return tables_of(fetches.select(*SOURCE_KEYS), pages, store, few=True)
 
 
 def constituents(tables: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -5,10 +5,15 @@ Every page in this module is made up for the tests.
 
 from __future__ import annotations
 
-from factorlens.operators.reshape import header_labels, labelled_columns, statement_periods
+import re
+
+from factorlens import jobs
+from factorlens.functions.numbers import is_number_text, parse_number
+from factorlens.operators.reshape import company_record, header_labels, key_number_record, labelled_columns, statement_periods
 from factorlens.plans import ingest
+from factorlens.sources import page_tables
 from factorlens.sources.pages import DEFAULT_LAYOUT
-from factorlens.sources.tables import read_pages
+from factorlens.sources.tables import read_pages, read_sources
 from factorlens.streaming import page_cells
 
 from .helpers import plan_nodes
@@ -21,6 +26,20 @@ def test_exploded_rows_do_not_carry_the_page(spark):
         assert exploded and not any("texts" in columns or "_t#" in columns for columns in exploded)
 
 
+def test_index_pages_are_picked_without_shuffling_the_crawl_log(spark, sf0001, monkeypatch):
+    parsed, extract = [], page_tables.extract_tables
+    monkeypatch.setattr(page_tables, "extract_tables", lambda bodies, *args, **options: parsed.append(bodies) or extract(bodies, *args, **options))
+    monkeypatch.setattr(page_tables, "materialize", lambda df, name: df)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a crawl log of any size
+    try:
+        ingest.source_tables(read_sources(spark, sf0001), read_pages(spark, sf0001), "fundamentals_url")
+        plan = parsed[0]._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"BroadcastHashJoin \[fetch_id#\d+L?\], \[fetch_id#\d+L?\], LeftSemi", plan)
+
+
 def test_joins_do_not_carry_the_page(spark, sf0001):
     pages = read_pages(spark, sf0001)
     tickers = pages.select(DEFAULT_LAYOUT.company_ticker("url").alias("ticker")).where("ticker != ''")
