@@ -315,7 +315,7 @@ def page_lookup(spark: SparkSession, base: str) -> DataFrame:
 def reject_isolation(spark: SparkSession, base: str) -> DataFrame:
     """Why each unusable company page cannot be used, one row per failing ticker."""
     use_utc(spark)
-    cp = ingest.company_pages(_snapshots(spark, base).select("ticker"), read_pages(spark, base))
+    cp = ingest.company_pages(_snapshots(spark, base).select("ticker"), read_pages(spark, base), read_once=True)
     return ingest.company_rejects(cp, "company_page").select(
         "ticker", "url", F.lit("company_page").alias("stage"), "reason"
     )

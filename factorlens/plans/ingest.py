@@ -156,15 +156,18 @@ class CompanyPages:
 
 
 def company_pages(
-    tickers: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, store: PageTables | None = None
+    tickers: DataFrame, pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT, store: PageTables | None = None, read_once: bool = False
 ) -> CompanyPages:
-    """Parse the usable company page of each listed ticker once; pages in ``store`` are not parsed again."""
+    """Parse the usable company page of each listed ticker once; pages in ``store`` are not parsed again.
+
+    For ``read_once`` see ``parsed_pages``.
+    """
     keys = tickers.select("ticker").distinct().withColumn("url", layout.company_url(F.col("ticker")))
     own = pages.where(layout.is_company_url(F.col("url")))
     usable = usable_for_urls(own, keys, with_html=False)
     fetches = usable.select(layout.company_ticker(F.col("url")).alias("ticker"), "url", "fetch_id")
     read = [layout.profile_table, layout.key_number_table, layout.statement_table]
-    return CompanyPages(keys, fetches, parsed_pages(fetches, own, store, read), pages, layout)
+    return CompanyPages(keys, fetches, parsed_pages(fetches, own, store, read, read_once), pages, layout)
 
 
 def company_rejects(cp: CompanyPages, stage: str) -> DataFrame:

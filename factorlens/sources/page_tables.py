@@ -53,13 +53,15 @@ def parsed_pages(
     pages: DataFrame,
     store: PageTables | None = None,
     only: Sequence[int] | None = None,
+    read_once: bool = False,
     few: bool = False,
 ) -> DataFrame:
     """The tables of at least the given fetches, by fetch_id, from the crawl log ``pages``.
 
     What is not in ``store`` yet is parsed and added to it; without a store the
     tables are written to a work folder, with ``only`` just the texts of those
-    at these positions (see ``parse_pages``).  Only
+    at these positions (see ``parse_pages``).  With ``read_once`` they are not
+    written but parsed as they are read, so read them in one place only.  Only
     the bodies of fetches to be parsed are read, and of repeated rows one.  With
     ``few`` the ids go to every task, so that no other page's body is shuffled.
 
@@ -72,6 +74,7 @@ def parsed_pages(
         new = new.join(stored.select("fetch_id"), "fetch_id", "left_anti")
     bodies = pages.select("fetch_id", "html").join(F.broadcast(new) if few else new, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
     if store is None:
-        return materialize(extract_tables(bodies, ["fetch_id"], only=only), "page_tables")
+        parsed = extract_tables(bodies, ["fetch_id"], only=only)
+        return parsed if read_once else materialize(parsed, "page_tables")
     store.add(extract_tables(bodies, ["fetch_id"]))
     return store.read()

@@ -26,6 +26,10 @@ def test_exploded_rows_do_not_carry_the_page(spark):
         assert exploded and not any("texts" in columns or "_t#" in columns for columns in exploded)
 
 
+def test_rejects_do_not_store_the_tables_they_read_once(spark, sf0001):
+    assert not any("page_tables" in file for file in jobs.reject_isolation(spark, sf0001).inputFiles())
+
+
 def test_index_pages_are_picked_without_shuffling_the_crawl_log(spark, sf0001, monkeypatch):
     parsed, extract = [], page_tables.extract_tables
     monkeypatch.setattr(page_tables, "extract_tables", lambda bodies, *args, **options: parsed.append(bodies) or extract(bodies, *args, **options))
