@@ -19,15 +19,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _without_commas(text: Column | str) -> Column:
+    # a plain replacement leaves text without commas as it is; a pattern would copy every cell
+    return F.replace(_col(text), F.lit(","), F.lit(""))
+
+
 def is_number_text(text: Column | str) -> Column:
     """True when the text reads as a number (commas removed); null text is False."""
-    cleaned = F.regexp_replace(_col(text), ",", "")
+    cleaned = _without_commas(text)
     return F.coalesce(cleaned.rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def parse_number(text: Column | str) -> Column:
     """The text as a double, or null when it does not read as a number."""
-    cleaned = F.regexp_replace(_col(text), ",", "")
+    cleaned = _without_commas(text)
     return F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))
 
 

@@ -26,6 +26,11 @@ def test_exploded_rows_do_not_carry_the_page(spark):
         assert exploded and not any("texts" in columns or "_t#" in columns for columns in exploded)
 
 
+def test_cells_without_commas_are_not_rewritten(spark, capsys):
+    spark.createDataFrame([("1,234.5",)], "t string").select(parse_number("t"), is_number_text("t")).explain()
+    assert "regexp_replace" not in capsys.readouterr().out
+
+
 def test_rejects_do_not_store_the_tables_they_read_once(spark, sf0001):
     assert not any("page_tables" in file for file in jobs.reject_isolation(spark, sf0001).inputFiles())
 
