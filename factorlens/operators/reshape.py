@@ -81,6 +81,16 @@ def key_number_pairs(pages: DataFrame, keys: Sequence[str], table: int) -> DataF
     )
 
 
+def parse_numbers(texts: Column | str) -> Column:
+    """An array of texts as numbers.
+
+    Where a record has dozens of numbers, parse them here and pick them by
+    position afterwards: with a parser for each column, Spark generates a method
+    that is too long for Java to compile, and interprets it for every row.
+    """
+    return F.transform(texts, parse_number)
+
+
 def _pairs(rows: Column, blocks: Sequence[int]) -> Column:
     """Label/value pairs of the given blocks of every row, in row order, then block order."""
     return F.flatten(
@@ -154,20 +164,16 @@ def statement_periods(pages: DataFrame, keys: Sequence[str], table: int, labels=
     """
     t = pages.select(*keys, table_at(table).alias("_t"), first_cells(table_at(table)).alias("_labels"))
     t = t.where(F.array_contains("_labels", F.lit(REPORTING_DATE_LABEL)))
-    names = [REPORTING_DATE_LABEL, *(label for label, _ in labels)]
-    items = F.array(*[F.get("_t", place_of("_labels", name)) for name in names])
-    t = t.select(*keys, items.alias("_items"), F.get("_t", F.lit(0)).alias("_years"))
-    t = t.select(*keys, "_items", F.posexplode("_years").alias("_c", "_year")).where("_c >= 1")
-
-    def item(i: int) -> Column:
-        return F.get(F.get("_items", F.lit(i)), F.col("_c"))
-
+    dates, *amounts = [F.get("_t", place_of("_labels", name)) for name in (REPORTING_DATE_LABEL, *(label for label, _ in labels))]
+    t = t.select(*keys, dates.alias("_dates"), F.transform(F.array(*amounts), parse_numbers).alias("_amounts"), F.get("_t", F.lit(0)).alias("_years"))
+    t = t.select(*keys, "_dates", "_amounts", F.posexplode("_years").alias("_c", "_year")).where("_c >= 1")
+    date = F.get("_dates", F.col("_c"))
     return t.select(
         *keys,
         parse_integer("_year").alias("fiscal_year"),
-        F.when(item(0) != "", item(0)).alias("reporting_date"),
+        F.when(date != "", date).alias("reporting_date"),
         (F.col("_c") - 1).cast("int").alias("period_idx"),
-        *[parse_number(item(i)).alias(name) for i, (_, name) in enumerate(labels, 1)],
+        *[F.get(F.get("_amounts", F.lit(i)), F.col("_c")).alias(name) for i, (_, name) in enumerate(labels)],
     )
 
 

@@ -26,6 +26,17 @@ def test_exploded_rows_do_not_carry_the_page(spark):
         assert exploded and not any("texts" in columns or "_t#" in columns for columns in exploded)
 
 
+def longest_method(rows, capsys) -> int:
+    """Bytes of the longest method that Spark generates for a query; Java compiles none of over 8,000."""
+    rows.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
+def test_statements_are_read_by_compiled_code(spark, capsys):
+    pages = spark.createDataFrame([(1, [[["Reporting date", "31 Mar 2023"]]])], "id long, texts array<array<array<string>>>")
+    assert longest_method(statement_periods(pages, ["id"], 0), capsys) < 8000
+
+
 def test_cells_without_commas_are_not_rewritten(spark, capsys):
     spark.createDataFrame([("1,234.5",)], "t string").select(parse_number("t"), is_number_text("t")).explain()
     assert "regexp_replace" not in capsys.readouterr().out
