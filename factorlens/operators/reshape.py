@@ -91,6 +91,29 @@ def parse_numbers(texts: Column | str) -> Column:
     return F.transform(texts, parse_number)
 
 
+def _blocks(rows: Column, blocks: Sequence[int], name: str) -> list[Column]:
+    """Labels, values and values as numbers of the given blocks of every row, in row order, then block order."""
+
+    def cells(place: int) -> Column:
+        return F.flatten(F.transform(rows, lambda r: F.array(*[F.get(r, F.lit(2 * b + place)) for b in blocks])))
+
+    return [cells(0).alias(f"{name}_labels"), cells(1).alias(f"{name}_values"), parse_numbers(cells(1)).alias(f"{name}_numbers")]
+
+
+def _key_numbers(name: str, labels: Sequence[tuple[str, str]]) -> list[Column]:
+    """The first value with each label in the blocks of ``name``; ``high_low_52w`` stays text."""
+    return [
+        F.get(f"{name}_values" if column in KEY_NUMBER_TEXT else f"{name}_numbers", place_of(f"{name}_labels", label)).alias(column)
+        for label, column in labels
+    ]
+
+
+def key_number_record(pages: DataFrame, keys: Sequence[str], table: int, labels=KEY_NUMBER_LABELS) -> DataFrame:
+    """One typed record for each page that has ``table``, both blocks searched for every label."""
+    t = pages.where(F.size("texts") > table).select(*keys, *_blocks(table_at(table), [0, 1], "_both"))
+    return t.select(*keys, *_key_numbers("_both", labels))
+
+
 def _pairs(rows: Column, blocks: Sequence[int]) -> Column:
     """Label/value pairs of the given blocks of every row, in row order, then block order."""
     return F.flatten(
@@ -98,7 +121,7 @@ def _pairs(rows: Column, blocks: Sequence[int]) -> Column:
     )
 
 
-def _key_numbers(pairs: str, labels: Sequence[tuple[str, str]]) -> list[Column]:
+def _paired_numbers(pairs: str, labels: Sequence[tuple[str, str]]) -> list[Column]:
     """The value of the first pair with each label; numbers are parsed, ``high_low_52w`` stays text."""
     out = []
     for label, name in labels:
@@ -107,12 +130,6 @@ def _key_numbers(pairs: str, labels: Sequence[tuple[str, str]]) -> list[Column]:
     return out
 
 
-def key_number_record(pages: DataFrame, keys: Sequence[str], table: int, labels=KEY_NUMBER_LABELS) -> DataFrame:
-    """One typed record for each page that has ``table``, both blocks searched for every label."""
-    t = pages.where(F.size("texts") > table).select(*keys, _pairs(table_at(table), [0, 1]).alias("_pairs"))
-    return t.select(*keys, *_key_numbers("_pairs", labels))
-
-
 def company_record(pages: DataFrame, keys: Sequence[str], profile_table: int, number_table: int, split_blocks: bool = False) -> DataFrame:
     """Sector, activity and the twenty key numbers of every page that has both tables.
 
@@ -128,7 +145,7 @@ def company_record(pages: DataFrame, keys: Sequence[str], profile_table: int, nu
     )
     profile = [F.get(F.get("_profile", place_of("_labels", label)), F.lit(1)).alias(name) for label, name in PROFILE_LABELS if name != "name"]
     right = [pair for pair in KEY_NUMBER_LABELS if pair not in KEY_NUMBER_LEFT]
-    return t.select(*keys, *profile, *_key_numbers("_left", KEY_NUMBER_LEFT), *_key_numbers("_right", right))
+    return t.select(*keys, *profile, *_paired_numbers("_left", KEY_NUMBER_LEFT), *_paired_numbers("_right", right))
 
 
 def header_labels(pages: DataFrame, keys: Sequence[str], table: int) -> DataFrame:
