@@ -114,38 +114,23 @@ def key_number_record(pages: DataFrame, keys: Sequence[str], table: int, labels=
     return t.select(*keys, *_key_numbers("_both", labels))
 
 
-def _pairs(rows: Column, blocks: Sequence[int]) -> Column:
-    """Label/value pairs of the given blocks of every row, in row order, then block order."""
-    return F.flatten(
-        F.transform(rows, lambda r: F.array(*[F.struct(F.get(r, F.lit(2 * b)).alias("label"), F.get(r, F.lit(2 * b + 1)).alias("value")) for b in blocks]))
-    )
-
-
-def _paired_numbers(pairs: str, labels: Sequence[tuple[str, str]]) -> list[Column]:
-    """The value of the first pair with each label; numbers are parsed, ``high_low_52w`` stays text."""
-    out = []
-    for label, name in labels:
-        raw = F.get(f"{pairs}.value", place_of(f"{pairs}.label", label))
-        out.append((raw if name in KEY_NUMBER_TEXT else parse_number(raw)).alias(name))
-    return out
-
-
 def company_record(pages: DataFrame, keys: Sequence[str], profile_table: int, number_table: int, split_blocks: bool = False) -> DataFrame:
     """Sector, activity and the twenty key numbers of every page that has both tables.
 
     With ``split_blocks`` the ten left numbers are looked for in the left block
     only and the ten right ones in the right block.
     """
+    sides = {"_left": [0], "_right": [1]} if split_blocks else {"_both": [0, 1]}
     t = pages.where(F.size("texts") > max(profile_table, number_table)).select(
         *keys,
         table_at(profile_table).alias("_profile"),
         first_cells(table_at(profile_table)).alias("_labels"),
-        _pairs(table_at(number_table), [0] if split_blocks else [0, 1]).alias("_left"),
-        _pairs(table_at(number_table), [1] if split_blocks else [0, 1]).alias("_right"),
+        *[column for name, blocks in sides.items() for column in _blocks(table_at(number_table), blocks, name)],
     )
     profile = [F.get(F.get("_profile", place_of("_labels", label)), F.lit(1)).alias(name) for label, name in PROFILE_LABELS if name != "name"]
     right = [pair for pair in KEY_NUMBER_LABELS if pair not in KEY_NUMBER_LEFT]
-    return t.select(*keys, *profile, *_paired_numbers("_left", KEY_NUMBER_LEFT), *_paired_numbers("_right", right))
+    left_side, right_side = list(sides)[0], list(sides)[-1]
+    return t.select(*keys, *profile, *_key_numbers(left_side, KEY_NUMBER_LEFT), *_key_numbers(right_side, right))
 
 
 def header_labels(pages: DataFrame, keys: Sequence[str], table: int) -> DataFrame:

@@ -42,6 +42,12 @@ def test_key_numbers_are_read_by_compiled_code(spark, capsys):
     assert longest_method(key_number_record(pages, ["id"], 0), capsys) < 8000
 
 
+def test_company_records_are_read_by_compiled_code(spark, capsys):
+    pages = spark.createDataFrame([(1, [[["Sector", "Media"]]])], "id long, texts array<array<array<string>>>")
+    for split in (False, True):
+        assert longest_method(company_record(pages, ["id"], 0, 0, split_blocks=split), capsys) < 8000
+
+
 def test_cells_without_commas_are_not_rewritten(spark, capsys):
     spark.createDataFrame([("1,234.5",)], "t string").select(parse_number("t"), is_number_text("t")).explain()
     assert "regexp_replace" not in capsys.readouterr().out
