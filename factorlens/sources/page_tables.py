@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import hadoop_path, materialize
 from .html_cells import extract_tables
@@ -43,9 +42,9 @@ class PageTables:
             raise RuntimeError(f"cannot add a batch to {self.path}")
 
 
-def tables_of(fetches: DataFrame, pages: DataFrame, store: PageTables | None = None, few: bool = False) -> DataFrame:
-    """``fetches`` (fetch_id and other columns) with the tables of each, from the crawl log ``pages``; for ``few`` see ``parsed_pages``."""
-    return fetches.join(parsed_pages(fetches, pages, store, few=few), "fetch_id")
+def tables_of(fetches: DataFrame, pages: DataFrame, store: PageTables | None = None) -> DataFrame:
+    """``fetches`` (fetch_id and other columns) with the tables of each, from the crawl log ``pages``."""
+    return fetches.join(parsed_pages(fetches, pages, store), "fetch_id")
 
 
 def parsed_pages(
@@ -54,7 +53,6 @@ def parsed_pages(
     store: PageTables | None = None,
     only: Sequence[int] | None = None,
     read_once: bool = False,
-    few: bool = False,
 ) -> DataFrame:
     """The tables of at least the given fetches, by fetch_id, from the crawl log ``pages``.
 
@@ -62,8 +60,7 @@ def parsed_pages(
     tables are written to a work folder, with ``only`` just the texts of those
     at these positions (see ``parse_pages``).  With ``read_once`` they are not
     written but parsed as they are read, so read them in one place only.  Only
-    the bodies of fetches to be parsed are read, and of repeated rows one.  With
-    ``few`` the ids go to every task, so that no other page's body is shuffled.
+    the bodies of fetches to be parsed are read, and of repeated rows one.
 
     Tables are many times larger than what is read from them, so take that
     first and join it to the fetches afterwards.
@@ -72,7 +69,7 @@ def parsed_pages(
     stored = store.read() if store else None
     if stored is not None:
         new = new.join(stored.select("fetch_id"), "fetch_id", "left_anti")
-    bodies = pages.select("fetch_id", "html").join(F.broadcast(new) if few else new, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    bodies = pages.select("fetch_id", "html").join(new, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
     if store is None:
         parsed = extract_tables(bodies, ["fetch_id"], only=only)
         return parsed if read_once else materialize(parsed, "page_tables")
